@@ -1,0 +1,108 @@
+"""Joins on a key that may hold a large share of one side's rows."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+
+from haulbook.workspace import materialize
+
+ROWS_PER_SALT = 256
+SALTS_PER_PARTITION = 4
+
+_FIELD_BYTES = 16
+
+
+class Dimension:
+    """The side of a join that has few rows per key, stored once and measured.
+
+    It is broadcast only if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    Otherwise both sides are shuffled, and the heaviest keys are salted over many tasks.
+    """
+
+    def __init__(self, rows: DataFrame, *, stored: bool = False):
+        """``stored`` says that ``rows`` is already cheap to read again."""
+        self.rows = rows if stored else materialize(rows)
+        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+        self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.fits_broadcast = (n_bytes or 0) <= _broadcast_limit(rows.sparkSession)
+
+    def join(
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        *,
+        skewed_like: DataFrame | None = None,
+        renamed: dict[str, str] | None = None,
+    ) -> DataFrame:
+        """An ``inner``, ``left``, ``semi`` or ``anti`` join with ``facts`` on the left.
+
+        Salting counts the keys of ``facts`` first. If that is expensive, pass a cheaper table
+        with the same heavy keys as ``skewed_like``; it affects the balance, never the result.
+        ``renamed`` gives the dimension's columns other names for this join.
+        """
+        dimension = self.rows.withColumnsRenamed(renamed) if renamed else self.rows
+        if self.fits_broadcast:
+            return facts.join(F.broadcast(dimension), list(on), how)
+
+        heavy = _heavy_keys(facts if skewed_like is None else skewed_like, on)
+        fact_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
+        facts = _salted(facts, on, heavy, F.when(F.col("_salts") > 1, fact_salt).otherwise(0))
+        dimension = _salted(dimension, on, heavy, every_salt)
+        return facts.join(dimension.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``facts`` to a dimension that is used once. See `Dimension`."""
+    return Dimension(dimension).join(facts, on, how)
+
+
+def _heavy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hashes of the most frequent keys, one per shuffle partition, and their salt counts.
+
+    Any other key holds less than one partition's fair share of the rows and needs no salt.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions))
+    counts = facts.groupBy(F.xxhash64(*on).alias("_key")).count()
+    heaviest = counts.orderBy(F.desc("count"), "_key").limit(partitions)
+    return materialize(heaviest.select("_key", salts.alias("_salts")))
+
+
+def _salted(rows: DataFrame, on: Sequence[str], heavy: DataFrame, salt: Column) -> DataFrame:
+    return (
+        rows.withColumn("_key", F.xxhash64(*on))
+        .join(F.broadcast(heavy), "_key", "left")
+        .na.fill({"_salts": 1})
+        .select(*rows.columns, salt.alias("_salt"))
+    )
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    """About how much memory a value takes in a broadcast row."""
+    if isinstance(data_type, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        element_type = data_type.elementType
+        no_bytes = F.lit(0).cast("long")
+        elements = F.aggregate(value, no_bytes, lambda n, item: n + _bytes(item, element_type))
+        return F.coalesce(elements, no_bytes) + _FIELD_BYTES
+    if isinstance(data_type, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + _FIELD_BYTES
+    if isinstance(data_type, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    raise TypeError(f"Cannot measure a dimension column of type {data_type.simpleString()}.")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -1,0 +1,24 @@
+"""Turn ranges of whole numbers into rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+STRETCH = 4096
+
+
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``; none if ``last`` is smaller.
+
+    A long range is cut into stretches that are shuffled before they are expanded, so it is never
+    one array or one task's work.
+    """
+    starts = F.explode(F.sequence(first, last, F.lit(STRETCH)))
+    stretches = rows.where(first <= last).withColumn("_start", starts)
+    start = F.col("_start")
+    return (
+        stretches.repartition(*stretches.columns)
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + STRETCH - 1, last))))
+        .drop("_start")
+    )

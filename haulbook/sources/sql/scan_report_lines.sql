@@ -1,0 +1 @@
+SELECT * FROM one_column_records WHERE line_no >= 0
