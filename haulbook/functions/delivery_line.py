@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.text import WHITE_SPACE
 
-# The fields in printed order, and the pattern whose groups capture them. L stands for LETTERS.
+# The fields in printed order, and the pattern whose groups capture them. In the pattern, L stands
+# for ASCII and Polish letters, hyphen and space.
 DELIVERY_FIELDS = (
     "start_kod",
     "start_miasto",
@@ -30,25 +32,30 @@ DELIVERY_FIELDS = (
     "kosztow",
     "konto",
 )
-LETTERS = r"A-Za-z \-ąćęłńóśźżĄĆĘŁŃÓŚŹŻ"
+POLISH_LETTERS = "ąćęłńóśźżĄĆĘŁŃÓŚŹŻ"
 DELIVERY_PATTERN = (
     r"(\d{2,5})\s+([L]+)\s+(\d{2,5})\s+([L]+)\s+([L0-9&.]+)\s+(\d{15})\s+(\d+,\d+|\d+)\s+(\d+)\s+"
     r"(\w+)?\s*(\d+)?\s+([\d,]+)\s*/\s+([\d,]+)\s+\d\s+([\d,]+)?\s+(\d+)?\s+(\d+)?"
 )
 
+# Java looks single ASCII characters up in a table but tests other members of a class one by one.
+# Listing the former, and guarding the latter by a range, matches more than twice as fast.
+_NAME_CHARACTERS = rf"[{string.ascii_letters} \-][[\x80-\x{{17F}}]&&[{POLISH_LETTERS}]]"
+
 # Java's shorthand classes are ASCII only; statements hold no-break spaces and foreign letters.
 _UNICODE_PATTERN = (
-    DELIVERY_PATTERN.replace("L", LETTERS)
+    DELIVERY_PATTERN.replace("L", _NAME_CHARACTERS)
     .replace(r"\d", r"\p{Nd}")
     .replace(r"\w", r"[\p{L}\p{N}_]")
     .replace(r"\s", WHITE_SPACE)
 )
 _SEPARATOR = ";"
+_SHORTEST_DELIVERY = len("11 a 22 b c 123456789012345 1 1  1/ 1 1   ")
 
 
 def may_be_delivery(line: Column) -> Column:
-    """A cheap test that every delivery line passes: the slash between its two weights."""
-    return line.contains("/")
+    """A cheap test that every delivery passes: its length, and the slash between its weights."""
+    return (F.octet_length(line) >= _SHORTEST_DELIVERY) & line.contains("/")
 
 
 def delivery_match(line: Column, fields: Sequence[str] = DELIVERY_FIELDS) -> Column:
@@ -57,6 +64,8 @@ def delivery_match(line: Column, fields: Sequence[str] = DELIVERY_FIELDS) -> Col
     The pattern runs once however many fields are asked for: the line is replaced by its groups,
     each followed by a separator that no field can hold. All fields are '' if it is no delivery.
     """
+    if len(fields) == 1:
+        return F.array(F.regexp_extract(line, _UNICODE_PATTERN, DELIVERY_FIELDS.index(*fields) + 1))
     groups = [f"${DELIVERY_FIELDS.index(name) + 1}" for name in fields]
     whole_line = rf"(?s)\A(?:.*?{_UNICODE_PATTERN})?.*+"
     return F.split(F.regexp_replace(line, whole_line, _SEPARATOR.join(groups)), _SEPARATOR)

@@ -24,7 +24,7 @@ MPAL_TOKEN = 0
 STOPS_TOKEN = 5
 AMOUNT_TOKEN = 6
 
-_FULL_DATE_PATTERN = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}-\d{2}-\d{4}|\d{2}-\d{2}-\d{2})(?!\d)"
+_WHOLE_DATE_PATTERN = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}-\d{2}-\d{4}|\d{2}-\d{2}-\d{2})(?!\d)"
 
 
 def has_marker(line: Column) -> Column:
@@ -72,21 +72,21 @@ def extract_date_token(text: Column, pattern: str = DATE_PATTERN) -> Column:
 
 def date_from_header(line: Column, pattern: str = DATE_PATTERN) -> Column:
     """The date text that a marker line sets, or null."""
-    return F.when(line.startswith(DATE_WORD), extract_date_token(line, pattern))
+    return extract_date_token(F.when(line.startswith(DATE_WORD), line), pattern)
 
 
 def date_remainder_from_header(line: Column) -> Column:
     """All that a date line holds besides the date word, as the 15-column layout prints dates."""
-    remainder = strip_white_space(F.replace(line, F.lit(DATE_WORD)))
-    return F.when(line.startswith(DATE_WORD), blank_to_null(remainder))
+    remainder = F.when(line.startswith(DATE_WORD), F.replace(line, F.lit(DATE_WORD)))
+    return blank_to_null(strip_white_space(remainder))
 
 
 def iso_text_from_header(line: Column) -> Column:
     """A date line's first whole date, rewritten as ``YYYY-MM-DD``; empty if it has none."""
-    found = F.regexp_extract(line, _FULL_DATE_PATTERN, 0)
-    full_year = F.regexp_replace(found, r"^(\d\d-\d\d-)(\d\d)$", r"$1\20$2")
-    year_first = F.regexp_replace(full_year, r"^(\d\d)-(\d\d)-(\d{4})$", "$3-$2-$1")
-    return F.when(line.startswith(f"{DATE_WORD} "), year_first)
+    is_date_line = line.startswith(f"{DATE_WORD} ")
+    found = extract_date_token(F.when(is_date_line, line), _WHOLE_DATE_PATTERN)
+    year_first = F.regexp_replace(found, r"^(\d\d)(-\d\d-)(\d+)", "$3$2$1")
+    return F.coalesce(F.lpad(year_first, 10, "20"), F.when(is_date_line, ""))
 
 
 def totals_tokens(line: Column) -> Column:
@@ -100,8 +100,9 @@ def totals_tokens(line: Column) -> Column:
 
 def non_empty_totals_tokens(line: Column) -> Column:
     """Like `totals_tokens` without empty tokens, so a double space shifts no field."""
-    squeezed = F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)
-    return totals_tokens(F.rtrim(squeezed))
+    tokens = F.trim(totals_tokens(line))
+    squeezed = F.when(line.contains("  "), F.regexp_replace(tokens, " +", " ")).otherwise(tokens)
+    return blank_to_null(squeezed)
 
 
 def has_token(tokens: Column, index: int) -> Column:

@@ -1,0 +1,108 @@
+"""Enough of the PDF format to get at printed lines, as expressions.
+
+A PDF is a set of numbered objects. Its bytes are handled as ISO-8859-1 text, one character each.
+"""
+
+from __future__ import annotations
+
+import re
+import zlib
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BYTES_AS_TEXT = "ISO-8859-1"
+
+_OBJECT = r"(?s)(?<!\d)\d++\s++\d++\s++obj\b.*?(?:>>\s*+stream\r?\n.*?endstream\s*+)?endobj"
+_LINK = r"(\d+)\s+\d+\s+R"
+
+_TOKEN = re.compile(
+    rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/]+", re.DOTALL
+)
+_ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
+
+
+def pdf_objects(content: Column) -> Column:
+    """The text of a file's objects, in file order, as an array."""
+    return F.regexp_extract_all(F.decode(content, BYTES_AS_TEXT), F.lit(_OBJECT), 0)
+
+
+def object_number(text: Column) -> Column:
+    """The number by which other objects refer to this one."""
+    return F.regexp_extract(text, r"\d+", 0).try_cast("long")
+
+
+def object_dictionary(text: Column) -> Column:
+    """An object without its stream."""
+    return F.substring_index(text, "stream", 1)
+
+
+def object_stream(text: Column) -> Column:
+    """An object's stream as stored; empty if it has none."""
+    return F.encode(F.regexp_extract(text, r"(?s)stream\r?\n(.*)endstream", 1), BYTES_AS_TEXT)
+
+
+def has_entry(dictionary: Column, key: str, name: str) -> Column:
+    """Whether the dictionary says ``/key /name``."""
+    return dictionary.rlike(rf"/{key}[\s\[]*/{name}\b")
+
+
+def links(dictionary: Column, key: str) -> Column:
+    """The numbers of the objects that the entry ``/key`` refers to, as an array."""
+    value = F.regexp_extract(dictionary, rf"/{key}\s*(\[[^\]]*\]|{_LINK})", 1)
+    return F.regexp_extract_all(value, F.lit(_LINK), 1).try_cast("array<long>")
+
+
+def printed_text(stream: Column, deflated: Column, code_page: str) -> Column:
+    """The lines that a content stream prints, each ended by a line feed; null if it is damaged."""
+
+    @F.pandas_udf("string")
+    def read(streams: pd.Series, compressed: pd.Series) -> pd.Series:
+        return pd.Series([_read_stream(*pair, code_page) for pair in zip(streams, compressed)])
+
+    return read(stream, deflated)
+
+
+def _read_stream(stream: bytes, deflated: bool, code_page: str) -> str | None:
+    try:
+        lines = _printed_lines(zlib.decompress(stream) if deflated else stream)
+    except (zlib.error, ValueError, IndexError):
+        return None
+    return b"".join(line + b"\n" for line in lines).decode(code_page, errors="replace")
+
+
+def _printed_lines(content: bytes) -> list[bytes]:
+    """Text in drawing order. A move to another height starts a line, one along it adds a space."""
+    lines, operands = [], []
+    height, line_height, gap = 0.0, None, b""
+    for token in _TOKEN.findall(content):
+        if not token[:1].isalpha() and token not in (b"'", b'"'):
+            operands.append(token)
+            continue
+        if token == b"BT":
+            height, gap = 0.0, b" "
+        elif token == b"Tm":
+            height, gap = float(operands[-1]), b" "
+        elif token in (b"Td", b"TD"):
+            height, gap = height + float(operands[-1]), b" "
+        elif token in (b"T*", b"'", b'"'):
+            line_height = None
+        if token in (b"Tj", b"TJ", b"'", b'"'):
+            text = b"".join(_string(operand) for operand in operands if operand[:1] in b"(<")
+            lines.append(lines.pop() + gap + text if height == line_height else text)
+            line_height, gap = height, b""
+        operands = []
+    return lines
+
+
+def _string(token: bytes) -> bytes:
+    def unescaped(match: re.Match) -> bytes:
+        if match[1][:1] in b"01234567":
+            return bytes([int(match[1], 8) % 256])
+        return _ESCAPED.get(match[1], match[1].strip(b"\r\n"))
+
+    if token.startswith(b"<"):
+        return bytes.fromhex(token[1:-1].decode())
+    return _ESCAPE.sub(unescaped, token[1:-1])

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space as a regular expression class; it includes tabs and no-break spaces.
-WHITE_SPACE = r"[ \t-\r\x1c-\x1f\x85\p{Z}]"
+WHITE_SPACE = r"[[ \t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85]\p{Z}]"
 
 
 def blank_to_null(text: Column) -> Column:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_fields, quote
 from haulbook.functions.delivery_line import DELIVERY_FIELDS
-from haulbook.functions.text import blank_to_null
 from haulbook.operators.lookup import Dimension
 from haulbook.plans.deliveries.details import DELIVERY_KEY, page_deliveries
 from haulbook.plans.reports.grids import grid_sizes, row_fragments, sheet_grids
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.plans.statements.trips import read_trips
-from haulbook.sinks.files import MANIFEST_SCHEMA, write_csv_files, write_text_files
+from haulbook.sinks.files import CSV_OPTIONS, MANIFEST_SCHEMA, write_csv_files, write_text_files
 from haulbook.sinks.runs import RunLog
 from haulbook.sinks.workbooks import MAX_COLUMNS, MAX_ROWS, write_workbooks
 from haulbook.sources.csv_files import read_csv_files
@@ -45,19 +44,20 @@ def export_deliveries(
 
 def read_exported_deliveries(spark: SparkSession, output: str) -> DataFrame:
     """The rows of the last delivery export."""
-    fields = F.col("fields")
-    cells = [
-        (fields[i].cast("long") if name in DELIVERY_KEY else blank_to_null(fields[i])).alias(name)
-        for i, name in enumerate([*DELIVERY_KEY, *DELIVERY_FIELDS])
-    ]
-    return exported_records(spark, output).select(*cells)
+    columns = [f"{name} long" for name in DELIVERY_KEY]
+    columns += [f"{name} string" for name in DELIVERY_FIELDS]
+    folder = RunLog(spark, output).latest().folder("files")
+    return spark.read.options(**CSV_OPTIONS).csv(
+        folder, ", ".join(columns), header=True, mode="FAILFAST"
+    )
 
 
 def export_sheets(lines: DataFrame, output: str, rules: ParseRules = STANDARD) -> None:
     """Write every report's sheets in their wide shape, as ``<report_id>.<sheet>.csv``."""
     separator = F.when(F.col("column_no") > 1, ",").when(F.col("row.is_body"), "\n").otherwise("")
     grids = sheet_grids(read_trips(lines, rules), rules)
-    pieces = row_fragments(grids, F.concat(separator, quote(F.col("text")))).withColumn(
+    padding = F.repeat(F.lit(","), F.col("blanks_after"))
+    pieces = row_fragments(grids, F.concat(separator, quote(F.col("text")), padding)).withColumn(
         "path", F.concat_ws(".", "report_id", "sheet", F.lit("csv"))
     )
     with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:

@@ -25,5 +25,6 @@ def _keep(
     pick: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *by)]
-    kept = rows.groupBy(*keys).agg(pick(F.struct(*by, *others)).alias("_kept"))
+    # Text values make this a sorting aggregate, which is much faster on a leading hash.
+    kept = rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(F.struct(*by, *others)).alias("_kept"))
     return kept.select(*[name if name in keys else f"_kept.{name}" for name in rows.columns])

@@ -1,4 +1,4 @@
-"""Turn ranges of whole numbers into rows."""
+"""Steps that turn each small row into much work."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 STRETCH = 4096
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all shuffle partitions before they are expanded.
+
+    The count is explicit because adaptive execution sizes tasks by their input, and would merge
+    such small rows into a few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``; none if ``last`` is smaller.
 
@@ -18,7 +27,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     stretches = rows.where(first <= last).withColumn("_start", starts)
     start = F.col("_start")
     return (
-        stretches.repartition(*stretches.columns)
+        fan_out(stretches, *stretches.columns)
         .withColumn(name, F.explode(F.sequence(start, F.least(start + STRETCH - 1, last))))
         .drop("_start")
     )

@@ -18,6 +18,8 @@ BLOCK_ROWS_SETTING = "spark.haulbook.blockRows"
 DEFAULT_BLOCK_ROWS = 8192
 CHANGED_AT = "changed_at"
 
+_TRUE_CHANGE = f"nullif({CHANGED_AT}, _false_change)"
+
 
 @dataclass(frozen=True)
 class RowOrder:
@@ -37,7 +39,11 @@ class RowOrder:
 
     def here(self) -> Column:
         """The current row's position as one comparable value."""
-        return F.col(self.position[0]) if len(self.position) == 1 else F.struct(*self.position)
+        return F.expr(self.position_sql())
+
+    def position_sql(self) -> str:
+        """`here` as SQL: the single position column, or a struct of several."""
+        return "(" + ", ".join(f"`{name}`" for name in self.position) + ")"
 
     def block(self, spark: SparkSession) -> Column:
         """The number of the current row's block, which never falls as the position rises."""
@@ -72,66 +78,66 @@ def fill_gaps(
     """
     block_keys = [*order.keys, BLOCK]
     within = Window.partitionBy(*block_keys).orderBy(*order.position)
-    across = Window.partitionBy(*order.keys).orderBy(BLOCK)
-
-    notes = []
-    if watch:
-        blocks = blocks.withColumns(_change_notes(watch, order, within))
-        notes = ["_inner_change", "_opening"]
-
-    edges = blocks.groupBy(*block_keys).agg(
-        *[F.max_by(name, _position_if_set(name, order)).alias(name) for name in (*down, *notes)],
-        *[F.min_by(name, _position_if_set(name, order)).alias(name) for name in up],
-    )
-    edges = edges.withColumns(
-        {_entering(name): _above(name, across) for name in down}
-        | {_entering(name): _below(name, across) for name in up}
-    )
-    carried = [*down, *up]
     if watch:
-        edges = edges.withColumn(CHANGED_AT, _change_in_block(watch))
-        edges = edges.withColumn(_entering(CHANGED_AT), _above(CHANGED_AT, across))
-        carried.append(CHANGED_AT)
-    entering = [_entering(name) for name in carried]
-    edges = edges.select(*block_keys, *entering).na.drop(how="all", subset=entering)
+        value = F.col(watch)
+        is_new = value.isNotNull() & ~value.eqNullSafe(_above(watch, within))
+        blocks = blocks.withColumn(CHANGED_AT, F.when(is_new, order.here()))
+        down = [*down, CHANGED_AT]
 
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = blocks.withColumns(
-        {name: F.coalesce(name, _above(name, within)) for name in (*down, *notes)}
+        {name: F.expr(f"last(`{name}`, true)").over(so_far) for name in down}
         | {name: _below(name, within) for name in up}
-    ).join(edges, block_keys, "left")
+    ).join(_entering_values(blocks, order, down, up, watch), block_keys, "left")
+
+    values = {name: f"`{name}`" for name in blocks.columns if name != BLOCK}
     if watch:
-        filled = filled.withColumn(CHANGED_AT, _change_in_block(watch))
-    filled = filled.withColumns({name: F.coalesce(name, _entering(name)) for name in carried})
-    return filled.drop(BLOCK, *notes, *entering)
+        values[CHANGED_AT] = _TRUE_CHANGE
+    for name in (*down, *up):
+        values[name] = f"coalesce({values[name]}, `{_entering(name)}`) AS `{name}`"
+    return filled.selectExpr(*values.values())
+
+
+def _entering_values(
+    blocks: DataFrame, order: RowOrder, down: Sequence[str], up: Sequence[str], watch: str | None
+) -> DataFrame:
+    """What each block receives from the others. A group that fits one block gets no row.
+
+    A block takes its first ``watch`` value for a change. If that value was already in force,
+    ``_false_change`` holds its position.
+    """
+    across = Window.partitionBy(*order.keys).orderBy(BLOCK)
+    ends = [f"{_at_end('max_by', name, order)} AS `{name}`" for name in down]
+    ends += [f"{_at_end('min_by', name, order)} AS `{name}`" for name in up]
+    if watch:
+        ends += [f"{_at_end('min_by', watch, order)} AS _opening", f"min({CHANGED_AT}) AS _opened_at"]
+    summaries = blocks.groupBy(*order.keys, BLOCK).agg(*map(F.expr, ends))
+
+    kept = [*order.keys, BLOCK]
+    if watch:
+        false_change = F.when(F.col("_opening") == _above(watch, across), F.col("_opened_at"))
+        summaries = summaries.withColumn("_false_change", false_change)
+        summaries = summaries.withColumn(CHANGED_AT, F.expr(_TRUE_CHANGE))
+        kept.append("_false_change")
+    entering = {_entering(name): _above(name, across) for name in down}
+    entering |= {_entering(name): _below(name, across) for name in up}
+    received = summaries.withColumns(entering).select(*kept, *entering)
+    return received.na.drop(how="all", subset=list(entering))
 
 
 def _entering(name: str) -> str:
     return f"_entering_{name}"
 
 
-def _position_if_set(name: str, order: RowOrder) -> Column:
-    return F.when(F.col(name).isNotNull(), order.here())
+def _at_end(pick: str, name: str, order: RowOrder) -> str:
+    """SQL for the column's last (``max_by``) or first (``min_by``) non-null value in a block."""
+    return f"{pick}(`{name}`, nvl2(`{name}`, {order.position_sql()}, NULL))"
 
 
 def _above(name: str, window: WindowSpec) -> Column:
-    return F.expr(f"lag(`{name}`) IGNORE NULLS").over(window)
+    return F.expr(f"last(`{name}`, true)").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _below(name: str, window: WindowSpec) -> Column:
+    # A frame that runs to the end of the window would be evaluated afresh for every row.
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
-
-
-def _change_notes(name: str, order: RowOrder, within: WindowSpec) -> dict[str, Column]:
-    """Mark the changes that a block can see by itself, and its first value, which it cannot."""
-    value, previous = F.col(name), _above(name, within)
-    opening = F.struct(order.here().alias("at"), value.alias("value"))
-    return {
-        "_inner_change": F.when(value != previous, order.here()),
-        "_opening": F.when(value.isNotNull() & previous.isNull(), opening),
-    }
-
-
-def _change_in_block(name: str) -> Column:
-    """The block's last change so far, now that the value entering the block is known."""
-    opening_differs = ~F.col("_opening.value").eqNullSafe(F.col(_entering(name)))
-    return F.coalesce("_inner_change", F.when(opening_differs, F.col("_opening.at")))

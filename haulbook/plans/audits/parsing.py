@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions import markers
 from haulbook.functions.csv_text import unquote
 from haulbook.functions.numbers import total
+from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import CHANGED_AT, fill_gaps
 from haulbook.operators.lookup import lookup
 from haulbook.plans.reports.totals import load_and_stops
@@ -76,9 +77,9 @@ def dropped_totals(lines: DataFrame) -> DataFrame:
         F.col("kept.date_text") == F.col("date_text")
     )
     copy_kind = F.when(is_copy & same_vehicle_day, "repeat").when(is_copy, "collision")
+    compared = lookup(totals, repeated, ["report_id", "tokens"], "left")
     return (
-        lookup(totals, repeated, ["report_id", "tokens"], "left")
-        .withColumns(trips.typed_figures())
+        with_columns_once(compared, trips.typed_figures())
         .select(
             "report_id",
             "line_no",

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.delivery_line import DELIVERY_FIELDS, delivery_match, may_be_delivery
-from haulbook.functions.markers import is_totals
+from haulbook.functions.markers import has_marker, is_totals
 from haulbook.functions.numbers import FIGURE_TYPE, parse_decimal
 from haulbook.functions.text import blank_to_null, matches_whole
+from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import fill_gaps
 from haulbook.operators.lookup import Dimension
 from haulbook.plans.statements.trips import VEHICLE_DAY, header_values
@@ -36,10 +37,8 @@ def parse_deliveries(lines: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS)
     ``fields`` must include ``nr``. An optional field that the line lacks is null.
     """
     line, match = F.col("line"), F.col("match")
-    # A generator keeps the optimizer from running the pattern again for the filter.
-    matched = lines.where(may_be_delivery(line)).withColumn(
-        "match", F.explode(F.array(delivery_match(line, fields)))
-    )
+    candidates = lines.where(may_be_delivery(line))
+    matched = with_columns_once(candidates, {"match": delivery_match(line, fields)})
     return (
         matched.where(match[list(fields).index("nr")] != "")
         .withColumns({name: blank_to_null(match[i]) for i, name in enumerate(fields)})
@@ -89,7 +88,9 @@ def deliveries_in_context(pages: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     lines = page_lines(PAGE_ORDER.split(pages.select(*PAGE_KEY, "page_text")))
-    marked = lines.withColumns({**header_values(), "totals_line": F.when(is_totals(line), line)})
+    marked = lines.withColumns(
+        {"marker": F.when(has_marker(line), line), "totals_line": F.when(is_totals(line), line)}
+    ).withColumns(header_values(column="marker"))
     filled = fill_gaps(marked, PAGE_ORDER, down=VEHICLE_DAY, up=["totals_line"])
     fields = ("nr", "stop_kod")
     return parse_deliveries(filled, fields).select(

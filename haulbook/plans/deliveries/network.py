@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.digests import digest
 from haulbook.functions.numbers import TOTAL_TYPE
+from haulbook.operators.expansion import fan_out
 from haulbook.operators.graphs import shortest_paths
 from haulbook.operators.lookup import Dimension
 from haulbook.plans.statements.trips import VEHICLE_DAY
@@ -67,7 +68,7 @@ def distances_from_busiest_origin(history: DataFrame) -> DataFrame:
 
 def _count_pairs(visits: DataFrame) -> DataFrame:
     partners = Dimension(visits)
-    first = partners.rows.withColumnRenamed("kod", "kod_a")
+    first = fan_out(partners.rows, "tour", "kod").withColumnRenamed("kod", "kod_a")
     pairs = partners.join(first, ["tour"], renamed={"kod": "kod_b"})
     pairs = pairs.where(F.col("kod_a") < F.col("kod_b"))
     return pairs.groupBy("kod_a", "kod_b").agg(F.count("*").alias("n_rounds"))

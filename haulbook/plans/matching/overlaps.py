@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.digests import group_fingerprint
-from haulbook.operators.lookup import Dimension, lookup
+from haulbook.operators.expansion import fan_out
+from haulbook.operators.lookup import lookup
 from haulbook.operators.running import sorted_running_sums
 from haulbook.workspace import materialize
 
@@ -89,7 +90,7 @@ def _candidates(lots: DataFrame, min_overlap: Fraction) -> DataFrame:
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     reachable = _enough(F.least("small_reach", "large_reach"), small_size + large_size, min_overlap)
-    meetings = lookup(side("large", reach), side("small", size), ["nr"])
+    meetings = lookup(fan_out(side("large", reach), "large", "nr"), side("small", size), ["nr"])
     return meetings.where(ordered & reachable).select(*_PAIR).distinct()
 
 
@@ -113,7 +114,7 @@ def _pairs_of_copies(similar: DataFrame, copies: DataFrame) -> DataFrame:
     def members(side: str) -> DataFrame:
         return copies.select(F.col("original").alias(side), F.col("report_id").alias(f"{side}_id"))
 
-    half_open = lookup(members("small"), pairs, ["small"]).repartition("small_id")
+    half_open = fan_out(lookup(members("small"), pairs, ["small"]), "small_id", "large")
     reports = lookup(half_open, members("large"), ["large"])
     once = (F.col("small") != F.col("large")) | (F.col("small_id") < F.col("large_id"))
     return reports.where(once).select(

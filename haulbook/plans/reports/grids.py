@@ -2,6 +2,7 @@
 
 A cell has ``sheet``, a sortable ``row``, ``column_no`` from 1, ``text``, ``is_number`` and
 ``color``. Rows need no number: sorting by ``row`` puts the header first and the rest in order.
+The empty cells that pad a short load list are not rows but a count, ``blanks_after``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.colors import count_color
 from haulbook.functions.numbers import plain_number
-from haulbook.operators.ranges import explode_range
+from haulbook.operators.expansion import explode_range
+from haulbook.operators.lookup import Dimension
 from haulbook.plans.reports.bundle import (
     CHECK_SHEET,
     LOAD_LIST_SHEET,
@@ -23,7 +25,7 @@ from haulbook.plans.reports.bundle import (
     SUMMARY_SHEET,
     load_heading,
 )
-from haulbook.plans.reports.load_lists import padded_load_slots
+from haulbook.plans.reports.load_lists import load_slots
 from haulbook.plans.reports.matrices import dense_matrix
 from haulbook.plans.reports.totals import daily_totals, load_and_stops
 from haulbook.plans.statements.rules import STANDARD, ParseRules
@@ -36,7 +38,7 @@ def sheet_grids(trips: DataFrame, rules: ParseRules = STANDARD) -> DataFrame:
     """Every printed cell of the reports among ``trips``."""
     daily = materialize(daily_totals(trips))
     matrix = materialize(dense_matrix(daily, "date_text", numbered=True))
-    reports = daily.groupBy("report_id").agg(F.max("n_records").alias("longest"))
+    reports = materialize(daily.groupBy("report_id").agg(F.max("n_records").alias("longest")))
     parts = [
         *_summary_grid(daily, reports),
         *_load_list_grid(trips, reports),
@@ -107,11 +109,14 @@ def _load_list_grid(trips: DataFrame, reports: DataFrame) -> list[DataFrame]:
     labels = [_cell(LOAD_LIST_SHEET, row, 1, vehicle), _cell(LOAD_LIST_SHEET, row, 2, date_text)]
     corner = _headings(LOAD_LIST_SHEET, "reg_number", "date")
     header = [_cell(LOAD_LIST_SHEET, _row(), slot + 2, load_heading(slot))]
-    body = [_number(LOAD_LIST_SHEET, row, slot + 2, "mpal")]
+    blanks = F.when(slot == F.col("n_loads"), F.col("longest") - slot).otherwise(0)
+    load = _number(LOAD_LIST_SHEET, row, slot + 2, "mpal")
+    body = [load.withField("blanks_after", blanks.cast("int"))]
+    loads = Dimension(reports, stored=True).join(load_slots(trips), ["report_id"], skewed_like=trips)
     slots = explode_range(reports, F.lit(1), F.col("longest"), "slot")
     return [
         _emit(slots, header + [F.when(slot == 1, cell) for cell in corner]),
-        _emit(padded_load_slots(trips), body + [F.when(slot == 1, cell) for cell in labels]),
+        _emit(loads, body + [F.when(slot == 1, cell) for cell in labels]),
     ]
 
 
@@ -189,4 +194,5 @@ def _cell(
         text.alias("text"),
         F.lit(is_number).alias("is_number"),
         F.lit(color).cast("string").alias("color"),
+        F.lit(0).alias("blanks_after"),
     )

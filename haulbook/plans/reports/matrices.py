@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions import colors
 from haulbook.functions.numbers import ratio
+from haulbook.operators.expansion import fan_out
 from haulbook.operators.lookup import lookup
 from haulbook.operators.running import ranked
 from haulbook.plans.reports.totals import REPORT
@@ -35,7 +36,8 @@ def dense_matrix(
         vehicles = ranked(vehicles, keys, ["reg_number"], "vehicle_no")
         day_no = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
         days = days.withColumn("day_no", day_no.cast("long"))
-    return _zero_filled(lookup(vehicles, days, keys), cells, cell_key)
+    grid = lookup(fan_out(vehicles, *keys, "reg_number"), days, keys)
+    return _zero_filled(grid, cells, cell_key)
 
 
 def calendar_matrix(

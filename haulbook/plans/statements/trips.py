@@ -8,6 +8,7 @@ shuffled by block; only totals are shuffled again, by their tokens.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from haulbook.functions import markers
 from haulbook.functions.numbers import parse_decimal, parse_whole
 from haulbook.functions.text import blank_to_null
 from haulbook.operators.dedupe import keep_first
+from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import CHANGED_AT, RowOrder, fill_gaps
 from haulbook.operators.lookup import Dimension
 from haulbook.plans.statements.rules import STANDARD, ParseRules
@@ -33,19 +35,17 @@ def marker_lines(lines: DataFrame, order: RowOrder = LINE_ORDER) -> DataFrame:
     )
 
 
-def header_values(rules: ParseRules = STANDARD) -> dict[str, Column]:
-    """The ``reg_number`` and ``date_text`` that a line itself sets; null where it sets none."""
-    line = F.col("line")
-    return {
-        "reg_number": F.when(markers.has_marker(line), rules.read_vehicle(line)),
-        "date_text": F.when(markers.has_marker(line), rules.read_date(line)),
-    }
+@cache
+def header_values(rules: ParseRules = STANDARD, column: str = "line") -> dict[str, Column]:
+    """The ``reg_number`` and ``date_text`` that a marker line sets; null where it sets none."""
+    line = F.col(column)
+    return {"reg_number": rules.read_vehicle(line), "date_text": rules.read_date(line)}
 
 
 def with_headers(
     lines: DataFrame, rules: ParseRules = STANDARD, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
-    """Give every line the ``reg_number`` and ``date_text`` in force at its position."""
+    """Give every marker line the ``reg_number`` and ``date_text`` in force at its position."""
     blocks = order.split(lines).withColumns(header_values(rules))
     if rules.reset_date:
         dated = blocks.withColumn("date_at", F.when(F.col("date_text").isNotNull(), order.here()))
@@ -70,9 +70,10 @@ def only_totals(lines: DataFrame, rules: ParseRules = STANDARD) -> DataFrame:
     """Keep the totals lines, with ``line`` replaced by its ``tokens``."""
     line = F.col("line")
     totals = lines.where(markers.is_totals(line))
-    return totals.withColumn("tokens", rules.read_tokens(line)).drop("line")
+    return with_columns_once(totals, {"tokens": rules.read_tokens(line)}).drop("line")
 
 
+@cache
 def missing_part() -> Column:
     """What a totals line lacks to be a trip, or null if it is complete."""
     return (
@@ -98,6 +99,7 @@ def first_totals(
     return keep_first(complete_totals(totals), [*order.keys, *scope, "tokens"], order.position)
 
 
+@cache
 def written_figures() -> dict[str, Column]:
     """The ``mpal_text`` and ``stops_text`` among a totals line's tokens."""
     return {
@@ -106,22 +108,26 @@ def written_figures() -> dict[str, Column]:
     }
 
 
+@cache
 def parsed_figures() -> dict[str, Column]:
     """A totals line's ``mpal`` and ``stops`` as numbers; each is null where invalid."""
     mpal_text, stops_text = written_figures().values()
     return {"mpal": parse_decimal(mpal_text), "stops": parse_whole(stops_text)}
 
 
+@cache
 def typed_figures(rules: ParseRules = STANDARD) -> dict[str, Column]:
     """`parsed_figures` and the ``trip_date`` that the date text means, or null."""
     return {"trip_date": rules.parse_date(F.col("date_text")), **parsed_figures()}
 
 
+@cache
 def has_bad_number() -> Column:
     """Whether a typed trip's load or stops could not be read."""
     return F.col("mpal").isNull() | F.col("stops").isNull()
 
 
+@cache
 def invalid_figure() -> Column:
     """Which figure of a typed trip is invalid, or null if none is."""
     return F.when(has_bad_number(), "bad_number").when(F.col("trip_date").isNull(), "bad_date")
@@ -131,7 +137,7 @@ def typed_trips(
     totals: DataFrame, rules: ParseRules = STANDARD, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
     """All trips among the totals lines with their figures, invalid ones included."""
-    return first_totals(totals, rules, order).withColumns(typed_figures(rules))
+    return with_columns_once(first_totals(totals, rules, order), typed_figures(rules))
 
 
 def without_failed_reports(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -169,5 +175,5 @@ def read_page_trips(pages: DataFrame, rules: ParseRules = STANDARD) -> DataFrame
 def unusable_totals(totals: DataFrame, rules: ParseRules) -> DataFrame:
     """The totals lines that lack a vehicle, a date or valid figures, with the ``reason``."""
     reason = F.coalesce(missing_part(), invalid_figure()).alias("reason")
-    checked = totals.withColumns(typed_figures(rules)).select(*totals.columns, reason)
+    checked = with_columns_once(totals, typed_figures(rules)).select(*totals.columns, reason)
     return checked.where(F.col("reason").isNotNull())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,8 @@ class BundleStore:
         detail_schema: Further ledger columns that the job provides.
     """
 
+    trips_per_bucket = 5_000_000
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,20 +45,32 @@ class BundleStore:
     def write(self, run: Run, cells: DataFrame, ledger: DataFrame) -> None:
         """Write the tables into an open run.
 
-        Each sheet is a folder whose files hold sorted ranges of reports. A reader of one report
-        skips the others by their statistics, a huge report spans many files, and small reports
-        do not each cost a folder.
+        A folder per report would mean millions of tiny files. Instead each sheet is hashed into
+        as many buckets as its size calls for, and sorted by report within the files. A huge
+        report spans many files of its bucket.
         """
-        order = ["sheet", *self.keys, "reg_number", "day_text", "item"]
-        clustered = cells.repartitionByRange(*order).sortWithinPartitions(*order)
-        run.write("sheets", clustered, partition_by=["sheet"])
-        stored_ledger = run.write_and_read("ledger", ledger)
-        run.write("rejects", stored_ledger.where(F.col("status") != OK))
+        ledger = run.write_and_read("ledger", ledger)
+        run.write("rejects", ledger.where(F.col("status") != OK))
+
+        n_buckets = 1 + (ledger.agg(F.sum("n_trips")).first()[0] or 0) // self.trips_per_bucket
+        cells = cells.withColumn("buckets", F.lit(n_buckets)).withColumn("bucket", _bucket(self.keys))
+        if n_buckets > 1:
+            cells = cells.hint("rebalance", "sheet", "bucket")
+        folders = ["sheet", "buckets", "bucket"]
+        run.write("sheets", cells.sortWithinPartitions(*folders, *self.keys), partition_by=folders)
 
     def cells(self) -> DataFrame:
-        """The current cells. Filters on ``sheet`` and on the report's key reach the files."""
-        cells = self._current("sheets", self._cell_schema)
-        return cells.select(*StructType.fromDDL(self._cell_schema).names)
+        """The current cells of all reports. A filter on ``sheet`` reads only that sheet."""
+        return self._bucketed_cells().select(*StructType.fromDDL(self._cell_schema).names)
+
+    def cells_of(self, *key: object) -> DataFrame:
+        """The current cells of the report with this key, read from its bucket alone."""
+        schema = StructType.fromDDL(self._cell_schema)
+        values = [F.lit(v).cast(schema[name].dataType) for name, v in zip(self.keys, key, strict=True)]
+        cells = self._bucketed_cells().where(F.col("bucket") == _bucket(values))
+        for name, value in zip(self.keys, values):
+            cells = cells.where(F.col(name) == value)
+        return cells.select(*schema.names)
 
     def ledger(self) -> DataFrame:
         """One row per stored report, with its status and figures."""
@@ -74,5 +90,12 @@ class BundleStore:
         with self.runs.new_run(replaces_all=True) as run:
             self.write(run, cells, ledger)
 
+    def _bucketed_cells(self) -> DataFrame:
+        return self._current("sheets", f"{self._cell_schema}, buckets int, bucket long")
+
     def _current(self, table: str, schema: str) -> DataFrame:
         return self.runs.read_current(table, schema, self.keys, index="ledger")
+
+
+def _bucket(key: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.col("buckets"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.csv_text import quote
+from haulbook.operators.expansion import fan_out
 from haulbook.storage import open_in_task, qualified
 
 MANIFEST_SCHEMA = "path string, size long"
 
+# What makes Spark's CSV reader and writer double their quotes and keep white space.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 Encoder = Callable[[BinaryIO, Iterator[tuple]], None]
 
 
@@ -38,7 +41,7 @@ def write_files(
     ``encode`` gets each open file and the ``columns`` of its pieces, sorted by ``order``. A file
     takes its name only once it is whole, so a task can be lost or repeated at any point.
     """
-    by_file = pieces.repartition("path").sortWithinPartitions("path", *order)
+    by_file = fan_out(pieces, "path").sortWithinPartitions("path", *order)
     write = partial(_write_partition, qualified(pieces.sparkSession, folder), encode)
     return by_file.select("path", *columns).mapInArrow(write, MANIFEST_SCHEMA)
 
@@ -55,7 +58,7 @@ def write_csv_files(
     rows: DataFrame, folder: str, fields: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """`write_text_files` for CSV with a header, holding the columns ``fields`` of ``rows``."""
-    record = F.concat_ws(",", *[quote(F.col(name).cast("string")) for name in fields])
+    record = F.to_csv(F.struct(*fields), CSV_OPTIONS)
     records = rows.select("path", *order, F.concat(record, F.lit("\n")).alias("text"))
     return write_text_files(records, folder, order, head=",".join(fields) + "\n")
 
@@ -72,13 +75,14 @@ def _write_partition(
 ) -> Iterator[pa.RecordBatch]:
     file_system, folder = open_in_task(folder_uri)
     rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+    create_folder = cache(file_system.create_dir)
     paths, sizes = [], []
     for path, pieces in groupby(rows, itemgetter(0)):
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} is not a plain path below the output folder.")
         target = f"{folder}/{path}"
         draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
-        file_system.create_dir(posixpath.dirname(target))
+        create_folder(posixpath.dirname(target))
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
             encode(file, (piece[1:] for piece in pieces))
             sizes.append(file.tell())

@@ -57,7 +57,7 @@ def _cell_xml() -> Column:
     string = F.concat(
         F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), _escaped(text), F.lit("</t></is></c>")
     )
-    cell = F.when(text.isNull(), "<c/>").when(F.col("is_number"), number).otherwise(string)
+    cell = F.when(F.col("is_number"), number).otherwise(string)
     starts_row = F.col("row.is_body") & (F.col("column_no") == 1)
     return F.concat(F.when(starts_row, "</row><row>").otherwise(""), cell)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_records, ends_inside_quotes, without_byte_order_mark
+from haulbook.operators.expansion import fan_out
 from haulbook.sources.csv_records import split_records
 from haulbook.sources.files import read_line_ranges
 
@@ -73,9 +74,7 @@ def _cut_between_records(files: DataFrame, root: str, piece_bytes: int) -> DataF
 
 
 def _read_text(ranges: DataFrame, root: str) -> DataFrame:
-    # The task count is explicit, as Spark would merge partitions of such small rows.
-    n_tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.col("content").cast("string")
-    return read_line_ranges(ranges.repartition(n_tasks, "path", "start"), root).withColumn(
+    return read_line_ranges(fan_out(ranges, "path", "start"), root).withColumn(
         "content", F.when(F.col("start") == 0, without_byte_order_mark(text)).otherwise(text)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_fault, csv_fields, csv_records, unquote
 from haulbook.functions.text import blank_to_null
+from haulbook.operators.evaluation import with_columns_once
 from haulbook.sources.tables import WIDE_COLUMNS
 
 
@@ -19,11 +20,10 @@ def split_records(pieces: DataFrame, max_fields: int | None, ends_file: Column)
     A row is a file, or a piece of one that ``records_before`` records precede.
     """
     text = F.col("content")
-    # A generator runs each pattern once, wherever the optimizer moves later filters.
-    parsed = F.struct(csv_fault(text, max_fields).alias("reason"), csv_records(text).alias("records"))
+    parsed = {"reason": csv_fault(text, max_fields), "records": csv_records(text)}
     is_blank_file = ends_file & (F.col("records_before") + F.size("records") == 0)
     return (
-        pieces.select("*", F.inline(F.array(parsed)))
+        with_columns_once(pieces, parsed)
         .withColumn("reason", F.coalesce("reason", F.when(is_blank_file, "no_header")))
         .withColumn("records", F.when(F.col("reason").isNull(), F.col("records")))
         .drop("content")

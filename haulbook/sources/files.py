@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from haulbook.operators.expansion import fan_out
 from haulbook.storage import open_in_task, qualified
 
 _ENTRY_SCHEMA = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("size", pa.int64())])
@@ -28,12 +29,11 @@ def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
     Folders are listed in parallel. Gives ``path``, ``size`` and ``file_name``.
     """
     list_folders = partial(_list_folders, qualified(spark, root))
-    n_tasks = spark.sparkContext.defaultParallelism
     entries = spark.sql("SELECT '' AS path, false AS is_file")
     for _ in range(depth + 1):
         folders = entries.where(~F.col("is_file")).select("path")
         entries = folders.mapInArrow(list_folders, "path string, is_file boolean, size long")
-        entries = entries.repartition(n_tasks, "path")
+        entries = fan_out(entries, "path")
     file_name = F.substring_index("path", "/", -1)
     return entries.where("is_file").select("path", "size", file_name.alias("file_name"))
 

@@ -5,14 +5,8 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-import haulbook
-
-# Functions that run in tasks travel with their code, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(haulbook)
-
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI that Spark resolves ``location`` to, for handing to tasks."""

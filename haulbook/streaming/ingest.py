@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from haulbook.jobs.folders import folder_store, read_report_files
 from haulbook.jobs.uploads import upload_store, write_upload_bundles
 from haulbook.operators.lookup import lookup
 from haulbook.sources.tables import UPLOADS
+from haulbook.storage import qualified
 from haulbook.streaming.batches import StreamSetup, start_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -46,9 +49,10 @@ def ingest_files(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         folder_store(batch.sparkSession, setup.output).add(bundle.cells, bundle.ledger, run_name)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_EXTENSION}")
     if setup.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", setup.files_per_batch)
-    files = reader.load(f"{setup.landing}/*/*{CSV_EXTENSION}").select(
-        F.substring_index("path", "/", -2).alias("path"), F.col("length").alias("size")
-    )
-    return start_stream(files, setup, write_run)
+    root = unquote(qualified(spark, setup.landing)).rstrip("/") + "/"
+    path = F.substr("path", F.lit(len(root) + 1))
+    files = reader.load(setup.landing).select(path.alias("path"), F.col("length").alias("size"))
+    return start_stream(files.where(F.size(F.split("path", "/")) == 2), setup, write_run)
