@@ -1,6 +1,10 @@
 """The 15 fields of a delivery line, which bills one shipment.
 
-    37306 Ćwolomebów 44081 Nurbodziec Faszido 000003000000059 2,9 46 B 16 1400 / 1400 1 75,08 7100 628
+    25116 Kielce 90001 Łódź Skład 000003000000059 2,9 46 B 16 1400 / 1400 1 75,08 7100 628
+
+They are the origin's code and town, the destination's code and town, the site, the shipment
+number, the load in pallet spaces, the distance, the zone, the rate, the gross and the converted
+weight, the amount, the cost centre and the account.
 """
 
 from __future__ import annotations

@@ -14,6 +14,8 @@ from haulbook.plans.statements.trips import marker_lines
 from haulbook.sinks.bundles import BundleStore
 from haulbook.workspace import materialize
 
+DEFAULT_SLICES = 8
+
 
 def backfill_store(spark: SparkSession, output: str) -> BundleStore:
     """The bundles that `backfill` writes. ``run_no`` counts the starts that got something done."""
@@ -21,7 +23,7 @@ def backfill_store(spark: SparkSession, output: str) -> BundleStore:
 
 
 def backfill(
-    lines: DataFrame, output: str, slices: int = 8, stop_after: int | None = None
+    lines: DataFrame, output: str, slices: int = DEFAULT_SLICES, stop_after: int | None = None
 ) -> BundleStore:
     """Write the bundles of the reports that are not yet in the ledger.
 

@@ -85,7 +85,8 @@ def export_workbooks(lines: DataFrame, output: str, rules: ParseRules = STANDARD
     trips = read_trips(lines, rules)
     sizes = materialize(grid_sizes(trips))
     too_large = sizes.where((F.col("n_rows") > MAX_ROWS) | (F.col("n_columns") > MAX_COLUMNS))
-    fitting = Dimension(too_large.select("report_id"), stored=True).join(trips, ["report_id"], "anti")
+    too_large = Dimension(too_large.select("report_id"), stored=True)
+    fitting = too_large.join(trips, ["report_id"], "anti")
     with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
         books = write_workbooks(sheet_grids(fitting, rules), run.folder("files"))
         books = run.write_and_read("manifest", books).select(

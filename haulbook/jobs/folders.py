@@ -1,4 +1,4 @@
-"""Process the monthly CSV files in carriers' input folders, laid out as ``<carrier>/2024_09.csv``."""
+"""Process the monthly CSV files in carriers' input folders: ``<carrier>/2024_09.csv``."""
 
 from __future__ import annotations
 

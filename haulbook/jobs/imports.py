@@ -5,8 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.file_names import name_fault
+from haulbook.operators.lookup import lookup
 from haulbook.sinks.runs import RunLog
+from haulbook.sources.csv_files import read_csv_files
+from haulbook.sources.csv_records import one_column_lines, wide_rows
+from haulbook.sources.files import list_files
 from haulbook.sources.pdfs import POLISH_CODE_PAGE, read_pdfs
+from haulbook.sources.tables import WIDE_COLUMNS
+from haulbook.workspace import materialize
+
+
+def import_csv_files(
+    spark: SparkSession, folder: str, output: str, *, wide: bool = False, header: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Write the tables ``lines`` and ``files`` for the files directly in a folder; give both.
+
+    ``lines`` has the one-column layout, or the 15-column one if ``wide``. ``files`` gives each
+    name its ``report_id``, a hash of the name, and the ``reason`` if the file was not read.
+    """
+    files = list_files(spark, folder).withColumns(
+        {
+            "report_id": F.shiftrightunsigned(F.xxhash64("file_name"), 1),
+            "reason": name_fault(F.col("file_name")),
+        }
+    )
+    files, failed = materialize(files), F.col("reason").isNotNull()
+    columns = WIDE_COLUMNS if wide else ("line",)
+    pieces = materialize(read_csv_files(files.where(~failed), folder, len(columns)))
+    readable = lookup(pieces, pieces.where(failed).select("report_id"), ["report_id"], "anti")
+    lines = (wide_rows if wide else one_column_lines)(readable, header)
+    verdicts = files.unionByName(pieces.select(*files.columns)).groupBy("report_id", "file_name")
+    with RunLog(spark, output).new_run(replaces_all=True) as run:
+        return (
+            run.write_and_read("lines", lines.select("report_id", "line_no", *columns)),
+            run.write_and_read("files", verdicts.agg(F.min("reason").alias("reason"))),
+        )
 
 
 def import_pdfs(

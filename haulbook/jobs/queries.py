@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from haulbook.functions.file_names import from_folder_name
 from haulbook.functions.numbers import with_doubles
 from haulbook.jobs import backfill, bundles, corrections, exports, folders, histories, uploads
-from haulbook.plans.deliveries.queries import load_delivery_history
-from haulbook.plans.fleet.queries import load_trip_history
+from haulbook.plans.deliveries.details import load_delivery_history
+from haulbook.plans.fleet.history import load_trip_history
 from haulbook.plans.reports.bundle import Calendar
 from haulbook.sources.tables import LINES, PAGES, UPLOADS, WIDE_LINES
 from haulbook.workspace import scratch_folder

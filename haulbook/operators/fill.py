@@ -110,7 +110,8 @@ def _entering_values(
     ends = [f"{_at_end('max_by', name, order)} AS `{name}`" for name in down]
     ends += [f"{_at_end('min_by', name, order)} AS `{name}`" for name in up]
     if watch:
-        ends += [f"{_at_end('min_by', watch, order)} AS _opening", f"min({CHANGED_AT}) AS _opened_at"]
+        ends.append(f"{_at_end('min_by', watch, order)} AS _opening")
+        ends.append(f"min({CHANGED_AT}) AS _opened_at")
     summaries = blocks.groupBy(*order.keys, BLOCK).agg(*map(F.expr, ends))
 
     kept = [*order.keys, BLOCK]

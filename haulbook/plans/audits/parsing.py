@@ -137,7 +137,8 @@ def lost_first_records(uploads: DataFrame) -> DataFrame:
         F.count_if(kept).alias("n_trips_if_kept"),
         total(F.when(kept, F.col("mpal"))).alias("mpal_if_kept"),
     )
-    return affected.select("upload_id", "first_record").join(figures, "upload_id", "left").na.fill(0)
+    headers = affected.select("upload_id", "first_record")
+    return headers.join(figures, "upload_id", "left").na.fill(0)
 
 
 def _traced_totals(lines: DataFrame, **also_carried: Column) -> DataFrame:

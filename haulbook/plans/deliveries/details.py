@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.delivery_line import DELIVERY_FIELDS, delivery_match, may_be_delivery
@@ -17,7 +17,7 @@ from haulbook.operators.lookup import Dimension
 from haulbook.plans.statements.trips import VEHICLE_DAY, header_values
 from haulbook.sources.pages import PAGE_KEY, distinct_pages, page_lines
 from haulbook.sources.saves import monthly_files
-from haulbook.sources.tables import PAGE_ORDER
+from haulbook.sources.tables import PAGE_ORDER, PAGES, SAVES
 
 DELIVERY_KEY = (*PAGE_KEY, "pos")
 NUMBER_FIELDS = ("mpal", "km", "staw", "waga_br", "waga_przel", "kwota")
@@ -25,7 +25,7 @@ DELIVERY_HISTORY_SCHEMA = ", ".join(
     [
         *(f"{name} long" for name in DELIVERY_KEY),
         "carrier string, month date",
-        *(f"{name} {FIGURE_TYPE if name in NUMBER_FIELDS else 'string'}" for name in DELIVERY_FIELDS),
+        *(f"{n} {FIGURE_TYPE if n in NUMBER_FIELDS else 'string'}" for n in DELIVERY_FIELDS),
         "n_bad int",
     ]
 )
@@ -80,6 +80,11 @@ def delivery_history(saves: DataFrame, pages: DataFrame) -> DataFrame:
     return typed.select(*DELIVERY_KEY, "carrier", "month", *DELIVERY_FIELDS, n_bad.alias("n_bad"))
 
 
+def load_delivery_history(spark: SparkSession, archive: str) -> DataFrame:
+    """`delivery_history` of an archive folder."""
+    return delivery_history(SAVES.load(spark, archive), PAGES.load(spark, archive))
+
+
 def deliveries_in_context(pages: DataFrame) -> DataFrame:
     """Each delivery with the vehicle and date above it and the totals line below it.
 

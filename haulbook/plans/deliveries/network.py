@@ -77,7 +77,9 @@ def _count_pairs(visits: DataFrame) -> DataFrame:
 def _add_tours_set_aside(pairs: DataFrame, visits: DataFrame) -> DataFrame:
     """Also count the tours that one of the two set aside and that the other visits."""
     probes = F.concat(
-        F.transform("aside_a", lambda tour: F.struct(tour.alias("tour"), F.col("kod_b").alias("kod"))),
+        F.transform(
+            "aside_a", lambda tour: F.struct(tour.alias("tour"), F.col("kod_b").alias("kod"))
+        ),
         F.transform(
             F.array_except("aside_b", "aside_a"),
             lambda tour: F.struct(tour.alias("tour"), F.col("kod_a").alias("kod")),

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.numbers import with_doubles
 from haulbook.plans.deliveries import charges, details, estimates, network, tariffs
+from haulbook.plans.deliveries.details import load_delivery_history
 from haulbook.sources.pages import distinct_pages
 from haulbook.sources.tables import PAGES, SAVES
 
 
-def load_delivery_history(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive's delivery history with exact decimals, as the other queries take it."""
-    return details.delivery_history(SAVES.load(spark, archive), PAGES.load(spark, archive))
-
-
 def extract_delivery_details(spark: SparkSession, archive: str) -> DataFrame:
     """The 15 text fields of every delivery line in the PDFs, without exporting them."""
     return details.page_deliveries(PAGES.load(spark, archive))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions import markers
@@ -11,7 +11,7 @@ from haulbook.operators.lookup import Dimension
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED
 from haulbook.sources.saves import monthly_files
-from haulbook.sources.tables import LINE_ORDER, first_column_lines
+from haulbook.sources.tables import LINE_ORDER, LINES, SAVES, WIDE_LINES, first_column_lines
 
 TRIP_HISTORY_SCHEMA = (
     "report_id long, layout string, line_no long, carrier string, month date, plate string, "
@@ -52,6 +52,11 @@ def trip_history(saves: DataFrame, lines: DataFrame, wide_lines: DataFrame) -> D
     )
 
 
+def load_trip_history(spark: SparkSession, archive: str) -> DataFrame:
+    """`trip_history` of an archive folder."""
+    return trip_history(*(table.load(spark, archive) for table in (SAVES, LINES, WIDE_LINES)))
+
+
 def statement_months(saves: DataFrame, history: DataFrame) -> DataFrame:
     """Each carrier's months from its first statement to its last: missing, unusable or ok."""
     usable = history.select("report_id", F.lit(True).alias("has_trips")).distinct()

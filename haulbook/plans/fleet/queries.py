@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.numbers import with_doubles
 from haulbook.plans.fleet import days, months, sampling
-from haulbook.plans.fleet.history import statement_months, trip_history
-from haulbook.sources.tables import LINES, SAVES, WIDE_LINES
-
-
-def load_trip_history(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive's trip history with exact decimals, as the other queries take it."""
-    return trip_history(*(table.load(spark, archive) for table in (SAVES, LINES, WIDE_LINES)))
+from haulbook.plans.fleet.history import load_trip_history, statement_months
+from haulbook.sources.tables import SAVES
 
 
 def missing_statement_months(spark: SparkSession, archive: str) -> DataFrame:
-    """Which of each carrier's monthly statements are missing or unusable, and how late they came."""
+    """Each carrier's months: missing, unusable or in order, and how late the statement came."""
     return statement_months(SAVES.load(spark, archive), load_trip_history(spark, archive))
 
 

@@ -19,8 +19,8 @@ def load_quantiles(history: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     sketched = history.groupBy("month").agg(
         F.count("*").alias("n_trips"),
         *[
-            F.percentile_approx(F.col(name).cast("double"), fractions, QUANTILE_ACCURACY).alias(name)
-            for name in ("mpal", "stops")
+            F.percentile_approx(F.col(n).cast("double"), fractions, QUANTILE_ACCURACY).alias(n)
+            for n in ("mpal", "stops")
         ],
     )
     estimates = F.map_from_arrays(F.lit(list(percents)), "estimates")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.numbers import with_doubles
-from haulbook.plans.fleet.queries import load_trip_history
+from haulbook.plans.fleet.history import load_trip_history
 from haulbook.plans.matching import copies, overlaps, plates
 from haulbook.plans.statements.trips import read_trips
 from haulbook.sources.tables import LINES

@@ -87,7 +87,8 @@ def _least_squares(rows: DataFrame, terms: list[Column], target: Column, weight:
 
 def _commonest_zone(training: DataFrame, *keys: str) -> DataFrame:
     votes = training.groupBy(*keys, "stref").count()
-    return votes.groupBy(*keys).agg(F.min(F.struct(-F.col("count"), "stref"))["stref"].alias("zone"))
+    winner = F.min(F.struct(-F.col("count"), "stref"))["stref"]
+    return votes.groupBy(*keys).agg(winner.alias("zone"))
 
 
 def _zone_of_nearest_band(by_band: dict[int, str]) -> Column:

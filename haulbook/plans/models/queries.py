@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.plans.deliveries.queries import load_delivery_history
-from haulbook.plans.fleet.queries import load_trip_history
+from haulbook.plans.deliveries.details import load_delivery_history
+from haulbook.plans.fleet.history import load_trip_history
 from haulbook.plans.models import pricing, vehicles
 
 

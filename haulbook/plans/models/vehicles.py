@@ -30,7 +30,8 @@ def load_forecast(history: DataFrame) -> DataFrame:
     with recent months counting most. It covers the plates that drove in the month before.
     ``baseline`` is that month's flat daily mean and ``actual`` is what was really carried.
     """
-    days = materialize(history.groupBy("plate", "month", "trip_date").agg(total("mpal").alias("mpal")))
+    days = history.groupBy("plate", "month", "trip_date").agg(total("mpal").alias("mpal"))
+    days = materialize(days)
     target = F.lit(days.agg(F.max("month")).first()[0]).cast("date")
     month, load = F.col("month"), F.col("mpal")
 
@@ -92,7 +93,8 @@ def usage_segments(history: DataFrame, n_segments: int = 3) -> DataFrame:
 def _standardised(plates: DataFrame) -> list[Column]:
     """The figures scaled to mean 0 and variance 1, leaving out any that all plates share."""
     moments = [
-        F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in USAGE_FIGURES
+        F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name))
+        for name in USAGE_FIGURES
     ]
     return [
         (F.col(name) - mean) / deviation

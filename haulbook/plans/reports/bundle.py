@@ -138,7 +138,10 @@ def report_outcomes(roster: DataFrame, typed: DataFrame, keys: Sequence[str]) ->
     return (
         roster.join(reports, list(keys), "left")
         .withColumns(
-            {"status": F.coalesce("status", fault, F.lit(OK)), "reason": F.coalesce("reason", fault)}
+            {
+                "status": F.coalesce("status", fault, F.lit(OK)),
+                "reason": F.coalesce("reason", fault),
+            }
         )
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in figures})
         .drop(*faults)

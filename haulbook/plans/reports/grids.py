@@ -112,7 +112,8 @@ def _load_list_grid(trips: DataFrame, reports: DataFrame) -> list[DataFrame]:
     blanks = F.when(slot == F.col("n_loads"), F.col("longest") - slot).otherwise(0)
     load = _number(LOAD_LIST_SHEET, row, slot + 2, "mpal")
     body = [load.withField("blanks_after", blanks.cast("int"))]
-    loads = Dimension(reports, stored=True).join(load_slots(trips), ["report_id"], skewed_like=trips)
+    longest = Dimension(reports, stored=True)
+    loads = longest.join(load_slots(trips), ["report_id"], skewed_like=trips)
     slots = explode_range(reports, F.lit(1), F.col("longest"), "slot")
     return [
         _emit(slots, header + [F.when(slot == 1, cell) for cell in corner]),

@@ -54,9 +54,7 @@ def calendar_matrix(
 def pivoted(cells: DataFrame, rows: str, columns: str, value: str, headings: Sequence) -> DataFrame:
     """One report's cells as a wide table with the given column ``headings`` and 0 in the gaps."""
     sums = [
-        F.coalesce(F.sum(F.when(F.col(columns) == heading, F.col(value))), F.lit(0)).alias(
-            str(heading)
-        )
+        F.sum(F.when(F.col(columns) == heading, F.col(value)).otherwise(0)).alias(str(heading))
         for heading in headings
     ]
     return cells.groupBy(rows).agg(*sums).orderBy(rows)

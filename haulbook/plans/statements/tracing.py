@@ -31,7 +31,8 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
     labelled = blocks.withColumns(header_values()).withColumn("kind", kind)
     filled = fill_gaps(labelled, LINE_ORDER, down=VEHICLE_DAY)
     tokens = F.when(markers.is_totals(line), markers.totals_tokens(line))
-    with_tokens = filled.select("report_id", "line_no", "kind", *VEHICLE_DAY, tokens.alias("tokens"))
+    shown = ("report_id", "line_no", "kind", *VEHICLE_DAY)
+    with_tokens = filled.select(*shown, tokens.alias("tokens"))
     return with_tokens.withColumns(written_figures()).drop("tokens")
 
 

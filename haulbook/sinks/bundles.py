@@ -53,7 +53,8 @@ class BundleStore:
         run.write("rejects", ledger.where(F.col("status") != OK))
 
         n_buckets = 1 + (ledger.agg(F.sum("n_trips")).first()[0] or 0) // self.trips_per_bucket
-        cells = cells.withColumn("buckets", F.lit(n_buckets)).withColumn("bucket", _bucket(self.keys))
+        cells = cells.withColumn("buckets", F.lit(n_buckets))
+        cells = cells.withColumn("bucket", _bucket(self.keys))
         if n_buckets > 1:
             cells = cells.hint("rebalance", "sheet", "bucket")
         folders = ["sheet", "buckets", "bucket"]
@@ -66,7 +67,10 @@ class BundleStore:
     def cells_of(self, *key: object) -> DataFrame:
         """The current cells of the report with this key, read from its bucket alone."""
         schema = StructType.fromDDL(self._cell_schema)
-        values = [F.lit(v).cast(schema[name].dataType) for name, v in zip(self.keys, key, strict=True)]
+        values = [
+            F.lit(value).cast(schema[name].dataType)
+            for name, value in zip(self.keys, key, strict=True)
+        ]
         cells = self._bucketed_cells().where(F.col("bucket") == _bucket(values))
         for name, value in zip(self.keys, values):
             cells = cells.where(F.col(name) == value)

@@ -19,12 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.expansion import fan_out
-from haulbook.storage import open_in_task, qualified
+from haulbook.storage import create_folder, open_in_task, qualified
 
 MANIFEST_SCHEMA = "path string, size long"
 
 # What makes Spark's CSV reader and writer double their quotes and keep white space.
-CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 Encoder = Callable[[BinaryIO, Iterator[tuple]], None]
 
@@ -41,13 +45,18 @@ def write_files(
     ``encode`` gets each open file and the ``columns`` of its pieces, sorted by ``order``. A file
     takes its name only once it is whole, so a task can be lost or repeated at any point.
     """
+    create_folder(pieces.sparkSession, folder)
     by_file = fan_out(pieces, "path").sortWithinPartitions("path", *order)
     write = partial(_write_partition, qualified(pieces.sparkSession, folder), encode)
     return by_file.select("path", *columns).mapInArrow(write, MANIFEST_SCHEMA)
 
 
 def write_text_files(
-    pieces: DataFrame, folder: str, order: Sequence[Column | str] = (), head: str = "", tail: str = ""
+    pieces: DataFrame,
+    folder: str,
+    order: Sequence[Column | str] = (),
+    head: str = "",
+    tail: str = "",
 ) -> DataFrame:
     """`write_files` for UTF-8 files made of ``head``, the pieces' ``text`` and ``tail``."""
     encode = partial(_concatenate, head.encode(), tail.encode())
@@ -71,21 +80,22 @@ def _concatenate(head: bytes, tail: bytes, file: BinaryIO, pieces: Iterator[tupl
 
 
 def _write_partition(
-    folder_uri: str, encode: Encoder, batches: Iterator[pa.RecordBatch]
+    location: str, encode: Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_in_task(folder_uri)
+    file_system, folder = open_in_task(location)
     rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
-    create_folder = cache(file_system.create_dir)
+    ensure_parent = cache(file_system.create_dir)
     paths, sizes = [], []
     for path, pieces in groupby(rows, itemgetter(0)):
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} is not a plain path below the output folder.")
         target = f"{folder}/{path}"
         draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
-        create_folder(posixpath.dirname(target))
+        ensure_parent(posixpath.dirname(target))
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
             encode(file, (piece[1:] for piece in pieces))
             sizes.append(file.tell())
         file_system.move(draft, target)
         paths.append(path)
-    yield pa.record_batch([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "size"])
+    columns = [pa.array(paths, pa.string()), pa.array(sizes, pa.int64())]
+    yield pa.record_batch(columns, ["path", "size"])

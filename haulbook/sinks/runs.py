@@ -98,7 +98,9 @@ class RunLog:
         rows = self._read(runs, table, schema)
         if len(runs) > 1:
             listed = self._read(runs, index, rows.select(*keys).schema.toDDL())
-            spans = listed.groupBy(*keys).agg(F.min("run").alias("oldest"), F.max("run").alias("newest"))
+            spans = listed.groupBy(*keys).agg(
+                F.min("run").alias("oldest"), F.max("run").alias("newest")
+            )
             rewritten = spans.where(F.col("oldest") < F.col("newest")).drop("oldest")
             is_current = F.col("newest").isNull() | (F.col("run") == F.col("newest"))
             rows = lookup(rows, rewritten, keys, "left").where(is_current).select(*rows.columns)

@@ -53,9 +53,11 @@ def write_workbooks(grids: DataFrame, folder: str) -> DataFrame:
 def _cell_xml() -> Column:
     text = F.col("text")
     style = F.coalesce(F.array_position(F.lit(list(FILLS)), F.col("color")), F.lit(0))
-    number = F.concat(F.lit('<c s="'), style.cast("string"), F.lit('"><v>'), text, F.lit("</v></c>"))
+    number = F.concat_ws("", F.lit('<c s="'), style, F.lit('"><v>'), text, F.lit("</v></c>"))
     string = F.concat(
-        F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), _escaped(text), F.lit("</t></is></c>")
+        F.lit('<c t="inlineStr"><is><t xml:space="preserve">'),
+        _escaped(text),
+        F.lit("</t></is></c>"),
     )
     cell = F.when(F.col("is_number"), number).otherwise(string)
     starts_row = F.col("row.is_body") & (F.col("column_no") == 1)

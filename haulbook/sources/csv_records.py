@@ -50,8 +50,8 @@ def one_column_lines(pieces: DataFrame, header: bool = True) -> DataFrame:
     return records.withColumn("line", unquote(F.col("record"))).drop("record")
 
 
-def wide_rows(pieces: DataFrame) -> DataFrame:
+def wide_rows(pieces: DataFrame, header: bool = True) -> DataFrame:
     """The records of 15-column files, named by position. Empty and missing fields are null."""
-    rows = numbered_records(pieces).withColumn("record", csv_fields(F.col("record")))
+    rows = numbered_records(pieces, header).withColumn("record", csv_fields(F.col("record")))
     cells = {name: blank_to_null(F.get("record", i)) for i, name in enumerate(WIDE_COLUMNS)}
     return rows.withColumns(cells).drop("record")

@@ -44,11 +44,12 @@ def read_line_ranges(ranges: DataFrame, root: str) -> DataFrame:
     ``stop`` is exclusive. Ranges that cover a file thus yield each of its bytes once.
     """
     read = partial(_read_ranges, qualified(ranges.sparkSession, root))
-    return ranges.mapInArrow(read, StructType([*ranges.schema, StructField("content", BinaryType())]))
+    schema = StructType([*ranges.schema, StructField("content", BinaryType())])
+    return ranges.mapInArrow(read, schema)
 
 
-def _list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_in_task(root_uri)
+def _list_folders(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_in_task(location)
     for batch in batches:
         entries = []
         for folder in batch["path"].to_pylist():
@@ -61,8 +62,8 @@ def _list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
 
 
-def _read_ranges(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_in_task(root_uri)
+def _read_ranges(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_in_task(location)
     for batch in batches:
         contents, n_bytes = [], 0
         for done, row in enumerate(batch.select(["path", "start", "stop"]).to_pylist(), 1):

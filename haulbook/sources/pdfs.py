@@ -34,14 +34,16 @@ class PdfText:
 
 def read_pdfs(spark: SparkSession, folder: str, code_page: str = POLISH_CODE_PAGE) -> PdfText:
     """Extract every page's text. A page without contents, or with damaged ones, has null text."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.pdf", recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile")
+    reader = reader.options(pathGlobFilter="*.pdf", recursiveFileLookup=True)
     report_id = F.regexp_extract("path", r"/(-?\d+)\.pdf$", 1).try_cast("long")
     files = reader.load(folder).withColumn("report_id", report_id)
     objects = materialize(_objects(files.where(report_id.isNotNull())))
 
     dictionary = F.col("dictionary")
     root = F.when(
-        pdf_text.has_entry(dictionary, "Type", "Catalog"), F.get(pdf_text.links(dictionary, "Pages"), 0)
+        pdf_text.has_entry(dictionary, "Type", "Catalog"),
+        F.get(pdf_text.links(dictionary, "Pages"), 0),
     )
     documents = objects.groupBy("report_id").agg(
         F.max(root).alias("object_no"), F.min(_unsupported(dictionary)).alias("reason")
@@ -61,7 +63,8 @@ def _objects(files: DataFrame) -> DataFrame:
     """A file's objects. An edited PDF appends new versions, so the last of a number counts."""
     text = F.col("text")
     found = F.posexplode(pdf_text.pdf_objects(F.col("content"))).alias("place", "text")
-    numbered = files.select("report_id", found).withColumn("object_no", pdf_text.object_number(text))
+    numbered = files.select("report_id", found)
+    numbered = numbered.withColumn("object_no", pdf_text.object_number(text))
     return keep_last(numbered, _OBJECT_KEY, ["place"]).select(
         *_OBJECT_KEY,
         pdf_text.object_dictionary(text).alias("dictionary"),

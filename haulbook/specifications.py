@@ -16,6 +16,11 @@ def specification(name: str) -> str:
     return with_definitions(f"SELECT * FROM {name}")
 
 
+def specification_names() -> list[str]:
+    """The names of all specifications, including those that only serve others."""
+    return sorted(_files())
+
+
 def with_definitions(sql: str) -> str:
     """``sql`` preceded by the definitions of all specifications that it reads from."""
     needed: dict[str, str] = {}

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """The full URI that Spark resolves ``location`` to, for handing to tasks."""
+    """``location`` in full, with its file system, the way Spark prints paths."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return file_system.makeQualified(path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -22,14 +23,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Fails if it exists."""
     file_system, path = _resolve(spark, location)
     file_system.create(path, False).close()
 
 
-def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path on it for a URI from `qualified`."""
+def open_in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path on it for a `qualified` location."""
+    uri = quote(location, safe=":/@")
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 

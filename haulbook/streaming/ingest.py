@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,7 +50,7 @@ def ingest_files(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_EXTENSION}")
     if setup.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", setup.files_per_batch)
-    root = unquote(qualified(spark, setup.landing)).rstrip("/") + "/"
+    root = qualified(spark, setup.landing).rstrip("/") + "/"
     path = F.substr("path", F.lit(len(root) + 1))
     files = reader.load(setup.landing).select(path.alias("path"), F.col("length").alias("size"))
     return start_stream(files.where(F.size(F.split("path", "/")) == 2), setup, write_run)

@@ -65,7 +65,9 @@ def _register(billings: DataFrame) -> DataFrame:
     return per_report.groupBy("nr").agg(
         F.sum("n_lines").alias("n_lines"),
         F.count("*").alias("n_reports"),
-        *[F.min("first")[name].alias(f"first_{name}") for name in ("report_id", "page_no", "kwota")],
+        F.min("first")["report_id"].alias("first_report_id"),
+        F.min("first")["page_no"].alias("first_page_no"),
+        F.min("first")["kwota"].alias("first_kwota"),
     )
 
 

@@ -78,7 +78,14 @@ BREAKING_LINES = [
 OTHER_LINES = [None, "", " \t", "Str. 1", 'Uwagi: "pilne", c:\\d 1/2', "1234567890123456"]
 CARRIERS = ["acme", "acme", "acme", "Acme", "../up", "_x/.y*%+ ż", ""]
 FILE_NAMES = ["2024_09.csv"] * 3 + ["2024_10.csv", "2024_12.csv", "2025_01.csv", "2025_02.csv"]
-ODD_FILE_NAMES = ["2024_13.csv", "1999_01.csv", "2024_09.CSV", "a/2024_09.csv", "2024_09.csv\n", ".csv"]
+ODD_FILE_NAMES = [
+    "2024_13.csv",
+    "1999_01.csv",
+    "2024_09.CSV",
+    "a/2024_09.csv",
+    "2024_09.csv\n",
+    ".csv",
+]
 
 _ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -172,7 +179,8 @@ def _pages(rng: random.Random, key: int, lines: list[str | None]) -> list[tuple]
     for page_no, start in enumerate(range(0, len(lines), 8), rng.choice([1, 1, 1, -1, 3])):
         text = "".join(f"{line or ''}\n" for line in lines[start : start + 8])
         if rng.random() > 0.05:
-            pages.append((key, page_no, rng.choice([text] * 20 + [None, "", text[:-1]]), _time(rng)))
+            text = rng.choice([text] * 20 + [None, "", text[:-1]])
+            pages.append((key, page_no, text, _time(rng)))
     return pages
 
 
@@ -184,7 +192,8 @@ def _upload(rng: random.Random, key: int) -> tuple:
 
     records = ["Tytuł"] * rng.randint(0, 1) + [field(line) for line in _statement(rng, key, 30)]
     if key % 10 == 3:
-        widths = [14] + rng.choices([14, 14, 3, 0, 15], [9, 9, 9, 9, key % 20 // 10], k=len(records))
+        chances = [9, 9, 9, 9, key % 20 // 10]
+        widths = [14] + rng.choices([14, 14, 3, 0, 15], chances, k=len(records))
         records = [record + "," * width for record, width in zip(records, widths)]
     text = rng.choice(["\n", "\r\n", "\r"]).join(records)
     text = rng.choice(["", "", "\N{BYTE ORDER MARK}", '\n""\n']) + text

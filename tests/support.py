@@ -6,14 +6,18 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulbook.operators.fill import BLOCK_ROWS_SETTING
+from haulbook.sinks.runs import Run
 from haulbook.sources.csv_files import PIECE_BYTES_SETTING
 from haulbook.sources.tables import LINES, PAGES, SAVES, UPLOADS, WIDE_LINES
 
@@ -48,6 +52,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def crash_after_writing(table: str) -> Iterator[None]:
+    """Make the job in the block fail once it has written ``table``, before its run finishes."""
+    write = Run.write
+
+    def write_then_crash(run: Run, name: str, *args, **kwargs) -> None:
+        write(run, name, *args, **kwargs)
+        if name == table:
+            raise OSError("staged crash")
+
+    with patch.object(Run, "write", write_then_crash):
+        with pytest.raises((OSError, StreamingQueryException), match="staged crash"):
+            yield
+
+
 def frame(spark: SparkSession, schema: str, data: Iterable[Sequence]) -> DataFrame:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in data]
@@ -67,8 +86,8 @@ def one_trip(vehicle: str, mpal: object, day: str = "13-04-25") -> list[str]:
     return [f"Nr rej. {vehicle}", f"Data {day}", totals(mpal)]
 
 
-def delivery(nr: int, start: object = 11, stop: object = 22, km: int = 50, kwota: str = "9,50") -> str:
-    return f"{start} Kielce {stop} Łódź Skład {nr:015d} 2,5 {km} B 16 900 / 950 1 {kwota} 7100 620"
+def delivery(nr: int, kwota: str = "9,50") -> str:
+    return f"11 Kielce 22 Łódź Skład {nr:015d} 2,5 50 B 16 900 / 950 1 {kwota} 7100 620"
 
 
 def csv_text(lines: Sequence[str]) -> str:
