@@ -123,6 +123,11 @@ def _import_csv(spark: SparkSession, args: Namespace) -> None:
     imports.import_csv_files(spark, args.folder, args.output, wide=args.wide, header=args.header)
 
 
+def _import_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Turn the uploads table into a table of lines."""
+    imports.import_uploads(UPLOADS.read(spark, args.uploads), args.output, header=args.header)
+
+
 def _import_pdfs(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of PDF statements into a table of pages."""
     imports.import_pdfs(spark, args.folder, args.output, args.code_page)
@@ -217,7 +222,7 @@ def _parser() -> ArgumentParser:
 
     import_csv = add(_import_csv, "folder", "output")
     import_csv.add_argument("--wide", action="store_true", help="the files have 15 columns")
-    for command in (*of_files, import_csv):
+    for command in (*of_files, import_csv, add(_import_uploads, "uploads", "output")):
         command.add_argument("--keep-first-record", dest="header", action="store_false")
     add(_import_pdfs, "folder", "output").add_argument("--code-page", default=POLISH_CODE_PAGE)
 

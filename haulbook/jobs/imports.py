@@ -13,9 +13,20 @@ from haulbook.sources.csv_records import one_column_lines, wide_rows
 from haulbook.sources.files import list_files
 from haulbook.sources.pdfs import POLISH_CODE_PAGE, read_pdfs
 from haulbook.sources.tables import WIDE_COLUMNS
+from haulbook.sources.uploads import csv_uploads, open_uploads, unreadable_uploads, upload_lines
 from haulbook.workspace import materialize
 
 
+def import_uploads(
+    uploads: DataFrame, output: str, *, header: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Write the tables ``lines`` and ``unreadable`` for the one-column CSV uploads; give both."""
+    opened = materialize(open_uploads(csv_uploads(uploads)))
+    with RunLog(uploads.sparkSession, output).new_run(replaces_all=True) as run:
+        lines = run.write_and_read("lines", upload_lines(opened, header))
+        return lines, run.write_and_read("unreadable", unreadable_uploads(opened))
+
+
 def import_csv_files(
     spark: SparkSession, folder: str, output: str, *, wide: bool = False, header: bool = True
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.file_names import from_folder_name
 from haulbook.functions.numbers import with_doubles
-from haulbook.jobs import backfill, bundles, corrections, exports, folders, histories, uploads
+from haulbook.jobs import (
+    backfill,
+    bundles,
+    corrections,
+    exports,
+    folders,
+    histories,
+    imports,
+    uploads,
+)
 from haulbook.plans.deliveries.details import load_delivery_history
 from haulbook.plans.fleet.history import load_trip_history
 from haulbook.plans.reports.bundle import Calendar
@@ -20,6 +29,12 @@ from haulbook.workspace import scratch_folder
 SEPTEMBER_2024 = (date(2024, 9, 1), date(2024, 9, 30))
 
 
+def scan_report_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """The one-column uploads as numbered lines; unreadable files are listed, never cut short."""
+    lines, _ = imports.import_uploads(UPLOADS.load(spark, archive), scratch_folder(spark, "lines"))
+    return lines
+
+
 def build_report_bundle(spark: SparkSession, archive: str) -> DataFrame:
     """Every stored cell of the one-column statements' five sheets."""
     store = bundles.write_bundles(LINES.load(spark, archive), scratch_folder(spark, "bundles"))

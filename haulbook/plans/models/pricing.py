@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import with_doubles
 from haulbook.operators.lookup import lookup
-from haulbook.plans.deliveries.charges import LANE
 from haulbook.plans.deliveries.details import DELIVERY_KEY
 from haulbook.workspace import materialize
 
@@ -56,19 +55,21 @@ def predicted_charges(history: DataFrame) -> DataFrame:
 def predicted_zones(history: DataFrame) -> DataFrame:
     """The likely zone of each delivery with a distance.
 
-    It is the zone most often billed on the delivery's lane or, for a lane not seen in training,
-    in the nearest band of distances. It is null only if there is nothing to learn from.
+    An origin's rate card gives each zone its own rate, so this is the zone most often billed from
+    that origin at that rate. For an absent or unseen rate it is the commonest zone in the nearest
+    band of distances. It is null only if there is nothing to learn from.
     """
+    tariff = ("start_kod", "staw")
     band = F.floor(F.log(BAND_GROWTH, F.col("km").cast("double") + 1)).cast("int")
     deliveries = materialize(
         history.where(F.col("km").isNotNull()).select(
-            *DELIVERY_KEY, is_held_out().alias("held_out"), "stref", *LANE, band.alias("band")
+            *DELIVERY_KEY, is_held_out().alias("held_out"), "stref", *tariff, band.alias("band")
         )
     )
     training = deliveries.where(~F.col("held_out") & F.col("stref").isNotNull())
     by_band = dict(_commonest_zone(training, "band").collect())
     predicted = F.coalesce("zone", _zone_of_nearest_band(by_band))
-    return lookup(deliveries, _commonest_zone(training, *LANE), LANE, "left").select(
+    return lookup(deliveries, _commonest_zone(training, *tariff), tariff, "left").select(
         *DELIVERY_KEY, "held_out", "stref", predicted.alias("predicted_stref")
     )
 

@@ -1,8 +1,11 @@
-"""Read folders of statement PDFs, named ``<report_id>.pdf``, into the pages table.
+"""Read folders of statement PDFs into the pages table.
 
-Objects become rows, and the page tree is followed by joins, so the pages of one long statement
-are decoded side by side. This covers plainly printed statements: uncompressed or deflated pages
-whose fonts share one code page. Other files are refused with a reason instead of being misread.
+A file is named ``<report_id>.pdf``. A long statement comes in volumes, each named after its first
+page, as in ``<report_id>_501.pdf``.
+
+Objects become rows and the page tree is followed by joins, so pages are decoded side by side.
+This covers plainly printed statements: uncompressed or deflated pages whose fonts share one code
+page. Other files are refused with a reason instead of being misread.
 """
 
 from __future__ import annotations
@@ -10,18 +13,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions import pdf_text
+from haulbook.functions.pdf_text import has_entry, links
 from haulbook.operators.dedupe import keep_last
 from haulbook.operators.expansion import fan_out
-from haulbook.operators.running import ranked
 from haulbook.workspace import materialize
 
 POLISH_CODE_PAGE = "cp1250"
 
-_OBJECT_KEY = ["report_id", "object_no"]
+_FILE_NAME = r"/(-?\d{1,19})(?:_(-?\d{1,18}))?\.pdf$"
+_OBJECT_KEY = ["path", "object_no"]
 
 
 @dataclass(frozen=True)
@@ -35,36 +39,31 @@ class PdfText:
 def read_pdfs(spark: SparkSession, folder: str, code_page: str = POLISH_CODE_PAGE) -> PdfText:
     """Extract every page's text. A page without contents, or with damaged ones, has null text."""
     reader = spark.read.format("binaryFile")
-    reader = reader.options(pathGlobFilter="*.pdf", recursiveFileLookup=True)
-    report_id = F.regexp_extract("path", r"/(-?\d+)\.pdf$", 1).try_cast("long")
-    files = reader.load(folder).withColumn("report_id", report_id)
+    files = reader.options(pathGlobFilter="*.pdf", recursiveFileLookup=True).load(folder)
+    report_id = F.regexp_extract("path", _FILE_NAME, 1).try_cast("long")
+    first_page = F.regexp_extract("path", _FILE_NAME, 2).try_cast("long")
     objects = materialize(_objects(files.where(report_id.isNotNull())))
+    documents = _documents(objects)
 
-    dictionary = F.col("dictionary")
-    root = F.when(
-        pdf_text.has_entry(dictionary, "Type", "Catalog"),
-        F.get(pdf_text.links(dictionary, "Pages"), 0),
-    )
-    documents = objects.groupBy("report_id").agg(
-        F.max(root).alias("object_no"), F.min(_unsupported(dictionary)).alias("reason")
-    )
     roots = documents.where(F.col("reason").isNull()).select(*_OBJECT_KEY)
-    reason = F.when(F.col("report_id").isNull(), "bad_name").otherwise(
+    texts = _page_texts(_ordered_pages(roots, objects), objects, code_page)
+    page_no = F.coalesce(first_page, F.lit(1)) + F.col("pages_before")
+
+    reason = F.when(report_id.isNull(), "bad_name").otherwise(
         F.coalesce("reason", F.when(F.col("object_no").isNull(), "no_pages"))
     )
-    verdicts = files.select("path", "report_id").join(documents, "report_id", "left")
+    verdicts = files.select("path").join(documents, "path", "left")
     return PdfText(
-        pages=_page_texts(_numbered_pages(roots, objects), objects, code_page),
+        pages=texts.select(report_id.alias("report_id"), page_no.alias("page_no"), "page_text"),
         rejects=verdicts.select("path", reason.alias("reason")).na.drop(),
     )
 
 
 def _objects(files: DataFrame) -> DataFrame:
-    """A file's objects. An edited PDF appends new versions, so the last of a number counts."""
+    """Each file's objects. An edited PDF appends new versions, so the last of a number counts."""
     text = F.col("text")
     found = F.posexplode(pdf_text.pdf_objects(F.col("content"))).alias("place", "text")
-    numbered = files.select("report_id", found)
-    numbered = numbered.withColumn("object_no", pdf_text.object_number(text))
+    numbered = files.select("path", found).withColumn("object_no", pdf_text.object_number(text))
     return keep_last(numbered, _OBJECT_KEY, ["place"]).select(
         *_OBJECT_KEY,
         pdf_text.object_dictionary(text).alias("dictionary"),
@@ -72,47 +71,55 @@ def _objects(files: DataFrame) -> DataFrame:
     )
 
 
-def _unsupported(dictionary: Column) -> Column:
-    return (
-        F.when(pdf_text.has_entry(dictionary, "Filter", "Standard"), "encrypted")
-        .when(pdf_text.has_entry(dictionary, "Type", "ObjStm"), "object_streams")
-        .when(pdf_text.has_entry(dictionary, "Subtype", "Type0"), "own_font_encoding")
-        .when(dictionary.contains("/ToUnicode"), "own_font_encoding")
+def _documents(objects: DataFrame) -> DataFrame:
+    """The root of each file's page tree, and the reason if the file cannot be read."""
+    dictionary = F.col("dictionary")
+    root = F.when(has_entry(dictionary, "Type", "Catalog"), F.get(links(dictionary, "Pages"), 0))
+    own_encoding = has_entry(dictionary, "Subtype", "Type0") | dictionary.contains("/ToUnicode")
+    unsupported = (
+        F.when(has_entry(dictionary, "Filter", "Standard"), "encrypted")
+        .when(has_entry(dictionary, "Type", "ObjStm"), "object_streams")
+        .when(own_encoding, "own_font_encoding")
+    )
+    return objects.groupBy("path").agg(
+        F.max(root).alias("object_no"), F.min(unsupported).alias("reason")
     )
 
 
-def _numbered_pages(roots: DataFrame, objects: DataFrame) -> DataFrame:
+def _ordered_pages(roots: DataFrame, objects: DataFrame) -> DataFrame:
     """Walk the page trees one level at a time. The ``route`` to a page gives its order."""
-    dictionary = F.col("dictionary")
-    nodes = objects.where(pdf_text.has_entry(dictionary, "Type", "Pages?")).select(
+    dictionary, is_page = F.col("dictionary"), F.col("is_page")
+    nodes = objects.where(has_entry(dictionary, "Type", "Pages?")).select(
+        *_OBJECT_KEY,
+        has_entry(dictionary, "Type", "Page").alias("is_page"),
+        links(dictionary, "(?:Kids|Contents)").alias("parts"),
+    )
+    roots = roots.withColumns({"route": F.array(F.lit(0)), "visited": F.array("object_no")})
+    levels = [materialize(roots.join(nodes, _OBJECT_KEY))]
+    while not (branches := levels[-1].where(~is_page)).isEmpty():
+        levels.append(materialize(_kids(branches).join(nodes, _OBJECT_KEY)))
+
+    pages = reduce(DataFrame.unionByName, levels).where(is_page)
+    place = F.row_number().over(Window.partitionBy("path").orderBy("route"))
+    return pages.select("path", (place - 1).alias("pages_before"), "parts")
+
+
+def _kids(branches: DataFrame) -> DataFrame:
+    """The nodes one level down, except any by which a damaged tree would run in a circle."""
+    kids = branches.select(
+        "path", "route", "visited", F.posexplode("parts").alias("place", "object_no")
+    )
+    return kids.where(~F.array_contains("visited", F.col("object_no"))).select(
         *_OBJECT_KEY,
-        pdf_text.has_entry(dictionary, "Type", "Page").alias("is_page"),
-        pdf_text.links(dictionary, "(?:Kids|Contents)").alias("parts"),
+        F.array_append("route", F.col("place")).alias("route"),
+        F.array_append("visited", F.col("object_no")).alias("visited"),
     )
-    reached = roots.withColumns({"route": F.array(F.lit(0)), "visited": F.array("object_no")})
-    levels = []
-    while not levels or not levels[-1].where(~F.col("is_page")).isEmpty():
-        levels.append(materialize(reached.join(nodes, _OBJECT_KEY)))
-        kids = F.posexplode("parts").alias("place", "object_no")
-        reached = (
-            levels[-1]
-            .where(~F.col("is_page"))
-            .select("report_id", "route", "visited", kids)
-            .where(~F.array_contains("visited", F.col("object_no")))
-            .select(
-                *_OBJECT_KEY,
-                F.array_append("route", F.col("place")).alias("route"),
-                F.array_append("visited", F.col("object_no")).alias("visited"),
-            )
-        )
-    pages = reduce(DataFrame.unionByName, levels).where("is_page")
-    return ranked(pages.select("report_id", "route", "parts"), ["report_id"], ["route"], "page_no")
 
 
 def _page_texts(pages: DataFrame, objects: DataFrame, code_page: str) -> DataFrame:
-    page_key = ("report_id", "page_no")
+    page_key = ("path", "pages_before")
     dictionary = F.col("dictionary")
-    deflated = pdf_text.has_entry(dictionary, "Filter", "FlateDecode")
+    deflated = has_entry(dictionary, "Filter", "FlateDecode")
     parts = pages.select(*page_key, F.posexplode_outer("parts").alias("place", "object_no"))
     streams = fan_out(parts.join(objects, _OBJECT_KEY, "left"), *page_key)
     text = pdf_text.printed_text(F.coalesce("stream", F.lit(b"")), deflated, code_page)

@@ -13,14 +13,10 @@ def admit_report_files(spark: SparkSession, archive: str) -> DataFrame:
     return uploads.admissions(UPLOADS.load(spark, archive))
 
 
-def scan_report_lines(spark: SparkSession, archive: str) -> DataFrame:
-    """The one-column uploads as numbered lines. `unreadable_uploads` lists the files left out."""
-    return uploads.upload_lines(UPLOADS.load(spark, archive))
-
-
 def unreadable_uploads(spark: SparkSession, archive: str) -> DataFrame:
     """The CSV uploads that are empty, badly quoted or wider than one column."""
-    return uploads.unreadable_uploads(UPLOADS.load(spark, archive))
+    opened = uploads.open_uploads(uploads.csv_uploads(UPLOADS.load(spark, archive)))
+    return uploads.unreadable_uploads(opened)
 
 
 def scan_wide_report(spark: SparkSession, archive: str) -> DataFrame:

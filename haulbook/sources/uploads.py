@@ -43,16 +43,14 @@ def csv_uploads(uploads: DataFrame) -> DataFrame:
     return named_csv.select("upload_id", "file_name", "content")
 
 
-def unreadable_uploads(uploads: DataFrame) -> DataFrame:
-    """The CSV uploads that cannot be read as one column, with the reason."""
-    opened = open_uploads(csv_uploads(uploads))
+def unreadable_uploads(opened: DataFrame) -> DataFrame:
+    """Those of `open_uploads` that have no records, with the reason."""
     return opened.where(F.col("reason").isNotNull()).select("upload_id", "file_name", "reason")
 
 
-def upload_lines(uploads: DataFrame, header: bool = True) -> DataFrame:
-    """The lines of the readable one-column uploads, numbered from 0 in file order."""
-    lines = one_column_lines(open_uploads(csv_uploads(uploads)), header)
-    return lines.select("upload_id", "line_no", "line")
+def upload_lines(opened: DataFrame, header: bool = True) -> DataFrame:
+    """The lines of the others, numbered from 0 in file order."""
+    return one_column_lines(opened, header).select("upload_id", "line_no", "line")
 
 
 def wide_upload_rows(uploads: DataFrame) -> DataFrame:

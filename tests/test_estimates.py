@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.catalog import QUERIES
+from haulbook.functions.numbers import with_doubles
 from haulbook.plans.deliveries import estimates
 from haulbook.plans.deliveries.details import load_delivery_history
 from haulbook.plans.fleet import sampling
@@ -113,7 +114,7 @@ def test_zones_are_predicted(spark, archive, exact_deliveries):
     assert len(result) == exact_deliveries.km.count()
     assert set(result.predicted_stref) <= set(result[~result.held_out].stref.dropna())
     unseen = result[result.held_out].dropna()
-    assert (unseen.stref == unseen.predicted_stref).mean() > 0.9
+    assert (unseen.stref == unseen.predicted_stref).mean() > 0.98
 
 
 def test_held_out_answers_affect_no_prediction(deliveries):

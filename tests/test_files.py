@@ -110,6 +110,7 @@ def test_pdf_pages_follow_the_page_tree(spark, tmp_path):
     )
     files = {
         "7.pdf": statement,
+        "7_501.pdf": pdf(catalog, (2, b"<< /Type /Page >>")),
         "8.pdf": b"not a PDF",
         "9.pdf": pdf(catalog, (2, b"<< /Filter /Standard /V 2 >>")),
         "10.pdf": pdf(catalog, (2, b"<< /Type /Font /Subtype /Type0 >>")),
@@ -124,6 +125,7 @@ def test_pdf_pages_follow_the_page_tree(spark, tmp_path):
         (7, 2, None),
         (7, 3, "Razem 1,5\nendobj\nedited\n"),
         (7, 4, None),
+        (7, 501, None),
     ]
     assert {path.split("/")[-1]: reason for path, reason in rows(rejects)} == {
         "8.pdf": "no_pages",
