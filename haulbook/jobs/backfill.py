@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import total
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.reports.bundle import CHECK_SHEET, LOAD_SHEET, build_bundle
 from haulbook.plans.statements.trips import marker_lines
 from haulbook.sinks.bundles import BundleStore
@@ -34,13 +34,13 @@ def backfill(
     store = backfill_store(lines.sparkSession, output)
     run_no = 1 + len({run.name for run in store.runs.finished() if run.name})
     reports = lines.groupBy("report_id").agg(F.count("*").alias("n_lines"))
-    unfinished = materialize(reports.join(store.stored_keys(), "report_id", "anti"))
+    unfinished = materialize(shuffle_join(reports, store.stored_keys(), ["report_id"], "anti"))
 
     for in_slice in _id_ranges(unfinished, slices)[:stop_after]:
         roster = unfinished.where(in_slice)
         wanted = marker_lines(lines.where(in_slice))
         if run_no > 1:
-            wanted = Dimension(roster, stored=True).join(wanted, ["report_id"], "semi")
+            wanted = Dimension(roster, stored=True).join_to(wanted, ["report_id"], "semi")
         bundle = build_bundle(wanted, roster=roster.withColumn("run_no", F.lit(run_no)))
         store.add(bundle.cells, bundle.ledger, name=f"start-{run_no}")
     return store
@@ -58,8 +58,8 @@ def verified_ledger(store: BundleStore) -> DataFrame:
             total(F.when(sheet == LOAD_SHEET, value)).alias("mpal"),
         )
     )
-    ledger = store.ledger().drop("n_trips", "mpal").join(sums, "report_id", "left").na.fill(0)
-    return ledger.select("report_id", "status", "n_lines", "n_trips", "mpal", "run_no")
+    ledger = shuffle_join(store.ledger().drop("n_trips", "mpal"), sums, ["report_id"], "left")
+    return ledger.na.fill(0).select("report_id", "status", "n_lines", "n_trips", "mpal", "run_no")
 
 
 def _id_ranges(reports: DataFrame, slices: int) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_fields, quote
 from haulbook.functions.delivery_line import DELIVERY_FIELDS
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.deliveries.details import DELIVERY_KEY, page_deliveries
 from haulbook.plans.reports.grids import grid_sizes, row_fragments, sheet_grids
 from haulbook.plans.statements.rules import STANDARD, ParseRules
@@ -86,14 +86,14 @@ def export_workbooks(lines: DataFrame, output: str, rules: ParseRules = STANDARD
     sizes = materialize(grid_sizes(trips))
     too_large = sizes.where((F.col("n_rows") > MAX_ROWS) | (F.col("n_columns") > MAX_COLUMNS))
     too_large = Dimension(too_large.select("report_id"), stored=True)
-    fitting = too_large.join(trips, ["report_id"], "anti")
+    fitting = too_large.join_to(trips, ["report_id"], "anti")
     with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
         books = write_workbooks(sheet_grids(fitting, rules), run.folder("files"))
         books = run.write_and_read("manifest", books).select(
             F.substring_index("path", ".", 1).cast("long").alias("report_id"),
             F.lit(True).alias("written"),
         )
-    return sizes.join(books, "report_id", "left").na.fill(False)
+    return shuffle_join(sizes, books, ["report_id"], "left").na.fill(False)
 
 
 def exported_records(spark: SparkSession, output: str, header: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.file_names import name_fault
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.sinks.runs import RunLog
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.csv_records import one_column_lines, wide_rows

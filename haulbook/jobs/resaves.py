@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import TOTAL_TYPE
-from haulbook.operators.lookup import Dimension, lookup
+from haulbook.operators.joins import Dimension, lookup
 from haulbook.plans.reports.totals import vehicle_totals
 from haulbook.plans.statements.trips import marker_lines, read_trips
 from haulbook.sinks.views import StoredView, View
@@ -46,7 +46,7 @@ def apply_saves(saves: DataFrame, lines: DataFrame, output: str) -> StoredView:
     A save without trips changes nothing, and neither does applying a load again.
     """
     load = Dimension(saves)
-    trips = read_trips(load.join(marker_lines(lines), ["report_id"], "semi"))
+    trips = read_trips(load.join_to(marker_lines(lines), ["report_id"], "semi"))
     summary = file_summary(saves.sparkSession, output)
-    summary.apply(load.join(vehicle_totals(trips), ["report_id"], skewed_like=trips))
+    summary.apply(load.join_to(vehicle_totals(trips), ["report_id"], skewed_like=trips))
     return summary

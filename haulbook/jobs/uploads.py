@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.file_names import output_name
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.plans.reports.bundle import OK, SUMMARY_SHEET
 from haulbook.plans.reports.intake import Intake
 from haulbook.plans.statements.rules import STANDARD, ParseRules

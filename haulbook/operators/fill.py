@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from haulbook.operators.joins import shuffle_join
+
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.haulbook.blockRows"
 DEFAULT_BLOCK_ROWS = 8192
@@ -88,7 +90,9 @@ def fill_gaps(
     filled = blocks.withColumns(
         {name: F.expr(f"last(`{name}`, true)").over(so_far) for name in down}
         | {name: _below(name, within) for name in up}
-    ).join(_entering_values(blocks, order, down, up, watch), block_keys, "left")
+    )
+    entering = _entering_values(blocks, order, down, up, watch)
+    filled = shuffle_join(filled, entering, block_keys, "left")
 
     values = {name: f"`{name}`" for name in blocks.columns if name != BLOCK}
     if watch:

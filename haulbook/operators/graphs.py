@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.dedupe import keep_first
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.workspace import materialize
 
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's unique ``node``; an unlinked node is its own."""
     labels = connected_components(edges).withColumnRenamed("node", node)
-    return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    labelled = shuffle_join(nodes, labels, [node], "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         moved = edges
         for end in ("a", "b"):
-            moved = merge.join(moved, [end], skewed_like=edges, renamed={"node": end})
+            moved = merge.join_to(moved, [end], skewed_like=edges, renamed={"node": end})
             moved = moved.drop(end).withColumnRenamed("component", end)
         edges = _simple_edges(moved)
 
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in merges[1:]:
         onward = {"node": "_merged", "component": "_into"}
         labels = labels.withColumnRenamed("component", "_merged")
-        labels = merge.join(labels, ["_merged"], "left", renamed=onward)
+        labels = merge.join_to(labels, ["_merged"], "left", renamed=onward)
         labels = labels.select("node", F.coalesce("_into", "_merged").alias("component"))
         if not merge.fits_broadcast:
             labels = materialize(labels)
@@ -72,7 +73,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
     )
     while (frontier := Dimension(routes.where("improved"), stored=True)).n_rows:
-        extended = frontier.join(edges, ["node"]).select(
+        extended = frontier.join_to(edges, ["node"]).select(
             F.col("next").alias("node"),
             (F.col("distance") + F.col("length")).cast(length_type).alias("distance"),
             (F.col("hops") + 1).alias("hops"),

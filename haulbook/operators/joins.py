@@ -1,4 +1,8 @@
-"""Joins on a key that may hold a large share of one side's rows."""
+"""The two kinds of join in this library: `lookup` if a key may be hot, else `shuffle_join`.
+
+Neither lets Spark broadcast on an estimate, which is far too low once text has been exploded or
+files have been read in tasks.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +35,7 @@ class Dimension:
         self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.fits_broadcast = (n_bytes or 0) <= _broadcast_limit(rows.sparkSession)
 
-    def join(
+    def join_to(
         self,
         facts: DataFrame,
         on: Sequence[str],
@@ -55,14 +59,21 @@ class Dimension:
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
         facts = _salted(facts, on, heavy, F.when(F.col("_salts") > 1, fact_salt).otherwise(0))
         dimension = _salted(dimension, on, heavy, every_salt)
-        return facts.join(dimension.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return shuffle_join(facts, dimension, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a dimension that is used once. See `Dimension`."""
-    return Dimension(dimension).join(facts, on, how)
+    return Dimension(dimension).join_to(facts, on, how)
+
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data, on a key that has few rows in either."""
+    return left.join(right.hint("merge"), list(on), how)
 
 
 def _heavy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from haulbook.functions.numbers import TOTAL_TYPE
 from haulbook.operators.fill import BLOCK, RowOrder
+from haulbook.operators.joins import shuffle_join
 from haulbook.workspace import materialize
 
 
@@ -94,7 +95,7 @@ def _sum_over_blocks(
         )
     )
     summed = blocks.withColumns({name: F.sum(amount).over(so_far) for name, amount in sums.items()})
-    summed = summed.join(offsets, block_keys)
+    summed = shuffle_join(summed, offsets, block_keys)
     for name in sums:
         # Adding two decimals of full precision would round off their last digit.
         exact = TOTAL_TYPE if isinstance(summed.schema[name].dataType, DecimalType) else "long"

@@ -10,7 +10,7 @@ from haulbook.functions.csv_text import unquote
 from haulbook.functions.numbers import total
 from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import CHANGED_AT, fill_gaps
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup, shuffle_join
 from haulbook.plans.reports.totals import load_and_stops
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.trips import VEHICLE_DAY
@@ -56,7 +56,7 @@ def rule_impact(lines: DataFrame) -> DataFrame:
     )
     reports = lines.select("report_id").distinct()
     rows = reports.withColumn("variant", F.explode(F.lit(list(VARIANTS))))
-    return rows.join(figures, ["report_id", "variant"], "left").na.fill(0)
+    return shuffle_join(rows, figures, ["report_id", "variant"], "left").na.fill(0)
 
 
 def dropped_totals(lines: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def lost_first_records(uploads: DataFrame) -> DataFrame:
         total(F.when(kept, F.col("mpal"))).alias("mpal_if_kept"),
     )
     headers = affected.select("upload_id", "first_record")
-    return headers.join(figures, "upload_id", "left").na.fill(0)
+    return shuffle_join(headers, figures, ["upload_id"], "left").na.fill(0)
 
 
 def _traced_totals(lines: DataFrame, **also_carried: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.numbers import with_doubles
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.plans.audits import parsing, reconciliation, versions
 from haulbook.plans.statements.trips import marker_lines, read_trips
 from haulbook.sources.tables import LINES, PAGES, SAVES, UPLOADS

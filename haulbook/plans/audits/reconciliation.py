@@ -16,7 +16,7 @@ from haulbook.functions.delivery_line import (
 )
 from haulbook.functions.numbers import parse_decimal, total
 from haulbook.operators.fill import fill_gaps
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.reports.totals import daily_totals
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.trips import VEHICLE_DAY
@@ -32,7 +32,7 @@ def trips_against_deliveries(lines: DataFrame) -> DataFrame:
     break cut in two are counted.
     """
     typed = trips.typed_trips(trips.totals_lines(lines))
-    compared = typed.join(_delivered_loads(lines), ["report_id", "tokens"], "left")
+    compared = shuffle_join(typed, _delivered_loads(lines), ["report_id", "tokens"], "left")
     compared = trips.valid_trips(compared.drop("tokens", *VEHICLE_DAY))
     delivered, stated = F.col("delivered_mpal"), F.col("mpal")
     status = (
@@ -48,11 +48,10 @@ def trips_against_deliveries(lines: DataFrame) -> DataFrame:
 
 def pages_against_lines(pages: DataFrame, lines: DataFrame) -> DataFrame:
     """Each vehicle-day's figures from the PDF and from the pasted copy, for reports with both."""
-    in_both = Dimension(
-        pages.select("report_id").distinct().join(lines.select("report_id").distinct(), "report_id")
-    )
-    pdf_trips = trips.read_page_trips(in_both.join(pages, ["report_id"], "semi"))
-    csv_trips = trips.read_trips(in_both.join(trips.marker_lines(lines), ["report_id"], "semi"))
+    with_pages, with_lines = (rows.select("report_id").distinct() for rows in (pages, lines))
+    in_both = Dimension(shuffle_join(with_pages, with_lines, ["report_id"]))
+    pdf_trips = trips.read_page_trips(in_both.join_to(pages, ["report_id"], "semi"))
+    csv_trips = trips.read_trips(in_both.join_to(trips.marker_lines(lines), ["report_id"], "semi"))
 
     key = ["report_id", *VEHICLE_DAY]
     figures = F.struct(F.col("n_records").alias("trips"), "mpal", "stops")
@@ -69,7 +68,7 @@ def pages_against_lines(pages: DataFrame, lines: DataFrame) -> DataFrame:
         for side in ("pdf", "csv")
         for figure in ("trips", "mpal", "stops")
     ]
-    return pdf.join(csv, key, "full").select(*key, *side_by_side, status.alias("status"))
+    return shuffle_join(pdf, csv, key, "full").select(*key, *side_by_side, status.alias("status"))
 
 
 def unmatched_deliveries(pages: DataFrame) -> DataFrame:

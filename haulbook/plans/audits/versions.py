@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup, shuffle_join
 from haulbook.operators.running import ranked
 from haulbook.plans.statements.trips import VEHICLE_DAY
 from haulbook.sources.saves import FILE_KEY, SAVE_ORDER
@@ -19,7 +19,7 @@ def resaved_files(saves: DataFrame) -> DataFrame:
 
 def version_changes(saves: DataFrame, trips: DataFrame) -> DataFrame:
     """The vehicle-days that each save with trips added, removed or changed."""
-    usable = saves.join(trips.select("report_id").distinct(), "report_id")
+    usable = shuffle_join(saves, trips.select("report_id").distinct(), ["report_id"])
     roles = _successive_saves(usable).withColumn(
         "report_id", F.explode(F.array("previous_report_id", "later_report_id"))
     )

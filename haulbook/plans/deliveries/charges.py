@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import TOTAL_TYPE, total
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup, shuffle_join
 from haulbook.operators.running import exact_median, ranked, sorted_running_sums
 from haulbook.plans.deliveries.details import DELIVERY_KEY
 from haulbook.workspace import materialize
@@ -28,7 +28,7 @@ def lanes(history: DataFrame) -> DataFrame:
         F.count_distinct("carrier").alias("n_carriers"),
         *[total(name).alias(name) for name in sums],
     )
-    return volumes.join(exact_median(deliveries, LANE, "km", "median_km"), list(LANE), "left")
+    return shuffle_join(volumes, exact_median(deliveries, LANE, "km", "median_km"), LANE, "left")
 
 
 def ledger(history: DataFrame) -> DataFrame:

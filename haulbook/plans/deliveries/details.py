@@ -13,7 +13,7 @@ from haulbook.functions.numbers import FIGURE_TYPE, parse_decimal
 from haulbook.functions.text import blank_to_null, matches_whole
 from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import fill_gaps
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension
 from haulbook.plans.statements.trips import VEHICLE_DAY, header_values
 from haulbook.sources.pages import PAGE_KEY, distinct_pages, page_lines
 from haulbook.sources.saves import monthly_files
@@ -54,7 +54,7 @@ def page_deliveries(pages: DataFrame, *keep: str) -> DataFrame:
 def current_pages(saves: DataFrame, pages: DataFrame) -> DataFrame:
     """The distinct pages of the current monthly statements, with their carrier and month."""
     current = Dimension(monthly_files(saves).select("report_id", "carrier", "month"))
-    return current.join(distinct_pages(pages), ["report_id"], skewed_like=pages)
+    return current.join_to(distinct_pages(pages), ["report_id"], skewed_like=pages)
 
 
 def delivery_history(saves: DataFrame, pages: DataFrame) -> DataFrame:

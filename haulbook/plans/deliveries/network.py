@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.digests import digest
 from haulbook.functions.numbers import TOTAL_TYPE
 from haulbook.operators.expansion import fan_out
 from haulbook.operators.graphs import shortest_paths
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.statements.trips import VEHICLE_DAY
 from haulbook.workspace import materialize
 
@@ -29,22 +29,14 @@ def served_together(deliveries: DataFrame, min_tours: int = 3) -> DataFrame:
         visits.select(digest(*tour).alias("tour"), F.col("stop_kod").alias("kod")).distinct()
     )
     tours = Dimension(visits.groupBy("tour").agg(F.count("*").alias("size")))
-    sized = tours.join(visits, ["tour"])
+    destinations = Dimension(_frequent_destinations(visits, tours, min_tours))
 
-    largest_first = Window.partitionBy("kod").orderBy(F.desc("size"), "tour")
-    largest = sized.withColumn("place", F.row_number().over(largest_first))
-    set_aside = largest.where(F.col("place") < min_tours).groupBy("kod")
-    set_aside = set_aside.agg(F.collect_list("tour").alias("aside"))
-    frequent = visits.groupBy("kod").agg(F.count("*").alias("n")).where(F.col("n") >= min_tours)
-    destinations = Dimension(frequent.join(set_aside, "kod", "left"))
-
-    kept = destinations.join(visits, ["kod"])
-    kept = kept.where(~F.coalesce(F.array_contains("aside", F.col("tour")), F.lit(False)))
-    pairs = _count_pairs(kept.select("tour", "kod"))
+    is_aside = F.coalesce(F.array_contains("aside", F.col("tour")), F.lit(False))
+    pairs = _count_pairs(destinations.join_to(visits, ["kod"]).where(~is_aside))
     for side in "ab":
         renamed = {name: f"{name}_{side}" for name in ("kod", "n", "aside")}
         keys = visits.withColumnsRenamed(renamed)
-        pairs = destinations.join(pairs, [f"kod_{side}"], skewed_like=keys, renamed=renamed)
+        pairs = destinations.join_to(pairs, [f"kod_{side}"], skewed_like=keys, renamed=renamed)
     pairs = _add_tours_set_aside(pairs, visits)
 
     n_shared = F.col("n_rounds")
@@ -66,29 +58,42 @@ def distances_from_busiest_origin(history: DataFrame) -> DataFrame:
     return shortest_paths(lanes, busiest).toDF("kod", "km", "n_lanes")
 
 
+def _frequent_destinations(visits: DataFrame, tours: Dimension, min_tours: int) -> DataFrame:
+    """The destinations on enough tours: their count ``n``, and the tours they set ``aside``.
+
+    Spark applies the row-number limit before the shuffle too, so a busy destination is not hot.
+    """
+    place = F.row_number().over(Window.partitionBy("kod").orderBy(F.desc("size"), "tour"))
+    set_aside = (
+        tours.join_to(visits, ["tour"])
+        .withColumn("place", place)
+        .where(F.col("place") < min_tours)
+        .groupBy("kod")
+        .agg(F.collect_list("tour").alias("aside"))
+    )
+    frequent = visits.groupBy("kod").agg(F.count("*").alias("n")).where(F.col("n") >= min_tours)
+    return shuffle_join(frequent, set_aside, ["kod"], "left")
+
+
 def _count_pairs(visits: DataFrame) -> DataFrame:
-    partners = Dimension(visits)
+    partners = Dimension(visits.select("tour", "kod"))
     first = fan_out(partners.rows, "tour", "kod").withColumnRenamed("kod", "kod_a")
-    pairs = partners.join(first, ["tour"], renamed={"kod": "kod_b"})
+    pairs = partners.join_to(first, ["tour"], renamed={"kod": "kod_b"})
     pairs = pairs.where(F.col("kod_a") < F.col("kod_b"))
     return pairs.groupBy("kod_a", "kod_b").agg(F.count("*").alias("n_rounds"))
 
 
 def _add_tours_set_aside(pairs: DataFrame, visits: DataFrame) -> DataFrame:
     """Also count the tours that one of the two set aside and that the other visits."""
-    probes = F.concat(
-        F.transform(
-            "aside_a", lambda tour: F.struct(tour.alias("tour"), F.col("kod_b").alias("kod"))
-        ),
-        F.transform(
-            F.array_except("aside_b", "aside_a"),
-            lambda tour: F.struct(tour.alias("tour"), F.col("kod_a").alias("kod")),
-        ),
+
+    def possible_visits(tours: Column, kod: str) -> Column:
+        return F.transform(tours, lambda t: F.struct(t.alias("tour"), F.col(kod).alias("kod")))
+
+    to_check = F.concat(
+        possible_visits(F.col("aside_a"), "kod_b"),
+        possible_visits(F.array_except("aside_b", "aside_a"), "kod_a"),
     )
     pair = ("kod_a", "kod_b", "n_a", "n_b")
-    return (
-        pairs.select(*pair, "n_rounds", F.inline_outer(probes))
-        .join(visits.withColumn("shared", F.lit(True)), ["tour", "kod"], "left")
-        .groupBy(*pair)
-        .agg((F.max("n_rounds") + F.count("shared")).alias("n_rounds"))
-    )
+    checks = pairs.select(*pair, "n_rounds", F.inline_outer(to_check))
+    found = shuffle_join(checks, visits.withColumn("shared", F.lit(True)), ["tour", "kod"], "left")
+    return found.groupBy(*pair).agg((F.max("n_rounds") + F.count("shared")).alias("n_rounds"))

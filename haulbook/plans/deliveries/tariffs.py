@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.plans.deliveries.details import DELIVERY_KEY
 from haulbook.workspace import materialize
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.dates import days_of_month
 from haulbook.functions.numbers import total
 from haulbook.plans.fleet.months import VEHICLE_MONTH
+from haulbook.plans.reports.matrices import on_days
 from haulbook.plans.reports.totals import load_and_stops
 
 PLATE_DAY = ("plate", "trip_date")
@@ -19,20 +20,11 @@ PLATE_DAY = ("plate", "trip_date")
 
 def full_calendar(history: DataFrame) -> DataFrame:
     """Each vehicle on every day of its statement's month, with zeros for the days it rested."""
-    figures = ("n_trips", "mpal", "stops")
-    days = history.groupBy(*VEHICLE_MONTH, "trip_date").agg(
+    days = history.groupBy(*VEHICLE_MONTH, F.col("trip_date").alias("calendar_date")).agg(
         F.count("*").alias("n_trips"), *load_and_stops()
     )
-    in_month = F.trunc("trip_date", "month") == F.col("month")
-    entries = F.collect_list(F.when(in_month, F.struct("trip_date", F.struct(*figures))))
-    return (
-        days.groupBy(*VEHICLE_MONTH)
-        .agg(F.map_from_entries(entries).alias("driven"))
-        .withColumn("calendar_date", F.explode(days_of_month(F.col("month"))))
-        .withColumn("day", F.try_element_at("driven", F.col("calendar_date")))
-        .select("carrier", "plate", "calendar_date", "month", "day.*")
-        .na.fill(0, figures)
-    )
+    calendar = on_days(days, "calendar_date", days_of_month(F.col("month")), VEHICLE_MONTH)
+    return calendar.select("carrier", "plate", "calendar_date", "month", "n_trips", "mpal", "stops")
 
 
 def weekly_load(history: DataFrame) -> DataFrame:

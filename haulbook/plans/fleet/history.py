@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions import markers
 from haulbook.functions.numbers import FIGURE_TYPE, parse_decimal
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED
 from haulbook.sources.saves import monthly_files
@@ -33,12 +33,12 @@ def trip_history(saves: DataFrame, lines: DataFrame, wide_lines: DataFrame) -> D
     wanted = all_lines
     if current.fits_broadcast:
         # Skipping replaced saves before parsing is worth it only while it needs no shuffle.
-        wanted = current.join(all_lines, ["report_id"], "semi")
+        wanted = current.join_to(all_lines, ["report_id"], "semi")
 
     typed = trips.typed_trips(trips.totals_lines(wanted, CORRECTED, order), CORRECTED, order)
     amount = parse_decimal(markers.token(F.col("tokens"), markers.AMOUNT_TOKEN))
     valid = trips.valid_trips(typed, CORRECTED).withColumn("amount", amount).drop("tokens")
-    return current.join(valid, ["report_id"], skewed_like=all_lines).select(
+    return current.join_to(valid, ["report_id"], skewed_like=all_lines).select(
         "report_id",
         "layout",
         "line_no",
@@ -63,8 +63,7 @@ def statement_months(saves: DataFrame, history: DataFrame) -> DataFrame:
     statement = F.struct("report_id", "saved_on", "has_trips")
     # File names allow 1,200 months, which bounds each carrier's map.
     carriers = (
-        monthly_files(saves)
-        .join(usable, "report_id", "left")
+        shuffle_join(monthly_files(saves), usable, ["report_id"], "left")
         .groupBy("carrier")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("month", statement))).alias("statements"),

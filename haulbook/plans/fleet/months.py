@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import ratio, total
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup, shuffle_join
 from haulbook.plans.reports.totals import load_and_stops
 from haulbook.workspace import materialize
 
@@ -53,7 +53,7 @@ def top_vehicles(history: DataFrame, places: int = 10) -> DataFrame:
     best = plates.withColumn("place", F.row_number().over(by_load)).where(F.col("place") <= places)
     month_loads = plates.groupBy("month").agg(total("mpal").alias("month_mpal"))
     share = ratio(F.col("mpal"), F.col("month_mpal"))
-    return best.join(month_loads, "month").select(
+    return shuffle_join(best, month_loads, ["month"]).select(
         "month", "place", "plate", "mpal", "stops", share.alias("share")
     )
 

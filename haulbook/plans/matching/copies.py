@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.digests import group_fingerprint
 from haulbook.operators.graphs import with_components
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.operators.running import running_sums
 from haulbook.plans.deliveries.details import parse_deliveries
 from haulbook.plans.statements.trips import VEHICLE_DAY

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.digests import group_fingerprint
 from haulbook.operators.expansion import fan_out
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup, shuffle_join
 from haulbook.operators.running import sorted_running_sums
 from haulbook.workspace import materialize
 
@@ -97,12 +97,9 @@ def _candidates(lots: DataFrame, min_overlap: Fraction) -> DataFrame:
 def _count_shared(candidates: DataFrame, lots: DataFrame) -> DataFrame:
     of_small = lots.select(F.col("report_id").alias("small"), "nr", "weight")
     of_large = lots.select(F.col("report_id").alias("large"), "nr")
-    return (
-        lookup(of_small, candidates, ["small"])
-        .join(of_large, ["large", "nr"], "semi")
-        .groupBy(*_PAIR)
-        .agg(F.sum("weight").alias("n_shared"))
-    )
+    to_check = lookup(of_small, candidates, ["small"])
+    shared = shuffle_join(to_check, of_large, ["large", "nr"], "semi")
+    return shared.groupBy(*_PAIR).agg(F.sum("weight").alias("n_shared"))
 
 
 def _pairs_of_copies(similar: DataFrame, copies: DataFrame) -> DataFrame:

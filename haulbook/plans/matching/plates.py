@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.digests import digest
 from haulbook.functions.numbers import total
 from haulbook.operators.graphs import with_components
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.workspace import materialize
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import with_doubles
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.plans.deliveries.details import DELIVERY_KEY
 from haulbook.workspace import materialize
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.dates import days_of_month
 from haulbook.functions.numbers import ratio, total
+from haulbook.operators.joins import shuffle_join
 from haulbook.plans.reports.totals import load_and_stops
 from haulbook.workspace import materialize
 
@@ -60,7 +61,7 @@ def load_forecast(history: DataFrame) -> DataFrame:
         profiles.where(F.col("baseline").isNotNull())
         .withColumn("calendar_date", F.explode(days_of_month(target)))
         .withColumn("forecast", F.round(F.greatest(forecast, F.lit(0.0)), 6))
-        .join(actuals, ["plate", "calendar_date"], "left")
+        .transform(shuffle_join, actuals, ["plate", "calendar_date"], "left")
         .select("plate", "calendar_date", "actual", "baseline", "forecast")
         .na.fill(0.0, ["actual"])
     )

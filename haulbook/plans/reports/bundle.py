@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.colors import count_color
 from haulbook.functions.numbers import TOTAL_TYPE
 from haulbook.operators.fill import RowOrder
+from haulbook.operators.joins import shuffle_join
 from haulbook.plans.reports.load_lists import load_slots
 from haulbook.plans.reports.matrices import calendar_matrix, dense_matrix
 from haulbook.plans.reports.totals import daily_totals, load_and_stops
@@ -136,7 +137,7 @@ def report_outcomes(roster: DataFrame, typed: DataFrame, keys: Sequence[str]) ->
     )
     figures = ("n_trips", "n_vehicles", "mpal", "stops")
     return (
-        roster.join(reports, list(keys), "left")
+        shuffle_join(roster, reports, keys, "left")
         .withColumns(
             {
                 "status": F.coalesce("status", fault, F.lit(OK)),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.colors import count_color
 from haulbook.functions.numbers import plain_number
 from haulbook.operators.expansion import explode_range
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension
 from haulbook.plans.reports.bundle import (
     CHECK_SHEET,
     LOAD_LIST_SHEET,
@@ -113,7 +113,7 @@ def _load_list_grid(trips: DataFrame, reports: DataFrame) -> list[DataFrame]:
     load = _number(LOAD_LIST_SHEET, row, slot + 2, "mpal")
     body = [load.withField("blanks_after", blanks.cast("int"))]
     longest = Dimension(reports, stored=True)
-    loads = longest.join(load_slots(trips), ["report_id"], skewed_like=trips)
+    loads = longest.join_to(load_slots(trips), ["report_id"], skewed_like=trips)
     slots = explode_range(reports, F.lit(1), F.col("longest"), "slot")
     return [
         _emit(slots, header + [F.when(slot == 1, cell) for cell in corner]),

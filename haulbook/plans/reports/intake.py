@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.markers import has_marker
 from haulbook.operators.fill import RowOrder
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.plans.reports.bundle import Bundle, build_bundle, report_outcomes
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import STANDARD, ParseRules

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.fill import RowOrder
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.operators.expansion import explode_range
 from haulbook.operators.running import running_sums
 from haulbook.plans.statements.trips import VEHICLE_DAY

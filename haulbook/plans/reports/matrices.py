@@ -1,8 +1,9 @@
 """A report's vehicles set against its dates, one row per cell.
 
 Every report has its own vehicles and dates, so the matrices stay in long form. A report's dates
-are bounded by the calendar while its vehicles are not; the dates are therefore the dimension
-that is looked up, and the vehicles stay spread over the cluster.
+are bounded by the calendar while its vehicles are not. So each vehicle gathers its own days, the
+vehicles stay spread over the cluster, and the report's dates are brought to them. The full matrix
+is never shuffled.
 """
 
 from __future__ import annotations
@@ -10,13 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions import colors
 from haulbook.functions.numbers import ratio
-from haulbook.operators.expansion import fan_out
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.operators.running import ranked
 from haulbook.plans.reports.totals import REPORT
 
@@ -27,17 +27,15 @@ def dense_matrix(
     """Complete ``cells`` to all of a report's vehicles on all of its days, with 0 in the gaps.
 
     ``cells`` has one row per report, ``reg_number`` and ``day``; its other columns are figures.
-    It is read three times. ``numbered`` adds ``day_no`` and ``vehicle_no``, ascending from 1.
+    It is read twice. ``numbered`` adds ``day_no`` and ``vehicle_no``, ascending from 1.
     """
-    cell_key = [*keys, "reg_number", day]
-    vehicles = cells.select(*keys, "reg_number").distinct()
+    vehicles = _gather_days(cells, day, [*keys, "reg_number"])
     days = cells.select(*keys, day).distinct()
     if numbered:
         vehicles = ranked(vehicles, keys, ["reg_number"], "vehicle_no")
         day_no = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
         days = days.withColumn("day_no", day_no.cast("long"))
-    grid = lookup(fan_out(vehicles, *keys, "reg_number"), days, keys)
-    return _zero_filled(grid, cells, cell_key)
+    return _figures_of_day(Dimension(days).join_to(vehicles, keys, skewed_like=cells), day)
 
 
 def calendar_matrix(
@@ -46,9 +44,13 @@ def calendar_matrix(
     """Like `dense_matrix`, but over the days ``first`` to ``last``; other days are left out."""
     if first > last:
         raise ValueError(f"The calendar starts on {first}, after its last day {last}.")
-    vehicles = cells.select(*keys, "reg_number").distinct()
-    grid = vehicles.withColumn(day, F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return _zero_filled(grid, cells, [*keys, "reg_number", day])
+    return on_days(cells, day, F.sequence(F.lit(first), F.lit(last)), [*keys, "reg_number"])
+
+
+def on_days(cells: DataFrame, day: str, days: Column, vehicle: Sequence[str]) -> DataFrame:
+    """Each ``vehicle`` on exactly the array ``days``, with 0 where it has no cell."""
+    grid = _gather_days(cells, day, vehicle).withColumn(day, F.explode(days))
+    return _figures_of_day(grid, day)
 
 
 def pivoted(cells: DataFrame, rows: str, columns: str, value: str, headings: Sequence) -> DataFrame:
@@ -87,7 +89,7 @@ def coverage_scores(daily: DataFrame, keys: Sequence[str] = REPORT) -> DataFrame
     )
     days = daily.groupBy(*keys).agg(F.count_distinct("date_text").alias("n_days"))
     n_cells = F.col("n_vehicles") * F.col("n_days")
-    return reports.join(days, list(keys)).select(
+    return shuffle_join(reports, days, keys).select(
         *keys,
         (n_cells - sum(F.col(name) for name in counts)).alias("n_orange"),
         *counts,
@@ -96,6 +98,16 @@ def coverage_scores(daily: DataFrame, keys: Sequence[str] = REPORT) -> DataFrame
     )
 
 
-def _zero_filled(grid: DataFrame, cells: DataFrame, cell_key: list[str]) -> DataFrame:
-    figures = [name for name in cells.columns if name not in cell_key]
-    return grid.join(cells, cell_key, "left").na.fill(0, figures)
+def _gather_days(cells: DataFrame, day: str, vehicle: Sequence[str]) -> DataFrame:
+    """One row per vehicle, with the parallel arrays ``_days`` and ``_figures``."""
+    figures = F.struct(*[name for name in cells.columns if name not in (*vehicle, day)])
+    driven = F.collect_list(F.struct(F.col(day).alias("_days"), figures.alias("_figures")))
+    vehicles = cells.groupBy(*vehicle).agg(driven.alias("driven"))
+    return vehicles.select(*vehicle, "driven._days", "driven._figures")
+
+
+def _figures_of_day(grid: DataFrame, day: str) -> DataFrame:
+    found = F.get("_figures", F.array_position("_days", F.col(day)) - 1)
+    cells = grid.withColumn("_found", found).drop("_days", "_figures")
+    figures = cells.schema["_found"].dataType.names
+    return cells.select("*", "_found.*").drop("_found").na.fill(0, figures)

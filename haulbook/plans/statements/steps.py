@@ -72,7 +72,7 @@ def parse_measures(spark: SparkSession, archive: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, archive: str) -> DataFrame:
     """Each marker line with the vehicle and date carried down to it."""
-    return trips.with_headers(trips.marker_lines(LINES.load(spark, archive)))
+    return trips.with_headers(LINES.load(spark, archive))
 
 
 def drop_incomplete(spark: SparkSession, archive: str) -> DataFrame:

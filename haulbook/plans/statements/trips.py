@@ -3,6 +3,8 @@
 The steps are: keep the marker lines, carry vehicle and date down to the totals, drop incomplete
 and repeated totals, type the figures, and set aside what is invalid. Lines are scanned once and
 shuffled by block; only totals are shuffled again, by their tokens.
+
+Expressions over fixed column names are cached, as building one takes many calls into the JVM.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from haulbook.functions.text import blank_to_null
 from haulbook.operators.dedupe import keep_first
 from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import CHANGED_AT, RowOrder, fill_gaps
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.sources.pages import page_lines
 from haulbook.sources.tables import LINE_ORDER, PAGE_ORDER
@@ -45,7 +47,8 @@ def header_values(rules: ParseRules = STANDARD, column: str = "line") -> dict[st
 def with_headers(
     lines: DataFrame, rules: ParseRules = STANDARD, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
-    """Give every marker line the ``reg_number`` and ``date_text`` in force at its position."""
+    """The marker lines, each with the ``reg_number`` and ``date_text`` in force at its position."""
+    lines = marker_lines(lines, order)
     blocks = order.split(lines).withColumns(header_values(rules))
     if rules.reset_date:
         dated = blocks.withColumn("date_at", F.when(F.col("date_text").isNotNull(), order.here()))
@@ -63,7 +66,7 @@ def totals_lines(
     lines: DataFrame, rules: ParseRules = STANDARD, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
     """Every totals line as its ``tokens``, with the vehicle and date in force."""
-    return only_totals(with_headers(marker_lines(lines, order), rules, order), rules)
+    return only_totals(with_headers(lines, rules, order), rules)
 
 
 def only_totals(lines: DataFrame, rules: ParseRules = STANDARD) -> DataFrame:
@@ -143,7 +146,7 @@ def typed_trips(
 def without_failed_reports(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop every report that has an invalid trip. ``typed`` must be materialized."""
     failed = typed.where(invalid_figure().isNotNull()).select(*keys).distinct()
-    return Dimension(failed).join(typed, keys, "anti")
+    return Dimension(failed).join_to(typed, keys, "anti")
 
 
 def valid_trips(

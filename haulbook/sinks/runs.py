@@ -19,7 +19,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.storage import create_marker, list_names
 
 _FINISHED = re.compile(r"(\d+)\.(full|part)\.(.*)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulbook.operators.lookup import Dimension
+from haulbook.operators.joins import Dimension
 from haulbook.sinks.runs import RunLog
 
 # Up to this many touched groups are named in the scan's filter, so that it can skip files.
@@ -69,7 +69,7 @@ class StoredView:
         stored = self.runs.read("facts", self.view.fact_schema)
         if touched.n_rows <= MAX_PUSHED_GROUPS:
             stored = stored.where(F.col(group[0]).isin([row[0] for row in touched.rows.collect()]))
-        return touched.join(stored, group, "semi")
+        return touched.join_to(stored, group, "semi")
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -7,17 +7,21 @@ and the pieces are read side by side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_records, ends_inside_quotes, without_byte_order_mark
-from haulbook.operators.expansion import fan_out
 from haulbook.sources.csv_records import split_records
 from haulbook.sources.files import read_line_ranges
 
 PIECE_BYTES_SETTING = "spark.haulbook.csvPieceBytes"
 DEFAULT_PIECE_BYTES = 16 << 20
 
+_TASK_BYTES = 128 << 20
+
 
 def read_csv_files(files: DataFrame, root: str, max_fields: int | None = 1) -> DataFrame:
     """One row per piece of each file, as `split_records` describes it.
@@ -25,17 +29,22 @@ def read_csv_files(files: DataFrame, root: str, max_fields: int | None = 1) -> D
     ``files`` has ``path`` and ``size`` and must be cheap to read again; its other columns are
     kept. A file is unreadable if any of its pieces has a ``reason``.
     """
-    piece_bytes = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
-    size = F.col("size")
+    spark, size = files.sparkSession, F.col("size")
+    piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+    n_bytes, n_large = files.agg(F.sum(size), F.count_if(size > piece_bytes)).first()
+    # Spark would size the tasks by these few small rows, not by the files they stand for.
+    n_tasks = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // _TASK_BYTES)
+    read_text = partial(_read_text, root, n_tasks)
+
     pieces = files.where(size <= piece_bytes).withColumns(
         {"start": F.lit(0).cast("long"), "stop": size, "records_before": F.lit(0).cast("long")}
     )
-    large = files.where(size > piece_bytes)
-    if not large.isEmpty():
-        pieces = pieces.unionByName(_cut_between_records(large, root, piece_bytes))
+    if n_large:
+        large = files.where(size > piece_bytes)
+        pieces = pieces.unionByName(_cut_between_records(large, piece_bytes, read_text))
 
     is_text = F.is_valid_utf8("content")
-    texts = _read_text(pieces, root).withColumn("is_text", is_text)
+    texts = read_text(pieces).withColumn("is_text", is_text)
     texts = texts.withColumn("content", F.when(F.col("is_text"), F.col("content")))
     return (
         split_records(texts, max_fields, ends_file=F.col("stop") == size)
@@ -44,7 +53,10 @@ def read_csv_files(files: DataFrame, root: str, max_fields: int | None = 1) -> D
     )
 
 
-def _cut_between_records(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+def _cut_between_records(
+    files: DataFrame, piece_bytes: int, read_text: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Byte ranges that hold whole records, each with the number of records before it."""
     start, text = F.col("start"), F.col("content")
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(piece_bytes))
     chunks = files.withColumn("start", F.explode(starts))
@@ -57,7 +69,7 @@ def _cut_between_records(files: DataFrame, root: str, piece_bytes: int) -> DataF
     decided = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
     starts_inside = F.coalesce(F.last(decided, True).over(earlier), F.lit(0)) + F.col("flips")
     pieces = (
-        _read_text(chunks, root)
+        read_text(chunks)
         .withColumn("from_outside", ends_inside_quotes(text))
         .withColumn("from_inside", ends_inside_quotes(F.concat(F.lit('"'), text)))
         .withColumn("flips", flips)
@@ -68,13 +80,13 @@ def _cut_between_records(files: DataFrame, root: str, piece_bytes: int) -> DataF
     next_start = F.lead("start").over(Window.partitionBy("path").orderBy("start"))
     pieces = pieces.withColumn("stop", F.coalesce(next_start, "size"))
 
-    counted = _read_text(pieces, root).withColumn("n_records", F.size(csv_records(text)))
+    counted = read_text(pieces).withColumn("n_records", F.size(csv_records(text)))
     records_before = F.coalesce(F.sum("n_records").over(earlier), F.lit(0))
     return counted.select(*pieces.columns, records_before.alias("records_before"))
 
 
-def _read_text(ranges: DataFrame, root: str) -> DataFrame:
+def _read_text(root: str, n_tasks: int, ranges: DataFrame) -> DataFrame:
     text = F.col("content").cast("string")
-    return read_line_ranges(fan_out(ranges, "path", "start"), root).withColumn(
+    return read_line_ranges(ranges.repartition(n_tasks, "path", "start"), root).withColumn(
         "content", F.when(F.col("start") == 0, without_byte_order_mark(text)).otherwise(text)
     )

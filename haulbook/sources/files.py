@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from haulbook.operators.expansion import fan_out
 from haulbook.storage import open_in_task, qualified
 
 _ENTRY_SCHEMA = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("size", pa.int64())])
@@ -33,7 +32,7 @@ def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
     for _ in range(depth + 1):
         folders = entries.where(~F.col("is_file")).select("path")
         entries = folders.mapInArrow(list_folders, "path string, is_file boolean, size long")
-        entries = fan_out(entries, "path")
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
     file_name = F.substring_index("path", "/", -1)
     return entries.where("is_file").select("path", "size", file_name.alias("file_name"))
 

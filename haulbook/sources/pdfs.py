@@ -13,13 +13,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions import pdf_text
 from haulbook.functions.pdf_text import has_entry, links
 from haulbook.operators.dedupe import keep_last
 from haulbook.operators.expansion import fan_out
+from haulbook.operators.joins import shuffle_join
 from haulbook.workspace import materialize
 
 POLISH_CODE_PAGE = "cp1250"
@@ -52,7 +53,7 @@ def read_pdfs(spark: SparkSession, folder: str, code_page: str = POLISH_CODE_PAG
     reason = F.when(report_id.isNull(), "bad_name").otherwise(
         F.coalesce("reason", F.when(F.col("object_no").isNull(), "no_pages"))
     )
-    verdicts = files.select("path").join(documents, "path", "left")
+    verdicts = shuffle_join(files.select("path"), documents, ["path"], "left")
     return PdfText(
         pages=texts.select(report_id.alias("report_id"), page_no.alias("page_no"), "page_text"),
         rejects=verdicts.select("path", reason.alias("reason")).na.drop(),
@@ -95,9 +96,9 @@ def _ordered_pages(roots: DataFrame, objects: DataFrame) -> DataFrame:
         links(dictionary, "(?:Kids|Contents)").alias("parts"),
     )
     roots = roots.withColumns({"route": F.array(F.lit(0)), "visited": F.array("object_no")})
-    levels = [materialize(roots.join(nodes, _OBJECT_KEY))]
+    levels = [materialize(shuffle_join(roots, nodes, _OBJECT_KEY))]
     while not (branches := levels[-1].where(~is_page)).isEmpty():
-        levels.append(materialize(_kids(branches).join(nodes, _OBJECT_KEY)))
+        levels.append(materialize(shuffle_join(_kids(branches), nodes, _OBJECT_KEY)))
 
     pages = reduce(DataFrame.unionByName, levels).where(is_page)
     place = F.row_number().over(Window.partitionBy("path").orderBy("route"))
@@ -121,7 +122,7 @@ def _page_texts(pages: DataFrame, objects: DataFrame, code_page: str) -> DataFra
     dictionary = F.col("dictionary")
     deflated = has_entry(dictionary, "Filter", "FlateDecode")
     parts = pages.select(*page_key, F.posexplode_outer("parts").alias("place", "object_no"))
-    streams = fan_out(parts.join(objects, _OBJECT_KEY, "left"), *page_key)
+    streams = fan_out(shuffle_join(parts, objects, _OBJECT_KEY, "left"), *page_key)
     text = pdf_text.printed_text(F.coalesce("stream", F.lit(b"")), deflated, code_page)
     texts = streams.withColumn("text", F.when(deflated | ~dictionary.contains("/Filter"), text))
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]

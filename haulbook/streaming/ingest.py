@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from haulbook.functions.file_names import CSV_EXTENSION
 from haulbook.jobs.folders import folder_store, read_report_files
 from haulbook.jobs.uploads import upload_store, write_upload_bundles
-from haulbook.operators.lookup import lookup
+from haulbook.operators.joins import lookup
 from haulbook.sources.tables import UPLOADS
 from haulbook.storage import qualified
 from haulbook.streaming.batches import StreamSetup, start_stream

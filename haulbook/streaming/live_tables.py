@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.numbers import TOTAL_TYPE
 from haulbook.operators.dedupe import keep_last
-from haulbook.operators.lookup import Dimension, lookup
+from haulbook.operators.joins import Dimension, lookup
 from haulbook.plans.deliveries.details import DELIVERY_KEY, parse_deliveries
 from haulbook.plans.reports.intake import Intake
 from haulbook.plans.reports.totals import daily_totals, load_and_stops, vehicle_totals
@@ -75,7 +75,7 @@ def _upload_summaries(uploads: DataFrame) -> DataFrame:
     intake = Intake.of_uploads(uploads.where(F.col("carrier").isNotNull()))
     files = Dimension(intake.roster.select(*FILE_KEY, *_UPLOAD_ORDER), stored=True)
     trips = intake.trips()
-    return files.join(vehicle_totals(trips, ["upload_id"]), ["upload_id"], skewed_like=trips)
+    return files.join_to(vehicle_totals(trips, ["upload_id"]), ["upload_id"], skewed_like=trips)
 
 
 def _latest_vehicle_totals(summaries: DataFrame) -> DataFrame:

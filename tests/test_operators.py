@@ -13,7 +13,7 @@ from haulbook.operators.dedupe import keep_first, keep_last
 from haulbook.operators.expansion import STRETCH, explode_range
 from haulbook.operators.fill import BLOCK_ROWS_SETTING, RowOrder, fill_gaps
 from haulbook.operators.graphs import shortest_paths, with_components
-from haulbook.operators.lookup import Dimension, lookup
+from haulbook.operators.joins import Dimension, lookup
 from haulbook.operators.running import exact_median, ranked, running_sums, sorted_running_sums
 from tests.support import frame, rows, settings
 

@@ -43,6 +43,10 @@ def test_the_delivery_pattern_runs_once_per_line(spark, archive, name):
     assert final_plan(QUERIES[name](spark, archive)).count("{15}") == 1
 
 
+def test_nothing_is_broadcast_on_an_estimate(spark, awkward_archive):
+    assert "Broadcast" not in final_plan(trips.totals_lines(LINES.load(spark, awkward_archive)))
+
+
 def test_one_huge_report_is_filled_by_many_tasks(spark):
     n_lines = 40 * DEFAULT_BLOCK_ROWS
     line = "CASE id WHEN 0 THEN 'Nr rej. A' WHEN 1 THEN 'Data 13-04-25' ELSE 'Razem 1' END AS line"
