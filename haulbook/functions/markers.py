@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,8 +63,10 @@ def strict_vehicle_from_header(line: Column) -> Column:
 def plate_from_header(line: Column) -> Column:
     """A vehicle line's ASCII letters and digits in upper case; empty if it names no plate."""
     prefix = VEHICLE_PREFIX.rstrip()
-    rest = F.substr(line, F.lit(len(prefix) + 1))
-    return F.when(line.startswith(prefix), F.upper(F.regexp_replace(rest, "[^A-Za-z0-9]+", "")))
+    plate = F.regexp_replace(F.substr(line, F.lit(len(prefix) + 1)), "[^A-Za-z0-9]+", "")
+    # Unlike upper(), this does not make every executor spend seconds loading Unicode case tables.
+    upper_case = F.translate(plate, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(line.startswith(prefix), upper_case)
 
 
 def extract_date_token(text: Column, pattern: str = DATE_PATTERN) -> Column:

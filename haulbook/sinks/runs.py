@@ -2,7 +2,7 @@
 
     <output>/<table>/run=3/...   what run 3 wrote
     <output>/_runs/3.started     run 3 has claimed its number
-    <output>/_runs/3.full.       run 3 finished and replaces all runs before it
+    <output>/_runs/3.full        run 3 finished and replaces all runs before it
     <output>/_runs/4.part.NAME   run 4, called NAME, finished and replaces only the keys it lists
 
 Readers see finished runs only. One job at a time may write to an output.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import lookup
 from haulbook.storage import create_marker, list_names
 
-_FINISHED = re.compile(r"(\d+)\.(full|part)\.(.*)")
+_MARKER = re.compile(r"(?P<number>\d+)\.(?P<state>started|full|part)\.?(?P<name>.*)")
 
 
 @dataclass(frozen=True, order=True)
@@ -54,22 +54,23 @@ class RunLog:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output.rstrip("/")
-        self._markers = f"{self.output}/_runs"
 
     @contextmanager
     def new_run(self, *, replaces_all: bool = False, name: str = "") -> Iterator[Run]:
         """Open the next run. It counts as finished only if the block ends without an error."""
-        taken = [int(marker.split(".")[0]) for marker in list_names(self.spark, self._markers)]
+        taken = [int(marker["number"]) for marker in self._markers()]
         run = Run(max(taken, default=0) + 1, self.output, replaces_all, name)
-        create_marker(self.spark, f"{self._markers}/{run.number}.started")
+        self._mark(run, "started")
         yield run
-        scope = "full" if replaces_all else "part"
-        create_marker(self.spark, f"{self._markers}/{run.number}.{scope}.{quote(name, safe='')}")
+        self._mark(run, "full" if replaces_all else "part")
 
     def finished(self) -> list[Run]:
         """All finished runs, oldest first."""
-        found = filter(None, map(_FINISHED.fullmatch, list_names(self.spark, self._markers)))
-        return sorted(Run(int(m[1]), self.output, m[2] == "full", unquote(m[3])) for m in found)
+        return sorted(
+            Run(int(mark["number"]), self.output, mark["state"] == "full", unquote(mark["name"]))
+            for mark in self._markers()
+            if mark["state"] != "started"
+        )
 
     def has_finished(self, name: str) -> bool:
         """Whether a run of this name finished. Runs without a name never match."""
@@ -106,6 +107,14 @@ class RunLog:
             rows = lookup(rows, rewritten, keys, "left").where(is_current).select(*rows.columns)
         return rows.drop("run")
 
+    def _markers(self) -> list[re.Match]:
+        names = list_names(self.spark, f"{self.output}/_runs")
+        return [marker for marker in map(_MARKER.fullmatch, names) if marker]
+
+    def _mark(self, run: Run, state: str) -> None:
+        parts = filter(None, [str(run.number), state, quote(run.name, safe="")])
+        create_marker(self.spark, f"{self.output}/_runs/" + ".".join(parts))
+
     def _read(self, runs: list[Run], table: str, schema: str) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], schema).limit(0)
