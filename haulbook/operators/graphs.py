@@ -1,15 +1,15 @@
-"""Graph questions answered with joins. Each step is checkpointed and each runs to completion."""
+"""Graph questions answered with joins. Every step is stored, and no loop is cut short."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.dedupe import keep_first
 from haulbook.operators.joins import Dimension, shuffle_join
-from haulbook.workspace import materialize
+from haulbook.workspace import materialize, materialize_as_table
 
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step merges each node into the neighbour, or itself, with the lowest hash, and drops
     the edges inside merged nodes. Fresh hashes shrink the graph by a constant share each time,
     so even a long chain takes a logarithmic number of steps (randomised contraction: Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Brand and Todor, "In-database connected component analysis", ICDE 2020). The first step goes
+    by the nodes' own order instead, which folds a star around its smallest node at once.
     """
     merges = []
     edges = _simple_edges(edges.toDF("a", "b"))
@@ -87,13 +88,14 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize_as_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
+    def ranked(end: str) -> Column:
+        lot = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
+
+    lower = F.least(ranked("a"), ranked("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))

@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from haulbook.session import build_session
+from haulbook.session import build_session, overridden
 from tests.awkward_archive import write_awkward_archive, write_empty_archive
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -50,5 +50,5 @@ def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_HUGE):
+    with overridden(spark, AS_IF_HUGE):
         yield

@@ -37,21 +37,6 @@ AS_IF_HUGE = {
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def crash_after_writing(table: str) -> Iterator[None]:
     """Make the job in the block fail once it has written ``table``, before its run finishes."""

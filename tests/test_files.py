@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from haulbook.jobs.imports import import_csv_files, import_pdfs
+from haulbook.session import overridden
 from haulbook.sinks.files import write_text_files
 from haulbook.sources.csv_files import PIECE_BYTES_SETTING, read_csv_files
 from haulbook.sources.csv_records import one_column_lines
 from haulbook.sources.files import list_files
-from tests.support import frame, rows, settings
+from tests.support import frame, rows
 
 
 def test_listing_shows_empty_and_hidden_files_but_no_folders(spark, tmp_path):
@@ -37,7 +38,7 @@ def test_a_file_reads_the_same_wherever_it_is_cut(spark, tmp_path, piece_bytes):
         fields = [row[0] for row in csv.reader(io.StringIO(text, newline="")) if any(row)]
         expected += [(name, line_no, line) for line_no, line in enumerate(fields)]
 
-    with settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
+    with overridden(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
         pieces = read_csv_files(list_files(spark, str(tmp_path)), str(tmp_path))
     assert rows(one_column_lines(pieces, header=False), "path", "line_no", "line") == expected
     assert (pieces.count() > 2) == (piece_bytes < 10_000)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.functions import colors, dates, delivery_line, file_names, markers, numbers
-from tests.support import frame, settings
+from haulbook.session import overridden
+from tests.support import frame
 
 
 @pytest.fixture
@@ -83,7 +84,7 @@ def test_numbers_must_match_as_a_whole(check):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_are_printed_exactly(spark, check, ansi):
     texts = ["0", "12", "100", "12.5", "-0.25", "0.000000001", "-0.0000002", "9876543210123.5"]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         check(numbers.plain_number, {Decimal(text): text for text in texts}, numbers.TOTAL_TYPE)
 
 

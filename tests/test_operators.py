@@ -15,7 +15,8 @@ from haulbook.operators.fill import BLOCK_ROWS_SETTING, RowOrder, fill_gaps
 from haulbook.operators.graphs import shortest_paths, with_components
 from haulbook.operators.joins import Dimension, lookup
 from haulbook.operators.running import exact_median, ranked, running_sums, sorted_running_sums
-from tests.support import frame, rows, settings
+from haulbook.session import overridden
+from tests.support import frame, rows
 
 ORDER = RowOrder(("key",), ("at",))
 
@@ -41,7 +42,7 @@ def test_fill_does_not_depend_on_the_block_size(spark, block_rows):
             below = next((later for _, _, later in group[i + 1 :] if later), None)
             expected.append((key, at, above, below, changed_at))
 
-    with settings(spark, {BLOCK_ROWS_SETTING: str(block_rows)}):
+    with overridden(spark, {BLOCK_ROWS_SETTING: str(block_rows)}):
         blocks = ORDER.split(frame(spark, "key string, at long, above string", data[::-1]))
     blocks = blocks.withColumn("below", F.col("above"))
     assert rows(fill_gaps(blocks, ORDER, down=["above"], up=["below"], watch="above")) == expected
@@ -99,7 +100,7 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, as_if_huge):
 
 
 def test_broadcasting_depends_on_measured_bytes(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         for length, fits in ((10, True), (2000, False)):
             nested = frame(spark, "key long, notes array<string>", [(1, ["x" * length, None])])
             assert Dimension(nested).fits_broadcast is fits

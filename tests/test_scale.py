@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from haulbook.catalog import QUERIES
 from haulbook.operators.fill import DEFAULT_BLOCK_ROWS
+from haulbook.operators.graphs import connected_components
 from haulbook.plans.deliveries.network import served_together
 from haulbook.plans.matching.overlaps import overlapping_reports
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED, STANDARD, WIDE
+from haulbook.session import overridden
 from haulbook.sources.tables import LINES, WIDE_LINES, first_column_lines
 from haulbook.workspace import shared_folder
-from tests.support import rows, settings
+from tests.support import rows
 
 
 def final_plan(result):
     result.collect()
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
 
@@ -51,7 +53,7 @@ def test_one_huge_report_is_filled_by_many_tasks(spark):
     n_lines = 40 * DEFAULT_BLOCK_ROWS
     line = "CASE id WHEN 0 THEN 'Nr rej. A' WHEN 1 THEN 'Data 13-04-25' ELSE 'Razem 1' END AS line"
     lines = spark.range(n_lines).selectExpr("id div 1000000000 AS report_id", "id AS line_no", line)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         filled = trips.totals_lines(lines).withColumn("task", F.spark_partition_id())
         per_task = rows(filled.groupBy("reg_number", "date_text", "task").count())
     assert {row[:2] for row in per_task} == {("A", "13-04-25")}
@@ -74,6 +76,13 @@ def test_a_huge_tour_is_counted_without_listing_its_pairs(spark):
     assert rows(served_together(huge.union(small).withColumns(context))) == [("1", "2", 3, 3, 3, 1)]
 
 
+def test_a_long_chain_is_one_component_in_good_time(spark):
+    started = time.monotonic()
+    labels = connected_components(spark.range(50_000).selectExpr("id", "id + 1"))
+    assert rows(labels.groupBy("component").count(), "count") == [(50_001,)]
+    assert time.monotonic() - started < 120
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
