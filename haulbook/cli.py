@@ -77,8 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = args.run(spark, args)
     if "save" in args:
         _present(result, args)
-    elif "output" in args and (runs := RunLog(spark, args.output).finished()):
-        print(f"The newest output is in {runs[-1].folder('<table>')}")
+    elif "output" in args and (runs := RunLog(spark, args.output).live()):
+        print(f"The newest output is in {runs[0].folder('<table>')}")
 
 
 def _bundles(spark: SparkSession, args: Namespace) -> None:
@@ -166,7 +166,7 @@ def _apply_saves(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process what lands in a folder, carrying on from the saved progress."""
     setup = StreamSetup(
-        args.landing, args.output, args.progress, args.files_per_batch, args.interval
+        args.landing, args.output, args.progress, args.files_per_batch, args.interval, args.max_runs
     )
     STREAMS[args.name](spark, setup).awaitTermination()
 
@@ -243,6 +243,7 @@ def _parser() -> ArgumentParser:
 
     stream = add(_stream, "landing", "output", "progress", names=list(STREAMS))
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--max-runs", type=int, default=StreamSetup.max_runs)
     stream.add_argument("--interval", help='keep running, and look for files every "1 minute"')
 
     stored = [*BUNDLE_STORES, *STORED_VIEWS]

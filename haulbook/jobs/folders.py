@@ -22,7 +22,7 @@ from haulbook.sinks.files import write_csv_files, write_text_files
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.files import list_files
 from haulbook.sources.saves import FILE_KEY
-from haulbook.storage import list_names
+from haulbook.storage import names_descending
 from haulbook.workspace import materialize
 
 REPORT_KEY = ("carrier", "report_name")
@@ -39,7 +39,7 @@ def place_monthly_uploads(uploads: DataFrame, folder: str) -> DataFrame:
 
     Carriers' folders are named by `to_folder_name`. Gives the manifest of the files.
     """
-    if list_names(uploads.sparkSession, folder):
+    if any(names_descending(uploads.sparkSession, folder)):
         raise FileExistsError(f"{folder} is not empty.")
     monthly = uploads.where(F.col("carrier").isNotNull() & has_monthly_name(F.col("file_name")))
     files = keep_last(monthly, FILE_KEY, ["received_at", "upload_id"]).select(

@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         moved = edges
         for end in ("a", "b"):
-            moved = merge.join_to(moved, [end], skewed_like=edges, renamed={"node": end})
+            moved = merge.renamed(node=end).join_to(moved, [end], skewed_like=edges)
             moved = moved.drop(end).withColumnRenamed("component", end)
         edges = _simple_edges(moved)
 
@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "component")
     labels = merges[0].rows
     for merge in merges[1:]:
-        onward = {"node": "_merged", "component": "_into"}
+        onward = merge.renamed(node="_merged", component="_into")
         labels = labels.withColumnRenamed("component", "_merged")
-        labels = merge.join_to(labels, ["_merged"], "left", renamed=onward)
+        labels = onward.join_to(labels, ["_merged"], "left")
         labels = labels.select("node", F.coalesce("_into", "_merged").alias("component"))
         if not merge.fits_broadcast:
             labels = materialize(labels)

@@ -6,6 +6,7 @@ files have been read in tasks.
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Sequence
 
@@ -19,6 +20,7 @@ ROWS_PER_SALT = 256
 SALTS_PER_PARTITION = 4
 
 _FIELD_BYTES = 16
+_BITMAP_BITS = 1 << 24
 
 
 class Dimension:
@@ -35,6 +37,12 @@ class Dimension:
         self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.fits_broadcast = (n_bytes or 0) <= _broadcast_limit(rows.sparkSession)
 
+    def renamed(self, **names: str) -> Dimension:
+        """The same dimension with other column names, given as ``old="new"``."""
+        other = copy.copy(self)
+        other.rows = self.rows.withColumnsRenamed(names)
+        return other
+
     def join_to(
         self,
         facts: DataFrame,
@@ -42,25 +50,42 @@ class Dimension:
         how: str = "inner",
         *,
         skewed_like: DataFrame | None = None,
-        renamed: dict[str, str] | None = None,
     ) -> DataFrame:
         """An ``inner``, ``left``, ``semi`` or ``anti`` join with ``facts`` on the left.
 
         Salting counts the keys of ``facts`` first. If that is expensive, pass a cheaper table
         with the same heavy keys as ``skewed_like``; it affects the balance, never the result.
-        ``renamed`` gives the dimension's columns other names for this join.
         """
-        dimension = self.rows.withColumnsRenamed(renamed) if renamed else self.rows
         if self.fits_broadcast:
-            return facts.join(F.broadcast(dimension), list(on), how)
+            return facts.join(F.broadcast(self.rows), list(on), how)
 
+        if how == "semi":
+            facts = self.thin_out(facts, on)
         heavy = _heavy_keys(facts if skewed_like is None else skewed_like, on)
         fact_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
         facts = _salted(facts, on, heavy, F.when(F.col("_salts") > 1, fact_salt).otherwise(0))
-        dimension = _salted(dimension, on, heavy, every_salt)
+        dimension = _salted(self.rows, on, heavy, every_salt)
         return shuffle_join(facts, dimension, [*on, "_salt"], how).drop("_salt")
 
+    def thin_out(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Drop as many facts without a match as is possible without a shuffle.
+
+        If the dimension is too large to broadcast, a fixed-size bitmap of its keys' hashes is
+        broadcast in its place, which lets a few other keys through.
+        """
+        if self.fits_broadcast:
+            return self.join_to(facts, on, "semi")
+        if self.n_rows > _BITMAP_BITS:
+            return facts
+        slot = F.pmod(F.xxhash64(*on), F.lit(_BITMAP_BITS))
+        word, bit = F.expr("_slot div 64"), F.expr("shiftleft(1L, int(_slot % 64))")
+        bitmap = self.rows.withColumn("_slot", slot).groupBy(word.alias("_word"))
+        bitmap = bitmap.agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        slotted = facts.withColumn("_slot", slot)
+        return slotted.join(F.broadcast(bitmap), is_set, "semi").drop("_slot")
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"

@@ -34,9 +34,9 @@ def served_together(deliveries: DataFrame, min_tours: int = 3) -> DataFrame:
     is_aside = F.coalesce(F.array_contains("aside", F.col("tour")), F.lit(False))
     pairs = _count_pairs(destinations.join_to(visits, ["kod"]).where(~is_aside))
     for side in "ab":
-        renamed = {name: f"{name}_{side}" for name in ("kod", "n", "aside")}
-        keys = visits.withColumnsRenamed(renamed)
-        pairs = destinations.join_to(pairs, [f"kod_{side}"], skewed_like=keys, renamed=renamed)
+        kod = f"kod_{side}"
+        one_side = destinations.renamed(kod=kod, n=f"n_{side}", aside=f"aside_{side}")
+        pairs = one_side.join_to(pairs, [kod], skewed_like=visits.withColumnRenamed("kod", kod))
     pairs = _add_tours_set_aside(pairs, visits)
 
     n_shared = F.col("n_rounds")
@@ -78,7 +78,7 @@ def _frequent_destinations(visits: DataFrame, tours: Dimension, min_tours: int)
 def _count_pairs(visits: DataFrame) -> DataFrame:
     partners = Dimension(visits.select("tour", "kod"))
     first = fan_out(partners.rows, "tour", "kod").withColumnRenamed("kod", "kod_a")
-    pairs = partners.join_to(first, ["tour"], renamed={"kod": "kod_b"})
+    pairs = partners.renamed(kod="kod_b").join_to(first, ["tour"])
     pairs = pairs.where(F.col("kod_a") < F.col("kod_b"))
     return pairs.groupBy("kod_a", "kod_b").agg(F.count("*").alias("n_rounds"))
 

@@ -30,10 +30,7 @@ def trip_history(saves: DataFrame, lines: DataFrame, wide_lines: DataFrame) -> D
     all_lines = lines.withColumn("layout", F.lit("plain")).unionByName(
         first_column_lines(wide_lines).withColumn("layout", F.lit("wide"))
     )
-    wanted = all_lines
-    if current.fits_broadcast:
-        # Skipping replaced saves before parsing is worth it only while it needs no shuffle.
-        wanted = current.join_to(all_lines, ["report_id"], "semi")
+    wanted = current.thin_out(all_lines, ["report_id"])
 
     typed = trips.typed_trips(trips.totals_lines(wanted, CORRECTED, order), CORRECTED, order)
     amount = parse_decimal(markers.token(F.col("tokens"), markers.AMOUNT_TOKEN))

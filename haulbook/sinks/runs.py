@@ -1,9 +1,9 @@
 """Job output as numbered runs, so that a failed job shows nothing and a rerun deletes nothing.
 
-    <output>/<table>/run=3/...   what run 3 wrote
-    <output>/_runs/3.started     run 3 has claimed its number
-    <output>/_runs/3.full        run 3 finished and replaces all runs before it
-    <output>/_runs/4.part.NAME   run 4, called NAME, finished and replaces only the keys it lists
+    <output>/<table>/run=3/...           what run 3 wrote
+    <output>/_runs/000000003.started     run 3 has claimed its number
+    <output>/_runs/000000003.full        run 3 finished and replaces all runs before it
+    <output>/_runs/000000004.part.NAME   run 4, called NAME, finished and replaces only its keys
 
 Readers see finished runs only. One job at a time may write to an output.
 """
@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup
-from haulbook.storage import create_marker, list_names
+from haulbook.storage import create_marker, names_descending
 
 _MARKER = re.compile(r"(?P<number>\d+)\.(?P<state>started|full|part)\.?(?P<name>.*)")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Run:
     """One attempt to write to an output."""
 
@@ -58,36 +58,38 @@ class RunLog:
     @contextmanager
     def new_run(self, *, replaces_all: bool = False, name: str = "") -> Iterator[Run]:
         """Open the next run. It counts as finished only if the block ends without an error."""
-        taken = [int(marker["number"]) for marker in self._markers()]
-        run = Run(max(taken, default=0) + 1, self.output, replaces_all, name)
+        newest = next((int(marker["number"]) for marker in self._markers()), 0)
+        run = Run(newest + 1, self.output, replaces_all, name)
         self._mark(run, "started")
         yield run
         self._mark(run, "full" if replaces_all else "part")
 
-    def finished(self) -> list[Run]:
-        """All finished runs, oldest first."""
-        return sorted(
-            Run(int(mark["number"]), self.output, mark["state"] == "full", unquote(mark["name"]))
-            for mark in self._markers()
-            if mark["state"] != "started"
-        )
+    def finished(self) -> Iterator[Run]:
+        """The finished runs, newest first."""
+        for marker in self._markers():
+            if marker["state"] != "started":
+                replaces_all, name = marker["state"] == "full", unquote(marker["name"])
+                yield Run(int(marker["number"]), self.output, replaces_all, name)
 
-    def has_finished(self, name: str) -> bool:
-        """Whether a run of this name finished. Runs without a name never match."""
-        return bool(name) and any(run.name == name for run in self.finished())
+    def last_name(self) -> str | None:
+        """The name of the newest finished run that has one."""
+        return next((run.name for run in self.finished() if run.name), None)
 
     def live(self) -> list[Run]:
-        """The finished runs that no later run replaced as a whole."""
-        runs = self.finished()
-        first = max((i for i, run in enumerate(runs) if run.replaces_all), default=0)
-        return runs[first:]
+        """The finished runs that no later run replaced as a whole, newest first."""
+        runs = []
+        for run in self.finished():
+            runs.append(run)
+            if run.replaces_all:
+                break
+        return runs
 
     def latest(self) -> Run:
         """The newest finished run."""
-        runs = self.finished()
-        if not runs:
+        run = next(self.finished(), None)
+        if run is None:
             raise FileNotFoundError(f"No job has finished writing to {self.output}.")
-        return runs[-1]
+        return run
 
     def read(self, table: str, schema: str) -> DataFrame:
         """All rows of ``table`` in the live runs."""
@@ -107,12 +109,12 @@ class RunLog:
             rows = lookup(rows, rewritten, keys, "left").where(is_current).select(*rows.columns)
         return rows.drop("run")
 
-    def _markers(self) -> list[re.Match]:
-        names = list_names(self.spark, f"{self.output}/_runs")
-        return [marker for marker in map(_MARKER.fullmatch, names) if marker]
+    def _markers(self) -> Iterator[re.Match]:
+        names = names_descending(self.spark, f"{self.output}/_runs")
+        return filter(None, map(_MARKER.fullmatch, names))
 
     def _mark(self, run: Run, state: str) -> None:
-        parts = filter(None, [str(run.number), state, quote(run.name, safe="")])
+        parts = filter(None, [f"{run.number:09d}", state, quote(run.name, safe="")])
         create_marker(self.spark, f"{self.output}/_runs/" + ".".join(parts))
 
     def _read(self, runs: list[Run], table: str, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -15,12 +16,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, greatest first, each fetched only when it is asked for."""
+    file_system, everything = _resolve(spark, f"{folder}/*")
+    for status in reversed(file_system.globStatus(everything) or []):
+        yield status.getPath().getName()
 
 
 def create_folder(spark: SparkSession, location: str) -> None:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.sinks.runs import RunLog
+from haulbook.sinks.bundles import BundleStore
+from haulbook.sinks.views import StoredView
+
+Output = TypeVar("Output", BundleStore, StoredView)
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,7 @@ class StreamSetup:
         files_per_batch: The most files in one micro-batch; all waiting files by default.
         interval: How often to look for files, such as ``"1 minute"``. By default the stream
             stops once it has processed the files that are there.
+        max_runs: The output is compacted when it has more live runs than this.
     """
 
     landing: str
@@ -29,19 +34,26 @@ class StreamSetup:
     progress: str
     files_per_batch: int | None = None
     interval: str | None = None
+    max_runs: int = 200
 
 
 def start_stream(
-    rows: DataFrame, setup: StreamSetup, write_run: Callable[[DataFrame, str], None]
+    rows: DataFrame,
+    setup: StreamSetup,
+    open_output: Callable[[SparkSession, str], Output],
+    write_run: Callable[[Output, DataFrame, str], None],
 ) -> StreamingQuery:
-    """Call ``write_run`` with each micro-batch and the name that its run must be given."""
+    """Call ``write_run`` with the output, each micro-batch and the name its run must have."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Batch ids start again with a new progress folder, but then the query id changes too.
         run_name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        if not RunLog(spark, setup.output).has_finished(run_name):
-            write_run(batch, run_name)
+        output = open_output(spark, setup.output)
+        if output.runs.last_name() != run_name:
+            write_run(output, batch, run_name)
+        if len(output.runs.live()) > setup.max_runs:
+            output.compact()
 
     trigger = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", setup.progress)

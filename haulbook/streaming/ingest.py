@@ -10,6 +10,7 @@ from haulbook.functions.file_names import CSV_EXTENSION
 from haulbook.jobs.folders import folder_store, read_report_files
 from haulbook.jobs.uploads import upload_store, write_upload_bundles
 from haulbook.operators.joins import lookup
+from haulbook.sinks.bundles import BundleStore
 from haulbook.sources.tables import UPLOADS
 from haulbook.storage import qualified
 from haulbook.streaming.batches import StreamSetup, start_stream
@@ -23,8 +24,7 @@ def ingest_uploads(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     An upload that is already in the ledger is ignored, however late it comes again.
     """
 
-    def write_run(batch: DataFrame, run_name: str) -> None:
-        store = upload_store(batch.sparkSession, setup.output)
+    def write_run(store: BundleStore, batch: DataFrame, run_name: str) -> None:
         if store.runs.live():
             arrived = batch.select("upload_id").distinct()
             known = lookup(store.stored_keys(), arrived, ["upload_id"], "semi")
@@ -32,7 +32,7 @@ def ingest_uploads(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         write_upload_bundles(batch, setup.output, run_name=run_name)
 
     uploads = UPLOADS.stream(spark, setup.landing, setup.files_per_batch)
-    return start_stream(uploads, setup, write_run)
+    return start_stream(uploads, setup, upload_store, write_run)
 
 
 def ingest_files(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -42,9 +42,9 @@ def ingest_files(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     ``.``. A correction therefore needs a new name, or a run of `process_folder`.
     """
 
-    def write_run(batch: DataFrame, run_name: str) -> None:
+    def write_run(store: BundleStore, batch: DataFrame, run_name: str) -> None:
         bundle = read_report_files(batch, setup.landing).bundle()
-        folder_store(batch.sparkSession, setup.output).add(bundle.cells, bundle.ledger, run_name)
+        store.add(bundle.cells, bundle.ledger, run_name)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_EXTENSION}")
@@ -53,4 +53,5 @@ def ingest_files(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     root = qualified(spark, setup.landing).rstrip("/") + "/"
     path = F.substr("path", F.lit(len(root) + 1))
     files = reader.load(setup.landing).select(path.alias("path"), F.col("length").alias("size"))
-    return start_stream(files.where(F.size(F.split("path", "/")) == 2), setup, write_run)
+    in_carrier_folders = files.where(F.size(F.split("path", "/")) == 2)
+    return start_stream(in_carrier_folders, setup, folder_store, write_run)

@@ -36,11 +36,11 @@ class LiveTable:
     def start(self, spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
 
-        def write_run(batch: DataFrame, run_name: str) -> None:
-            self.stored(batch.sparkSession, setup.output).apply(self.extract_facts(batch), run_name)
+        def write_run(table: StoredView, batch: DataFrame, run_name: str) -> None:
+            table.apply(self.extract_facts(batch), run_name)
 
         rows = self.source.stream(spark, setup.landing, setup.files_per_batch)
-        return start_stream(rows, setup, write_run)
+        return start_stream(rows, setup, self.stored, write_run)
 
     def stored(self, spark: SparkSession, output: str) -> StoredView:
         """The table as of the last finished batch."""

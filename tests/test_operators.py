@@ -99,6 +99,14 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, as_if_huge):
     assert max(per_task) < 20_000
 
 
+def test_thinning_out_keeps_every_match_and_little_else(spark, as_if_huge):
+    wanted = Dimension(spark.range(0, 100_000, 100))
+    kept = {key for (key,) in wanted.thin_out(spark.range(100_000), ["id"]).collect()}
+    assert not wanted.fits_broadcast
+    assert kept >= set(range(0, 100_000, 100))
+    assert len(kept) < 1100
+
+
 def test_broadcasting_depends_on_measured_bytes(spark):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         for length, fits in ((10, True), (2000, False)):

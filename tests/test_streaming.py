@@ -79,7 +79,9 @@ def test_the_register_counts_a_page_once_and_survives_a_crash_and_a_replay(spark
     assert set(Path(setup.output).rglob("*")) == files
 
     stored.compact()
-    table.start(spark, replace(setup, progress=f"{setup.progress}-new")).awaitTermination()
+    from_scratch = replace(setup, progress=f"{setup.progress}-new", max_runs=1)
+    table.start(spark, from_scratch).awaitTermination()
+    assert [run.replaces_all for run in stored.runs.finished()] == [True, False, True, False, False]
     assert rows(stored.rows()) == after
 
 
@@ -113,7 +115,7 @@ def test_an_upload_that_comes_again_is_not_written_again(spark, setup):
     ingest.ingest_uploads(spark, replace(setup, files_per_batch=1)).awaitTermination()
 
     store = upload_store(spark, setup.output)
-    assert len(store.runs.finished()) == 2
+    assert len(store.runs.live()) == 2
     assert rows(upload_summaries(store), "upload_id", "mpal") == [(1, 1), (3, 3)]
     assert rows(spark.read.parquet(f"{setup.output}/rejects"), "upload_id") == [(2,)]
 
