@@ -54,7 +54,8 @@ def page_deliveries(pages: DataFrame, *keep: str) -> DataFrame:
 def current_pages(saves: DataFrame, pages: DataFrame) -> DataFrame:
     """The distinct pages of the current monthly statements, with their carrier and month."""
     current = Dimension(monthly_files(saves).select("report_id", "carrier", "month"))
-    return current.join_to(distinct_pages(pages), ["report_id"], skewed_like=pages)
+    wanted = distinct_pages(current.thin_out(pages, ["report_id"]))
+    return current.join_to(wanted, ["report_id"], skewed_like=pages)
 
 
 def delivery_history(saves: DataFrame, pages: DataFrame) -> DataFrame:

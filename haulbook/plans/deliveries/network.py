@@ -19,7 +19,7 @@ def served_together(deliveries: DataFrame, min_tours: int = 3) -> DataFrame:
 
     ``deliveries`` comes from `deliveries_in_context`; a tour is the destinations of one trip.
 
-    A statement without totals lines makes one huge tour, whose pairs must not all be listed. So
+    Where totals lines were lost, a tour can be huge, and its pairs must not all be listed. So
     each destination sets aside its ``min_tours - 1`` largest tours. A pair that qualifies still
     meets in its smallest shared tour, and only for such pairs are the tours set aside looked up.
     """

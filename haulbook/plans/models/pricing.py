@@ -67,6 +67,7 @@ def predicted_zones(history: DataFrame) -> DataFrame:
         )
     )
     training = deliveries.where(~F.col("held_out") & F.col("stref").isNotNull())
+    # The bands are few whatever the data, so this part of the model becomes a literal.
     by_band = dict(_commonest_zone(training, "band").collect())
     predicted = F.coalesce("zone", _zone_of_nearest_band(by_band))
     return lookup(deliveries, _commonest_zone(training, *tariff), tariff, "left").select(

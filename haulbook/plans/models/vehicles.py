@@ -85,6 +85,7 @@ def usage_segments(history: DataFrame, n_segments: int = 3) -> DataFrame:
     if not point:
         return plates.withColumn("segment", F.lit(0))
     clustered = plates.withColumn("segment", _nearest(point, _centres(plates, point, n_segments)))
+    # One row per segment.
     mean_loads = clustered.groupBy("segment").agg(F.avg(USAGE_FIGURES[0])).collect()
     rising = [segment for segment, _ in sorted(mean_loads, key=lambda row: (row[1], row[0]))]
     number = F.array_position(F.lit(rising), F.col("segment")) - 1

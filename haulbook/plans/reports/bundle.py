@@ -88,15 +88,19 @@ def sheet_cells(
     """One row per value on the five sheets of every report among ``trips``."""
     keys = order.keys
     date_text = F.col("date_text")
-    trip_date = rules.parse_date(date_text).alias("trip_date")
+
+    def stops_by_date(by_date_text: DataFrame) -> DataFrame:
+        trip_date = rules.parse_date(date_text).alias("trip_date")
+        by_date = by_date_text.groupBy(*keys, "reg_number", trip_date)
+        return by_date.agg(F.sum("stops").alias("stops"))
 
     daily = materialize(daily_totals(trips, keys))
     summary = daily.groupBy(*keys, "reg_number").agg(*load_and_stops())
     matrix = dense_matrix(daily, "date_text", keys)
-    stops = (daily if calendar else matrix).groupBy(*keys, "reg_number", trip_date)
-    stops = stops.agg(F.sum("stops").alias("stops"))
     if calendar:
-        stops = calendar_matrix(stops, "trip_date", *calendar, keys)
+        stops = calendar_matrix(stops_by_date(daily), "trip_date", *calendar, keys)
+    else:
+        stops = stops_by_date(matrix)
 
     load_item = load_heading(F.col("slot"))
     check = _cell(CHECK_SHEET, "n_records", date_text, color=count_color(F.col("n_records")))
@@ -106,8 +110,8 @@ def sheet_cells(
         (load_slots(trips, order), [_cell(LOAD_LIST_SHEET, "mpal", date_text, item=load_item)]),
         (stops, [_cell(STOPS_SHEET, "stops", F.col("trip_date").cast("string"))]),
     )
-    cells = [rows.select(*keys, F.inline(F.array(*cells))) for rows, cells in parts]
-    return reduce(DataFrame.unionByName, cells)
+    sheets = [rows.select(*keys, F.inline(F.array(*cells))) for rows, cells in parts]
+    return reduce(DataFrame.unionByName, sheets)
 
 
 def report_outcomes(roster: DataFrame, typed: DataFrame, keys: Sequence[str]) -> DataFrame:

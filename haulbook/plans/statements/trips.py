@@ -3,14 +3,11 @@
 The steps are: keep the marker lines, carry vehicle and date down to the totals, drop incomplete
 and repeated totals, type the figures, and set aside what is invalid. Lines are scanned once and
 shuffled by block; only totals are shuffled again, by their tokens.
-
-Expressions over fixed column names are cached, as building one takes many calls into the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +34,6 @@ def marker_lines(lines: DataFrame, order: RowOrder = LINE_ORDER) -> DataFrame:
     )
 
 
-@cache
 def header_values(rules: ParseRules = STANDARD, column: str = "line") -> dict[str, Column]:
     """The ``reg_number`` and ``date_text`` that a marker line sets; null where it sets none."""
     line = F.col(column)
@@ -76,7 +72,6 @@ def only_totals(lines: DataFrame, rules: ParseRules = STANDARD) -> DataFrame:
     return with_columns_once(totals, {"tokens": rules.read_tokens(line)}).drop("line")
 
 
-@cache
 def missing_part() -> Column:
     """What a totals line lacks to be a trip, or null if it is complete."""
     return (
@@ -102,7 +97,6 @@ def first_totals(
     return keep_first(complete_totals(totals), [*order.keys, *scope, "tokens"], order.position)
 
 
-@cache
 def written_figures() -> dict[str, Column]:
     """The ``mpal_text`` and ``stops_text`` among a totals line's tokens."""
     return {
@@ -111,26 +105,22 @@ def written_figures() -> dict[str, Column]:
     }
 
 
-@cache
 def parsed_figures() -> dict[str, Column]:
     """A totals line's ``mpal`` and ``stops`` as numbers; each is null where invalid."""
     mpal_text, stops_text = written_figures().values()
     return {"mpal": parse_decimal(mpal_text), "stops": parse_whole(stops_text)}
 
 
-@cache
 def typed_figures(rules: ParseRules = STANDARD) -> dict[str, Column]:
     """`parsed_figures` and the ``trip_date`` that the date text means, or null."""
     return {"trip_date": rules.parse_date(F.col("date_text")), **parsed_figures()}
 
 
-@cache
 def has_bad_number() -> Column:
     """Whether a typed trip's load or stops could not be read."""
     return F.col("mpal").isNull() | F.col("stops").isNull()
 
 
-@cache
 def invalid_figure() -> Column:
     """Which figure of a typed trip is invalid, or null if none is."""
     return F.when(has_bad_number(), "bad_number").when(F.col("trip_date").isNull(), "bad_date")

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from haulbook.jobs.imports import import_csv_files, import_pdfs
 from haulbook.session import overridden
-from haulbook.sinks.files import write_text_files
+from haulbook.sinks.files import write_csv_files, write_text_files
 from haulbook.sources.csv_files import PIECE_BYTES_SETTING, read_csv_files
 from haulbook.sources.csv_records import one_column_lines
 from haulbook.sources.files import list_files
@@ -77,6 +77,15 @@ def test_writing_twice_as_after_a_lost_executor_gives_the_same_files(spark, tmp_
     assert written == {"x": "1ż", "y": ""}
 
 
+def test_any_text_survives_a_csv_file(spark, tmp_path):
+    texts = ["a\rb", "a\nb", '"', 'a"b', "1,5", " a ", "\t", "#", "\\", '\\"', "007", "ż"]
+    data = [("a.csv", at, text, text) for at, text in enumerate(texts)]
+    table = frame(spark, "path string, at int, x string, y string", data)
+    write_csv_files(table, str(tmp_path), ["x", "y"], ["at"]).collect()
+    with (tmp_path / "a.csv").open(newline="", encoding="utf-8") as file:
+        assert list(csv.reader(file)) == [["x", "y"], *([text, text] for text in texts)]
+
+
 def test_no_file_is_written_outside_the_folder(spark, tmp_path):
     pieces = frame(spark, "path string, text string", [("../x", "")])
     with pytest.raises(PythonException, match="not a plain path"):

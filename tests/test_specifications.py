@@ -1,30 +1,44 @@
 """Every query that SQL can state gives exactly what the SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from haulbook.catalog import QUERIES
+from haulbook.session import overridden
 from haulbook.specifications import specification, specification_names
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql
 
 SPECIFIED = {name: name for name in QUERIES if name in specification_names()} | {
     "build_report_bundle": "report_sheets",
     "export_delivery_details": "extract_delivery_details",
 }
+SETTINGS_BY_ARCHIVE = {"archive": {}, "awkward_archive": AS_IF_HUGE}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_archive(spark, archive, name):
-    result = QUERIES[name](spark, archive)
-    assert assert_matches_sql(result, specification(SPECIFIED[name]), archive) > 0
+@pytest.fixture(scope="module", params=SETTINGS_BY_ARCHIVE)
+def comparisons(request, spark):
+    """The selected comparisons on one archive. Small queries mostly plan, so four run at once."""
+    archive = request.getfixturevalue(request.param)
 
+    def compare(name):
+        result = QUERIES[name](spark, archive)
+        return assert_matches_sql(result, specification(SPECIFIED[name]), archive)
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_input_handled_as_if_huge(spark, awkward_archive, as_if_huge, name):
-    result = QUERIES[name](spark, awkward_archive)
-    assert assert_matches_sql(result, specification(SPECIFIED[name]), awkward_archive) > 0
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
+    with overridden(spark, SETTINGS_BY_ARCHIVE[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 def test_a_resumed_backfill_equals_an_uninterrupted_one(spark, awkward_archive):
     ledger = QUERIES["resume_report_backfill"](spark, awkward_archive)
     assert {row.run_no for row in ledger.collect()} == {1, 2}
     assert_matches_sql(ledger.drop("run_no"), specification("backfill_ledger"), awkward_archive)
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_query_matches_its_sql(comparisons, name):
+    n_matching_rows = comparisons[name].result()
+    assert n_matching_rows > 0
