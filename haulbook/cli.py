@@ -15,6 +15,7 @@ from haulbook.functions import dates, markers
 from haulbook.jobs import (
     backfill,
     bundles,
+    conversions,
     corrections,
     exports,
     folders,
@@ -25,12 +26,12 @@ from haulbook.jobs import (
 )
 from haulbook.plans.deliveries.details import load_delivery_history
 from haulbook.plans.fleet.history import load_trip_history
-from haulbook.plans.statements.rules import STANDARD, ParseRules
+from haulbook.plans.statements.rules import STANDARD, WIDE, ParseRules
 from haulbook.session import build_session
 from haulbook.sinks.bundles import BundleStore
 from haulbook.sinks.runs import RunLog
 from haulbook.sources.pdfs import POLISH_CODE_PAGE
-from haulbook.sources.tables import LINES, PAGES, SAVES, UPLOADS, WIDE_LINES
+from haulbook.sources.tables import LINES, PAGES, SAVES, UPLOADS, WIDE_LINES, first_column_lines
 from haulbook.streaming import ingest, live_tables
 from haulbook.streaming.batches import StreamSetup
 
@@ -148,6 +149,29 @@ def _workbooks(spark: SparkSession, args: Namespace) -> None:
     exports.export_workbooks(LINES.read(spark, args.lines), args.output, _rules(args))
 
 
+def _wide_sheets(spark: SparkSession, args: Namespace) -> None:
+    """Export the sheets of 15-column statements as CSV files, with stops on a fixed calendar."""
+    lines = first_column_lines(WIDE_LINES.read(spark, args.lines))
+    exports.export_sheets(lines, args.output, WIDE, (args.first_day, args.last_day))
+
+
+def _wide_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Export the workbooks of 15-column statements, with stops on a fixed calendar."""
+    lines = first_column_lines(WIDE_LINES.read(spark, args.lines))
+    exports.export_workbooks(lines, args.output, WIDE, (args.first_day, args.last_day))
+
+
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    """Turn each CSV statement in a folder into a workbook of the same name."""
+    conversions.convert_folder(spark, args.folder, args.output, _rules(args), header=args.header)
+
+
+def _convert_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Turn each uploaded file into the workbook that its sender gets back."""
+    table = UPLOADS.read(spark, args.uploads)
+    conversions.convert_uploads(table, args.output, _rules(args), header=args.header)
+
+
 def _trip_history(spark: SparkSession, args: Namespace) -> None:
     """Write the fleet's trip history by month."""
     histories.write_history(load_trip_history(spark, args.archive), args.output)
@@ -216,7 +240,8 @@ def _parser() -> ArgumentParser:
         return command
 
     of_lines = [add(run, "lines", "output") for run in (_bundles, _sheets, _workbooks)]
-    of_files = [add(_uploads, "uploads", "output"), add(_folder, "folder", "output")]
+    of_files = [add(run, "uploads", "output") for run in (_uploads, _convert_uploads)]
+    of_files += [add(run, "folder", "output") for run in (_folder, _convert)]
     for command in of_lines + of_files:
         command.add_argument("--fix", action="append", default=[], choices=FIXES)
 
@@ -226,9 +251,10 @@ def _parser() -> ArgumentParser:
         command.add_argument("--keep-first-record", dest="header", action="store_false")
     add(_import_pdfs, "folder", "output").add_argument("--code-page", default=POLISH_CODE_PAGE)
 
-    wide = add(_wide_bundles, "lines", "output")
-    for option in ("--first-day", "--last-day"):
-        wide.add_argument(option, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    for run in (_wide_bundles, _wide_sheets, _wide_workbooks):
+        wide = add(run, "lines", "output")
+        for option in ("--first-day", "--last-day"):
+            wide.add_argument(option, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     rebuild = add(_backfill, "lines", "output")
     rebuild.add_argument("--slices", type=int, default=backfill.DEFAULT_SLICES)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulbook.functions.text import WHITE_SPACE
+from haulbook.functions.text import POLISH_LETTERS, WHITE_SPACE
 
 # The fields in printed order, and the pattern whose groups capture them. In the pattern, L stands
 # for ASCII and Polish letters, hyphen and space.
@@ -36,7 +36,6 @@ DELIVERY_FIELDS = (
     "kosztow",
     "konto",
 )
-POLISH_LETTERS = "ąćęłńóśźżĄĆĘŁŃÓŚŹŻ"
 DELIVERY_PATTERN = (
     r"(\d{2,5})\s+([L]+)\s+(\d{2,5})\s+([L]+)\s+([L0-9&.]+)\s+(\d{15})\s+(\d+,\d+|\d+)\s+(\d+)\s+"
     r"(\w+)?\s*(\d+)?\s+([\d,]+)\s*/\s+([\d,]+)\s+\d\s+([\d,]+)?\s+(\d+)?\s+(\d+)?"

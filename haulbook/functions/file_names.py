@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulbook.functions.text import matches_whole
+from haulbook.functions.text import matches_whole, without_diacritics
 
 CSV_EXTENSION = ".csv"
 OUTPUT_SUFFIX = "_processed"
 
 _EMPTY_FOLDER_NAME = "%"
+_PORTABLE_LENGTH = 100
 
 
 def name_fault(file_name: Column) -> Column:
@@ -45,6 +46,12 @@ def statement_month(file_name: Column) -> Column:
     return F.when(is_month, first_day.try_cast("date"))
 
 
+def portable_name(text: Column) -> Column:
+    """A readable name that any file system accepts. Different texts can get the same one."""
+    plain = without_diacritics(F.left(text, F.lit(_PORTABLE_LENGTH)))
+    return F.regexp_replace(plain, "[^A-Za-z0-9_-]", "_")
+
+
 def to_folder_name(text: Column) -> Column:
     """Percent-encode any text as one visible path segment, so it cannot leave its parent."""
     encoded = F.url_encode(text)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Unicode white space as a regular expression class; it includes tabs and no-break spaces.
 WHITE_SPACE = r"[[ \t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85]\p{Z}]"
 
+# The Polish letters that ASCII lacks, and the letter that each is based on.
+POLISH_LETTERS = "ąćęłńóśźżĄĆĘŁŃÓŚŹŻ"
+_BASE_LETTERS = "acelnoszzACELNOSZZ"
+
 
 def blank_to_null(text: Column) -> Column:
     """Null for the empty string, otherwise the text."""
@@ -21,6 +25,11 @@ def strip_white_space(text: Column) -> Column:
     return F.regexp_replace(text, f"{leading}|{trailing}", "")
 
 
+def without_diacritics(text: Column) -> Column:
+    """The text with its Polish letters replaced by plain ones."""
+    return F.translate(text, POLISH_LETTERS, _BASE_LETTERS)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern covers the text. Unlike ``$``, this allows no final line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

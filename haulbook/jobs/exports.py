@@ -13,12 +13,14 @@ from haulbook.functions.csv_text import csv_fields, quote
 from haulbook.functions.delivery_line import DELIVERY_FIELDS
 from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.deliveries.details import DELIVERY_KEY, page_deliveries
+from haulbook.plans.reports.bundle import Calendar
 from haulbook.plans.reports.grids import grid_sizes, row_fragments, sheet_grids
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.plans.statements.trips import read_trips
-from haulbook.sinks.files import CSV_OPTIONS, MANIFEST_SCHEMA, write_csv_files, write_text_files
-from haulbook.sinks.runs import RunLog
-from haulbook.sinks.workbooks import MAX_COLUMNS, MAX_ROWS, write_workbooks
+from haulbook.sinks.files import CSV_OPTIONS, MANIFEST_SCHEMA, text_encoder, write_csv_files
+from haulbook.sinks.large_files import write_large_files
+from haulbook.sinks.runs import Run, RunLog
+from haulbook.sinks.workbooks import MAX_COLUMNS, MAX_ROWS, WORKBOOK_EXTENSION, write_workbooks
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.csv_records import numbered_records
 from haulbook.workspace import materialize
@@ -52,17 +54,22 @@ def read_exported_deliveries(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def export_sheets(lines: DataFrame, output: str, rules: ParseRules = STANDARD) -> None:
-    """Write every report's sheets in their wide shape, as ``<report_id>.<sheet>.csv``."""
+def export_sheets(
+    lines: DataFrame, output: str, rules: ParseRules = STANDARD, calendar: Calendar | None = None
+) -> None:
+    """Write every report's sheets in their wide shape, as ``<report_id>.<sheet>.csv``.
+
+    With a ``calendar``, the stops sheet shows exactly its days.
+    """
     separator = F.when(F.col("column_no") > 1, ",").when(F.col("row.is_body"), "\n").otherwise("")
-    grids = sheet_grids(read_trips(lines, rules), rules)
+    grids = sheet_grids(read_trips(lines, rules), rules, calendar)
     padding = F.repeat(F.lit(","), F.col("blanks_after"))
     pieces = row_fragments(grids, F.concat(separator, quote(F.col("text")), padding)).withColumn(
         "path", F.concat_ws(".", "report_id", "sheet", F.lit("csv"))
     )
     with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
-        written = write_text_files(pieces, run.folder("files"), ["row", "part"], tail="\n")
-        run.write("manifest", written)
+        folder, encode = run.folder("files"), text_encoder(tail="\n")
+        run.write("manifest", write_large_files(pieces, folder, ["row", "part"], encode))
 
 
 def read_exported_sheets(spark: SparkSession, output: str) -> DataFrame:
@@ -76,24 +83,40 @@ def read_exported_sheets(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def export_workbooks(lines: DataFrame, output: str, rules: ParseRules = STANDARD) -> DataFrame:
+def export_workbooks(
+    lines: DataFrame, output: str, rules: ParseRules = STANDARD, calendar: Calendar | None = None
+) -> DataFrame:
     """Write one coloured five-sheet workbook per report, and give the size of every sheet.
 
     A report with a sheet beyond Excel's limits gets no workbook and has ``written`` false;
     `export_sheets` has no such limit.
     """
     trips = read_trips(lines, rules)
-    sizes = materialize(grid_sizes(trips))
+    sizes = materialize(grid_sizes(trips, calendar))
+    with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
+        books = write_fitting_workbooks(run, trips, sizes, rules, calendar)
+    written = F.col("workbook").isNotNull().alias("written")
+    return shuffle_join(sizes, books, ["report_id"], "left").select(*sizes.columns, written)
+
+
+def write_fitting_workbooks(
+    run: Run,
+    trips: DataFrame,
+    sizes: DataFrame,
+    rules: ParseRules,
+    calendar: Calendar | None = None,
+) -> DataFrame:
+    """Write the workbooks that Excel can open, and give each one's ``report_id`` and path.
+
+    ``sizes`` is the materialized `grid_sizes` of the trips.
+    """
     too_large = sizes.where((F.col("n_rows") > MAX_ROWS) | (F.col("n_columns") > MAX_COLUMNS))
     too_large = Dimension(too_large.select("report_id"), stored=True)
-    fitting = too_large.join_to(trips, ["report_id"], "anti")
-    with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
-        books = write_workbooks(sheet_grids(fitting, rules), run.folder("files"))
-        books = run.write_and_read("manifest", books).select(
-            F.substring_index("path", ".", 1).cast("long").alias("report_id"),
-            F.lit(True).alias("written"),
-        )
-    return shuffle_join(sizes, books, ["report_id"], "left").na.fill(False)
+    grids = sheet_grids(too_large.join_to(trips, ["report_id"], "anti"), rules, calendar)
+    manifest = run.write_and_read("manifest", write_workbooks(grids, run.folder("files")))
+    name = F.left("path", F.length("path") - len(WORKBOOK_EXTENSION))
+    report_id = name.cast(trips.schema["report_id"].dataType)
+    return manifest.select(report_id.alias("report_id"), F.col("path").alias("workbook"))
 
 
 def exported_records(spark: SparkSession, output: str, header: bool = True) -> DataFrame:

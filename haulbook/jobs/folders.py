@@ -18,7 +18,8 @@ from haulbook.plans.reports.intake import Intake
 from haulbook.plans.reports.totals import vehicle_totals
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.sinks.bundles import BundleStore
-from haulbook.sinks.files import write_csv_files, write_text_files
+from haulbook.sinks.files import csv_header, csv_line, text_encoder, write_text_files
+from haulbook.sinks.large_files import write_large_files
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.files import list_files
 from haulbook.sources.saves import FILE_KEY
@@ -61,15 +62,10 @@ def process_folder(
     """Write each monthly file's five sheets and vehicle summary CSV, replacing earlier output."""
     files = list_files(spark, folder, depth=1).where(has_monthly_name(F.col("file_name")))
     bundle = read_report_files(files, folder, header).bundle(rules)
-    path = F.concat(F.concat_ws("/", *REPORT_KEY), F.lit(CSV_EXTENSION))
-    summaries = vehicle_totals(bundle.trips, REPORT_KEY).withColumns(
-        {"path": path, "mpal": plain_number(F.col("mpal"))}
-    )
     store = folder_store(spark, output)
     with store.runs.new_run(replaces_all=True) as run:
         store.write(run, bundle.cells, bundle.ledger)
-        written = write_csv_files(summaries, run.folder("files"), [*SUMMARY_FIELDS], ["reg_number"])
-        run.write("manifest", written)
+        run.write("manifest", _write_summaries(bundle.trips, run.folder("files")))
     return store
 
 
@@ -82,6 +78,17 @@ def read_summaries(spark: SparkSession, output: str) -> DataFrame:
     return exported_records(spark, output).withColumns(_report_key()).select(*REPORT_KEY, *typed)
 
 
+def _write_summaries(trips: DataFrame, folder: str) -> DataFrame:
+    fields = list(SUMMARY_FIELDS)
+    path = F.concat(F.concat_ws("/", *REPORT_KEY), F.lit(CSV_EXTENSION))
+    lines = (
+        vehicle_totals(trips, REPORT_KEY)
+        .withColumn("mpal", plain_number(F.col("mpal")))
+        .withColumns({"path": path, "text": csv_line(fields)})
+    )
+    return write_large_files(lines, folder, ["reg_number"], text_encoder(csv_header(fields)))
+
+
 def _report_key() -> dict[str, Column]:
     return {
         "carrier": F.substring_index("path", "/", 1),

@@ -12,6 +12,7 @@ from haulbook.functions.numbers import with_doubles
 from haulbook.jobs import (
     backfill,
     bundles,
+    conversions,
     corrections,
     exports,
     folders,
@@ -22,7 +23,8 @@ from haulbook.jobs import (
 from haulbook.plans.deliveries.details import load_delivery_history
 from haulbook.plans.fleet.history import load_trip_history
 from haulbook.plans.reports.bundle import Calendar
-from haulbook.sources.tables import LINES, PAGES, UPLOADS, WIDE_LINES
+from haulbook.plans.statements.rules import WIDE
+from haulbook.sources.tables import LINES, PAGES, UPLOADS, WIDE_LINES, first_column_lines
 from haulbook.workspace import scratch_folder
 
 # The month in which the 15-column layout was mostly used.
@@ -104,13 +106,17 @@ def export_sheet_csv(spark: SparkSession, archive: str) -> DataFrame:
     """Every record of the exported sheet files, with its fields joined by ``|``."""
     output = scratch_folder(spark, "sheets")
     exports.export_sheets(LINES.load(spark, archive), output)
-    return exports.read_exported_sheets(spark, output).select(
-        "report_id",
-        "sheet",
-        "record_no",
-        F.size("fields").cast("long").alias("n_fields"),
-        F.array_join("fields", "|").alias("fields"),
-    )
+    return _sheet_records(spark, output)
+
+
+def export_wide_sheet_csv(
+    spark: SparkSession, archive: str, calendar: Calendar = SEPTEMBER_2024
+) -> DataFrame:
+    """`export_sheet_csv` for the 15-column statements, with stops on a fixed calendar."""
+    output = scratch_folder(spark, "wide-sheets")
+    lines = first_column_lines(WIDE_LINES.load(spark, archive))
+    exports.export_sheets(lines, output, WIDE, calendar)
+    return _sheet_records(spark, output)
 
 
 def write_report_workbooks(spark: SparkSession, archive: str) -> DataFrame:
@@ -118,6 +124,21 @@ def write_report_workbooks(spark: SparkSession, archive: str) -> DataFrame:
     return exports.export_workbooks(LINES.load(spark, archive), scratch_folder(spark, "workbooks"))
 
 
+def write_wide_report_workbooks(
+    spark: SparkSession, archive: str, calendar: Calendar = SEPTEMBER_2024
+) -> DataFrame:
+    """`write_report_workbooks` for the 15-column statements, with stops on a fixed calendar."""
+    lines = first_column_lines(WIDE_LINES.load(spark, archive))
+    return exports.export_workbooks(lines, scratch_folder(spark, "wide-workbooks"), WIDE, calendar)
+
+
+def write_upload_workbooks(spark: SparkSession, archive: str) -> DataFrame:
+    """The workbook that each upload is handed back as, or the status that says why it has none."""
+    output = scratch_folder(spark, "upload-workbooks")
+    ledger = conversions.convert_uploads(UPLOADS.load(spark, archive), output)
+    return ledger.select("upload_id", "status", "workbook", "n_trips", "n_vehicles")
+
+
 def fleet_trip_history(spark: SparkSession, archive: str) -> DataFrame:
     """The stored table of all carriers' trips, from their current monthly statements."""
     output = scratch_folder(spark, "trip-history")
@@ -130,3 +151,13 @@ def delivery_history(spark: SparkSession, archive: str) -> DataFrame:
     output = scratch_folder(spark, "delivery-history")
     histories.write_history(load_delivery_history(spark, archive), output)
     return with_doubles(histories.read_delivery_history(spark, output))
+
+
+def _sheet_records(spark: SparkSession, output: str) -> DataFrame:
+    return exports.read_exported_sheets(spark, output).select(
+        "report_id",
+        "sheet",
+        "record_no",
+        F.size("fields").cast("long").alias("n_fields"),
+        F.array_join("fields", "|").alias("fields"),
+    )

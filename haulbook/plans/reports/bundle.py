@@ -61,8 +61,19 @@ def build_bundle(
 ) -> Bundle:
     """Parse the lines once and derive all sheets and the ledger from the result.
 
+    With a ``calendar``, the stops sheet shows exactly its days.
+    """
+    trips, ledger = trips_and_ledger(lines, rules, order, roster)
+    return Bundle(trips, sheet_cells(trips, rules, order, calendar), ledger)
+
+
+def trips_and_ledger(
+    lines: DataFrame, rules: ParseRules, order: RowOrder, roster: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The trips of the good reports and the outcome of all, from one reading of the lines.
+
     ``roster`` lists the reports to account for, as in `report_outcomes`; by default, those that
-    have lines. With a ``calendar``, the stops sheet shows exactly its days.
+    have lines.
     """
     totals = parsing.totals_lines(lines, rules, order)
     typed = materialize(parsing.typed_trips(totals, rules, order).drop("tokens"))
@@ -72,11 +83,7 @@ def build_bundle(
         trips = typed = parsing.valid_trips(typed, rules, order.keys)
     if roster is None:
         roster = lines.select(*order.keys).distinct()
-    return Bundle(
-        trips=trips,
-        cells=sheet_cells(trips, rules, order, calendar),
-        ledger=report_outcomes(roster, typed, order.keys),
-    )
+    return trips, report_outcomes(roster, typed, order.keys)
 
 
 def sheet_cells(

@@ -23,10 +23,11 @@ from haulbook.plans.reports.bundle import (
     SHEETS,
     STOPS_SHEET,
     SUMMARY_SHEET,
+    Calendar,
     load_heading,
 )
 from haulbook.plans.reports.load_lists import load_slots
-from haulbook.plans.reports.matrices import dense_matrix
+from haulbook.plans.reports.matrices import calendar_matrix, dense_matrix
 from haulbook.plans.reports.totals import daily_totals, load_and_stops
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.workspace import materialize
@@ -34,20 +35,22 @@ from haulbook.workspace import materialize
 CELLS_PER_FRAGMENT = 1024
 
 
-def sheet_grids(trips: DataFrame, rules: ParseRules = STANDARD) -> DataFrame:
-    """Every printed cell of the reports among ``trips``."""
+def sheet_grids(
+    trips: DataFrame, rules: ParseRules = STANDARD, calendar: Calendar | None = None
+) -> DataFrame:
+    """Every printed cell of the reports among ``trips``, whose ``report_id`` may be of any type."""
     daily = materialize(daily_totals(trips))
     matrix = materialize(dense_matrix(daily, "date_text", numbered=True))
     reports = materialize(daily.groupBy("report_id").agg(F.max("n_records").alias("longest")))
     parts = [
         *_summary_grid(daily, reports),
         *_load_list_grid(trips, reports),
-        *_matrix_grids(matrix, rules),
+        *_matrix_grids(matrix, rules, calendar),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def grid_sizes(trips: DataFrame) -> DataFrame:
+def grid_sizes(trips: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The rows, columns and coloured cells of each report's sheets, without building them."""
     lists = trips.groupBy("report_id", "reg_number", "date_text", "trip_date").count()
     reports = lists.groupBy("report_id").agg(
@@ -58,11 +61,12 @@ def grid_sizes(trips: DataFrame) -> DataFrame:
         F.max("count").alias("longest"),
     )
     vehicles, texts = F.col("vehicles"), F.col("texts")
+    dates = F.lit((calendar[1] - calendar[0]).days + 1) if calendar else F.col("dates")
     shapes = {
         SUMMARY_SHEET: (vehicles, 3, 0),
         LOAD_SHEET: (texts, vehicles + 1, 0),
         LOAD_LIST_SHEET: (F.col("lists"), F.col("longest") + 2, 0),
-        STOPS_SHEET: (F.col("dates"), vehicles + 1, 0),
+        STOPS_SHEET: (dates, vehicles + 1, 0),
         CHECK_SHEET: (vehicles, texts + 1, vehicles * texts),
     }
     sizes = [
@@ -121,20 +125,30 @@ def _load_list_grid(trips: DataFrame, reports: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _matrix_grids(matrix: DataFrame, rules: ParseRules) -> list[DataFrame]:
+def _matrix_grids(
+    matrix: DataFrame, rules: ParseRules, calendar: Calendar | None
+) -> list[DataFrame]:
     vehicles = (F.col("reg_number"), F.col("vehicle_no"))
     days = (F.col("date_text"), F.col("day_no"))
-    iso_text = rules.parse_date(F.col("date_text")).cast("string").alias("date_text")
-    stops = matrix.groupBy("report_id", *vehicles, iso_text).agg(
-        F.sum("stops").alias("stops"), F.min("day_no").alias("day_no")
-    )
+    dates = (F.col("trip_date").cast("string"), F.col("day_no"))
     color = count_color(F.col("n_records"))
     loads = _matrix_cells(LOAD_SHEET, "date", days, vehicles, "mpal")
     check = _matrix_cells(CHECK_SHEET, "reg_number", vehicles, days, "n_records", color)
-    return [
-        _emit(matrix, loads + check),
-        _emit(stops, _matrix_cells(STOPS_SHEET, "date", days, vehicles, "stops")),
-    ]
+    stops = _matrix_cells(STOPS_SHEET, "date", dates, vehicles, "stops")
+    return [_emit(matrix, loads + check), _emit(_stops_by_date(matrix, rules, calendar), stops)]
+
+
+def _stops_by_date(matrix: DataFrame, rules: ParseRules, calendar: Calendar | None) -> DataFrame:
+    """The matrix by ``trip_date``. ``day_no`` is 1 on one date, which brings the headings."""
+    keys = ("report_id", "vehicle_no")
+    trip_date = rules.parse_date(F.col("date_text")).alias("trip_date")
+    stops = matrix.groupBy(*keys, "reg_number", trip_date).agg(
+        F.sum("stops").alias("stops"), F.min("day_no").alias("day_no")
+    )
+    if not calendar:
+        return stops
+    day_no = F.datediff("trip_date", F.lit(calendar[0])) + 1
+    return calendar_matrix(stops, "trip_date", *calendar, keys).withColumn("day_no", day_no)
 
 
 def _matrix_cells(

@@ -1,7 +1,8 @@
 """Write many named files, each from ordered pieces of text.
 
 Spark's own writers choose the file names and give all files one header. Here Spark renders the
-text in parallel and sorts it by file, and a task only streams its pieces out.
+text in parallel and sorts it by file, and a task only streams its pieces out. Files of unbounded
+size go through `haulbook.sinks.large_files`.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from haulbook.storage import create_folder, open_in_task, qualified
 
 MANIFEST_SCHEMA = "path string, size long"
+BUFFER_BYTES = 64 << 10
 
 # What makes Spark's CSV reader and writer double their quotes and keep white space.
 CSV_OPTIONS = {
@@ -55,26 +57,43 @@ def write_text_files(
     folder: str,
     order: Sequence[Column | str] = (),
     head: str = "",
-    tail: str = "",
 ) -> DataFrame:
-    """`write_files` for UTF-8 files made of ``head``, the pieces' ``text`` and ``tail``."""
-    encode = partial(_concatenate, head.encode(), tail.encode())
-    return write_files(pieces, folder, order, [F.col("text").cast("binary")], encode)
+    """`write_files` for UTF-8 files made of ``head`` and the pieces' ``text``."""
+    return write_files(pieces, folder, order, [F.col("text").cast("binary")], text_encoder(head))
 
 
 def write_csv_files(
     rows: DataFrame, folder: str, fields: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """`write_text_files` for CSV with a header, holding the columns ``fields`` of ``rows``."""
-    record = F.to_csv(F.struct(*fields), CSV_OPTIONS)
-    records = rows.select("path", *order, F.concat(record, F.lit("\n")).alias("text"))
-    return write_text_files(records, folder, order, head=",".join(fields) + "\n")
+    records = rows.select("path", *order, csv_line(fields).alias("text"))
+    return write_text_files(records, folder, order, csv_header(fields))
+
+
+def csv_header(fields: Sequence[str]) -> str:
+    """The first line of a CSV file that holds the columns ``fields``."""
+    return ",".join(fields) + "\n"
+
+
+def csv_line(fields: Sequence[str]) -> Column:
+    """The columns ``fields`` as one line of such a file."""
+    return F.concat(F.to_csv(F.struct(*fields), CSV_OPTIONS), F.lit("\n"))
+
+
+def text_encoder(head: str = "", tail: str = "") -> Encoder:
+    """Writes ``head``, the bytes that are each piece's last value, and ``tail``."""
+    return partial(_concatenate, head.encode(), tail.encode())
+
+
+def task_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A task's Arrow batches as one stream of tuples."""
+    for batch in batches:
+        yield from zip(*[column.to_pylist() for column in batch.columns])
 
 
 def _concatenate(head: bytes, tail: bytes, file: BinaryIO, pieces: Iterator[tuple]) -> None:
     file.write(head)
-    for (text,) in pieces:
-        file.write(text)
+    file.writelines(map(itemgetter(-1), pieces))
     file.write(tail)
 
 
@@ -82,16 +101,15 @@ def _write_partition(
     location: str, encode: Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_system, folder = open_in_task(location)
-    rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
     ensure_parent = cache(file_system.create_dir)
     paths, sizes = [], []
-    for path, pieces in groupby(rows, itemgetter(0)):
+    for path, pieces in groupby(task_rows(batches), itemgetter(0)):
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} is not a plain path below the output folder.")
         target = f"{folder}/{path}"
         draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
         ensure_parent(posixpath.dirname(target))
-        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
+        with file_system.open_output_stream(draft, buffer_size=BUFFER_BYTES) as file:
             encode(file, (piece[1:] for piece in pieces))
             sizes.append(file.tell())
         file_system.move(draft, target)

@@ -1,7 +1,7 @@
 """Sheet grids as Excel workbooks (Office Open XML).
 
-Spark renders every cell's XML. A task only zips a report's fragments together with the few fixed
-parts of a workbook.
+Spark renders and sorts every cell's XML. A task only zips a report's finished sheets together with
+the few fixed parts of a workbook.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from haulbook.plans.reports.bundle import SHEETS
 from haulbook.plans.reports.grids import row_fragments
-from haulbook.sinks.files import write_files
+from haulbook.sinks.large_files import write_large_files
+
+WORKBOOK_EXTENSION = ".xlsx"
 
 # The most rows and columns that a worksheet can have.
 MAX_ROWS = 1_048_576
@@ -42,12 +44,11 @@ def write_workbooks(grids: DataFrame, folder: str) -> DataFrame:
     """A manifest that, when computed, writes ``<report_id>.xlsx`` for every report in ``grids``."""
     pieces = row_fragments(grids, _cell_xml()).withColumns(
         {
-            "path": F.concat(F.col("report_id").cast("string"), F.lit(".xlsx")),
-            "sheet_no": F.array_position(F.lit(list(SHEETS)), F.col("sheet")),
+            "path": F.concat(F.col("report_id").cast("string"), F.lit(WORKBOOK_EXTENSION)),
+            "section": F.array_position(F.lit(list(SHEETS)), F.col("sheet")),
         }
     )
-    columns = ["sheet_no", F.col("text").cast("binary")]
-    return write_files(pieces, folder, ["sheet_no", "row", "part"], columns, _zip_workbook)
+    return write_large_files(pieces, folder, ["row", "part"], _zip_workbook)
 
 
 def _cell_xml() -> Column:

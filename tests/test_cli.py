@@ -29,6 +29,12 @@ def test_from_a_csv_file_to_its_workbook(run, tmp_path):
     assert "Suma" not in summary
 
 
+def test_one_command_converts_a_file_that_has_no_title(run, tmp_path):
+    (tmp_path / "april.csv").write_text("".join(f'"{line}"\n' for line in one_trip("A", 1)))
+    run("convert", tmp_path, tmp_path / "out", "--keep-first-record")
+    assert [path.name for path in (tmp_path / "out/files/run=1").iterdir()] == ["april.xlsx"]
+
+
 def test_a_job_can_be_read_back(run, test_data, tmp_path):
     lines = test_data / "sf0.001/wide_lines.parquet"
     run("wide-bundles", lines, tmp_path, "--first-day", "2024-09-01", "--last-day", "2024-09-02")

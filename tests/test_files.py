@@ -4,16 +4,19 @@ import csv
 import io
 import random
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
 from haulbook.jobs.imports import import_csv_files, import_pdfs
 from haulbook.session import overridden
-from haulbook.sinks.files import write_csv_files, write_text_files
+from haulbook.sinks import large_files
+from haulbook.sinks.files import text_encoder, write_csv_files, write_text_files
 from haulbook.sources.csv_files import PIECE_BYTES_SETTING, read_csv_files
 from haulbook.sources.csv_records import one_column_lines
 from haulbook.sources.files import list_files
+from haulbook.workspace import shared_folder
 from tests.support import frame, rows
 
 
@@ -77,6 +80,28 @@ def test_writing_twice_as_after_a_lost_executor_gives_the_same_files(spark, tmp_
     assert written == {"x": "1ż", "y": ""}
 
 
+def test_a_file_with_most_of_the_text_is_sorted_by_all_tasks(
+    spark, tmp_path, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(large_files, "COPY_BYTES", 1001)
+    pieces = spark.range(9000).selectExpr(
+        "if(id < 8990, 'hot', string(id)) AS path",
+        "id % 2 AS section",
+        "-id AS at",
+        "concat(id, 'ż') AS text",
+    )
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.glob("spools-*/*"))
+    manifest = large_files.write_large_files(pieces, str(tmp_path), ["at"], text_encoder("<", ">"))
+    assert rows(manifest) == sorted((file.name, file.stat().st_size) for file in tmp_path.iterdir())
+
+    in_order = [*range(8988, -1, -2), *range(8989, 0, -2)]
+    assert (tmp_path / "hot").read_text("utf-8") == "<" + "".join(f"{n}ż" for n in in_order) + ">"
+    assert (tmp_path / "8999").read_text("utf-8") == "<8999ż>"
+    per_task = [spool.stat().st_size for spool in set(shared.glob("spools-*/*")) - earlier]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_any_text_survives_a_csv_file(spark, tmp_path):
     texts = ["a\rb", "a\nb", '"', 'a"b', "1,5", " a ", "\t", "#", "\\", '\\"', "007", "ż"]
     data = [("a.csv", at, text, text) for at, text in enumerate(texts)]

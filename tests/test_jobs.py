@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.jobs import backfill, bundles, corrections, exports, folders, histories, resaves
+from haulbook.jobs.conversions import convert_folder, convert_uploads
 from haulbook.jobs.uploads import upload_summaries, write_upload_bundles
 from haulbook.plans.fleet.history import load_trip_history
 from haulbook.plans.reports import grids
 from haulbook.plans.reports.bundle import SHEETS
+from haulbook.plans.statements.rules import WIDE
 from haulbook.sinks.bundles import BundleStore
 from haulbook.sinks.runs import RunLog
 from haulbook.sources.tables import PAGES, SAVES, UPLOADS
@@ -46,6 +48,12 @@ def loads(store):
     return rows(store.cells().where("item = 'mpal'"), *store.keys, "reg_number", "value")
 
 
+def worksheet(path, sheet):
+    with ZipFile(path) as book:
+        xml = ElementTree.fromstring(book.read(f"xl/worksheets/sheet{SHEETS.index(sheet) + 1}.xml"))
+    return [["".join(cell.itertext()) for cell in row] for row in xml.findall(".//{*}row")]
+
+
 def test_a_rerun_replaces_only_the_reports_it_reads(spark, output):
     first = {1: one_trip("A", 1), 2: one_trip("B", 2), 3: one_trip("C", 3), 4: ["nothing"]}
     bundles.write_bundles(statements(spark, first), output)
@@ -189,6 +197,46 @@ def test_a_workbook_has_five_sheets_and_coloured_counts(spark, output, monkeypat
     ]
 
 
+def test_a_workbook_on_a_calendar_shows_exactly_its_days(spark, output):
+    lines = statements(spark, {1: one_trip("B", 1, "2024-09-02") + one_trip("A", 2, "2024-10-01")})
+    exports.export_workbooks(lines, output, WIDE, (date(2024, 9, 1), date(2024, 9, 2)))
+    book = latest_files(spark, output) / "1.xlsx"
+    expected = [["date", "A", "B"], ["2024-09-01", "0", "0"], ["2024-09-02", "0", "1"]]
+    assert worksheet(book, "stops") == expected
+    assert worksheet(book, "mpal")[1:] == [["2024-09-02", "0", "1"], ["2024-10-01", "2", "0"]]
+
+
+def test_each_upload_is_handed_back_under_its_own_safe_name(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_ROWS", 2)
+    data = [
+        upload(1, one_trip("A", 1), "../kwiecień 100%.csv"),
+        upload(2, one_trip("B", 2), "../kwiecień 100%.csv"),
+        upload(3, one_trip("C", "?")),
+        upload(4, TWO_VEHICLES),
+    ]
+    ledger = convert_uploads(frame(spark, UPLOADS.schema, data * 2), output)
+    name = "___kwiecien_100__processed.xlsx"
+    assert rows(ledger, "upload_id", "status", "workbook") == [
+        (1, "ok", f"1/{name}"),
+        (2, "ok", f"2/{name}"),
+        (3, "bad_number", None),
+        (4, "too_large", None),
+    ]
+    assert worksheet(latest_files(spark, output) / "2" / name, "mpal_stop")[1:] == [["B", "2", "1"]]
+    assert len(list(tmp_path.rglob("*.xlsx"))) == 2
+
+
+def test_a_folder_of_statements_becomes_a_folder_of_workbooks(spark, tmp_path, output):
+    texts = {"_a.b.csv": csv_text(one_trip("A", "1,5")), "cut.csv": 'title\n"', "notes.txt": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    ledger = convert_folder(spark, str(tmp_path), output)
+    expected = [("_a.b.csv", None, "_a.b.xlsx"), ("cut.csv", "bad_quoting", None)]
+    assert rows(ledger, "file_name", "reason", "workbook") == expected
+    (book,) = latest_files(spark, output).iterdir()
+    assert worksheet(book, "mpal_stop") == [["reg_number", "mpal", "stops"], ["A", "1.5", "1"]]
+
+
 def test_a_history_is_stored_by_month_and_replaced_whole(spark, awkward_archive, output):
     histories.write_history(load_trip_history(spark, awkward_archive), output)
     assert Path(output, "history/run=1/month=2024-09-01").is_dir()
