@@ -82,3 +82,27 @@ def is_delivery(line: Column) -> Column:
 def shipment_number(line: Column) -> Column:
     """The line's first run of exactly 15 digits, or null."""
     return F.regexp_substr(line, F.lit(r"(?<![0-9])[0-9]{15}(?![0-9])"))
+
+
+def _with_final_separators(line: Column) -> Column:
+    """The last three fields may be absent, but the spaces before them must be there."""
+    return F.concat(line, F.lit("   "))
+
+
+def _with_joined_codes(line: Column) -> Column:
+    """A postal code written ``25-116`` becomes ``25116``."""
+    return F.regexp_replace(line, "(?<![0-9])([0-9]{2})-(?=[0-9])", "$1")
+
+
+def _with_plain_characters(line: Column) -> Column:
+    """Quotes, brackets and foreign letters become an ``x``, which a name may hold."""
+    foreign = rf"[^A-Za-z{POLISH_LETTERS}&.,/\-\p{{Nd}}{WHITE_SPACE}]"
+    return F.regexp_replace(line, foreign, "x")
+
+
+# The usual faults of a delivery line and what undoes each, least intrusive first.
+REPAIRS = {
+    "trimmed_end": _with_final_separators,
+    "hyphenated_code": _with_joined_codes,
+    "foreign_characters": _with_plain_characters,
+}

@@ -1,8 +1,9 @@
-"""What a single statement line says: a vehicle, a date or the totals of a trip.
+"""What a single statement line says: a vehicle, a date, the totals of a trip or a page's end.
 
     Nr rej. QCR1213V                            the vehicle of the lines below
     Data 04-10-24 Trasa Palety Waga Należność   the date of the lines below
     Razem 16,9 0 5896 / 7015 5 643,09 PLN       one trip's totals
+    Str. 2 z 9                                  the foot of page 2 of 9
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.text import blank_to_null, strip_white_space
 
-# The Polish words that head vehicle, date and totals lines, and the shape of a printed date.
+# The Polish words that head vehicle, date, totals and footer lines, and the shape of a date.
 VEHICLE_WORD = "Nr rej"
 DATE_WORD = "Data"
 TOTALS_WORD = "Razem"
 VEHICLE_PREFIX = "Nr rej. "
+FOOTER_PREFIX = "Str. "
 DATE_PATTERN = r"\d{2}-\d{2}-\d{2}"
 
 # Where the figures stand among the tokens that follow the totals word.
@@ -27,6 +29,7 @@ STOPS_TOKEN = 5
 AMOUNT_TOKEN = 6
 
 _WHOLE_DATE_PATTERN = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}-\d{2}-\d{4}|\d{2}-\d{2}-\d{2})(?!\d)"
+_FOOTER_PATTERN = r"\AStr\. (\d{1,9})(?: z (\d{1,9}))? *\z"
 
 
 def has_marker(line: Column) -> Column:
@@ -120,3 +123,13 @@ def token(tokens: Column, index: int) -> Column:
     """The token at ``index``, possibly empty, or null if there are too few."""
     up_to_token = F.substring_index(tokens, " ", index + 1)
     return F.when(has_token(tokens, index), F.substring_index(up_to_token, " ", -1))
+
+
+def footer_page(line: Column) -> Column:
+    """The number of the page that a footer line ends; null for other lines."""
+    return F.regexp_extract(line, _FOOTER_PATTERN, 1).try_cast("long")
+
+
+def footer_page_count(line: Column) -> Column:
+    """How many pages the statement has, if the line is a footer that says so."""
+    return blank_to_null(F.regexp_extract(line, _FOOTER_PATTERN, 2)).try_cast("long")

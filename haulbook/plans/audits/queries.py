@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.functions.numbers import with_doubles
 from haulbook.operators.joins import lookup
 from haulbook.plans.audits import parsing, reconciliation, versions
+from haulbook.plans.audits.pages import missing_pages, pasting_faults
+from haulbook.plans.audits.skipped_deliveries import recovered_figures, unmatched_deliveries
 from haulbook.plans.statements.trips import marker_lines, read_trips
 from haulbook.sources.tables import LINES, PAGES, SAVES, UPLOADS
 
@@ -36,6 +38,11 @@ def reconcile_trip_deliveries(spark: SparkSession, archive: str) -> DataFrame:
     return with_doubles(reconciliation.trips_against_deliveries(LINES.load(spark, archive)))
 
 
+def reconcile_trip_charges(spark: SparkSession, archive: str) -> DataFrame:
+    """Each trip's stated amount against the amounts of the deliveries listed above it."""
+    return with_doubles(reconciliation.charges_against_deliveries(LINES.load(spark, archive)))
+
+
 def reconcile_pages_with_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Each pasted statement against its PDF, to catch skipped pages and retyped figures."""
     pages, lines = PAGES.load(spark, archive), LINES.load(spark, archive)
@@ -44,12 +51,22 @@ def reconcile_pages_with_lines(spark: SparkSession, archive: str) -> DataFrame:
 
 def unmatched_delivery_lines(spark: SparkSession, archive: str) -> DataFrame:
     """PDF lines with a shipment number that the delivery export skips."""
-    return reconciliation.unmatched_deliveries(PAGES.load(spark, archive))
+    return unmatched_deliveries(PAGES.load(spark, archive))
+
+
+def recovered_deliveries(spark: SparkSession, archive: str) -> DataFrame:
+    """Why each of those lines is skipped, and the load and amount that the export loses by it."""
+    return with_doubles(recovered_figures(unmatched_delivery_lines(spark, archive)))
 
 
 def missing_page_runs(spark: SparkSession, archive: str) -> DataFrame:
     """Stretches of absent or textless PDF pages, after which trips may be misbooked."""
-    return reconciliation.missing_pages(PAGES.load(spark, archive))
+    return missing_pages(PAGES.load(spark, archive))
+
+
+def pasted_page_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """Pages skipped or pasted twice, found from the page footers when there is no PDF."""
+    return pasting_faults(LINES.load(spark, archive))
 
 
 def report_version_diff(spark: SparkSession, archive: str) -> DataFrame:

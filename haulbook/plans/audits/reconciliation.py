@@ -2,47 +2,46 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions import markers
-from haulbook.functions.delivery_line import (
-    delivery_match,
-    is_delivery,
-    may_be_delivery,
-    shipment_number,
-)
+from haulbook.functions.delivery_line import delivery_match, may_be_delivery
 from haulbook.functions.numbers import parse_decimal, total
 from haulbook.operators.fill import fill_gaps
 from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.reports.totals import daily_totals
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.trips import VEHICLE_DAY
-from haulbook.sources.pages import PAGE_KEY, distinct_pages, page_lines
 from haulbook.sources.tables import LINE_ORDER
-from haulbook.workspace import materialize
 
 
 def trips_against_deliveries(lines: DataFrame) -> DataFrame:
-    """Each trip's stated load beside the sum of the delivery lines printed above its totals.
+    """Each trip's stated load beside the sum of the delivery lines printed above its totals."""
+    return _stated_and_delivered(lines, F.col("mpal"), "mpal").select(
+        "report_id",
+        "line_no",
+        F.col("stated").alias("mpal"),
+        "n_deliveries",
+        F.col("delivered").alias("delivered_mpal"),
+        _agreement().alias("status"),
+    )
 
-    Deliveries are matched to trips by the totals' tokens, so both halves of a trip that a page
-    break cut in two are counted.
+
+def charges_against_deliveries(lines: DataFrame) -> DataFrame:
+    """Each trip's stated amount beside the sum of its deliveries' amounts.
+
+    ``n_unpriced`` counts the deliveries without a readable amount, which explain a shortfall.
     """
-    typed = trips.typed_trips(trips.totals_lines(lines))
-    compared = shuffle_join(typed, _delivered_loads(lines), ["report_id", "tokens"], "left")
-    compared = trips.valid_trips(compared.drop("tokens", *VEHICLE_DAY))
-    delivered, stated = F.col("delivered_mpal"), F.col("mpal")
-    status = (
-        F.when(F.col("n_deliveries") == 0, "no_deliveries")
-        .when(delivered > stated, "over")
-        .when(delivered < stated, "under")
-        .otherwise("equal")
-    )
-    return compared.na.fill(0, ["n_deliveries", "delivered_mpal"]).select(
-        "report_id", "line_no", "mpal", "n_deliveries", "delivered_mpal", status.alias("status")
+    status = F.when(F.col("stated").isNull(), "no_amount").otherwise(_agreement())
+    return _stated_and_delivered(lines, trips.stated_amount(), "kwota").select(
+        "report_id",
+        "line_no",
+        F.col("stated").alias("amount"),
+        "n_deliveries",
+        (F.col("n_deliveries") - F.col("n_readable")).alias("n_unpriced"),
+        F.col("delivered").alias("delivered_amount"),
+        status.alias("status"),
     )
 
 
@@ -71,64 +70,50 @@ def pages_against_lines(pages: DataFrame, lines: DataFrame) -> DataFrame:
     return shuffle_join(pdf, csv, key, "full").select(*key, *side_by_side, status.alias("status"))
 
 
-def unmatched_deliveries(pages: DataFrame) -> DataFrame:
-    """The PDF lines that carry a shipment number but do not have the shape of a delivery."""
-    line = F.col("line")
-    return (
-        page_lines(distinct_pages(pages))
-        .where(~is_delivery(line))
-        .select(*PAGE_KEY, "pos", shipment_number(line).alias("nr"), "line")
-        .where(F.col("nr").isNotNull())
-    )
-
-
-def missing_pages(pages: DataFrame) -> DataFrame:
-    """The runs of absent or textless pages between page 1 and each report's last page.
+def _stated_and_delivered(lines: DataFrame, stated: Column, field: str) -> DataFrame:
+    """Each trip with a ``stated`` figure and, as ``delivered``, its deliveries' summed ``field``.
 
-    A run is the gap between two neighbouring pages with text, so absent page numbers are never
-    listed one by one. Page 0 and the page after the last close the gaps at both ends.
+    Deliveries are matched to trips by the totals' tokens, so both halves of a trip that a page
+    break cut in two are counted.
     """
-    page_no = F.col("page_no")
-    numbered = materialize(
-        pages.where(page_no >= 1).select(*PAGE_KEY, (F.col("page_text") != "").alias("has_text"))
-    )
-    ends = numbered.groupBy("report_id").agg(F.max("page_no").alias("page_no"))
-    ends = ends.withColumn("page_no", F.explode(F.array(F.lit(0), page_no + 1)))
-    fences = numbered.where("has_text").select(*PAGE_KEY).unionByName(ends).distinct()
+    typed = trips.typed_trips(trips.totals_lines(lines)).withColumn("stated", stated)
+    compared = shuffle_join(typed, _delivered_sums(lines, field), ["report_id", "tokens"], "left")
+    compared = trips.valid_trips(compared.drop("tokens", *VEHICLE_DAY))
+    return compared.na.fill(0, ["n_deliveries", "n_readable", "delivered"])
+
 
-    by_page = replace(LINE_ORDER, position=("page_no",))
-    blocks = by_page.split(fences).withColumn("next_page", page_no)
-    next_page = F.col("next_page")
+def _agreement() -> Column:
+    delivered, stated = F.col("delivered"), F.col("stated")
     return (
-        fill_gaps(blocks, by_page, up=["next_page"])
-        .where(next_page - page_no > 1)
-        .select(
-            "report_id",
-            (page_no + 1).alias("first_page"),
-            (next_page - 1).alias("last_page"),
-            (next_page - page_no - 1).alias("n_pages"),
-        )
+        F.when(F.col("n_deliveries") == 0, "no_deliveries")
+        .when(delivered > stated, "over")
+        .when(delivered < stated, "under")
+        .otherwise("equal")
     )
 
 
-def _delivered_loads(lines: DataFrame) -> DataFrame:
-    """The number and summed load of the deliveries above each report's distinct totals."""
+def _delivered_sums(lines: DataFrame, field: str) -> DataFrame:
+    """The number and summed ``field`` of the deliveries above each report's distinct totals."""
     line = F.col("line")
     # Only these two short values are shuffled, as one column that the fill and its summary share.
-    # A totals line without tokens still closes the deliveries above it.
+    # A totals line without tokens still closes the deliveries above it. The shipment number marks
+    # a delivery whose field is absent.
+    match = F.when(may_be_delivery(line), delivery_match(line, ["nr", field]))
     essentials = F.array(
         F.when(markers.is_totals(line), F.coalesce(markers.totals_tokens(line), F.lit(""))),
-        F.when(may_be_delivery(line), delivery_match(line, ["mpal"])[0]),
+        F.when(F.col("match")[0] != "", F.col("match")[1]),
     )
     relevant = lines.where(markers.is_totals(line) | may_be_delivery(line))
-    blocks = LINE_ORDER.split(relevant.withColumn("line", essentials))
-    blocks = blocks.withColumns({"tokens": line[0], "mpal_text": line[1]})
+    relevant = relevant.withColumn("match", match).withColumn("line", essentials).drop("match")
+    blocks = LINE_ORDER.split(relevant).withColumns({"tokens": line[0], "figure": line[1]})
     return (
         fill_gaps(blocks, LINE_ORDER, up=["tokens"])
-        .where(F.col("mpal_text") != "")
+        .where(F.col("figure").isNotNull())
+        .withColumn("figure", parse_decimal(F.col("figure")))
         .groupBy("report_id", "tokens")
         .agg(
             F.count("*").alias("n_deliveries"),
-            total(parse_decimal(F.col("mpal_text"))).alias("delivered_mpal"),
+            F.count("figure").alias("n_readable"),
+            total("figure").alias("delivered"),
         )
     )

@@ -1,21 +1,7 @@
-WITH closed AS (
-    SELECT report_id, line_no,
-           lead(tokens IGNORE NULLS) OVER (PARTITION BY report_id ORDER BY line_no) AS tokens
-    FROM marked_lines
-    WHERE source = 'plain'
-),
-delivered AS (
-    SELECT report_id, tokens, count(*) AS n,
-           coalesce(sum(CASE WHEN regexp_full_match(mpal, '[0-9]{1,9}(,[0-9]{1,9})?')
-                             THEN replace(mpal, ',', '.')::DECIMAL(28, 9) END), 0) AS delivered
-    FROM delivery_lines JOIN closed USING (report_id, line_no)
-    WHERE source = 'plain'
-    GROUP BY ALL
-)
 SELECT report_id, line_no, trip.mpal::DOUBLE AS mpal, coalesce(n, 0) AS n_deliveries,
        coalesce(delivered, 0)::DOUBLE AS delivered_mpal,
        CASE WHEN n IS NULL THEN 'no_deliveries'
             WHEN delivered = trip.mpal THEN 'equal'
             WHEN delivered > trip.mpal THEN 'over'
             ELSE 'under' END AS status
-FROM plain_trips AS trip LEFT JOIN delivered USING (report_id, tokens)
+FROM plain_trips AS trip LEFT JOIN delivered_sums USING (report_id, tokens)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions import markers
-from haulbook.functions.numbers import FIGURE_TYPE, parse_decimal
+from haulbook.functions.numbers import FIGURE_TYPE
 from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED
@@ -33,9 +32,8 @@ def trip_history(saves: DataFrame, lines: DataFrame, wide_lines: DataFrame) -> D
     wanted = current.thin_out(all_lines, ["report_id"])
 
     typed = trips.typed_trips(trips.totals_lines(wanted, CORRECTED, order), CORRECTED, order)
-    amount = parse_decimal(markers.token(F.col("tokens"), markers.AMOUNT_TOKEN))
-    valid = trips.valid_trips(typed, CORRECTED).withColumn("amount", amount).drop("tokens")
-    return current.join_to(valid, ["report_id"], skewed_like=all_lines).select(
+    valid = trips.valid_trips(typed, CORRECTED).withColumn("amount", trips.stated_amount())
+    return current.join_to(valid.drop("tokens"), ["report_id"], skewed_like=all_lines).select(
         "report_id",
         "layout",
         "line_no",

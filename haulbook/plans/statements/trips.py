@@ -111,6 +111,11 @@ def parsed_figures() -> dict[str, Column]:
     return {"mpal": parse_decimal(mpal_text), "stops": parse_whole(stops_text)}
 
 
+def stated_amount() -> Column:
+    """The amount of money on a totals line; null if it is absent or invalid."""
+    return parse_decimal(markers.token(F.col("tokens"), markers.AMOUNT_TOKEN))
+
+
 def typed_figures(rules: ParseRules = STANDARD) -> dict[str, Column]:
     """`parsed_figures` and the ``trip_date`` that the date text means, or null."""
     return {"trip_date": rules.parse_date(F.col("date_text")), **parsed_figures()}

@@ -22,6 +22,7 @@ from haulbook.sources.tables import PAGES, SAVES, UPLOADS
 from tests.support import (
     NOON,
     crash_after_writing,
+    csv_text,
     delivery,
     frame,
     one_trip,
