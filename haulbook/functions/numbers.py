@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -40,7 +42,8 @@ def plain_number(value: Column) -> Column:
     """The shortest exact text of a number, without exponent: ``12.5``, ``12`` or ``0``."""
     exact = value.cast(TOTAL_TYPE)
     # A cast may print values near zero with an exponent.
-    digits = F.when(F.abs(exact) < 1e-5, F.format_number(exact, 9)).otherwise(exact.cast("string"))
+    near_zero = F.abs(exact) < F.lit(Decimal("0.00001"))
+    digits = F.when(near_zero, F.format_number(exact, 9)).otherwise(exact.cast("string"))
     return F.when(value == 0, "0").otherwise(F.rtrim(F.rtrim(digits, F.lit("0")), F.lit(".")))
 
 

@@ -34,6 +34,8 @@ from haulbook.workspace import materialize
 
 CELLS_PER_FRAGMENT = 1024
 
+_WHOLE_FIGURES = ("stops", "n_records")
+
 
 def sheet_grids(
     trips: DataFrame, rules: ParseRules = STANDARD, calendar: Calendar | None = None
@@ -190,7 +192,8 @@ def _headings(sheet: str, *texts: str) -> list[Column]:
 def _number(
     sheet: str, row: Column, column_no: Column | int, value: str, color: Column | None = None
 ) -> Column:
-    return _cell(sheet, row, column_no, plain_number(F.col(value)), is_number=True, color=color)
+    text = F.col(value).cast("string") if value in _WHOLE_FIGURES else plain_number(F.col(value))
+    return _cell(sheet, row, column_no, text, is_number=True, color=color)
 
 
 def _cell(

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.operators.expansion import fan_out
 from haulbook.storage import create_folder, open_in_task, qualified
 
 MANIFEST_SCHEMA = "path string, size long"
@@ -47,7 +48,7 @@ def write_files(
     takes its name only once it is whole, so a task can be lost or repeated at any point.
     """
     create_folder(pieces.sparkSession, folder)
-    by_file = pieces.repartition("path").sortWithinPartitions("path", *order)
+    by_file = fan_out(pieces, "path").sortWithinPartitions("path", *order)
     write = partial(_write_partition, qualified(pieces.sparkSession, folder), encode)
     return by_file.select("path", *columns).mapInArrow(write, MANIFEST_SCHEMA)
 
@@ -86,9 +87,12 @@ def text_encoder(head: str = "", tail: str = "") -> Encoder:
 
 
 def task_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """A task's Arrow batches as one stream of tuples."""
+    """A task's Arrow batches as one stream of tuples. Number columns must hold no nulls.
+
+    Going through NumPy spares the Arrow scalar that ``to_pylist`` would make for every value.
+    """
     for batch in batches:
-        yield from zip(*[column.to_pylist() for column in batch.columns])
+        yield from zip(*[values.to_numpy(zero_copy_only=False).tolist() for values in batch])
 
 
 def _concatenate(head: bytes, tail: bytes, file: BinaryIO, pieces: Iterator[tuple]) -> None:

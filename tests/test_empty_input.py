@@ -10,6 +10,7 @@ NAMES = [
     "process_report_folder",
     "export_delivery_details",
     "export_sheet_csv",
+    "write_upload_workbooks",
     "delivery_history",
     "fleet_rollup",
     "statement_families",

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from haulbook.jobs.imports import import_csv_files, import_pdfs
 from haulbook.session import overridden
@@ -102,6 +103,13 @@ def test_a_file_with_most_of_the_text_is_sorted_by_all_tasks(
     assert max(per_task) < sum(per_task) / 2
 
 
+def test_files_are_made_by_many_tasks_although_their_extents_are_tiny(spark, tmp_path):
+    pieces = spark.range(200).selectExpr("string(id) AS path", "'x' AS text")
+    manifest = large_files.write_large_files(pieces, str(tmp_path), [], text_encoder())
+    tasks = set(rows(manifest.select(F.spark_partition_id())))
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_any_text_survives_a_csv_file(spark, tmp_path):
     texts = ["a\rb", "a\nb", '"', 'a"b', "1,5", " a ", "\t", "#", "\\", '\\"', "007", "ż"]
     data = [("a.csv", at, text, text) for at, text in enumerate(texts)]
