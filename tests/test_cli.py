@@ -8,6 +8,8 @@ from haulbook.catalog import QUERIES
 from haulbook.cli import main
 from tests.support import csv_text, one_trip, totals
 
+TWO_DAYS = ("--first-day", "2024-09-01", "--last-day", "2024-09-02")
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -35,9 +37,22 @@ def test_one_command_converts_a_file_that_has_no_title(run, tmp_path):
     assert [path.name for path in (tmp_path / "out/files/run=1").iterdir()] == ["april.xlsx"]
 
 
+@pytest.mark.parametrize(
+    "command, table, options, written",
+    [
+        ("convert-uploads", "report_uploads", ("--fix", "skip-bad-trips"), "*/*_processed.xlsx"),
+        ("wide-workbooks", "wide_lines", TWO_DAYS, "*.xlsx"),
+        ("wide-sheets", "wide_lines", TWO_DAYS, "*.stops.csv"),
+    ],
+)
+def test_an_export_writes_its_files(run, test_data, tmp_path, command, table, options, written):
+    run(command, test_data / f"sf0.001/{table}.parquet", tmp_path, *options)
+    assert any((tmp_path / "files/run=1").glob(written))
+
+
 def test_a_job_can_be_read_back(run, test_data, tmp_path):
     lines = test_data / "sf0.001/wide_lines.parquet"
-    run("wide-bundles", lines, tmp_path, "--first-day", "2024-09-01", "--last-day", "2024-09-02")
+    run("wide-bundles", lines, tmp_path, *TWO_DAYS)
     assert "n_vehicles" in run("read", "bundles", tmp_path, "--table", "ledger")
 
 
