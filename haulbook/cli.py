@@ -30,7 +30,6 @@ from haulbook.plans.statements.rules import STANDARD, WIDE, ParseRules
 from haulbook.session import build_session
 from haulbook.sinks.bundles import BundleStore
 from haulbook.sinks.runs import RunLog
-from haulbook.sources.pdfs import POLISH_CODE_PAGE
 from haulbook.sources.tables import LINES, PAGES, SAVES, UPLOADS, WIDE_LINES, first_column_lines
 from haulbook.streaming import ingest, live_tables
 from haulbook.streaming.batches import StreamSetup
@@ -129,11 +128,6 @@ def _import_uploads(spark: SparkSession, args: Namespace) -> None:
     imports.import_uploads(UPLOADS.read(spark, args.uploads), args.output, header=args.header)
 
 
-def _import_pdfs(spark: SparkSession, args: Namespace) -> None:
-    """Turn a folder of PDF statements into a table of pages."""
-    imports.import_pdfs(spark, args.folder, args.output, args.code_page)
-
-
 def _deliveries(spark: SparkSession, args: Namespace) -> None:
     """Export the delivery lines of PDF pages as CSV."""
     exports.export_deliveries(PAGES.read(spark, args.pages), args.output)
@@ -249,7 +243,6 @@ def _parser() -> ArgumentParser:
     import_csv.add_argument("--wide", action="store_true", help="the files have 15 columns")
     for command in (*of_files, import_csv, add(_import_uploads, "uploads", "output")):
         command.add_argument("--keep-first-record", dest="header", action="store_false")
-    add(_import_pdfs, "folder", "output").add_argument("--code-page", default=POLISH_CODE_PAGE)
 
     for run in (_wide_bundles, _wide_sheets, _wide_workbooks):
         wide = add(run, "lines", "output")

@@ -11,7 +11,6 @@ from haulbook.sinks.runs import RunLog
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.csv_records import one_column_lines, wide_rows
 from haulbook.sources.files import list_files
-from haulbook.sources.pdfs import POLISH_CODE_PAGE, read_pdfs
 from haulbook.sources.tables import WIDE_COLUMNS
 from haulbook.sources.uploads import csv_uploads, open_uploads, unreadable_uploads, upload_lines
 from haulbook.workspace import materialize
@@ -52,14 +51,3 @@ def import_csv_files(
             run.write_and_read("lines", lines.select("report_id", "line_no", *columns)),
             run.write_and_read("files", verdicts.agg(F.min("reason").alias("reason"))),
         )
-
-
-def import_pdfs(
-    spark: SparkSession, folder: str, output: str, code_page: str = POLISH_CODE_PAGE
-) -> tuple[DataFrame, DataFrame]:
-    """Write the tables ``pages`` and ``rejects`` for a folder of PDFs, and give both."""
-    text = read_pdfs(spark, folder, code_page)
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    with RunLog(spark, output).new_run(replaces_all=True) as run:
-        pages = run.write_and_read("pages", text.pages.withColumn("extracted_at", now))
-        return pages, run.write_and_read("rejects", text.rejects)

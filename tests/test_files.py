@@ -3,14 +3,13 @@
 import csv
 import io
 import random
-import zlib
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from haulbook.jobs.imports import import_csv_files, import_pdfs
+from haulbook.jobs.imports import import_csv_files
 from haulbook.session import overridden
 from haulbook.sinks import large_files
 from haulbook.sinks.files import text_encoder, write_csv_files, write_text_files
@@ -124,55 +123,3 @@ def test_no_file_is_written_outside_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain path"):
         write_text_files(pieces, str(tmp_path / "out")).collect()
     assert not (tmp_path / "x").exists()
-
-
-def pdf(*objects: tuple[int, bytes]) -> bytes:
-    return b"%PDF-1.4\n" + b"".join(b"%d 0 obj\n%s\nendobj\n" % entry for entry in objects)
-
-
-def stream(content: bytes, entries: bytes = b"") -> bytes:
-    return b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(content), entries, content)
-
-
-def test_pdf_pages_follow_the_page_tree(spark, tmp_path):
-    deflated = b"/Filter /FlateDecode"
-    catalog = (1, b"<< /Type /Catalog /Pages 2 0 R >>")
-    statement = pdf(
-        catalog,
-        (2, b"<< /Type /Pages /Kids [3 0 R 4 0 R 11 0 R] >>"),
-        (3, b"<</Type/Pages/Kids[6 0 R 5 0 R 2 0 R]>>"),
-        (4, b"<< /Type /Page /Contents [7 0 R 8 0 R] >>"),
-        (5, b"<< /Type /Page >>"),
-        (6, b"<< /Type /Page /Contents 9 0 R >>"),
-        (7, stream(b"BT 9 700 Td (Razem) Tj 50 0 Td [(1,) -5 (5)] TJ 0 -9 Td (endobj) Tj ET")),
-        (8, stream(b"BT (replaced) Tj ET")),
-        (9, stream(zlib.compress(rb"BT (\243\363d\237 (a) \)) Tj T* <4F4B> Tj ET"), deflated)),
-        (8, stream(b"BT (edited) Tj ET")),
-        (10, stream(b"not deflated", deflated)),
-        (11, b"<< /Type /Page /Contents 10 0 R >>"),
-    )
-    files = {
-        "7.pdf": statement,
-        "7_501.pdf": pdf(catalog, (2, b"<< /Type /Page >>")),
-        "8.pdf": b"not a PDF",
-        "9.pdf": pdf(catalog, (2, b"<< /Filter /Standard /V 2 >>")),
-        "10.pdf": pdf(catalog, (2, b"<< /Type /Font /Subtype /Type0 >>")),
-        "scan.pdf": statement,
-    }
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-
-    pages, rejects = import_pdfs(spark, str(tmp_path), str(tmp_path / "out"))
-    assert rows(pages, "report_id", "page_no", "page_text") == [
-        (7, 1, "Łódź (a) )\nOK\n"),
-        (7, 2, None),
-        (7, 3, "Razem 1,5\nendobj\nedited\n"),
-        (7, 4, None),
-        (7, 501, None),
-    ]
-    assert {path.split("/")[-1]: reason for path, reason in rows(rejects)} == {
-        "8.pdf": "no_pages",
-        "9.pdf": "encrypted",
-        "10.pdf": "own_font_encoding",
-        "scan.pdf": "bad_name",
-    }
