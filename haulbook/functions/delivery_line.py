@@ -41,13 +41,24 @@ DELIVERY_PATTERN = (
     r"(\w+)?\s*(\d+)?\s+([\d,]+)\s*/\s+([\d,]+)\s+\d\s+([\d,]+)?\s+(\d+)?\s+(\d+)?"
 )
 
+# Names may hold spaces, so that pattern can share out a run of them in a great many ways. This one
+# gives the same groups, and tries only the ways that could come first: a name starts after the
+# white space, or else is made of its last spaces, and it gives back no more spaces than it must.
+_SAFE_PATTERN = (
+    r"(\d{2,5}+)(?>\s+([L]+)\s++)(\d{2,5}+)(?=[^/]*?\d{15})"
+    r"(?:\s++|(?>\s+(?= \s))|(?>\s+(?= \s+? \s)))([L]+)(?!   \s)"
+    r"(?:\s++|(?>\s+(?= \s)))([L0-9&.]+)(?! \s)"
+    r"\s++(\d{15})\s++(\d++(?:,\d++)?)\s++(\d++)(?:\s++(\w++)(?:\s++(\d++))?|\s)"
+    r"\s++([\d,]++)\s*+/\s++([\d,]++)\s++\d\s+([\d,]++)?\s+(\d++)?\s+(\d++)?"
+)
+
 # Java looks single ASCII characters up in a table but tests other members of a class one by one.
 # Listing the former, and guarding the latter by a range, matches more than twice as fast.
 _NAME_CHARACTERS = rf"[{string.ascii_letters} \-][[\x80-\x{{17F}}]&&[{POLISH_LETTERS}]]"
 
 # Java's shorthand classes are ASCII only; statements hold no-break spaces and foreign letters.
 _UNICODE_PATTERN = (
-    DELIVERY_PATTERN.replace("L", _NAME_CHARACTERS)
+    _SAFE_PATTERN.replace("L", _NAME_CHARACTERS)
     .replace(r"\d", r"\p{Nd}")
     .replace(r"\w", r"[\p{L}\p{N}_]")
     .replace(r"\s", WHITE_SPACE)

@@ -1,5 +1,8 @@
 """What single lines, numbers, dates and names mean. Broken values are made up for the tests."""
 
+import random
+import re
+import time
 from datetime import date
 from decimal import Decimal
 
@@ -7,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.functions import colors, dates, delivery_line, file_names, markers, numbers
+from haulbook.functions.text import POLISH_LETTERS
 from haulbook.session import overridden
-from tests.support import frame
+from tests.support import delivery, frame
 
 
 @pytest.fixture
@@ -149,3 +153,32 @@ def test_the_shortest_possible_delivery_is_not_filtered_out(check):
     shortened = [shortest[:i] + shortest[i + 1 :] for i in range(len(shortest))]
     check(delivery_line.is_delivery, {shortest: True})
     check(lambda text: delivery_line.delivery_match(text, ["nr"])[0], dict.fromkeys(shortened, ""))
+
+
+def test_damaged_deliveries_give_the_groups_of_the_plain_pattern(check):
+    pattern = re.compile(delivery_line.DELIVERY_PATTERN.replace("L", rf"A-Za-z{POLISH_LETTERS}\- "))
+    rng, fields = random.Random(0), delivery(7).split()
+    strays = ["", "", "", "", "a b", "c\td", "7", "x 12 y", "&.", "1,", "٣٣", "/", "9" * 15, "ö"]
+
+    def damaged():
+        rate = rng.choice([0.05, 0.3, 0.7])
+        rates = [rate if place in (1, 3, 4, 8, 9, 14, 15, 16) else 0.03 for place in range(17)]
+        parts = [rng.choice(strays) if rng.random() < p else f for f, p in zip(fields, rates)]
+        gaps = ["".join(rng.choices("      \t\xa0", k=rng.choice([1, 1, 2, 4]))) for _ in parts]
+        return "".join(part + gap * (rng.random() > 0.03) for part, gap in zip(parts, gaps))
+
+    matches = {line: pattern.search(line) for line in (damaged() for _ in range(40_000))}
+    assert 0.2 < sum(map(bool, matches.values())) / len(matches) < 0.8
+    cases = {line: list(match.groups("")) if match else [""] * 15 for line, match in matches.items()}
+    check(delivery_line.delivery_match, cases)
+
+
+def test_no_run_of_spaces_stalls_the_delivery_pattern(check):
+    gap, fields = " " * 5000, delivery(7).split()
+    padded = [" ".join([*fields[:at], gap, *fields[at:]]) for at in range(len(fields))]
+    padded.append(gap.join(fields))
+    notes = [f"12 palet 34{filler}rampa {nr} 1/2" for nr in ("", "7" * 15) for filler in (gap, " a" * 999)]
+    broken = [line.replace("950", "?") for line in padded]
+    started = time.monotonic()
+    check(delivery_line.is_delivery, dict.fromkeys(padded, True) | dict.fromkeys(notes + broken, False))
+    assert time.monotonic() - started < 10
