@@ -61,6 +61,11 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def first_field(record: Column) -> Column:
+    """The first field of one record, still quoted."""
+    return F.regexp_extract(record, rf"\A{_FIELD}", 0)
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that begins at the start of a field stops within a quoted one."""
     return matches_whole(text, rf'(?:{_FIELD}[,\r\n])*+(?:"[^"]*+")*+"[^"]*+')

@@ -17,7 +17,6 @@ from haulbook.plans.reports.grids import grid_sizes
 from haulbook.plans.reports.intake import Intake
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.sinks.runs import RunLog
-from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.files import list_files
 from haulbook.workspace import materialize
 
@@ -47,7 +46,7 @@ def convert_folder(
 ) -> DataFrame:
     """Write ``<name>.xlsx`` for every good ``<name>.csv`` directly in a folder; give the ledger."""
     files = materialize(list_files(spark, folder).where(F.col("path").endswith(CSV_EXTENSION)))
-    intake = Intake.of_files(read_csv_files(files, folder), ["file_name"], header)
+    intake = Intake.of_files(files, folder, ["file_name"], header)
     return _convert(intake, report_name(F.col("file_name")), output, rules)
 
 

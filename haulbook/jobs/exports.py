@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_fields, quote
 from haulbook.functions.delivery_line import DELIVERY_FIELDS
+from haulbook.operators.dedupe import drop_copies
+from haulbook.operators.expansion import fan_out
 from haulbook.operators.joins import Dimension, shuffle_join
-from haulbook.plans.deliveries.details import DELIVERY_KEY, page_deliveries
+from haulbook.plans.deliveries.details import DELIVERY_KEY, parse_deliveries
 from haulbook.plans.reports.bundle import Calendar
 from haulbook.plans.reports.grids import grid_sizes, row_fragments, sheet_grids
 from haulbook.plans.statements.rules import STANDARD, ParseRules
@@ -23,6 +25,7 @@ from haulbook.sinks.runs import Run, RunLog
 from haulbook.sinks.workbooks import MAX_COLUMNS, MAX_ROWS, WORKBOOK_EXTENSION, write_workbooks
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.csv_records import numbered_records
+from haulbook.sources.pages import PAGE_KEY, page_lines
 from haulbook.workspace import materialize
 
 PAGES_PER_FILE = 1000
@@ -37,7 +40,8 @@ def export_deliveries(
     written by many tasks. Gives the manifest.
     """
     path = F.format_string("%d_%05d.csv", "report_id", F.floor(F.col("page_no") / pages_per_file))
-    deliveries = page_deliveries(pages.withColumn("path", path), "path")
+    by_file = fan_out(pages.select(path.alias("path"), *PAGE_KEY, "page_text"), "path")
+    deliveries = parse_deliveries(page_lines(drop_copies(by_file, ["path", *PAGE_KEY])))
     fields = [*DELIVERY_KEY, *DELIVERY_FIELDS]
     with RunLog(pages.sparkSession, output).new_run(replaces_all=True) as run:
         written = write_csv_files(deliveries, run.folder("files"), fields, ["page_no", "pos"])

@@ -20,7 +20,6 @@ from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.sinks.bundles import BundleStore
 from haulbook.sinks.files import csv_header, csv_line, text_encoder, write_text_files
 from haulbook.sinks.large_files import write_large_files
-from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.files import list_files
 from haulbook.sources.saves import FILE_KEY
 from haulbook.storage import names_descending
@@ -52,8 +51,7 @@ def place_monthly_uploads(uploads: DataFrame, folder: str) -> DataFrame:
 
 def read_report_files(files: DataFrame, folder: str, header: bool = True) -> Intake:
     """Read ``files``, given by ``path`` and ``size``, as one report each."""
-    pieces = read_csv_files(materialize(files), folder).withColumns(_report_key())
-    return Intake.of_files(pieces, REPORT_KEY, header)
+    return Intake.of_files(materialize(files.withColumns(_report_key())), folder, REPORT_KEY, header)
 
 
 def process_folder(

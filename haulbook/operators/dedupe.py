@@ -1,13 +1,13 @@
 """Keep one chosen row per key. Unlike ``dropDuplicates``, the choice is repeatable.
 
-Both are aggregates, so the copies of a hot key are thinned out before the shuffle.
+`keep_first` and `keep_last` are aggregates, so a hot key is thinned out before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFr
     return _keep(F.max, rows, keys, by)
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for wide rows of which the few that share a key are copies.
+
+    Only the keys are hashed and compared, and rows that are already partitioned by some of them
+    are not shuffled again.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0]))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def _keep(
     pick: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], by: Sequence[str]
 ) -> DataFrame:

@@ -26,10 +26,12 @@ def running_sums(
 ) -> DataFrame:
     """Add ``sums`` up to and including each row, and ``totals`` over its whole group.
 
-    The amounts are whole numbers or decimals. ``rows`` is read twice, so it should be cheap.
+    The amounts are whole numbers or decimals. ``rows`` is read twice, so it should be cheap, or
+    come from `RowOrder.split`.
     """
-    blocks = rows.withColumn(BLOCK, order.block(rows.sparkSession))
-    return _sum_over_blocks(blocks, order.keys, order.position, sums, totals or {})
+    if BLOCK not in rows.columns:
+        rows = rows.withColumn(BLOCK, order.block(rows.sparkSession))
+    return _sum_over_blocks(rows, order.keys, order.position, sums, totals or {})
 
 
 def sorted_running_sums(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import fill_gaps
 from haulbook.operators.joins import Dimension
 from haulbook.plans.statements.trips import VEHICLE_DAY, header_values
-from haulbook.sources.pages import PAGE_KEY, distinct_pages, page_lines
+from haulbook.sources.pages import PAGE_KEY, distinct_pages, page_blocks, page_lines
 from haulbook.sources.saves import monthly_files
 from haulbook.sources.tables import PAGE_ORDER, PAGES, SAVES
 
@@ -46,16 +46,21 @@ def parse_deliveries(lines: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS)
     )
 
 
-def page_deliveries(pages: DataFrame, *keep: str) -> DataFrame:
-    """The 15 text fields of every delivery line of the PDFs, with the page's columns ``keep``."""
-    return parse_deliveries(page_lines(distinct_pages(pages, *keep)))
+def page_deliveries(pages: DataFrame) -> DataFrame:
+    """The 15 text fields of every delivery line of the PDFs."""
+    return parse_deliveries(page_lines(distinct_pages(pages)))
 
 
-def current_pages(saves: DataFrame, pages: DataFrame) -> DataFrame:
-    """The distinct pages of the current monthly statements, with their carrier and month."""
+def of_current_statements(
+    read: Callable[[DataFrame], DataFrame], saves: DataFrame, pages: DataFrame
+) -> DataFrame:
+    """What ``read`` finds on the pages of the current monthly statements, with carrier and month.
+
+    The exact join comes after the parsing, so it never shuffles page text.
+    """
     current = Dimension(monthly_files(saves).select("report_id", "carrier", "month"))
-    wanted = distinct_pages(current.thin_out(pages, ["report_id"]))
-    return current.join_to(wanted, ["report_id"], skewed_like=pages)
+    found = read(current.thin_out(pages, ["report_id"]))
+    return current.join_to(found, ["report_id"], skewed_like=pages)
 
 
 def delivery_history(saves: DataFrame, pages: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def delivery_history(saves: DataFrame, pages: DataFrame) -> DataFrame:
     A rate printed without a zone lands in the zone's field and is moved back. A malformed number
     becomes null and is counted in ``n_bad``; its row stays.
     """
-    deliveries = parse_deliveries(page_lines(current_pages(saves, pages)))
+    deliveries = of_current_statements(page_deliveries, saves, pages)
     zone, rate = F.col("stref"), F.col("staw")
     lone_rate = rate.isNull() & matches_whole(zone, "[0-9]+")
     deliveries = deliveries.withColumns(
@@ -89,11 +94,10 @@ def load_delivery_history(spark: SparkSession, archive: str) -> DataFrame:
 def deliveries_in_context(pages: DataFrame) -> DataFrame:
     """Each delivery with the vehicle and date above it and the totals line below it.
 
-    ``pages`` must be distinct. They are shuffled into blocks before they are split, so that
-    single lines never cross the network.
+    Pages are shuffled into blocks before they are split, so single lines never cross the network.
     """
     line = F.col("line")
-    lines = page_lines(PAGE_ORDER.split(pages.select(*PAGE_KEY, "page_text")))
+    lines = page_lines(page_blocks(pages))
     marked = lines.withColumns(
         {"marker": F.when(has_marker(line), line), "totals_line": F.when(is_totals(line), line)}
     ).withColumns(header_values(column="marker"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.functions.numbers import with_doubles
 from haulbook.plans.deliveries import charges, details, estimates, network, tariffs
 from haulbook.plans.deliveries.details import load_delivery_history
-from haulbook.sources.pages import distinct_pages
 from haulbook.sources.tables import PAGES, SAVES
 
 
@@ -18,7 +17,7 @@ def extract_delivery_details(spark: SparkSession, archive: str) -> DataFrame:
 
 def deliveries_with_vehicle(spark: SparkSession, archive: str) -> DataFrame:
     """For every shipment, the vehicle that carried it, the date and the totals line."""
-    return details.deliveries_in_context(distinct_pages(PAGES.load(spark, archive)))
+    return details.deliveries_in_context(PAGES.load(spark, archive))
 
 
 def lane_summary(spark: SparkSession, archive: str) -> DataFrame:
@@ -53,8 +52,9 @@ def tariff_rate_history(spark: SparkSession, archive: str) -> DataFrame:
 
 def destinations_served_together(spark: SparkSession, archive: str) -> DataFrame:
     """Pairs of destinations that often share a trip, as candidates for fixed tours."""
-    pages = details.current_pages(SAVES.load(spark, archive), PAGES.load(spark, archive))
-    return network.served_together(details.deliveries_in_context(pages))
+    saves, pages = SAVES.load(spark, archive), PAGES.load(spark, archive)
+    deliveries = details.of_current_statements(details.deliveries_in_context, saves, pages)
+    return network.served_together(deliveries)
 
 
 def shortest_lane_km(spark: SparkSession, archive: str) -> DataFrame:

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.csv_text import first_field
+from haulbook.functions.file_names import name_fault
 from haulbook.functions.markers import has_marker
 from haulbook.operators.fill import RowOrder
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import Dimension
 from haulbook.plans.reports.bundle import Bundle, build_bundle, report_outcomes
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import STANDARD, ParseRules
+from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.csv_records import one_column_lines
 from haulbook.sources.tables import LINE_ORDER
 from haulbook.sources.uploads import UNREADABLE, open_uploads
@@ -34,24 +37,33 @@ class Intake:
     order: RowOrder
 
     @classmethod
-    def of_uploads(cls, uploads: DataFrame, header: bool = True) -> Intake:
-        """Each distinct upload, keyed by ``upload_id``."""
-        files = _stored_markers(open_uploads(uploads))
+    def of_uploads(cls, uploads: DataFrame, header: bool = True, width: int = 1) -> Intake:
+        """Each distinct upload of at most ``width`` columns, keyed by ``upload_id``."""
+        files = materialize(open_uploads(uploads, width, _marker_field))
         roster = files.drop("records", "records_before")
         return cls(roster, one_column_lines(files, header), LINE_ORDER.keyed_by("upload_id"))
 
     @classmethod
-    def of_files(cls, pieces: DataFrame, keys: Sequence[str], header: bool = True) -> Intake:
-        """Each file among the pieces from `read_csv_files`, identified by ``keys``."""
-        pieces = _stored_markers(pieces)
+    def of_files(
+        cls, files: DataFrame, root: str, keys: Sequence[str], header: bool = True, width: int = 1
+    ) -> Intake:
+        """The listed ``files`` below ``root``, identified by ``keys``; the roster keeps their columns.
+
+        ``files`` must be cheap to read again. Those not named ``.csv`` are refused unread.
+        """
+        refused = name_fault(F.col("path"))
+        pieces = read_csv_files(files.where(refused.isNull()), root, width)
+        pieces = materialize(pieces.withColumn("records", F.transform("records", _marker_field)))
         unreadable = F.col("reason").isNotNull()
-        roster = pieces.groupBy(*keys).agg(F.min("reason").alias("reason"))
-        readable = lookup(pieces, pieces.where(unreadable).select(*keys), keys, "anti")
-        return cls(
-            roster.withColumn("status", F.when(unreadable, UNREADABLE)),
-            one_column_lines(readable, header),
-            LINE_ORDER.keyed_by(*keys),
+        faults = Dimension(pieces.where(unreadable).groupBy(*keys).agg(F.min("reason").alias("reason")))
+        roster = faults.join_to(files, keys, "left").withColumns(
+            {
+                "status": F.coalesce(refused, F.when(unreadable, UNREADABLE)),
+                "reason": F.coalesce(refused, "reason"),
+            }
         )
+        lines = one_column_lines(faults.join_to(pieces, keys, "anti"), header)
+        return cls(roster, lines, LINE_ORDER.keyed_by(*keys))
 
     def bundle(self, rules: ParseRules = STANDARD) -> Bundle:
         """The sheets of the good files and the outcome of all."""
@@ -68,6 +80,6 @@ class Intake:
         return report_outcomes(self.roster, typed, self.order.keys)
 
 
-def _stored_markers(pieces: DataFrame) -> DataFrame:
-    markers_only = F.transform("records", lambda record: F.when(has_marker(record), record))
-    return materialize(pieces.withColumn("records", markers_only))
+def _marker_field(record: Column) -> Column:
+    """All that trips need of a record: its first field, and only if it holds a marker."""
+    return F.when(has_marker(record), first_field(record))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import blank_to_null
+from haulbook.operators.dedupe import drop_copies
+from haulbook.operators.fill import BLOCK
 from haulbook.operators.running import running_sums
 from haulbook.sources.tables import PAGE_ORDER
 
@@ -16,8 +18,13 @@ PAGE_KEY = ("report_id", "page_no")
 
 def distinct_pages(pages: DataFrame, *keep: str) -> DataFrame:
     """Each page with text once, however often it was stored, with the columns ``keep``."""
-    with_text = pages.where(F.col("page_text").isNotNull())
-    return with_text.select(*PAGE_KEY, "page_text", *keep).distinct()
+    return page_blocks(pages, *keep).drop(BLOCK)
+
+
+def page_blocks(pages: DataFrame, *keep: str) -> DataFrame:
+    """`distinct_pages` in the blocks of `PAGE_ORDER`. One shuffle of the text serves both ends."""
+    with_text = pages.where(F.col("page_text").isNotNull()).select(*PAGE_KEY, "page_text", *keep)
+    return drop_copies(PAGE_ORDER.split(with_text), ["report_id", BLOCK, "page_no"])
 
 
 def page_lines(pages: DataFrame) -> DataFrame:
@@ -34,7 +41,7 @@ def numbered_page_lines(pages: DataFrame) -> DataFrame:
     """
     n_lines = F.regexp_count("page_text", F.lit("\n")) + 1
     by_page = replace(PAGE_ORDER, position=("page_no",))
-    counted = distinct_pages(pages).withColumn("n_lines", n_lines)
+    counted = page_blocks(pages).withColumn("n_lines", n_lines)
     counted = running_sums(counted, by_page, {"lines_through": F.col("n_lines")})
     line_no = F.col("lines_through") - F.col("n_lines") + F.col("pos")
     return page_lines(counted).select(*PAGE_KEY, "pos", line_no.alias("line_no"), "line")

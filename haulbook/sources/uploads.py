@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import has_header_width, without_byte_order_mark
 from haulbook.functions.file_names import CSV_EXTENSION, name_fault, report_name
+from haulbook.operators.dedupe import drop_copies
 from haulbook.sources.csv_records import one_column_lines, split_records, wide_rows
 from haulbook.sources.tables import WIDE_COLUMNS
 
@@ -20,21 +23,28 @@ def admissions(uploads: DataFrame) -> DataFrame:
     return names.withColumns({"report_name": report_name(name), "reject_reason": name_fault(name)})
 
 
-def open_uploads(uploads: DataFrame, max_fields: int = 1) -> DataFrame:
+def open_uploads(
+    uploads: DataFrame, max_fields: int = 1, narrow: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """One row per upload, with its ``content`` replaced by ``records``, header included.
 
     A file that cannot be used has no records. Its ``status`` says whether the name or the content
     is at fault, and ``reason`` gives the detail. Both are null for a readable file.
+
+    Files are read where they lie. ``narrow`` then reduces each record to what is needed of it,
+    and only that is shuffled to drop the copies.
     """
     refused = name_fault(F.col("file_name"))
     content = F.when(refused.isNull(), without_byte_order_mark(F.col("content")))
-    files = uploads.withColumn("content", content).distinct().withColumn("records_before", F.lit(0))
-    return split_records(files, max_fields, ends_file=F.lit(True)).withColumns(
+    files = uploads.withColumns({"content": content, "records_before": F.lit(0)})
+    opened = split_records(files, max_fields, ends_file=F.lit(True)).withColumns(
         {
             "status": F.coalesce(refused, F.when(F.col("reason").isNotNull(), UNREADABLE)),
             "reason": F.coalesce(refused, "reason"),
+            "records": F.transform("records", narrow) if narrow else F.col("records"),
         }
     )
+    return drop_copies(opened, ["upload_id"])
 
 
 def csv_uploads(uploads: DataFrame) -> DataFrame:
@@ -53,8 +63,12 @@ def upload_lines(opened: DataFrame, header: bool = True) -> DataFrame:
     return one_column_lines(opened, header).select("upload_id", "line_no", "line")
 
 
+def wide_uploads(uploads: DataFrame) -> DataFrame:
+    """Those of `csv_uploads` whose header has 15 fields."""
+    return csv_uploads(uploads).where(has_header_width(F.col("content"), len(WIDE_COLUMNS)))
+
+
 def wide_upload_rows(uploads: DataFrame) -> DataFrame:
-    """The numbered rows of the uploads whose header has 15 fields and no record more."""
-    width = len(WIDE_COLUMNS)
-    wide = csv_uploads(uploads).where(has_header_width(F.col("content"), width))
-    return wide_rows(open_uploads(wide, width)).select("upload_id", "line_no", *WIDE_COLUMNS)
+    """The numbered rows of those `wide_uploads` that have no longer record."""
+    opened = open_uploads(wide_uploads(uploads), len(WIDE_COLUMNS))
+    return wide_rows(opened).select("upload_id", "line_no", *WIDE_COLUMNS)

@@ -1,5 +1,6 @@
 """Plans and worst cases: what has to hold for the jobs to work on a large cluster."""
 
+import re
 import time
 from types import SimpleNamespace
 
@@ -14,7 +15,8 @@ from haulbook.plans.matching.overlaps import overlapping_reports
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED, STANDARD, WIDE
 from haulbook.session import overridden
-from haulbook.sources.tables import LINES, WIDE_LINES, first_column_lines
+from haulbook.sources.tables import LINES, UPLOADS, WIDE_LINES, first_column_lines
+from haulbook.sources.uploads import open_uploads
 from haulbook.workspace import shared_folder
 from tests.support import rows
 
@@ -26,6 +28,15 @@ def final_plan(result):
     return plan.split("== Initial Plan ==")[0]
 
 
+def shuffles(result):
+    """The columns and the keys of each shuffle that ran."""
+    result.collect()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    ran = re.findall(r" Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    return [re.search(rf"\({n}\) Exchange\nInput (.*)\nArguments: (.*)", plan).groups() for n in ran]
+
+
 @pytest.mark.parametrize("rules", [STANDARD, CORRECTED], ids=["standard", "corrected"])
 def test_lines_are_scanned_once_and_parsed_in_the_jvm(spark, archive, rules):
     totals = trips.totals_lines(LINES.load(spark, archive), rules)
@@ -42,7 +53,21 @@ def test_only_the_first_of_the_15_columns_is_read(spark, archive):
 
 @pytest.mark.parametrize("name", ["extract_delivery_details", "tariff_rate_history"])
 def test_the_delivery_pattern_runs_once_per_line(spark, archive, name):
-    assert final_plan(QUERIES[name](spark, archive)).count("{15}") == 1
+    assert final_plan(QUERIES[name](spark, archive)).count("(\\p{Nd}{15})") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["explode_page_lines", "deliveries_with_vehicle", "extract_delivery_details"]
+)
+def test_page_text_is_scanned_once_and_shuffled_once_but_never_as_a_key(spark, archive, name):
+    result = QUERIES[name](spark, archive)
+    assert final_plan(result).count("FileScan") == 1
+    (keys,) = [keys for columns, keys in shuffles(result) if "page_text" in columns]
+    assert "page_text" not in keys
+
+
+def test_whole_uploads_are_never_shuffled(spark, archive):
+    assert "content" not in str(shuffles(open_uploads(UPLOADS.load(spark, archive))))
 
 
 def test_nothing_is_broadcast_on_an_estimate(spark, awkward_archive):
