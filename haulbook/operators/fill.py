@@ -1,8 +1,9 @@
 """Carry values along ordered rows without putting a whole group into one task.
 
 A window over a report would send all of a national carrier's statement to one task. Instead the
-rows are cut into blocks of consecutive positions and filled block by block. Only one summary row
-per block meets the rest of its group, to learn what enters the block from its neighbours.
+rows are cut into blocks of consecutive positions and filled block by block. One summary row per
+block meets the others of its section, and one per section meets the rest of the group. Two levels
+keep the windows small for the largest reports, and for those whose positions have wide gaps.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import shuffle_join
 
 BLOCK = "_block"
+SECTION = "_section"
 BLOCK_ROWS_SETTING = "spark.haulbook.blockRows"
 DEFAULT_BLOCK_ROWS = 8192
 CHANGED_AT = "changed_at"
 
+_SECTION_BITS = 19
 _TRUE_CHANGE = f"nullif({CHANGED_AT}, _false_change)"
 
 
@@ -63,6 +66,11 @@ class RowOrder:
         return keyed.withColumn(BLOCK, self.block(rows.sparkSession)).repartition(*self.keys, BLOCK)
 
 
+def with_section(summaries: DataFrame) -> DataFrame:
+    """Add the ``_section`` of each block: a run of about half a million block numbers."""
+    return summaries.withColumn(SECTION, F.shiftright(BLOCK, _SECTION_BITS))
+
+
 def fill_gaps(
     blocks: DataFrame,
     order: RowOrder,
@@ -110,33 +118,46 @@ def _entering_values(
     A block takes its first ``watch`` value for a change. If that value was already in force,
     ``_false_change`` holds its position.
     """
-    across = Window.partitionBy(*order.keys).orderBy(BLOCK)
-    ends = [f"{_at_end('max_by', name, order)} AS `{name}`" for name in down]
-    ends += [f"{_at_end('min_by', name, order)} AS `{name}`" for name in up]
+    keys, entering = order.keys, [_entering(name) for name in (*down, *up)]
+    received = [*entering, "_false_change"] if watch else entering
+
+    def among_siblings(rows: DataFrame, position: str, *levels: str) -> DataFrame:
+        """Sum up ``rows`` by the last of the ``levels``, and pass values on within the others."""
+        ends = [f"{_at_end('max_by', name, position)} AS `{name}`" for name in down]
+        ends += [f"{_at_end('min_by', name, position)} AS `{name}`" for name in up]
+        if watch:
+            ends.append(f"{_at_end('min_by', '_opening', position)} AS _opening")
+            ends.append("min(_opened_at) AS _opened_at")
+        summaries = rows.groupBy(*keys, *levels).agg(*map(F.expr, ends))
+        across = Window.partitionBy(*keys, *levels[:-1]).orderBy(levels[-1])
+        if watch:
+            false_change = F.when(F.col("_opening") == _above(watch, across), F.col("_opened_at"))
+            summaries = summaries.withColumn("_false_change", false_change)
+            summaries = summaries.withColumn(CHANGED_AT, F.expr(_TRUE_CHANGE))
+        values = [_above(name, across) for name in down] + [_below(name, across) for name in up]
+        return summaries.withColumns(dict(zip(entering, values)))
+
     if watch:
-        ends.append(f"{_at_end('min_by', watch, order)} AS _opening")
-        ends.append(f"min({CHANGED_AT}) AS _opened_at")
-    summaries = blocks.groupBy(*order.keys, BLOCK).agg(*map(F.expr, ends))
+        blocks = blocks.withColumns({"_opening": F.col(watch), "_opened_at": F.col(CHANGED_AT)})
+    inner = among_siblings(with_section(blocks), order.position_sql(), SECTION, BLOCK)
+    outer = among_siblings(inner, BLOCK, SECTION).na.drop(how="all", subset=entering)
+    outer = outer.select(*keys, SECTION, F.struct(*received).alias("_outer"))
 
-    kept = [*order.keys, BLOCK]
+    nearer = {name: f"`{name}`" for name in received}
     if watch:
-        false_change = F.when(F.col("_opening") == _above(watch, across), F.col("_opened_at"))
-        summaries = summaries.withColumn("_false_change", false_change)
-        summaries = summaries.withColumn(CHANGED_AT, F.expr(_TRUE_CHANGE))
-        kept.append("_false_change")
-    entering = {_entering(name): _above(name, across) for name in down}
-    entering |= {_entering(name): _below(name, across) for name in up}
-    received = summaries.withColumns(entering).select(*kept, *entering)
-    return received.na.drop(how="all", subset=list(entering))
+        nearer[_entering(CHANGED_AT)] = f"nullif({_entering(CHANGED_AT)}, _outer._false_change)"
+    merged = [f"coalesce({nearer[name]}, _outer.`{name}`) AS `{name}`" for name in received]
+    both = shuffle_join(inner, outer, [*keys, SECTION], "left")
+    return both.select(*keys, BLOCK, *map(F.expr, merged)).na.drop(how="all", subset=entering)
 
 
 def _entering(name: str) -> str:
     return f"_entering_{name}"
 
 
-def _at_end(pick: str, name: str, order: RowOrder) -> str:
-    """SQL for the column's last (``max_by``) or first (``min_by``) non-null value in a block."""
-    return f"{pick}(`{name}`, nvl2(`{name}`, {order.position_sql()}, NULL))"
+def _at_end(pick: str, name: str, position: str) -> str:
+    """SQL for the column's last (``max_by``) or first (``min_by``) non-null value."""
+    return f"{pick}(`{name}`, nvl2(`{name}`, {position}, NULL))"
 
 
 def _above(name: str, window: WindowSpec) -> Column:

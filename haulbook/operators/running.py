@@ -1,7 +1,7 @@
 """Running sums, ranks and medians over groups of any size.
 
 Each sums within blocks of a group and adds the sums of the blocks before, so no window holds
-more than one block of rows or one row per block.
+more than one block of rows, one section of blocks, or one row per section.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from haulbook.functions.numbers import TOTAL_TYPE
-from haulbook.operators.fill import BLOCK, RowOrder
+from haulbook.operators.fill import BLOCK, SECTION, RowOrder, with_section
 from haulbook.operators.joins import shuffle_join
 from haulbook.workspace import materialize
 
@@ -81,26 +81,29 @@ def _sum_over_blocks(
     totals: Mapping[str, Column],
 ) -> DataFrame:
     block_keys = [*keys, BLOCK]
-    across = Window.partitionBy(*keys).orderBy(BLOCK)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within = Window.partitionBy(*block_keys).orderBy(*sort)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amounts = {**sums, **totals}
+
+    def before(level: str, *group: str) -> list[Column]:
+        earlier = Window.partitionBy(*group).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.sum(name).over(earlier).alias(f"{level}_{name}") for name in sums]
+
+    def summed_by(*levels: str) -> DataFrame:
+        groups = with_section(blocks).groupBy(*keys, *levels)
+        return groups.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+
+    overall = [F.sum(name).over(Window.partitionBy(*keys)).alias(name) for name in totals]
+    outer = summed_by(SECTION).select(*keys, SECTION, *before(SECTION, *keys), *overall)
+    inner = summed_by(SECTION, BLOCK).select(*block_keys, SECTION, *before(BLOCK, *keys, SECTION))
+    offsets = shuffle_join(inner, outer, [*keys, SECTION])
 
-    offsets = (
-        blocks.groupBy(*block_keys)
-        .agg(*[F.sum(amount).alias(name) for name, amount in {**sums, **totals}.items()])
-        .select(
-            *block_keys,
-            *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums],
-            *[F.sum(name).over(whole).alias(name) for name in totals],
-        )
-    )
     summed = blocks.withColumns({name: F.sum(amount).over(so_far) for name, amount in sums.items()})
     summed = shuffle_join(summed, offsets, block_keys)
     for name in sums:
         # Adding two decimals of full precision would round off their last digit.
         exact = TOTAL_TYPE if isinstance(summed.schema[name].dataType, DecimalType) else "long"
-        before = F.coalesce(f"_before_{name}", F.lit(0)).cast(exact)
-        summed = summed.withColumn(name, F.col(name).cast(exact) + before)
-    return summed.drop(BLOCK, *[f"_before_{name}" for name in sums])
+        parts = [f"{level}_{name}" for level in (SECTION, BLOCK)]
+        offset = sum(F.coalesce(part, F.lit(0)).cast(exact) for part in parts)
+        summed = summed.withColumn(name, F.col(name).cast(exact) + offset.cast(exact)).drop(*parts)
+    return summed.drop(BLOCK, SECTION)

@@ -1,7 +1,7 @@
 """Read CSV files in record order, however large one of them is.
 
 Fields may hold line breaks, which makes Spark's CSV reader take each file in a single task. Here
-a large file is cut at line feeds, the cuts that fall inside a quoted field are found and undone,
+a large file is cut at line ends, the cuts that fall inside a quoted field are found and undone,
 and the pieces are read side by side.
 """
 

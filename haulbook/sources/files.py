@@ -6,8 +6,10 @@ folders hold both. Files are described by ``path``, relative to a root folder, a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,31 +18,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from haulbook.storage import open_in_task, qualified
-
-_ENTRY_SCHEMA = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("size", pa.int64())])
+from haulbook.workspace import materialize
+
+_ENTRY_COLUMNS = "path string, is_file boolean, size long, modified_at timestamp_ntz"
+_ENTRY_SCHEMA = pa.schema(
+    {"path": "string", "is_file": "bool", "size": "int64", "modified_at": "timestamp[us]"}
+)
+_REST_OF_LINE = re.compile(rb"[^\r\n]*[\r\n]?")
+_BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 16 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 
 
-def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
-    """The files that lie exactly ``depth`` folders below ``root``; none if it does not exist.
+def list_files(spark: SparkSession, root: str, depth: int | None = 0) -> DataFrame:
+    """The files that lie exactly ``depth`` folders below ``root``, or at any depth if it is None.
 
-    Folders are listed in parallel. Gives ``path``, ``size`` and ``file_name``.
+    Folders are listed in parallel, and a missing root is empty. Gives ``path``, ``size``,
+    ``file_name`` and ``modified_at``.
     """
     list_folders = partial(_list_folders, qualified(spark, root))
-    entries = spark.sql("SELECT '' AS path, false AS is_file")
-    for _ in range(depth + 1):
+    entries, levels = spark.sql("SELECT '' AS path, false AS is_file"), []
+    while depth is None or len(levels) <= depth:
         folders = entries.where(~F.col("is_file")).select("path")
-        entries = folders.mapInArrow(list_folders, "path string, is_file boolean, size long")
+        if depth is None and folders.isEmpty():
+            break
+        entries = folders.mapInArrow(list_folders, _ENTRY_COLUMNS)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        levels.append(entries := materialize(entries) if depth is None else entries)
+    found = reduce(DataFrame.union, levels[depth:]).where("is_file")
     file_name = F.substring_index("path", "/", -1)
-    return entries.where("is_file").select("path", "size", file_name.alias("file_name"))
+    return found.select("path", "size", file_name.alias("file_name"), "modified_at")
 
 
 def read_line_ranges(ranges: DataFrame, root: str) -> DataFrame:
     """Add as ``content`` the lines of the file ``path`` that begin in bytes ``start`` to ``stop``.
 
-    ``stop`` is exclusive. Ranges that cover a file thus yield each of its bytes once.
+    ``stop`` is exclusive, and CR and LF each end a line. Ranges that cover a file thus yield each
+    of its bytes once.
     """
     read = partial(_read_ranges, qualified(ranges.sparkSession, root))
     schema = StructType([*ranges.schema, StructField("content", BinaryType())])
@@ -49,16 +63,14 @@ def read_line_ranges(ranges: DataFrame, root: str) -> DataFrame:
 
 def _list_folders(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = open_in_task(location)
-    for batch in batches:
-        entries = []
-        for folder in batch["path"].to_pylist():
-            prefix = f"{folder}/" if folder else ""
-            selector = fs.FileSelector(f"{root}/{prefix}", allow_not_found=True)
-            entries += [
-                {"path": prefix + info.base_name, "is_file": info.is_file, "size": info.size}
-                for info in file_system.get_file_info(selector)
-            ]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
+    prefixes = (f"{path}/" if path else "" for b in batches for path in b["path"].to_pylist())
+    entries = (
+        (prefix + info.base_name, info.is_file, info.size, info.mtime)
+        for prefix in prefixes
+        for info in file_system.get_file_info(fs.FileSelector(f"{root}/{prefix}", True))
+    )
+    while some := list(islice(entries, _BATCH_ENTRIES)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRY_SCHEMA)
 
 
 def _read_ranges(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +92,8 @@ def _read_lines(file: pa.NativeFile, start: int, stop: int) -> bytes:
         parts = [file.read(stop)]
     else:
         file.seek(start - 1)
-        parts = [file.read(stop - start + 1).partition(b"\n")[2]]
-    while parts[-1] and not parts[-1].endswith(b"\n"):
-        rest, line_feed, _ = file.read(_LOOK_AHEAD_BYTES).partition(b"\n")
-        parts.append(rest + line_feed)
+        text = file.read(stop - start + 1)
+        parts = [text[_REST_OF_LINE.match(text).end() :]]
+    while parts[-1] and not parts[-1].endswith((b"\n", b"\r")):
+        parts.append(_REST_OF_LINE.match(file.read(_LOOK_AHEAD_BYTES))[0])
     return b"".join(parts)

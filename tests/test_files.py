@@ -26,7 +26,9 @@ def test_listing_shows_empty_and_hidden_files_but_no_folders(spark, tmp_path):
     for name in ("a.csv", "_b.csv", ".c", "old/d.csv"):
         (root / name).touch()
     assert rows(list_files(spark, str(root)), "path") == [(".c",), ("_b.csv",), ("a.csv",)]
-    assert rows(list_files(spark, str(root), depth=1)) == [("old/d.csv", 0, "d.csv")]
+    below = list_files(spark, str(root), depth=1)
+    assert rows(below, "path", "size", "file_name") == [("old/d.csv", 0, "d.csv")]
+    assert list_files(spark, str(root), depth=None).count() == 4
     assert rows(list_files(spark, str(root / "absent"))) == []
 
 
@@ -44,7 +46,8 @@ def test_a_file_reads_the_same_wherever_it_is_cut(spark, tmp_path, piece_bytes):
     with overridden(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
         pieces = read_csv_files(list_files(spark, str(tmp_path)), str(tmp_path))
     assert rows(one_column_lines(pieces, header=False), "path", "line_no", "line") == expected
-    assert (pieces.count() > 2) == (piece_bytes < 10_000)
+    per_file = rows(pieces.where(F.size("records") > 0).groupBy("path").count(), "count")
+    assert [n_pieces > 1 for (n_pieces,) in per_file] == [piece_bytes < 10_000] * 2
 
 
 def test_unreadable_files_are_listed_and_give_no_lines(spark, tmp_path, as_if_huge):

@@ -21,19 +21,21 @@ from tests.support import frame, rows
 ORDER = RowOrder(("key",), ("at",))
 
 
-def sparse_values() -> list[tuple]:
+def sparse_values(gap: int = 1) -> list[tuple]:
     rng = random.Random(1)
     sizes = {"hot": 400, "a": 30, "b": 1, "c": 12}
     return [
-        (key, at, rng.choice(["x", "x", "y"] + [None] * 15))
+        (key, at * gap, rng.choice(["x", "x", "y"] + [None] * 15))
         for key, size in sorted(sizes.items())
         for at in sorted(rng.sample(range(-50, 900), size))
     ]
 
 
-@pytest.mark.parametrize("block_rows", [1, 7, 100, 10_000])
-def test_fill_does_not_depend_on_the_block_size(spark, block_rows):
-    data, expected = sparse_values(), []
+@pytest.mark.parametrize(
+    "block_rows, gap", [(1, 1), (7, 1), (100, 1), (10_000, 1), (1, 9_000), (1, 70_000), (1, 10**7)]
+)
+def test_fill_does_not_depend_on_blocks_and_sections(spark, block_rows, gap):
+    data, expected = sparse_values(gap), []
     for key, group in groupby(data, lambda row: row[0]):
         group, above, changed_at = list(group), None, None
         for i, (_, at, value) in enumerate(group):
@@ -54,8 +56,9 @@ def test_a_value_crosses_blocks_that_set_nothing(spark, as_if_huge):
     assert rows(fill_gaps(blocks, ORDER, down=["value"]), "value") == [("first",)] * 40
 
 
-def test_running_counts_and_ranks(spark, as_if_huge):
-    data = sparse_values()
+@pytest.mark.parametrize("gap", [1, 100_000])
+def test_running_counts_and_ranks(spark, as_if_huge, gap):
+    data = sparse_values(gap)
     table = frame(spark, "key string, at long, value string", data).drop("value")
     sizes = Counter(key for key, _, _ in data)
     expected = [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.catalog import QUERIES
+from haulbook.operators import fill
 from haulbook.operators.fill import DEFAULT_BLOCK_ROWS
 from haulbook.operators.graphs import connected_components
 from haulbook.plans.deliveries.network import served_together
@@ -15,7 +16,7 @@ from haulbook.plans.matching.overlaps import overlapping_reports
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED, STANDARD, WIDE
 from haulbook.session import overridden
-from haulbook.sources.tables import LINES, UPLOADS, WIDE_LINES, first_column_lines
+from haulbook.sources.tables import LINE_ORDER, LINES, UPLOADS, WIDE_LINES, first_column_lines
 from haulbook.sources.uploads import open_uploads
 from haulbook.workspace import shared_folder
 from tests.support import rows
@@ -85,6 +86,14 @@ def test_one_huge_report_is_filled_by_many_tasks(spark):
     assert max(row[3] for row in per_task) < n_lines / 3
 
 
+def test_the_summaries_of_a_report_with_wide_gaps_spread_over_many_tasks(spark):
+    lines = spark.range(200_000).selectExpr("id div 999999 AS report_id", "id * 1000000 AS line_no", "id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        summaries = fill._entering_values(LINE_ORDER.split(lines), LINE_ORDER, ["id"], [], None)
+        per_task = rows(summaries.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task)[0] < 200_000 / 3
+
+
 def test_a_shipment_number_in_every_report_pairs_none_of_them(spark):
     own = "if(id = 1, '0', string(id))"
     numbers = f"explode(array('x', {own})) AS nr"
