@@ -9,12 +9,13 @@ from __future__ import annotations
 import copy
 import re
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from haulbook.workspace import materialize
+from haulbook.workspace import materialize, materialize_measured
 
 ROWS_PER_SALT = 256
 SALTS_PER_PARTITION = 4
@@ -22,6 +23,9 @@ SALTS_PER_PARTITION = 4
 _FIELD_BYTES = 16
 _BITMAP_BITS = 1 << 24
 
+# A job joins one table to several dimensions on the same key. Its heavy keys are counted once.
+_COUNTED: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame]] = WeakKeyDictionary()
+
 
 class Dimension:
     """The side of a join that has few rows per key, stored once and measured.
@@ -32,9 +36,12 @@ class Dimension:
 
     def __init__(self, rows: DataFrame, *, stored: bool = False):
         """``stored`` says that ``rows`` is already cheap to read again."""
-        self.rows = rows if stored else materialize(rows)
         row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-        self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        measures = F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")
+        if stored:
+            self.rows, (self.n_rows, n_bytes) = rows, rows.agg(*measures).first()
+        else:
+            self.rows, (self.n_rows, n_bytes) = materialize_measured(rows, *measures)
         self.fits_broadcast = (n_bytes or 0) <= _broadcast_limit(rows.sparkSession)
 
     def renamed(self, **names: str) -> Dimension:
@@ -56,6 +63,8 @@ class Dimension:
         Salting counts the keys of ``facts`` first. If that is expensive, pass a cheaper table
         with the same heavy keys as ``skewed_like``; it affects the balance, never the result.
         """
+        if how == "anti" and not self.n_rows:
+            return facts.select(*on, *[name for name in facts.columns if name not in on])
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
 
@@ -106,6 +115,13 @@ def _heavy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
 
     Any other key holds less than one partition's fair share of the rows and needs no salt.
     """
+    counted = _COUNTED.setdefault(facts, {})
+    if tuple(on) not in counted:
+        counted[tuple(on)] = _count_heavy_keys(facts, on)
+    return counted[tuple(on)]
+
+
+def _count_heavy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions))
     counts = facts.groupBy(F.xxhash64(*on).alias("_key")).count()

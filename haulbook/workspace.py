@@ -6,7 +6,7 @@ import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +35,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
+    """`materialize`, and take the named aggregates ``measures`` in the same pass."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *measures))
+    return stored, tuple(observation.get.values())
+
+
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like `materialize`, for the state of a loop that joins it with itself.
 
