@@ -15,7 +15,8 @@ from haulbook.operators.joins import lookup
 from haulbook.plans.deliveries.details import DELIVERY_KEY
 from haulbook.workspace import materialize
 
-FITTING_PASSES = 4
+# Fitting ends when a pass moves the weighted predictions by less than this many złoty.
+SETTLED_CHANGE = 0.005
 
 # A charge that is off by less than this many złoty keeps its full weight in the next pass.
 TOLERATED_ERROR = 5.0
@@ -45,10 +46,7 @@ def predicted_charges(history: DataFrame) -> DataFrame:
     training = priced.where(~F.col("held_out") & kwota.isNotNull())
     terms = [F.lit(1.0), F.col("mpal") * F.col("staw"), *map(F.col, inputs)]
 
-    weight = F.lit(1.0)
-    for _ in range(FITTING_PASSES):
-        predicted = _least_squares(training, terms, kwota, weight)
-        weight = TOLERATED_ERROR / F.greatest(F.abs(kwota - predicted), F.lit(TOLERATED_ERROR))
+    predicted = _huber_fit(training, terms, kwota)
     return priced.withColumn("predicted", F.round(predicted, 2)).drop(*inputs)
 
 
@@ -75,8 +73,24 @@ def predicted_zones(history: DataFrame) -> DataFrame:
     )
 
 
-def _least_squares(rows: DataFrame, terms: list[Column], target: Column, weight: Column) -> Column:
-    """The weighted linear fit of ``target``. Spark sums the normal equations in one pass."""
+def _huber_fit(rows: DataFrame, terms: list[Column], target: Column) -> Column:
+    """Reweighted least squares. The loss is convex and no pass raises it, so the passes settle."""
+    weight, factors = F.lit(1.0), np.zeros(len(terms))
+    while True:
+        solution, moments = _least_squares(rows, terms, target, weight)
+        step, factors = solution - factors, solution
+        predicted = sum(term * factor for term, factor in zip(terms, factors.tolist()))
+        # With absurdly large figures, rounding alone exceeds the tolerance.
+        rounding = 1e-10 * (factors @ moments @ factors)
+        if step @ moments @ step <= max(SETTLED_CHANGE**2 * moments[0, 0], rounding):
+            return predicted
+        weight = TOLERATED_ERROR / F.greatest(F.abs(target - predicted), F.lit(TOLERATED_ERROR))
+
+
+def _least_squares(
+    rows: DataFrame, terms: list[Column], target: Column, weight: Column
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted fit's factors and the terms' moments. Spark sums them in one pass."""
     n = len(terms)
     rows = rows.select(weight, *terms, target).toDF("w", *[f"x{i}" for i in range(n + 1)])
     products = [f"coalesce(sum(w * x{i} * x{j}), 0)" for i in range(n) for j in range(n + 1)]
@@ -84,7 +98,7 @@ def _least_squares(rows: DataFrame, terms: list[Column], target: Column, weight:
     scale = np.sqrt(sums.diagonal())
     scale[scale == 0] = 1
     solution, *_ = np.linalg.lstsq(sums[:, :n] / np.outer(scale, scale), sums[:, n] / scale, 1e-10)
-    return sum(term * factor for term, factor in zip(terms, (solution / scale).tolist()))
+    return solution / scale, sums[:, :n]
 
 
 def _commonest_zone(training: DataFrame, *keys: str) -> DataFrame:
