@@ -179,7 +179,7 @@ def _training_sample(docs: DataFrame, ids: DataFrame, training: PuTraining) -> D
 
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features that confirmed texts hold most clearly more often, by a two-proportion z-score."""
+    """The features that several confirmed texts share, by their two-proportion z-score."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +196,8 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     counts = sample.mapInArrow(count_texts, "feature long, p long, u long").groupBy("feature")
     p, u = F.sum("p"), F.sum("u")
     z = (p / n_p - u / n_u) / F.sqrt((p + u) / (n_p * n_u))
-    telling = counts.agg(z.alias("z")).where("z > 0").orderBy(F.desc("z"), "feature").limit(limit)
+    telling = counts.agg(z.alias("z"), p.alias("p")).where("z > 0 AND p > 1")
+    telling = telling.orderBy(F.desc("z"), "feature").limit(limit)
     return np.array([row.feature for row in telling.collect()], np.int64)
 
 
