@@ -22,7 +22,9 @@ from haulbook.jobs import (
     histories,
     imports,
     resaves,
+    settlements,
     uploads,
+    versions,
 )
 from haulbook.plans.deliveries.details import load_delivery_history
 from haulbook.plans.fleet.history import load_trip_history
@@ -42,20 +44,33 @@ LIVE_TABLES = {
 }
 STREAMS = {
     "uploads": ingest.ingest_uploads,
-    "folder": ingest.ingest_files,
+    "files": ingest.ingest_files,
+    "upload-workbooks": ingest.deliver_upload_workbooks,
+    "file-workbooks": ingest.deliver_file_workbooks,
     **{name: table.start for name, table in LIVE_TABLES.items()},
 }
-BUNDLE_STORES = {
+STORES = {
     "bundles": BundleStore,
     "backfill": backfill.backfill_store,
     "uploads": uploads.upload_store,
     "folder": folders.folder_store,
-}
-STORED_VIEWS = {
+    "files": ingest.landed_file_store,
+    "upload-workbooks": versions.FileVersions,
+    "file-workbooks": versions.FileVersions,
     "apply-saves": resaves.file_summary,
     **{name: table.stored for name, table in LIVE_TABLES.items()},
 }
 
+# What `read --table` can show, and the method of a store that gives it. The first it has is usual.
+TABLES = {
+    "rows": "rows",
+    "sheets": "cells",
+    "ledger": "ledger",
+    "rejects": "rejects",
+    "trips": "trips",
+    "workbooks": "workbooks",
+}
+
 # The corrections that --fix switches on, as changes to the standard rules.
 FIXES = {
     "strict-markers": {"read_vehicle": markers.strict_vehicle_from_header},
@@ -157,13 +172,26 @@ def _wide_workbooks(spark: SparkSession, args: Namespace) -> None:
 
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Turn each CSV statement in a folder into a workbook of the same name."""
-    conversions.convert_folder(spark, args.folder, args.output, _rules(args), header=args.header)
+    layout = conversions.Layout(_rules(args), args.header)
+    conversions.convert_folder(spark, args.folder, args.output, layout)
+
+
+def _convert_wide(spark: SparkSession, args: Namespace) -> None:
+    """Turn each 15-column CSV file in a folder into a workbook of the same name."""
+    layout = conversions.Layout.wide((args.first_day, args.last_day))
+    conversions.convert_folder(spark, args.folder, args.output, layout)
+
+
+def _convert_wide_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Turn each uploaded 15-column file into a workbook under its own name."""
+    calendar = (args.first_day, args.last_day)
+    conversions.convert_wide_uploads(UPLOADS.read(spark, args.uploads), args.output, calendar)
 
 
 def _convert_uploads(spark: SparkSession, args: Namespace) -> None:
     """Turn each uploaded file into the workbook that its sender gets back."""
     table = UPLOADS.read(spark, args.uploads)
-    conversions.convert_uploads(table, args.output, _rules(args), header=args.header)
+    conversions.convert_uploads(table, args.output, conversions.Layout(_rules(args), args.header))
 
 
 def _trip_history(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +204,17 @@ def _delivery_history(spark: SparkSession, args: Namespace) -> None:
     histories.write_history(load_delivery_history(spark, args.archive), args.output)
 
 
+def _settle(spark: SparkSession, args: Namespace) -> None:
+    """Write each carrier's monthly settlement and the deliveries to dispute."""
+    stored = args.trip_history, args.delivery_history
+    settlements.settle_months(spark, args.archive, args.output, *stored)
+
+
+def _disputes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show or save one carrier's disputed deliveries from a settlement."""
+    return settlements.disputes_of(spark, args.output, args.carrier)
+
+
 def _apply_saves(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of saved files into the stored vehicle summary."""
     resaves.apply_saves(SAVES.read(spark, args.saves), LINES.read(spark, args.lines), args.output)
@@ -191,20 +230,26 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the runs of a job's or stream's output into one."""
-    (BUNDLE_STORES | STORED_VIEWS)[args.name](spark, args.output).compact()
+    STORES[args.name](spark, args.output).compact()
 
 
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show or save the current rows of a job's or stream's output."""
-    if args.name in STORED_VIEWS:
-        return STORED_VIEWS[args.name](spark, args.output).rows()
-    store = BUNDLE_STORES[args.name](spark, args.output)
-    return {"sheets": store.cells, "ledger": store.ledger, "rejects": store.rejects}[args.table]()
+    store = STORES[args.name](spark, args.output)
+    offered = [table for table, method in TABLES.items() if hasattr(store, method)]
+    if args.table not in (None, *offered):
+        raise SystemExit(f"{args.name} has the tables {', '.join(offered)}.")
+    return getattr(store, TABLES[args.table or offered[0]])()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show or save a query's result for an archive folder."""
-    return QUERIES[args.name](spark, args.archive)
+    query = QUERIES[args.name]
+    if not args.history:
+        return query(spark, args.archive)
+    if "history" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} reads no history.")
+    return query(spark, args.archive, history=args.history)
 
 
 def _rules(args: Namespace) -> ParseRules:
@@ -244,8 +289,9 @@ def _parser() -> ArgumentParser:
     for command in (*of_files, import_csv, add(_import_uploads, "uploads", "output")):
         command.add_argument("--keep-first-record", dest="header", action="store_false")
 
-    for run in (_wide_bundles, _wide_sheets, _wide_workbooks):
-        wide = add(run, "lines", "output")
+    of_wide = [add(run, "lines", "output") for run in (_wide_bundles, _wide_sheets, _wide_workbooks)]
+    of_wide += [add(_convert_wide, "folder", "output"), add(_convert_wide_uploads, "uploads", "output")]
+    for wide in of_wide:
         for option in ("--first-day", "--last-day"):
             wide.add_argument(option, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
@@ -260,16 +306,22 @@ def _parser() -> ArgumentParser:
     add(_delivery_history, "archive", "output")
     add(_apply_saves, "saves", "lines", "output")
 
+    settle = add(_settle, "archive", "output")
+    for option in ("--trip-history", "--delivery-history"):
+        settle.add_argument(option, metavar="FOLDER", help="use this stored history")
+
     stream = add(_stream, "landing", "output", "progress", names=list(STREAMS))
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--max-runs", type=int, default=StreamSetup.max_runs)
     stream.add_argument("--interval", help='keep running, and look for files every "1 minute"')
 
-    stored = [*BUNDLE_STORES, *STORED_VIEWS]
+    stored = list(STORES)
     add(_compact, "output", names=stored)
     read = add(_read, "output", names=stored)
-    read.add_argument("--table", choices=["sheets", "ledger", "rejects"], default="sheets")
-    for command in (read, add(_query, "archive", names=list(QUERIES))):
+    read.add_argument("--table", choices=TABLES)
+    query = add(_query, "archive", names=list(QUERIES))
+    query.add_argument("--history", metavar="FOLDER", help="a stored trip or delivery history")
+    for command in (read, query, add(_disputes, "output", "carrier")):
         command.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
 

@@ -9,9 +9,7 @@ from haulbook.functions.text import matches_whole, without_diacritics
 
 CSV_EXTENSION = ".csv"
 OUTPUT_SUFFIX = "_processed"
-
-_EMPTY_FOLDER_NAME = "%"
-_PORTABLE_LENGTH = 100
+MAX_NAME_BYTES = 255
 
 
 def name_fault(file_name: Column) -> Column:
@@ -47,19 +45,22 @@ def statement_month(file_name: Column) -> Column:
 
 
 def portable_name(text: Column) -> Column:
-    """A readable name that any file system accepts. Different texts can get the same one."""
-    plain = without_diacritics(F.left(text, F.lit(_PORTABLE_LENGTH)))
-    return F.regexp_replace(plain, "[^A-Za-z0-9_-]", "_")
+    """The whole text in characters that any file system accepts. Different texts can coincide."""
+    return F.regexp_replace(without_diacritics(text), "[^A-Za-z0-9_-]", "_")
+
+
+def fits_file_system(name: Column) -> Column:
+    """Whether a file or folder can have a name of this length."""
+    return F.octet_length(name) <= MAX_NAME_BYTES
 
 
 def to_folder_name(text: Column) -> Column:
-    """Percent-encode any text as one visible path segment, so it cannot leave its parent."""
+    """One visible path segment of its own for any text, so that it cannot leave its parent.
+
+    It is the percent-encoded text, or ``~`` and its digest where that is empty or too long.
+    """
     encoded = F.url_encode(text)
     for pattern, escape in ((r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F")):
         encoded = F.regexp_replace(encoded, pattern, escape)
-    return F.when(text == "", _EMPTY_FOLDER_NAME).otherwise(encoded)
-
-
-def from_folder_name(name: Column) -> Column:
-    """The text that `to_folder_name` encoded."""
-    return F.when(name == _EMPTY_FOLDER_NAME, "").otherwise(F.url_decode(name))
+    digest = F.concat(F.lit("~"), F.sha2(text, 256))
+    return F.when((text != "") & fits_file_system(encoded), encoded).otherwise(digest)

@@ -42,7 +42,7 @@ def backfill(
         if run_no > 1:
             wanted = Dimension(roster, stored=True).join_to(wanted, ["report_id"], "semi")
         bundle = build_bundle(wanted, roster=roster.withColumn("run_no", F.lit(run_no)))
-        store.add(bundle.cells, bundle.ledger, name=f"start-{run_no}")
+        store.add(bundle, name=f"start-{run_no}")
     return store
 
 

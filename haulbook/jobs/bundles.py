@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from haulbook.plans.reports.bundle import Calendar, build_bundle
+from haulbook.plans.reports.bundle import build_bundle
+from haulbook.plans.reports.outline import Calendar
 from haulbook.plans.statements.rules import STANDARD, WIDE, ParseRules
 from haulbook.sinks.bundles import BundleStore
 from haulbook.sources.tables import first_column_lines
@@ -16,7 +17,7 @@ def write_bundles(
     """Write the five sheets of every good report, and the others to the rejects table."""
     bundle = build_bundle(lines, rules, calendar=calendar)
     store = BundleStore(lines.sparkSession, output)
-    store.add(bundle.cells, bundle.ledger)
+    store.add(bundle)
     return store
 
 

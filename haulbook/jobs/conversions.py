@@ -1,66 +1,123 @@
 """Hand each CSV statement back as a workbook under its own name, or say why there is none.
 
-Each conversion is a run that replaces the one before. The workbooks are in its ``files`` folder.
-Its ``ledger`` has one row per input file: the status, the figures and the ``workbook``'s path.
+A run replaces the workbooks of the files that it reads and keeps all others. The ``ledger`` has one
+row per file: its status, its figures, the ``workbook_name``, and as ``workbook`` the path of its
+current workbook below the output. The failed files are also listed in ``rejects``.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.file_names import CSV_EXTENSION, OUTPUT_SUFFIX, portable_name, report_name
+from haulbook.functions import file_names
 from haulbook.jobs.exports import write_fitting_workbooks
-from haulbook.operators.joins import Dimension, shuffle_join
+from haulbook.operators.joins import lookup, shuffle_join
 from haulbook.plans.reports.bundle import OK, trips_and_ledger
-from haulbook.plans.reports.grids import grid_sizes
 from haulbook.plans.reports.intake import Intake
-from haulbook.plans.statements.rules import STANDARD, ParseRules
-from haulbook.sinks.runs import RunLog
+from haulbook.plans.reports.outline import Calendar, Outline
+from haulbook.plans.statements.rules import STANDARD, WIDE, ParseRules
+from haulbook.sinks.runs import Run, RunLog
+from haulbook.sinks.workbooks import WORKBOOK_EXTENSION
 from haulbook.sources.files import list_files
+from haulbook.sources.tables import WIDE_COLUMNS
+from haulbook.sources.uploads import wide_uploads
 from haulbook.workspace import materialize
 
+BAD_NAME = "bad_name"
 TOO_LARGE = "too_large"
 
 
-def convert_uploads(
-    uploads: DataFrame, output: str, rules: ParseRules = STANDARD, *, header: bool = True
-) -> DataFrame:
-    """Write ``<upload_id>/<name>_processed.xlsx`` for every good upload, and give the ledger.
+@dataclass(frozen=True)
+class Layout:
+    """How the files are read: their ``rules``, their ``width``, and whether they have a header.
 
-    The sender chooses the name, so it is reduced to plain characters, and the folder keeps
-    uploads of the same name apart.
+    With a ``calendar``, the stops sheet shows exactly its days.
     """
-    name = F.concat(portable_name(report_name(F.col("file_name"))), F.lit(OUTPUT_SUFFIX))
-    intake = Intake.of_uploads(uploads, header)
-    return _convert(intake, F.concat_ws("/", "upload_id", name), output, rules)
+
+    rules: ParseRules = STANDARD
+    header: bool = True
+    width: int = 1
+    calendar: Calendar | None = None
+
+    @classmethod
+    def wide(cls, calendar: Calendar, header: bool = True) -> Layout:
+        """The older layout with 15 columns."""
+        return cls(WIDE, header, len(WIDE_COLUMNS), calendar)
+
+
+def convert_uploads(uploads: DataFrame, output: str, layout: Layout = Layout()) -> DataFrame:
+    """Write ``<upload_id>/<name>_processed.xlsx`` for every good upload, and give the ledger."""
+    intake = Intake.of_uploads(uploads, layout.header, layout.width)
+    return _convert(intake, upload_path(), output, layout)
+
+
+def convert_wide_uploads(uploads: DataFrame, output: str, calendar: Calendar) -> DataFrame:
+    """Write ``<upload_id>/<name>.xlsx`` for the good uploads with 15 columns; give their ledger."""
+    layout = Layout.wide(calendar)
+    intake = Intake.of_uploads(wide_uploads(uploads), width=layout.width)
+    return _convert(intake, upload_path(suffix=""), output, layout)
 
 
 def convert_folder(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    rules: ParseRules = STANDARD,
-    *,
-    header: bool = True,
+    spark: SparkSession, folder: str, output: str, layout: Layout = Layout()
 ) -> DataFrame:
     """Write ``<name>.xlsx`` for every good ``<name>.csv`` directly in a folder; give the ledger."""
-    files = materialize(list_files(spark, folder).where(F.col("path").endswith(CSV_EXTENSION)))
-    intake = Intake.of_files(files, folder, ["file_name"], header)
-    return _convert(intake, report_name(F.col("file_name")), output, rules)
+    name = file_names.report_name(F.col("file_name"))
+    files = materialize(list_files(spark, folder).where(name.isNotNull()))
+    intake = Intake.of_files(files, folder, ["file_name"], layout.header, layout.width)
+    return _convert(intake, name, output, layout)
+
 
+def upload_path(suffix: str = file_names.OUTPUT_SUFFIX) -> Column:
+    """Where an upload's workbook goes, without the extension.
 
-def _convert(intake: Intake, name: Column, output: str, rules: ParseRules) -> DataFrame:
-    """A workbook is called after its ``report_id``, so each file's unique ``name`` becomes that."""
+    The sender chooses the name, so it is reduced to plain characters, and the folder keeps
+    uploads of the same name apart.
+    """
+    name = file_names.portable_name(file_names.report_name(F.col("file_name")))
+    return F.concat_ws("/", "upload_id", F.concat(name, F.lit(suffix)))
+
+
+def write_named_workbooks(
+    run: Run, intake: Intake, path: Column, layout: Layout = Layout()
+) -> tuple[DataFrame, DataFrame]:
+    """Write each good file's workbook at its unique ``path``, and give the trips and the ledger.
+
+    A name is never cut: one that no file system can hold gets the status ``bad_name``.
+    """
     keys = intake.order.keys
-    roster = intake.roster.withColumn("report_id", name)
-    trips, ledger = trips_and_ledger(intake.lines, rules, intake.order, roster)
-    trips = Dimension(roster.select(*keys, "report_id")).join_to(trips, keys)
-
-    with RunLog(trips.sparkSession, output).new_run(replaces_all=True) as run:
-        books = write_fitting_workbooks(run, trips, materialize(grid_sizes(trips)), rules)
-        fault = F.when((F.col("status") == OK) & F.col("workbook").isNull(), TOO_LARGE)
-        ledger = shuffle_join(ledger, books, ["report_id"], "left").withColumns(
-            {verdict: F.coalesce(fault, verdict) for verdict in ("status", "reason")}
-        )
-        return run.write_and_read("ledger", ledger.drop("report_id"))
+    written = F.concat("report_id", F.lit(WORKBOOK_EXTENSION))
+    name = F.substring_index(written, "/", -1)
+    roster = intake.roster.withColumn("report_id", path)
+    trips, ledger = trips_and_ledger(intake.lines, layout.rules, intake.order, roster)
+    nameable = roster.where(file_names.fits_file_system(name)).select(*keys, "report_id")
+    trips = lookup(trips, nameable, keys)
+    manifest = write_fitting_workbooks(run, trips, Outline.of(trips, calendar=layout.calendar))
+
+    books = manifest.select(F.col("path").alias("written"), F.lit(True).alias("has_book"))
+    ledger = shuffle_join(ledger.withColumn("written", written), books, ["written"], "left")
+    has_book = F.col("has_book")
+    obstacle = F.when(file_names.fits_file_system(name), TOO_LARGE).otherwise(BAD_NAME)
+    fault = F.when((F.col("status") == OK) & has_book.isNull(), obstacle)
+    folder = run.folder("files").removeprefix(f"{run.output}/")
+    ledger = ledger.withColumns(
+        {
+            "status": F.coalesce(fault, "status"),
+            "reason": F.coalesce(fault, "reason"),
+            "workbook_name": F.when(has_book, name),
+            "workbook": F.when(has_book, F.concat_ws("/", F.lit(folder), "written")),
+        }
+    )
+    return trips.drop("report_id"), ledger.drop("report_id", "written", "has_book")
+
+
+def _convert(intake: Intake, path: Column, output: str, layout: Layout) -> DataFrame:
+    runs = RunLog(intake.roster.sparkSession, output)
+    with runs.new_run() as run:
+        _, ledger = write_named_workbooks(run, intake, path, layout)
+        ledger = run.write_and_read("ledger", ledger)
+        run.write("rejects", ledger.where(F.col("status") != OK))
+    return runs.read_current("ledger", ledger.schema.toDDL(), intake.order.keys, index="ledger")

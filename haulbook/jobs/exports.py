@@ -6,27 +6,27 @@ and its ``manifest`` table lists them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_fields, quote
 from haulbook.functions.delivery_line import DELIVERY_FIELDS
 from haulbook.operators.dedupe import drop_copies
 from haulbook.operators.expansion import fan_out
-from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.deliveries.details import DELIVERY_KEY, parse_deliveries
-from haulbook.plans.reports.bundle import Calendar
-from haulbook.plans.reports.grids import grid_sizes, row_fragments, sheet_grids
+from haulbook.plans.reports.grids import row_fragments, sheet_grids, sheet_sizes
+from haulbook.plans.reports.outline import Calendar, Outline
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.plans.statements.trips import read_trips
 from haulbook.sinks.files import CSV_OPTIONS, MANIFEST_SCHEMA, text_encoder, write_csv_files
 from haulbook.sinks.large_files import write_large_files
 from haulbook.sinks.runs import Run, RunLog
-from haulbook.sinks.workbooks import MAX_COLUMNS, MAX_ROWS, WORKBOOK_EXTENSION, write_workbooks
+from haulbook.sinks.workbooks import MAX_COLUMNS, MAX_ROWS, write_workbooks
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.csv_records import numbered_records
 from haulbook.sources.pages import PAGE_KEY, page_lines
-from haulbook.workspace import materialize
 
 PAGES_PER_FILE = 1000
 
@@ -34,12 +34,12 @@ PAGES_PER_FILE = 1000
 def export_deliveries(
     pages: DataFrame, output: str, pages_per_file: int = PAGES_PER_FILE
 ) -> DataFrame:
-    """Write each report's deliveries as ``<report_id>_00000.csv``, in page and line order.
+    """Write each report's deliveries as ``<report_id>_0000000000.csv``, in page and line order.
 
     A report longer than ``pages_per_file`` continues in further numbered files, so that it is
     written by many tasks. Gives the manifest.
     """
-    path = F.format_string("%d_%05d.csv", "report_id", F.floor(F.col("page_no") / pages_per_file))
+    path = F.format_string("%d_%010d.csv", "report_id", F.floor(F.col("page_no") / pages_per_file))
     by_file = fan_out(pages.select(path.alias("path"), *PAGE_KEY, "page_text"), "path")
     deliveries = parse_deliveries(page_lines(drop_copies(by_file, ["path", *PAGE_KEY])))
     fields = [*DELIVERY_KEY, *DELIVERY_FIELDS]
@@ -65,12 +65,10 @@ def export_sheets(
 
     With a ``calendar``, the stops sheet shows exactly its days.
     """
-    separator = F.when(F.col("column_no") > 1, ",").when(F.col("row.is_body"), "\n").otherwise("")
-    grids = sheet_grids(read_trips(lines, rules), rules, calendar)
-    padding = F.repeat(F.lit(","), F.col("blanks_after"))
-    pieces = row_fragments(grids, F.concat(separator, quote(F.col("text")), padding)).withColumn(
-        "path", F.concat_ws(".", "report_id", "sheet", F.lit("csv"))
-    )
+    trips = read_trips(lines, rules)
+    grids = sheet_grids(trips, Outline.of(trips, calendar=calendar))
+    path = F.concat_ws(".", "report_id", "sheet", F.lit("csv"))
+    pieces = row_fragments(grids, _csv_field).withColumn("path", path)
     with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
         folder, encode = run.folder("files"), text_encoder(tail="\n")
         run.write("manifest", write_large_files(pieces, folder, ["row", "part"], encode))
@@ -96,31 +94,18 @@ def export_workbooks(
     `export_sheets` has no such limit.
     """
     trips = read_trips(lines, rules)
-    sizes = materialize(grid_sizes(trips, calendar))
+    outline = Outline.of(trips, calendar=calendar)
     with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
-        books = write_fitting_workbooks(run, trips, sizes, rules, calendar)
-    written = F.col("workbook").isNotNull().alias("written")
-    return shuffle_join(sizes, books, ["report_id"], "left").select(*sizes.columns, written)
+        write_fitting_workbooks(run, trips, outline)
+    reports = outline.reports.rows.withColumn("written", _fits_a_workbook())
+    return reports.select("report_id", F.inline(sheet_sizes()), "written")
 
 
-def write_fitting_workbooks(
-    run: Run,
-    trips: DataFrame,
-    sizes: DataFrame,
-    rules: ParseRules,
-    calendar: Calendar | None = None,
-) -> DataFrame:
-    """Write the workbooks that Excel can open, and give each one's ``report_id`` and path.
-
-    ``sizes`` is the materialized `grid_sizes` of the trips.
-    """
-    too_large = sizes.where((F.col("n_rows") > MAX_ROWS) | (F.col("n_columns") > MAX_COLUMNS))
-    too_large = Dimension(too_large.select("report_id"), stored=True)
-    grids = sheet_grids(too_large.join_to(trips, ["report_id"], "anti"), rules, calendar)
-    manifest = run.write_and_read("manifest", write_workbooks(grids, run.folder("files")))
-    name = F.left("path", F.length("path") - len(WORKBOOK_EXTENSION))
-    report_id = name.cast(trips.schema["report_id"].dataType)
-    return manifest.select(report_id.alias("report_id"), F.col("path").alias("workbook"))
+def write_fitting_workbooks(run: Run, trips: DataFrame, outline: Outline) -> DataFrame:
+    """Write ``<report_id>.xlsx`` for the reports that Excel can open, and give the manifest."""
+    fitting = outline.reports.narrowed(outline.reports.rows.where(_fits_a_workbook()))
+    grids = sheet_grids(trips, replace(outline, reports=fitting))
+    return run.write_and_read("manifest", write_workbooks(grids, run.folder("files")))
 
 
 def exported_records(spark: SparkSession, output: str, header: bool = True) -> DataFrame:
@@ -133,3 +118,14 @@ def exported_records(spark: SparkSession, output: str, header: bool = True) -> D
     return numbered_records(pieces.withColumn("records", records), header).select(
         "path", "line_no", csv_fields(F.col("record")).alias("fields")
     )
+
+
+def _csv_field(cell: Column) -> Column:
+    separator = F.when(cell["column_no"] > 1, ",").when(cell["row"]["is_body"], "\n").otherwise("")
+    return F.concat(separator, quote(cell["text"]), F.repeat(F.lit(","), cell["blanks_after"]))
+
+
+def _fits_a_workbook() -> Column:
+    return F.forall(
+        sheet_sizes(), lambda size: (size["n_rows"] <= MAX_ROWS) & (size["n_columns"] <= MAX_COLUMNS)
+    )

@@ -37,7 +37,7 @@ def folder_store(spark: SparkSession, output: str) -> BundleStore:
 def place_monthly_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     """Fill a new input folder with each carrier's latest upload of each monthly file name.
 
-    Carriers' folders are named by `to_folder_name`. Gives the manifest of the files.
+    Carriers' folders are named by `to_folder_name`. Gives each ``folder`` with its ``carrier``.
     """
     if any(names_descending(uploads.sparkSession, folder)):
         raise FileExistsError(f"{folder} is not empty.")
@@ -46,12 +46,9 @@ def place_monthly_uploads(uploads: DataFrame, folder: str) -> DataFrame:
         F.concat_ws("/", to_folder_name(F.col("carrier")), "file_name").alias("path"),
         F.coalesce("content", F.lit("")).alias("text"),
     )
-    return materialize(write_text_files(files, folder))
-
-
-def read_report_files(files: DataFrame, folder: str, header: bool = True) -> Intake:
-    """Read ``files``, given by ``path`` and ``size``, as one report each."""
-    return Intake.of_files(materialize(files.withColumns(_report_key())), folder, REPORT_KEY, header)
+    materialize(write_text_files(files, folder))
+    carriers = monthly.select("carrier").distinct()
+    return carriers.withColumn("folder", to_folder_name(F.col("carrier")))
 
 
 def process_folder(
@@ -59,10 +56,11 @@ def process_folder(
 ) -> BundleStore:
     """Write each monthly file's five sheets and vehicle summary CSV, replacing earlier output."""
     files = list_files(spark, folder, depth=1).where(has_monthly_name(F.col("file_name")))
-    bundle = read_report_files(files, folder, header).bundle(rules)
+    files = materialize(files.drop("file_name", "modified_at").withColumns(_report_key()))
+    bundle = Intake.of_files(files, folder, REPORT_KEY, header).bundle(rules)
     store = folder_store(spark, output)
     with store.runs.new_run(replaces_all=True) as run:
-        store.write(run, bundle.cells, bundle.ledger)
+        store.write(run, bundle)
         run.write("manifest", _write_summaries(bundle.trips, run.folder("files")))
     return store
 

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from haulbook.plans.deliveries.details import DELIVERY_HISTORY_SCHEMA
-from haulbook.plans.fleet.history import TRIP_HISTORY_SCHEMA
 from haulbook.sinks.runs import RunLog
 
 
@@ -14,20 +11,7 @@ def write_history(history: DataFrame, output: str) -> None:
     """Write either history with one folder per month, replacing the earlier rows.
 
     Rebalancing merges small months into few files and splits a heavy month over many tasks.
+    `read_trip_history` and `read_delivery_history` read it back.
     """
     with RunLog(history.sparkSession, output).new_run(replaces_all=True) as run:
         run.write("history", history.hint("rebalance", "month"), partition_by=["month"])
-
-
-def read_trip_history(spark: SparkSession, output: str) -> DataFrame:
-    """A stored trip history, ready for the functions in `haulbook.plans.fleet`."""
-    return _read(spark, output, TRIP_HISTORY_SCHEMA)
-
-
-def read_delivery_history(spark: SparkSession, output: str) -> DataFrame:
-    """A stored delivery history, ready for the functions in `haulbook.plans.deliveries`."""
-    return _read(spark, output, DELIVERY_HISTORY_SCHEMA)
-
-
-def _read(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    return RunLog(spark, output).read("history", schema).select(*StructType.fromDDL(schema).names)

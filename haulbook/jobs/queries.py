@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.file_names import from_folder_name
 from haulbook.functions.numbers import with_doubles
 from haulbook.jobs import (
     backfill,
@@ -18,13 +17,16 @@ from haulbook.jobs import (
     folders,
     histories,
     imports,
+    settlements,
     uploads,
 )
-from haulbook.plans.deliveries.details import load_delivery_history
-from haulbook.plans.fleet.history import load_trip_history
-from haulbook.plans.reports.bundle import Calendar
+from haulbook.operators.joins import lookup
+from haulbook.plans.deliveries.details import load_delivery_history, read_delivery_history
+from haulbook.plans.fleet.history import load_trip_history, read_trip_history
+from haulbook.plans.reports.outline import Calendar
 from haulbook.plans.statements.rules import WIDE
 from haulbook.sources.tables import LINES, PAGES, UPLOADS, WIDE_LINES, first_column_lines
+from haulbook.sources.workbooks import with_workbook_figures
 from haulbook.workspace import scratch_folder
 
 # The month in which the 15-column layout was mostly used.
@@ -76,10 +78,11 @@ def process_uploads(spark: SparkSession, archive: str) -> DataFrame:
 def process_report_folder(spark: SparkSession, archive: str) -> DataFrame:
     """The vehicle summaries of the monthly files, after filing them in carriers' folders."""
     inputs, output = scratch_folder(spark, "carriers"), scratch_folder(spark, "folder-reports")
-    folders.place_monthly_uploads(UPLOADS.load(spark, archive), inputs)
+    carriers = folders.place_monthly_uploads(UPLOADS.load(spark, archive), inputs)
     folders.process_folder(spark, inputs, output)
     summaries = folders.read_summaries(spark, output)
-    return with_doubles(summaries.withColumn("carrier", from_folder_name(F.col("carrier"))))
+    named = lookup(summaries.withColumnRenamed("carrier", "folder"), carriers, ["folder"])
+    return with_doubles(named.select(*summaries.columns))
 
 
 def trip_totals_corrected(spark: SparkSession, archive: str) -> DataFrame:
@@ -136,21 +139,40 @@ def write_upload_workbooks(spark: SparkSession, archive: str) -> DataFrame:
     """The workbook that each upload is handed back as, or the status that says why it has none."""
     output = scratch_folder(spark, "upload-workbooks")
     ledger = conversions.convert_uploads(UPLOADS.load(spark, archive), output)
-    return ledger.select("upload_id", "status", "workbook", "n_trips", "n_vehicles")
+    return _handed_back(ledger, output).drop("calendar_stops")
+
+
+def process_wide_uploads(
+    spark: SparkSession, archive: str, calendar: Calendar = SEPTEMBER_2024
+) -> DataFrame:
+    """The figures in each 15-column upload's workbook, or the status that says why it has none."""
+    output = scratch_folder(spark, "wide-upload-workbooks")
+    ledger = conversions.convert_wide_uploads(UPLOADS.load(spark, archive), output, calendar)
+    return _handed_back(ledger, output)
 
 
 def fleet_trip_history(spark: SparkSession, archive: str) -> DataFrame:
     """The stored table of all carriers' trips, from their current monthly statements."""
     output = scratch_folder(spark, "trip-history")
     histories.write_history(load_trip_history(spark, archive), output)
-    return with_doubles(histories.read_trip_history(spark, output))
+    return with_doubles(read_trip_history(spark, output))
 
 
 def delivery_history(spark: SparkSession, archive: str) -> DataFrame:
     """The stored table of all carriers' typed deliveries, from those statements' PDFs."""
     output = scratch_folder(spark, "delivery-history")
     histories.write_history(load_delivery_history(spark, archive), output)
-    return with_doubles(histories.read_delivery_history(spark, output))
+    return with_doubles(read_delivery_history(spark, output))
+
+
+def settle_carrier_months(spark: SparkSession, archive: str) -> DataFrame:
+    """Each carrier's month as billed, as supported by its deliveries, and as disputed."""
+    return with_doubles(settlements.settle_months(spark, archive, scratch_folder(spark, "months")))
+
+
+def _handed_back(ledger: DataFrame, output: str) -> DataFrame:
+    books = ledger.select("upload_id", "status", "workbook_name", "workbook")
+    return with_doubles(with_workbook_figures(books, output).drop("workbook"))
 
 
 def _sheet_records(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,8 @@
-SELECT upload_id, status,
-       CASE WHEN status = 'ok' THEN format('{}/{}_processed.xlsx', upload_id, regexp_replace(
-           translate(left(report_name, 100), 'ąćęłńóśźżĄĆĘŁŃÓŚŹŻ', 'acelnoszzACELNOSZZ'),
-           '[^A-Za-z0-9_-]', '_', 'g')) END AS workbook,
-       n_trips, n_vehicles
-FROM process_uploads JOIN admit_report_files USING (upload_id)
+WITH named AS (
+    SELECT *, stem || '_processed.xlsx' AS workbook_name,
+           if(status = 'ok' AND length(workbook_name) > 255, 'bad_name', status) AS verdict
+    FROM process_uploads JOIN portable_names USING (upload_id)
+)
+SELECT upload_id, named.verdict AS status,
+       good.workbook_name, good.n_vehicles, good.n_trips, good.mpal, good.stops
+FROM named LEFT JOIN (SELECT * FROM named WHERE verdict = 'ok') AS good USING (upload_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def write_upload_bundles(
     bundle = Intake.of_uploads(uploads, header).bundle(rules)
     handed_back_as = F.when(F.col("status") == OK, output_name(F.col("file_name")))
     store = upload_store(uploads.sparkSession, output)
-    store.add(bundle.cells, bundle.ledger.withColumn("output_name", handed_back_as), run_name)
+    ledger = bundle.ledger.withColumn("output_name", handed_back_as)
+    store.add(replace(bundle, ledger=ledger), run_name)
     return store
 
 

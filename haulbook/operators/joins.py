@@ -46,8 +46,12 @@ class Dimension:
 
     def renamed(self, **names: str) -> Dimension:
         """The same dimension with other column names, given as ``old="new"``."""
+        return self.narrowed(self.rows.withColumnsRenamed(names))
+
+    def narrowed(self, rows: DataFrame) -> Dimension:
+        """Some of this dimension's ``rows`` or columns, for which its measures are upper bounds."""
         other = copy.copy(self)
-        other.rows = self.rows.withColumnsRenamed(names)
+        other.rows = rows
         return other
 
     def join_to(

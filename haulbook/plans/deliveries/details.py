@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulbook.functions.delivery_line import DELIVERY_FIELDS, delivery_match, may_be_delivery
 from haulbook.functions.markers import has_marker, is_totals
@@ -15,6 +16,7 @@ from haulbook.operators.evaluation import with_columns_once
 from haulbook.operators.fill import fill_gaps
 from haulbook.operators.joins import Dimension
 from haulbook.plans.statements.trips import VEHICLE_DAY, header_values
+from haulbook.sinks.runs import RunLog
 from haulbook.sources.pages import PAGE_KEY, distinct_pages, page_blocks, page_lines
 from haulbook.sources.saves import monthly_files
 from haulbook.sources.tables import PAGE_ORDER, PAGES, SAVES
@@ -86,8 +88,16 @@ def delivery_history(saves: DataFrame, pages: DataFrame) -> DataFrame:
     return typed.select(*DELIVERY_KEY, "carrier", "month", *DELIVERY_FIELDS, n_bad.alias("n_bad"))
 
 
-def load_delivery_history(spark: SparkSession, archive: str) -> DataFrame:
-    """`delivery_history` of an archive folder."""
+def read_delivery_history(spark: SparkSession, output: str) -> DataFrame:
+    """The `delivery_history` that a job has stored under ``output``."""
+    stored = RunLog(spark, output).read("history", DELIVERY_HISTORY_SCHEMA, required=True)
+    return stored.select(*StructType.fromDDL(DELIVERY_HISTORY_SCHEMA).names)
+
+
+def load_delivery_history(spark: SparkSession, archive: str, stored: str | None = None) -> DataFrame:
+    """`delivery_history` of an archive folder, or the one ``stored`` for it, which reads no text."""
+    if stored:
+        return read_delivery_history(spark, stored)
     return delivery_history(SAVES.load(spark, archive), PAGES.load(spark, archive))
 
 

@@ -1,4 +1,7 @@
-"""Delivery figures of an archive."""
+"""Delivery figures of an archive.
+
+``history`` names a stored history to read, instead of building it from the statements again.
+"""
 
 from __future__ import annotations
 
@@ -20,34 +23,44 @@ def deliveries_with_vehicle(spark: SparkSession, archive: str) -> DataFrame:
     return details.deliveries_in_context(PAGES.load(spark, archive))
 
 
-def lane_summary(spark: SparkSession, archive: str) -> DataFrame:
+def lane_summary(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Volume, cost and typical distance of every origin-to-destination lane."""
-    return with_doubles(charges.lanes(load_delivery_history(spark, archive)))
+    deliveries = load_delivery_history(spark, archive, history)
+    return with_doubles(charges.lanes(deliveries))
 
 
-def cost_centre_ledger(spark: SparkSession, archive: str) -> DataFrame:
+def cost_centre_ledger(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Delivery charges by month, cost centre and account, with a running balance."""
-    return with_doubles(charges.ledger(load_delivery_history(spark, archive)))
+    deliveries = load_delivery_history(spark, archive, history)
+    return with_doubles(charges.ledger(deliveries))
 
 
-def site_revenue_ranking(spark: SparkSession, archive: str) -> DataFrame:
+def site_revenue_ranking(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """All delivery sites ranked by charges and classed by how much of the bill they make."""
-    return with_doubles(charges.site_ranking(load_delivery_history(spark, archive)))
+    deliveries = load_delivery_history(spark, archive, history)
+    return with_doubles(charges.site_ranking(deliveries))
 
 
-def double_billed_shipments(spark: SparkSession, archive: str) -> DataFrame:
+def double_billed_shipments(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Shipment numbers billed more than once across the current statements."""
-    return with_doubles(charges.repeat_billings(load_delivery_history(spark, archive)))
+    deliveries = load_delivery_history(spark, archive, history)
+    return with_doubles(charges.repeat_billings(deliveries))
 
 
-def tariff_rate_audit(spark: SparkSession, archive: str) -> DataFrame:
+def tariff_rate_audit(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Deliveries billed at another rate than is usual for their origin, zone and month."""
-    return with_doubles(tariffs.off_tariff_deliveries(load_delivery_history(spark, archive)))
+    deliveries = load_delivery_history(spark, archive, history)
+    return with_doubles(tariffs.off_tariff_deliveries(deliveries))
 
 
-def tariff_rate_history(spark: SparkSession, archive: str) -> DataFrame:
+def tariff_rate_history(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Which rate held for each origin and zone, from when to when."""
-    return with_doubles(tariffs.rate_periods(load_delivery_history(spark, archive)))
+    deliveries = load_delivery_history(spark, archive, history)
+    return with_doubles(tariffs.rate_periods(deliveries))
 
 
 def destinations_served_together(spark: SparkSession, archive: str) -> DataFrame:
@@ -57,17 +70,23 @@ def destinations_served_together(spark: SparkSession, archive: str) -> DataFrame
     return network.served_together(deliveries)
 
 
-def shortest_lane_km(spark: SparkSession, archive: str) -> DataFrame:
+def shortest_lane_km(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """The shortest driven distance from the busiest origin to every place it can reach."""
-    history = load_delivery_history(spark, archive)
-    return with_doubles(network.distances_from_busiest_origin(history))
+    deliveries = load_delivery_history(spark, archive, history)
+    return with_doubles(network.distances_from_busiest_origin(deliveries))
 
 
-def approx_monthly_reach(spark: SparkSession, archive: str) -> DataFrame:
+def approx_monthly_reach(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Estimated distinct shipments and sites of each origin, per month and over all time."""
-    return estimates.monthly_reach(load_delivery_history(spark, archive))
+    deliveries = load_delivery_history(spark, archive, history)
+    return estimates.monthly_reach(deliveries)
 
 
-def approx_busiest_sites(spark: SparkSession, archive: str) -> DataFrame:
+def approx_busiest_sites(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """The sites that receive a notable share of all deliveries, with estimated counts."""
-    return estimates.busiest_sites(load_delivery_history(spark, archive))
+    deliveries = load_delivery_history(spark, archive, history)
+    return estimates.busiest_sites(deliveries)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulbook.functions.numbers import FIGURE_TYPE
 from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED
+from haulbook.sinks.runs import RunLog
 from haulbook.sources.saves import monthly_files
 from haulbook.sources.tables import LINE_ORDER, LINES, SAVES, WIDE_LINES, first_column_lines
 
@@ -47,8 +49,16 @@ def trip_history(saves: DataFrame, lines: DataFrame, wide_lines: DataFrame) -> D
     )
 
 
-def load_trip_history(spark: SparkSession, archive: str) -> DataFrame:
-    """`trip_history` of an archive folder."""
+def read_trip_history(spark: SparkSession, output: str) -> DataFrame:
+    """The `trip_history` that a job has stored under ``output``."""
+    stored = RunLog(spark, output).read("history", TRIP_HISTORY_SCHEMA, required=True)
+    return stored.select(*StructType.fromDDL(TRIP_HISTORY_SCHEMA).names)
+
+
+def load_trip_history(spark: SparkSession, archive: str, stored: str | None = None) -> DataFrame:
+    """`trip_history` of an archive folder, or the one ``stored`` for it, which reads no text."""
+    if stored:
+        return read_trip_history(spark, stored)
     return trip_history(*(table.load(spark, archive) for table in (SAVES, LINES, WIDE_LINES)))
 
 

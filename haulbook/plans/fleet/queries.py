@@ -1,4 +1,7 @@
-"""Fleet figures of an archive."""
+"""Fleet figures of an archive.
+
+``history`` names a stored history to read, instead of building it from the statements again.
+"""
 
 from __future__ import annotations
 
@@ -10,66 +13,91 @@ from haulbook.plans.fleet.history import load_trip_history, statement_months
 from haulbook.sources.tables import SAVES
 
 
-def missing_statement_months(spark: SparkSession, archive: str) -> DataFrame:
+def missing_statement_months(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Each carrier's months: missing, unusable or in order, and how late the statement came."""
-    return statement_months(SAVES.load(spark, archive), load_trip_history(spark, archive))
+    trips = load_trip_history(spark, archive, history)
+    return statement_months(SAVES.load(spark, archive), trips)
 
 
-def vehicle_monthly_trend(spark: SparkSession, archive: str) -> DataFrame:
+def vehicle_monthly_trend(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Each vehicle's monthly summary, with last month's load and the year's running total."""
-    return with_doubles(months.monthly_trend(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(months.monthly_trend(trips))
 
 
-def fleet_rollup(spark: SparkSession, archive: str) -> DataFrame:
+def fleet_rollup(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Vehicles, trips, load and stops by carrier and month, with subtotals and a grand total."""
-    return with_doubles(months.rollup(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(months.rollup(trips))
 
 
-def top_vehicles_per_month(spark: SparkSession, archive: str) -> DataFrame:
+def top_vehicles_per_month(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """The ten vehicles that carried most in each month, over all carriers."""
-    return with_doubles(months.top_vehicles(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(months.top_vehicles(trips))
 
 
-def vehicle_earnings(spark: SparkSession, archive: str) -> DataFrame:
+def vehicle_earnings(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """What each vehicle earns per month, per pallet space and per stop."""
-    return with_doubles(months.earnings(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(months.earnings(trips))
 
 
-def late_billed_trips(spark: SparkSession, archive: str) -> DataFrame:
+def late_billed_trips(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """The trips that a calendar-aligned report leaves out because another month billed them."""
-    return with_doubles(months.late_billing(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(months.late_billing(trips))
 
 
-def densify_calendar(spark: SparkSession, archive: str) -> DataFrame:
+def densify_calendar(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Each vehicle's figures on every day of its statement's month, idle days included."""
-    return with_doubles(days.full_calendar(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(days.full_calendar(trips))
 
 
-def rolling_weekly_load(spark: SparkSession, archive: str) -> DataFrame:
+def rolling_weekly_load(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Each vehicle's load and stops over the trailing seven days, across statements."""
-    return with_doubles(days.weekly_load(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(days.weekly_load(trips))
 
 
-def vehicle_idle_spells(spark: SparkSession, archive: str) -> DataFrame:
+def vehicle_idle_spells(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Spells of a week or more in which a vehicle made no trip."""
-    return days.idle_spells(load_trip_history(spark, archive))
+    trips = load_trip_history(spark, archive, history)
+    return days.idle_spells(trips)
 
 
-def vehicle_double_booking(spark: SparkSession, archive: str) -> DataFrame:
+def vehicle_double_booking(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Days on which one vehicle is billed by two carriers or in two months."""
-    return with_doubles(days.double_bookings(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(days.double_bookings(trips))
 
 
-def unusual_vehicle_days(spark: SparkSession, archive: str) -> DataFrame:
+def unusual_vehicle_days(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Days far from a vehicle's usual load, a sign of lost date lines or mistyped totals."""
-    return with_doubles(days.unusual_days(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(days.unusual_days(trips))
 
 
-def approx_load_quantiles(spark: SparkSession, archive: str) -> DataFrame:
+def approx_load_quantiles(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """The estimated median, 90th and 99th percentile of load and stops per trip, by month."""
-    return sampling.load_quantiles(load_trip_history(spark, archive))
+    trips = load_trip_history(spark, archive, history)
+    return sampling.load_quantiles(trips)
 
 
-def audit_trip_sample(spark: SparkSession, archive: str) -> DataFrame:
+def audit_trip_sample(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """A repeatable sample of one trip in twenty from every statement, for checking by hand."""
-    return with_doubles(sampling.audit_sample(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(sampling.audit_sample(trips))

@@ -1,4 +1,7 @@
-"""Copies, overlaps and mistypings in an archive."""
+"""Copies, overlaps and mistypings in an archive.
+
+``history`` names a stored history to read, instead of building it from the statements again.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +29,7 @@ def statement_families(spark: SparkSession, archive: str) -> DataFrame:
     return copies.families(LINES.load(spark, archive))
 
 
-def plate_typo_groups(spark: SparkSession, archive: str) -> DataFrame:
+def plate_typo_groups(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """Each carrier's plates grouped with their likely mistypings."""
-    return with_doubles(plates.typo_groups(load_trip_history(spark, archive)))
+    trips = load_trip_history(spark, archive, history)
+    return with_doubles(plates.typo_groups(trips))

@@ -1,4 +1,7 @@
-"""Models trained on an archive, with their predictions for it."""
+"""Models trained on an archive, with their predictions for it.
+
+``history`` names a stored history to read, instead of building it from the statements again.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +12,31 @@ from haulbook.plans.fleet.history import load_trip_history
 from haulbook.plans.models import pricing, vehicles
 
 
-def delivery_charge_model(spark: SparkSession, archive: str) -> DataFrame:
+def delivery_charge_model(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """What each delivery should cost, to price lines without an amount and expose overcharges."""
-    return pricing.predicted_charges(load_delivery_history(spark, archive))
+    deliveries = load_delivery_history(spark, archive, history)
+    return pricing.predicted_charges(deliveries)
 
 
-def missing_zone_model(spark: SparkSession, archive: str) -> DataFrame:
+def missing_zone_model(spark: SparkSession, archive: str, history: str | None = None) -> DataFrame:
     """The likely tariff zone of each delivery, to fill it in where the line lacks one."""
-    return pricing.predicted_zones(load_delivery_history(spark, archive))
+    deliveries = load_delivery_history(spark, archive, history)
+    return pricing.predicted_zones(deliveries)
 
 
-def vehicle_load_forecast(spark: SparkSession, archive: str) -> DataFrame:
+def vehicle_load_forecast(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Each vehicle's daily load forecast a month ahead, beside what the latest month brought."""
-    return vehicles.load_forecast(load_trip_history(spark, archive))
+    trips = load_trip_history(spark, archive, history)
+    return vehicles.load_forecast(trips)
 
 
-def vehicle_usage_segments(spark: SparkSession, archive: str) -> DataFrame:
+def vehicle_usage_segments(
+    spark: SparkSession, archive: str, history: str | None = None
+) -> DataFrame:
     """Vehicles sorted into three kinds of use, from town deliveries to trunk runs."""
-    return vehicles.usage_segments(load_trip_history(spark, archive))
+    trips = load_trip_history(spark, archive, history)
+    return vehicles.usage_segments(trips)

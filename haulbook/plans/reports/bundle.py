@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.colors import count_color
-from haulbook.functions.numbers import TOTAL_TYPE
+from haulbook.functions.numbers import FIGURE_TYPE, TOTAL_TYPE
 from haulbook.operators.fill import RowOrder
 from haulbook.operators.joins import shuffle_join
 from haulbook.plans.reports.load_lists import load_slots
-from haulbook.plans.reports.matrices import calendar_matrix, dense_matrix
-from haulbook.plans.reports.totals import daily_totals, load_and_stops
+from haulbook.plans.reports.outline import Calendar, Outline
+from haulbook.plans.reports.totals import load_and_stops
 from haulbook.plans.statements import trips as parsing
 from haulbook.plans.statements.rules import STANDARD, ParseRules
 from haulbook.sources.tables import LINE_ORDER
@@ -37,10 +35,12 @@ CELL_SCHEMA = (
 OUTCOME_SCHEMA = (
     f"status string, reason string, n_trips long, n_vehicles long, mpal {TOTAL_TYPE}, stops long"
 )
+TRIP_SCHEMA = (
+    f"line_no long, reg_number string, date_text string, trip_date date, mpal {FIGURE_TYPE}, "
+    "stops long"
+)
 OK = "ok"
 
-Calendar = tuple[date, date]
-
 
 @dataclass(frozen=True)
 class Bundle:
@@ -64,7 +64,7 @@ def build_bundle(
     With a ``calendar``, the stops sheet shows exactly its days.
     """
     trips, ledger = trips_and_ledger(lines, rules, order, roster)
-    return Bundle(trips, sheet_cells(trips, rules, order, calendar), ledger)
+    return Bundle(trips, sheet_cells(trips, order, calendar), ledger)
 
 
 def trips_and_ledger(
@@ -87,38 +87,35 @@ def trips_and_ledger(
 
 
 def sheet_cells(
-    trips: DataFrame,
-    rules: ParseRules = STANDARD,
-    order: RowOrder = LINE_ORDER,
-    calendar: Calendar | None = None,
+    trips: DataFrame, order: RowOrder = LINE_ORDER, calendar: Calendar | None = None
 ) -> DataFrame:
     """One row per value on the five sheets of every report among ``trips``."""
-    keys = order.keys
-    date_text = F.col("date_text")
-
-    def stops_by_date(by_date_text: DataFrame) -> DataFrame:
-        trip_date = rules.parse_date(date_text).alias("trip_date")
-        by_date = by_date_text.groupBy(*keys, "reg_number", trip_date)
-        return by_date.agg(F.sum("stops").alias("stops"))
-
-    daily = materialize(daily_totals(trips, keys))
-    summary = daily.groupBy(*keys, "reg_number").agg(*load_and_stops())
-    matrix = dense_matrix(daily, "date_text", keys)
-    if calendar:
-        stops = calendar_matrix(stops_by_date(daily), "trip_date", *calendar, keys)
-    else:
-        stops = stops_by_date(matrix)
-
-    load_item = load_heading(F.col("slot"))
-    check = _cell(CHECK_SHEET, "n_records", date_text, color=count_color(F.col("n_records")))
-    parts = (
-        (summary, [_cell(SUMMARY_SHEET, name, item=F.lit(name)) for name in ("mpal", "stops")]),
-        (matrix, [_cell(LOAD_SHEET, "mpal", date_text), check]),
-        (load_slots(trips, order), [_cell(LOAD_LIST_SHEET, "mpal", date_text, item=load_item)]),
-        (stops, [_cell(STOPS_SHEET, "stops", F.col("trip_date").cast("string"))]),
+    outline = Outline.of(trips, order.keys, calendar)
+    vehicles = outline.reports.join_to(outline.vehicles, order.keys)
+    # One row per vehicle and place on the report's two axes makes the cells of four sheets.
+    axes = vehicles.select("*", F.posexplode(F.arrays_zip("texts", "dates")))
+    text, day = F.col("col.texts"), F.col("col.dates")
+
+    def figure(days: str, wanted: Column, name: str) -> Column:
+        found = F.get(days, F.array_position(F.col(days)["day"], wanted) - 1)
+        return F.coalesce(found[name], F.lit(0))
+
+    n_records = figure("by_text", text, "n_records")
+    summary = [_cell(SUMMARY_SHEET, F.col(name), item=name) for name in ("mpal", "stops")]
+    by_text = [
+        _cell(LOAD_SHEET, figure("by_text", text, "mpal"), text),
+        _cell(CHECK_SHEET, n_records, text, color=count_color(n_records)),
+    ]
+    stops = _cell(STOPS_SHEET, figure("by_date", day, "stops"), day.cast("string"))
+    cells = F.array(
+        *[F.when(F.col("pos") == 0, cell) for cell in summary],
+        *[F.when(text.isNotNull(), cell) for cell in by_text],
+        F.when(day.isNotNull(), stops),
     )
-    sheets = [rows.select(*keys, F.inline(F.array(*cells))) for rows, cells in parts]
-    return reduce(DataFrame.unionByName, sheets)
+    matrices = axes.select(*order.keys, F.explode(cells).alias("cell")).where("cell IS NOT NULL")
+    load = _cell(LOAD_LIST_SHEET, F.col("mpal"), F.col("date_text"), load_heading(F.col("slot")))
+    loads = load_slots(trips, order).select(*order.keys, load.alias("cell"))
+    return matrices.unionByName(loads).select(*order.keys, "cell.*")
 
 
 def report_outcomes(roster: DataFrame, typed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,7 +164,7 @@ def load_heading(slot: Column) -> Column:
 
 def _cell(
     sheet: str,
-    value: str,
+    value: Column,
     day_text: Column | str = "",
     item: Column | str = "",
     color: Column | None = None,
@@ -177,6 +174,6 @@ def _cell(
         "reg_number",
         F.lit(day_text).alias("day_text"),
         F.lit(item).alias("item"),
-        F.col(value).cast(TOTAL_TYPE).alias("value"),
+        value.cast(TOTAL_TYPE).alias("value"),
         F.lit(color).cast("string").alias("color"),
     )

@@ -1,12 +1,16 @@
 """The five sheets in their printed shape, one row per cell, headings and labels included.
 
-A cell has ``sheet``, a sortable ``row``, ``column_no`` from 1, ``text``, ``is_number`` and
+A ``cell`` has ``sheet``, a sortable ``row``, ``column_no`` from 1, ``text``, its ``kind`` and
 ``color``. Rows need no number: sorting by ``row`` puts the header first and the rest in order.
-The empty cells that pad a short load list are not rows but a count, ``blanks_after``.
+
+The zeros of a matrix are not rows. A cell without text marks how far they reach, and they appear
+only in the rendered `row_fragments`. The empty cells that pad a short load list are a count too,
+``blanks_after``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +20,7 @@ from haulbook.functions.colors import count_color
 from haulbook.functions.numbers import plain_number
 from haulbook.operators.expansion import explode_range
 from haulbook.operators.joins import Dimension
+from haulbook.operators.running import ranked
 from haulbook.plans.reports.bundle import (
     CHECK_SHEET,
     LOAD_LIST_SHEET,
@@ -23,157 +28,157 @@ from haulbook.plans.reports.bundle import (
     SHEETS,
     STOPS_SHEET,
     SUMMARY_SHEET,
-    Calendar,
     load_heading,
 )
 from haulbook.plans.reports.load_lists import load_slots
-from haulbook.plans.reports.matrices import calendar_matrix, dense_matrix
-from haulbook.plans.reports.totals import daily_totals, load_and_stops
-from haulbook.plans.statements.rules import STANDARD, ParseRules
-from haulbook.workspace import materialize
+from haulbook.plans.reports.outline import Outline
+from haulbook.plans.reports.totals import REPORT
 
 CELLS_PER_FRAGMENT = 1024
-
-_WHOLE_FIGURES = ("stops", "n_records")
-
-
-def sheet_grids(
-    trips: DataFrame, rules: ParseRules = STANDARD, calendar: Calendar | None = None
-) -> DataFrame:
-    """Every printed cell of the reports among ``trips``, whose ``report_id`` may be of any type."""
-    daily = materialize(daily_totals(trips))
-    matrix = materialize(dense_matrix(daily, "date_text", numbered=True))
-    reports = materialize(daily.groupBy("report_id").agg(F.max("n_records").alias("longest")))
-    parts = [
-        *_summary_grid(daily, reports),
-        *_load_list_grid(trips, reports),
-        *_matrix_grids(matrix, rules, calendar),
-    ]
+TEXT, NUMBER, DATE = "text", "number", "date"
+
+
+def sheet_grids(trips: DataFrame, outline: Outline) -> DataFrame:
+    """The ``report_id``, of any type, and every ``cell`` of the reports that ``outline`` lists."""
+    vehicles = ranked(outline.vehicles, REPORT, ["reg_number"], "vehicle_no")
+    vehicles = outline.reports.join_to(vehicles, REPORT, skewed_like=outline.vehicles)
+    matrices = F.concat(
+        _summary_cells(),
+        _vehicle_column(LOAD_SHEET, "texts", "by_text", lambda day: plain_number(day["mpal"]), TEXT),
+        _vehicle_column(STOPS_SHEET, "dates", "by_date", lambda day: day["stops"], DATE),
+        _check_row(),
+    )
+    parts = [_emit(vehicles, matrices), *_load_list_grid(trips, outline.reports)]
     return reduce(DataFrame.unionByName, parts)
 
 
-def grid_sizes(trips: DataFrame, calendar: Calendar | None = None) -> DataFrame:
-    """The rows, columns and coloured cells of each report's sheets, without building them."""
-    lists = trips.groupBy("report_id", "reg_number", "date_text", "trip_date").count()
-    reports = lists.groupBy("report_id").agg(
-        F.count_distinct("reg_number").alias("vehicles"),
-        F.count_distinct("date_text").alias("texts"),
-        F.count_distinct("trip_date").alias("dates"),
-        F.count("*").alias("lists"),
-        F.max("count").alias("longest"),
-    )
-    vehicles, texts = F.col("vehicles"), F.col("texts")
-    dates = F.lit((calendar[1] - calendar[0]).days + 1) if calendar else F.col("dates")
+def sheet_sizes() -> Column:
+    """The rows, columns and coloured cells of each sheet, for a row of `Outline.reports`."""
+    vehicles, texts = F.col("n_vehicles"), F.size("texts")
     shapes = {
         SUMMARY_SHEET: (vehicles, 3, 0),
         LOAD_SHEET: (texts, vehicles + 1, 0),
-        LOAD_LIST_SHEET: (F.col("lists"), F.col("longest") + 2, 0),
-        STOPS_SHEET: (dates, vehicles + 1, 0),
+        LOAD_LIST_SHEET: (F.col("n_lists"), F.col("longest") + 2, 0),
+        STOPS_SHEET: (F.size("dates"), vehicles + 1, 0),
         CHECK_SHEET: (vehicles, texts + 1, vehicles * texts),
     }
     sizes = [
         F.struct(
             F.lit(sheet).alias("sheet"),
             F.lit(SHEETS.index(sheet) + 1).alias("sheet_no"),
-            (body_rows + 1).alias("n_rows"),
+            (body_rows + 1).cast("long").alias("n_rows"),
             F.lit(columns).cast("long").alias("n_columns"),
             F.lit(colored).cast("long").alias("n_colored"),
         )
         for sheet, (body_rows, columns, colored) in shapes.items()
     ]
-    return reports.select("report_id", F.inline(F.array(*sizes)))
+    return F.array(*sizes)
 
 
-def row_fragments(grids: DataFrame, rendered: Column) -> DataFrame:
-    """Join the ``rendered`` text of neighbouring cells into fragments of bounded width.
+def row_fragments(grids: DataFrame, render: Callable[[Column], Column]) -> DataFrame:
+    """Join what ``render`` makes of neighbouring cells into fragments of bounded width.
 
     Sorting a sheet's fragments by ``row`` and ``part`` and concatenating them gives the sheet.
     """
-    part = F.floor((F.col("column_no") - 1) / CELLS_PER_FRAGMENT).alias("part")
-    cells = F.sort_array(F.collect_list(F.struct("column_no", rendered.alias("text"))))
-    fragments = grids.groupBy("report_id", "sheet", "row", part)
-    return fragments.agg(F.array_join(cells["text"], "").alias("text"))
+    cell, cells = F.col("cell"), F.col("cells")
+    is_mark = cell["text"].isNull()
+    part = F.floor((cell["column_no"] - 1) / CELLS_PER_FRAGMENT).alias("part")
+    piece = F.struct(
+        (cell["column_no"] + is_mark.cast("int")).alias("at"),
+        F.when(is_mark, "").otherwise(render(cell)).alias("text"),
+    )
+    fragments = grids.groupBy("report_id", "cell.sheet", "cell.row", part)
+    fragments = fragments.agg(F.sort_array(F.collect_list(piece)).alias("cells"))
+
+    plain, colored = (
+        render(_cell("", _row(), 2, "0", NUMBER, color)) for color in (None, count_color(F.lit(0)))
+    )
+    zero = F.when(F.col("sheet") == CHECK_SHEET, colored).otherwise(plain)
 
+    def after_zeros(piece: Column, previous: Column) -> Column:
+        return F.concat(F.repeat(zero, (piece["at"] - previous - 1).cast("int")), piece["text"])
 
-def _summary_grid(daily: DataFrame, reports: DataFrame) -> list[DataFrame]:
+    starts = F.array_prepend(cells["at"], F.col("part") * CELLS_PER_FRAGMENT)
+    text = F.array_join(F.zip_with(cells, starts, after_zeros), "")
+    return fragments.withColumn("text", text).drop("cells")
+
+
+def _summary_cells() -> Column:
     vehicle = F.col("reg_number")
-    row = _row(vehicle)
-    body = [
-        _cell(SUMMARY_SHEET, row, 1, vehicle),
-        _number(SUMMARY_SHEET, row, 2, "mpal"),
-        _number(SUMMARY_SHEET, row, 3, "stops"),
-    ]
-    return [
-        _emit(reports, _headings(SUMMARY_SHEET, "reg_number", "mpal", "stops")),
-        _emit(daily.groupBy("report_id", vehicle).agg(*load_and_stops()), body),
-    ]
+    headings = _headings(SUMMARY_SHEET, "reg_number", "mpal", "stops")
+    return F.array(
+        *[F.when(F.col("vehicle_no") == 1, heading) for heading in headings],
+        _cell(SUMMARY_SHEET, _row(vehicle), 1, vehicle),
+        _cell(SUMMARY_SHEET, _row(vehicle), 2, plain_number(F.col("mpal")), NUMBER),
+        _cell(SUMMARY_SHEET, _row(vehicle), 3, F.col("stops"), NUMBER),
+    )
+
 
+def _vehicle_column(
+    sheet: str, axis: str, own_days: str, figure: Callable[[Column], Column], label_kind: str
+) -> Column:
+    """A vehicle's cells. The first also brings the labels, and the last of a fragment the marks."""
+    number = F.col("vehicle_no")
+    column_no = number + 1
+    is_last = (number == F.col("n_vehicles")) | (column_no % CELLS_PER_FRAGMENT == 0)
+    shown = F.filter(own_days, lambda day: F.array_contains(axis, day["day"]))
+    (corner,) = _headings(sheet, "date")
+    return F.concat(
+        F.array(F.when(number == 1, corner), _cell(sheet, _row(), column_no, F.col("reg_number"))),
+        F.transform(_if(number == 1, axis), lambda day: _cell(sheet, _row(day), 1, day, label_kind)),
+        F.transform(shown, lambda day: _cell(sheet, _row(day["day"]), column_no, figure(day), NUMBER)),
+        F.transform(_if(is_last, axis), lambda day: _cell(sheet, _row(day), column_no, None)),
+    )
 
-def _load_list_grid(trips: DataFrame, reports: DataFrame) -> list[DataFrame]:
+
+def _check_row() -> Column:
+    """A vehicle's trip counts. The first vehicle also brings the header."""
+    vehicle, is_first = F.col("reg_number"), F.col("vehicle_no") == 1
+    row, width = _row(vehicle), F.size("texts") + 1
+
+    def heading(text: Column, place: Column) -> Column:
+        return _cell(CHECK_SHEET, _row(), place + 2, text)
+
+    def count(day: Column) -> Column:
+        column_no, n_records = F.array_position("texts", day["day"]) + 1, day["n_records"]
+        return _cell(CHECK_SHEET, row, column_no, n_records, NUMBER, count_color(n_records))
+
+    def mark(start: Column) -> Column:
+        return _cell(CHECK_SHEET, row, F.least(start + CELLS_PER_FRAGMENT - 1, width), None)
+
+    (corner,) = _headings(CHECK_SHEET, "reg_number")
+    return F.concat(
+        F.array(F.when(is_first, corner), _cell(CHECK_SHEET, row, 1, vehicle)),
+        F.transform(_if(is_first, "texts"), heading),
+        F.transform("by_text", count),
+        F.transform(F.sequence(F.lit(1), width, F.lit(CELLS_PER_FRAGMENT)), mark),
+    )
+
+
+def _load_list_grid(trips: DataFrame, reports: Dimension) -> list[DataFrame]:
     vehicle, date_text, slot = F.col("reg_number"), F.col("date_text"), F.col("slot")
     row = _row(vehicle, date_text)
     labels = [_cell(LOAD_LIST_SHEET, row, 1, vehicle), _cell(LOAD_LIST_SHEET, row, 2, date_text)]
     corner = _headings(LOAD_LIST_SHEET, "reg_number", "date")
-    header = [_cell(LOAD_LIST_SHEET, _row(), slot + 2, load_heading(slot))]
+    heading = _cell(LOAD_LIST_SHEET, _row(), slot + 2, load_heading(slot))
     blanks = F.when(slot == F.col("n_loads"), F.col("longest") - slot).otherwise(0)
-    load = _number(LOAD_LIST_SHEET, row, slot + 2, "mpal")
-    body = [load.withField("blanks_after", blanks.cast("int"))]
-    longest = Dimension(reports, stored=True)
-    loads = longest.join_to(load_slots(trips), ["report_id"], skewed_like=trips)
-    slots = explode_range(reports, F.lit(1), F.col("longest"), "slot")
+    load = _cell(LOAD_LIST_SHEET, row, slot + 2, plain_number(F.col("mpal")), NUMBER)
+    load = load.withField("blanks_after", blanks.cast("int"))
+    longest = reports.narrowed(reports.rows.select("report_id", "longest"))
+    loads = longest.join_to(load_slots(trips), REPORT, skewed_like=trips)
+    slots = explode_range(longest.rows, F.lit(1), F.col("longest"), "slot")
     return [
-        _emit(slots, header + [F.when(slot == 1, cell) for cell in corner]),
-        _emit(loads, body + [F.when(slot == 1, cell) for cell in labels]),
+        _emit(slots, F.array(heading, *[F.when(slot == 1, cell) for cell in corner])),
+        _emit(loads, F.array(load, *[F.when(slot == 1, cell) for cell in labels])),
     ]
 
 
-def _matrix_grids(
-    matrix: DataFrame, rules: ParseRules, calendar: Calendar | None
-) -> list[DataFrame]:
-    vehicles = (F.col("reg_number"), F.col("vehicle_no"))
-    days = (F.col("date_text"), F.col("day_no"))
-    dates = (F.col("trip_date").cast("string"), F.col("day_no"))
-    color = count_color(F.col("n_records"))
-    loads = _matrix_cells(LOAD_SHEET, "date", days, vehicles, "mpal")
-    check = _matrix_cells(CHECK_SHEET, "reg_number", vehicles, days, "n_records", color)
-    stops = _matrix_cells(STOPS_SHEET, "date", dates, vehicles, "stops")
-    return [_emit(matrix, loads + check), _emit(_stops_by_date(matrix, rules, calendar), stops)]
-
-
-def _stops_by_date(matrix: DataFrame, rules: ParseRules, calendar: Calendar | None) -> DataFrame:
-    """The matrix by ``trip_date``. ``day_no`` is 1 on one date, which brings the headings."""
-    keys = ("report_id", "vehicle_no")
-    trip_date = rules.parse_date(F.col("date_text")).alias("trip_date")
-    stops = matrix.groupBy(*keys, "reg_number", trip_date).agg(
-        F.sum("stops").alias("stops"), F.min("day_no").alias("day_no")
-    )
-    if not calendar:
-        return stops
-    day_no = F.datediff("trip_date", F.lit(calendar[0])) + 1
-    return calendar_matrix(stops, "trip_date", *calendar, keys).withColumn("day_no", day_no)
-
+def _emit(rows: DataFrame, cells: Column) -> DataFrame:
+    return rows.select("report_id", F.explode(cells).alias("cell")).where("cell IS NOT NULL")
 
-def _matrix_cells(
-    sheet: str,
-    corner: str,
-    down: tuple[Column, Column],
-    across: tuple[Column, Column],
-    value: str,
-    color: Column | None = None,
-) -> list[Column]:
-    """A matrix cell, and the labels that the cells of its first row and column bring along."""
-    (row_label, row_no), (column_label, column_no) = down, across
-    return [
-        _number(sheet, _row(row_label), column_no + 1, value, color),
-        F.when(column_no == 1, _cell(sheet, _row(row_label), 1, row_label)),
-        F.when(row_no == 1, _cell(sheet, _row(), column_no + 1, column_label)),
-        F.when((row_no == 1) & (column_no == 1), _cell(sheet, _row(), 1, F.lit(corner))),
-    ]
 
-
-def _emit(rows: DataFrame, cells: list[Column]) -> DataFrame:
-    exploded = rows.select("report_id", F.explode(F.array(*cells)).alias("cell"))
-    return exploded.where(F.col("cell").isNotNull()).select("report_id", "cell.*")
+def _if(condition: Column, array: str) -> Column:
+    return F.when(condition, F.col(array)).otherwise(F.array())
 
 
 def _row(label: Column | None = None, second_label: Column | None = None) -> Column:
@@ -186,31 +191,23 @@ def _row(label: Column | None = None, second_label: Column | None = None) -> Col
 
 
 def _headings(sheet: str, *texts: str) -> list[Column]:
-    return [_cell(sheet, _row(), number, F.lit(text)) for number, text in enumerate(texts, 1)]
-
-
-def _number(
-    sheet: str, row: Column, column_no: Column | int, value: str, color: Column | None = None
-) -> Column:
-    text = F.col(value).cast("string") if value in _WHOLE_FIGURES else plain_number(F.col(value))
-    return _cell(sheet, row, column_no, text, is_number=True, color=color)
+    return [_cell(sheet, _row(), number, text) for number, text in enumerate(texts, 1)]
 
 
 def _cell(
     sheet: str,
     row: Column,
     column_no: Column | int,
-    text: Column,
-    *,
-    is_number: bool = False,
+    text: Column | str | None,
+    kind: str = TEXT,
     color: Column | None = None,
 ) -> Column:
     return F.struct(
         F.lit(sheet).alias("sheet"),
         row.alias("row"),
         F.lit(column_no).cast("long").alias("column_no"),
-        text.alias("text"),
-        F.lit(is_number).alias("is_number"),
+        F.lit(text).cast("string").alias("text"),
+        F.lit(kind).alias("kind"),
         F.lit(color).cast("string").alias("color"),
         F.lit(0).alias("blanks_after"),
     )

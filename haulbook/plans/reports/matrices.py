@@ -42,9 +42,14 @@ def calendar_matrix(
     cells: DataFrame, day: str, first: date, last: date, keys: Sequence[str] = REPORT
 ) -> DataFrame:
     """Like `dense_matrix`, but over the days ``first`` to ``last``; other days are left out."""
+    return on_days(cells, day, calendar_days(first, last), [*keys, "reg_number"])
+
+
+def calendar_days(first: date, last: date) -> Column:
+    """The days from ``first`` to ``last``, as an array."""
     if first > last:
         raise ValueError(f"The calendar starts on {first}, after its last day {last}.")
-    return on_days(cells, day, F.sequence(F.lit(first), F.lit(last)), [*keys, "reg_number"])
+    return F.sequence(F.lit(first), F.lit(last))
 
 
 def on_days(cells: DataFrame, day: str, days: Column, vehicle: Sequence[str]) -> DataFrame:

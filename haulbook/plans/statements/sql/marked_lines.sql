@@ -2,6 +2,7 @@
 WITH all_lines AS (
     SELECT 'plain' AS source, report_id, line_no, line FROM statement_lines
     UNION ALL SELECT 'wide', report_id, line_no, col_a FROM wide_lines
+    UNION ALL SELECT 'wide_upload', upload_id, line_no, col_a FROM scan_wide_report
     UNION ALL SELECT 'pdf', report_id, line_no, line FROM explode_page_lines
     UNION ALL SELECT 'upload', upload_id, line_no, line FROM scan_report_lines
     UNION ALL SELECT 'upload_with_header', upload_id, line_no, line FROM one_column_records
@@ -12,7 +13,7 @@ SELECT *,
        CASE WHEN has_marker AND NOT regexp_matches(stripped, '^(Data|Razem)')
             THEN nullif(stripped, '') END AS sets_vehicle,
        CASE WHEN NOT has_marker OR NOT starts_with(line, 'Data') THEN NULL
-            WHEN source = 'wide' THEN nullif(regexp_replace(
+            WHEN source LIKE 'wide%' THEN nullif(regexp_replace(
                 replace(line, 'Data', ''),
                 '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), '')
             ELSE nullif(regexp_extract(line, '\d\d-\d\d-\d\d'), '') END AS sets_date,

@@ -1,4 +1,4 @@
-"""Stored report bundles: the five sheet tables, the ledger and the rejects."""
+"""Stored report bundles: the five sheet tables, the trips, the ledger and the rejects."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulbook.plans.reports.bundle import CELL_SCHEMA, OK, OUTCOME_SCHEMA
-from haulbook.sinks.runs import Run, RunLog
+from haulbook.plans.reports.bundle import CELL_SCHEMA, OK, OUTCOME_SCHEMA, TRIP_SCHEMA, Bundle
+from haulbook.sinks.runs import Run, Store
 
 
-class BundleStore:
+class BundleStore(Store):
     """The bundles under one output location.
 
     Writing a report again replaces all its earlier cells, even if it now fails, and leaves the
@@ -32,28 +32,31 @@ class BundleStore:
         key_schema: str = "report_id long",
         detail_schema: str = "",
     ):
-        self.runs = RunLog(spark, output)
+        super().__init__(spark, output)
         self.keys = StructType.fromDDL(key_schema).names
         self._cell_schema = f"{key_schema}, {CELL_SCHEMA}"
+        self._trip_schema = f"{key_schema}, {TRIP_SCHEMA}"
         self._ledger_schema = ", ".join(filter(None, [key_schema, OUTCOME_SCHEMA, detail_schema]))
 
-    def add(self, cells: DataFrame, ledger: DataFrame, name: str = "") -> None:
-        """Store the reports that ``ledger`` lists, all at once or not at all."""
+    def add(self, bundle: Bundle, name: str = "") -> None:
+        """Store the reports that the bundle's ledger lists, all at once or not at all."""
         with self.runs.new_run(name=name) as run:
-            self.write(run, cells, ledger)
+            self.write(run, bundle)
 
-    def write(self, run: Run, cells: DataFrame, ledger: DataFrame) -> None:
+    def write(self, run: Run, bundle: Bundle) -> None:
         """Write the tables into an open run.
 
         A folder per report would mean millions of tiny files. Instead each sheet is hashed into
         as many buckets as its size calls for, and sorted by report within the files. A huge
         report spans many files of its bucket.
         """
-        ledger = run.write_and_read("ledger", ledger)
+        ledger = run.write_and_read("ledger", bundle.ledger)
         run.write("rejects", ledger.where(F.col("status") != OK))
+        trips = bundle.trips.select(*StructType.fromDDL(self._trip_schema).names)
+        run.write("trips", trips.sortWithinPartitions(*self.keys, "line_no"))
 
         n_buckets = 1 + (ledger.agg(F.sum("n_trips")).first()[0] or 0) // self.trips_per_bucket
-        cells = cells.withColumn("buckets", F.lit(n_buckets))
+        cells = bundle.cells.withColumn("buckets", F.lit(n_buckets))
         cells = cells.withColumn("bucket", _bucket(self.keys))
         if n_buckets > 1:
             cells = cells.hint("rebalance", "sheet", "bucket")
@@ -76,6 +79,10 @@ class BundleStore:
             cells = cells.where(F.col(name) == value)
         return cells.select(*schema.names)
 
+    def trips(self) -> DataFrame:
+        """The trips behind the current sheets."""
+        return self._current("trips", self._trip_schema)
+
     def ledger(self) -> DataFrame:
         """One row per stored report, with its status and figures."""
         return self._current("ledger", self._ledger_schema)
@@ -88,11 +95,9 @@ class BundleStore:
         """The keys of the stored reports, possibly more than once."""
         return self.runs.read("ledger", self._ledger_schema).select(*self.keys)
 
-    def compact(self) -> None:
-        """Fold all live runs into one, after which the older run folders are no longer read."""
-        cells, ledger = self.cells(), self.ledger()
-        with self.runs.new_run(replaces_all=True) as run:
-            self.write(run, cells, ledger)
+    def rewrite(self, run: Run) -> None:
+        """Write the current bundles into ``run``."""
+        self.write(run, Bundle(self.trips(), self.cells(), self.ledger()))
 
     def _bucketed_cells(self) -> DataFrame:
         return self._current("sheets", f"{self._cell_schema}, buckets int, bucket long")

@@ -4,16 +4,20 @@
     <output>/_runs/000000003.started     run 3 has claimed its number
     <output>/_runs/000000003.full        run 3 finished and replaces all runs before it
     <output>/_runs/000000004.part.NAME   run 4, called NAME, finished and replaces only its keys
+    <output>/_runs/000000009.fold.4      run 9 finished and stands for the runs from 4 on
 
 Readers see finished runs only. One job at a time may write to an output.
 """
 
 from __future__ import annotations
 
+import copy
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise, takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +26,18 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import lookup
 from haulbook.storage import create_marker, names_descending
 
-_MARKER = re.compile(r"(?P<number>\d+)\.(?P<state>started|full|part)\.?(?P<name>.*)")
+_MARKER = re.compile(r"(?P<number>\d+)\.(?P<state>started|full|part|fold)\.?(?P<name>.*)")
 
 
 @dataclass(frozen=True)
 class Run:
-    """One attempt to write to an output."""
+    """One attempt to write to an output. It stands for the runs from ``first`` to its ``number``."""
 
     number: int
     output: str
     replaces_all: bool
     name: str
+    first: int
 
     def folder(self, table: str) -> str:
         """Where this run keeps ``table``."""
@@ -49,27 +54,28 @@ class Run:
 
 
 class RunLog:
-    """The runs under one output location."""
+    """The runs under one output location, or only those from the number ``since`` on."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, since: int = 1):
         self.spark = spark
         self.output = output.rstrip("/")
+        self.since = since
 
     @contextmanager
     def new_run(self, *, replaces_all: bool = False, name: str = "") -> Iterator[Run]:
         """Open the next run. It counts as finished only if the block ends without an error."""
-        newest = next((int(marker["number"]) for marker in self._markers()), 0)
-        run = Run(newest + 1, self.output, replaces_all, name)
-        self._mark(run, "started")
-        yield run
-        self._mark(run, "full" if replaces_all else "part")
+        yield from self._open("full" if replaces_all else "part", name)
+
+    @contextmanager
+    def new_fold(self) -> Iterator[Run]:
+        """Like `new_run`, for a run that takes the place of all the `live` ones."""
+        yield from self._open("fold", str(self.since)) if self.since > 1 else self._open("full", "")
 
     def finished(self) -> Iterator[Run]:
         """The finished runs, newest first."""
         for marker in self._markers():
             if marker["state"] != "started":
-                replaces_all, name = marker["state"] == "full", unquote(marker["name"])
-                yield Run(int(marker["number"]), self.output, replaces_all, name)
+                yield self._run(int(marker["number"]), marker["state"], unquote(marker["name"]))
 
     def last_name(self) -> str | None:
         """The name of the newest finished run that has one."""
@@ -78,12 +84,24 @@ class RunLog:
     def live(self) -> list[Run]:
         """The finished runs that no later run replaced as a whole, newest first."""
         runs = []
-        for run in self.finished():
-            runs.append(run)
+        for run in takewhile(lambda run: run.number >= self.since, self.finished()):
+            if not runs or run.number < runs[-1].first:
+                runs.append(run)
             if run.replaces_all:
                 break
         return runs
 
+    def recent(self) -> RunLog:
+        """The newest live runs, back to one that stands for far more runs than they do together.
+
+        Folding only these rewrites each row a logarithmic number of times in a stream's life.
+        """
+        runs = self.live()
+        for newer, older in pairwise(runs[1:]):
+            if older.number - older.first + 1 > 2 * (runs[0].number - newer.first + 1):
+                return RunLog(self.spark, self.output, newer.first)
+        return self
+
     def latest(self) -> Run:
         """The newest finished run."""
         run = next(self.finished(), None)
@@ -91,9 +109,15 @@ class RunLog:
             raise FileNotFoundError(f"No job has finished writing to {self.output}.")
         return run
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        """All rows of ``table`` in the live runs."""
-        return self._read(self.live(), table, schema).drop("run")
+    def read(self, table: str, schema: str, *, required: bool = False) -> DataFrame:
+        """All rows of ``table`` in the live runs. If ``required``, having no run is an error."""
+        if required:
+            self.latest()
+        return self.read_with_run(table, schema).drop("run")
+
+    def read_with_run(self, table: str, schema: str) -> DataFrame:
+        """`read`, with the number of the ``run`` that wrote each row."""
+        return self._read(self.live(), table, schema)
 
     def read_current(self, table: str, schema: str, keys: Sequence[str], index: str) -> DataFrame:
         """Each key's rows of ``table`` from the last run whose ``index`` table lists that key."""
@@ -109,12 +133,23 @@ class RunLog:
             rows = lookup(rows, rewritten, keys, "left").where(is_current).select(*rows.columns)
         return rows.drop("run")
 
+    def _open(self, state: str, label: str) -> Iterator[Run]:
+        number = 1 + next((int(marker["number"]) for marker in self._markers()), 0)
+        self._mark(number, "started")
+        yield self._run(number, state, label)
+        self._mark(number, state, label)
+
+    def _run(self, number: int, state: str, label: str) -> Run:
+        if state == "fold":
+            return Run(number, self.output, False, "", int(label))
+        return Run(number, self.output, state == "full", label, 1 if state == "full" else number)
+
     def _markers(self) -> Iterator[re.Match]:
         names = names_descending(self.spark, f"{self.output}/_runs")
         return filter(None, map(_MARKER.fullmatch, names))
 
-    def _mark(self, run: Run, state: str) -> None:
-        parts = filter(None, [f"{run.number:09d}", state, quote(run.name, safe="")])
+    def _mark(self, number: int, state: str, label: str = "") -> None:
+        parts = filter(None, [f"{number:09d}", state, quote(label, safe="")])
         create_marker(self.spark, f"{self.output}/_runs/" + ".".join(parts))
 
     def _read(self, runs: list[Run], table: str, schema: str) -> DataFrame:
@@ -123,3 +158,21 @@ class RunLog:
         reader = self.spark.read.schema(f"{schema}, run int")
         reader = reader.option("basePath", f"{self.output}/{table}")
         return reader.parquet(*[run.folder(table) for run in runs])
+
+
+class Store(ABC):
+    """Tables whose rows are spread over the live runs of an output."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.runs = RunLog(spark, output)
+
+    def compact(self, *, only_recent: bool = False) -> None:
+        """Fold the live runs, or the `RunLog.recent` ones, into one. Their tables are then unused."""
+        folded = copy.copy(self)
+        folded.runs = self.runs.recent() if only_recent else self.runs
+        with folded.runs.new_fold() as run:
+            folded.rewrite(run)
+
+    @abstractmethod
+    def rewrite(self, run: Run) -> None:
+        """Write into ``run`` all that is still needed of the live runs."""

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulbook.operators.joins import Dimension
-from haulbook.sinks.runs import RunLog
+from haulbook.operators.joins import Dimension, lookup
+from haulbook.sinks.runs import Run, Store
+from haulbook.storage import names_descending
+from haulbook.workspace import materialize_measured
 
 # Up to this many touched groups are named in the scan's filter, so that it can skip files.
 MAX_PUSHED_GROUPS = 100
+MAX_BUCKET_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -31,46 +34,93 @@ class View:
     derive: Callable[[DataFrame], DataFrame]
 
 
-class StoredView:
+class StoredView(Store):
     """A `View` under an output location.
 
     A load appends its facts and rewrites the rows of the groups it touches, and no others. The
     result therefore does not depend on how the input is split into loads, or on their order.
+
+    Each run hashes its facts by group into as many buckets as their number calls for, and a load
+    opens only the buckets of its own groups. Beside its rows it notes the groups that had rows
+    before, so that a reader needs no facts to tell which rows are current.
     """
 
+    facts_per_bucket = 2_000_000
+
     def __init__(self, spark: SparkSession, output: str, view: View):
-        self.runs = RunLog(spark, output)
+        super().__init__(spark, output)
         self.view = view
 
     def apply(self, facts: DataFrame, name: str = "") -> None:
         """Merge one load's facts, all at once or not at all."""
-        view = self.view
-        facts = _conform(facts, view.fact_schema).sortWithinPartitions(*view.group)
         with self.runs.new_run(name=name) as run:
-            facts = run.write_and_read("facts", facts)
-            if self.runs.live():
-                facts = facts.unionByName(self._earlier_facts(facts))
-            run.write("rows", _conform(view.derive(facts), view.row_schema))
+            self.write(run, facts)
+
+    def write(self, run: Run, facts: DataFrame) -> None:
+        """`apply` within an open run."""
+        facts = self._write_facts(run, _conform(facts, self.view.fact_schema))
+        earlier = self.facts_of(facts)
+        self._write_rows(run, self.view.derive(facts.unionByName(earlier)), replaced=earlier)
 
     def rows(self) -> DataFrame:
         """The current result."""
-        return self.runs.read_current("rows", self.view.row_schema, self.view.group, index="facts")
-
-    def compact(self) -> None:
-        """Fold all live runs into one, after which the older run folders are no longer read."""
-        facts, rows = self.runs.read("facts", self.view.fact_schema), self.rows()
-        with self.runs.new_run(replaces_all=True) as run:
-            run.write("facts", facts.distinct().orderBy(*self.view.group, *facts.columns))
-            run.write("rows", rows)
-
-    def _earlier_facts(self, new_facts: DataFrame) -> DataFrame:
-        group = self.view.group
-        touched = Dimension(new_facts.select(*group).distinct())
-        stored = self.runs.read("facts", self.view.fact_schema)
+        group, stored = self.view.group, self._rows_and_notes()
+        rows = stored.where(~F.col("is_note"))
+        if len(self.runs.live()) > 1:
+            newest = stored.where("is_note").groupBy(*group).agg(F.max("run").alias("newest"))
+            rows = lookup(rows, newest, group, "left").where("run >= coalesce(newest, run)")
+        return _conform(rows, self.view.row_schema)
+
+    def facts_of(self, groups: DataFrame) -> DataFrame:
+        """The stored facts of the groups that occur in ``groups``."""
+        spark, group = self.runs.spark, self.view.group
+        buckets = {
+            f"{run.folder('facts')}/{name}": int(name.removeprefix("bucket="))
+            for run in self.runs.live()
+            for name in names_descending(spark, run.folder("facts"))
+            if name.startswith("bucket=")
+        }
+        if not buckets:
+            return spark.createDataFrame([], self.view.fact_schema).limit(0)
+        touched = Dimension(groups.select(*group).distinct())
+        if bits := max(buckets.values()).bit_length() - 1:
+            finest = touched.rows.select(self._bucket(bits)).distinct().collect()
+            wanted = {bucket >> coarser for (bucket,) in finest for coarser in range(bits + 1)}
+            buckets = {folder: bucket for folder, bucket in buckets.items() if bucket in wanted}
+        stored = spark.read.schema(self.view.fact_schema).parquet(*buckets)
         if touched.n_rows <= MAX_PUSHED_GROUPS:
             stored = stored.where(F.col(group[0]).isin([row[0] for row in touched.rows.collect()]))
         return touched.join_to(stored, group, "semi")
 
+    def rewrite(self, run: Run) -> None:
+        """Write the distinct facts and the current rows into ``run``."""
+        facts = self.runs.read("facts", self.view.fact_schema).drop("bucket")
+        self._write_facts(run, facts.distinct())
+        notes = self._rows_and_notes().where(F.col("is_note") & F.lit(not run.replaces_all))
+        self._write_rows(run, self.rows(), replaced=notes)
+
+    def _bucket(self, bits: int) -> Column:
+        """A one followed by the hash's first bits, so that halving gives the coarser bucket."""
+        lot = F.pmod(F.xxhash64(*self.view.group), F.lit(1 << MAX_BUCKET_BITS))
+        return F.shiftright(lot + (1 << MAX_BUCKET_BITS), MAX_BUCKET_BITS - bits)
+
+    def _write_facts(self, run: Run, facts: DataFrame) -> DataFrame:
+        facts, (n_facts,) = materialize_measured(facts, F.count("*").alias("n_facts"))
+        bits = min((n_facts // self.facts_per_bucket).bit_length(), MAX_BUCKET_BITS)
+        bucketed = facts.withColumn("bucket", self._bucket(bits))
+        if bits:
+            bucketed = bucketed.hint("rebalance", "bucket")
+        run.write("facts", bucketed.sortWithinPartitions("bucket", *self.view.group), ["bucket"])
+        return facts
+
+    def _write_rows(self, run: Run, rows: DataFrame, replaced: DataFrame) -> None:
+        rows = _conform(rows, self.view.row_schema).withColumn("is_note", F.lit(False))
+        notes = replaced.select(*self.view.group).distinct().withColumn("is_note", F.lit(True))
+        run.write("rows", rows.unionByName(notes, allowMissingColumns=True))
+
+    def _rows_and_notes(self) -> DataFrame:
+        return self.runs.read_with_run("rows", f"{self.view.row_schema}, is_note boolean")
+
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)

@@ -7,6 +7,7 @@ the few fixed parts of a workbook.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.plans.reports.bundle import SHEETS
-from haulbook.plans.reports.grids import row_fragments
+from haulbook.plans.reports.grids import DATE, NUMBER, row_fragments
 from haulbook.sinks.large_files import write_large_files
 
 WORKBOOK_EXTENSION = ".xlsx"
+SHEET_PART = "xl/worksheets/sheet{}.xml"
 
 # The most rows and columns that a worksheet can have.
 MAX_ROWS = 1_048_576
@@ -28,7 +30,10 @@ MAX_COLUMNS = 16_384
 # The CSS colours of the trip-count check. A cell's style is its colour's place here, from 1.
 FILLS = {"orange": "FFA500", "red": "FF0000", "green": "008000", "blue": "0000FF"}
 
-_ZIP64_ABOVE_BYTES = 64 << 20
+# Dates are day numbers, which all programs read alike from March 1900 on. Earlier ones stay text.
+_DAY_ZERO = date(1899, 12, 30)
+_FIRST_DAY_NO = 61
+_DATE_STYLE = len(FILLS) + 1
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
@@ -42,7 +47,7 @@ _NOT_IN_XML = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 
 def write_workbooks(grids: DataFrame, folder: str) -> DataFrame:
     """A manifest that, when computed, writes ``<report_id>.xlsx`` for every report in ``grids``."""
-    pieces = row_fragments(grids, _cell_xml()).withColumns(
+    pieces = row_fragments(grids, _cell_xml).withColumns(
         {
             "path": F.concat(F.col("report_id").cast("string"), F.lit(WORKBOOK_EXTENSION)),
             "section": F.array_position(F.lit(list(SHEETS)), F.col("sheet")),
@@ -51,18 +56,25 @@ def write_workbooks(grids: DataFrame, folder: str) -> DataFrame:
     return write_large_files(pieces, folder, ["row", "part"], _zip_workbook)
 
 
-def _cell_xml() -> Column:
-    text = F.col("text")
-    style = F.coalesce(F.array_position(F.lit(list(FILLS)), F.col("color")), F.lit(0))
-    number = F.concat_ws("", F.lit('<c s="'), style, F.lit('"><v>'), text, F.lit("</v></c>"))
+def _cell_xml(cell: Column) -> Column:
+    def number(style: Column | int, value: Column) -> Column:
+        return F.concat_ws("", *map(F.lit, ('<c s="', style, '"><v>', value, "</v></c>")))
+
+    text, kind = cell["text"], cell["kind"]
+    fill = F.coalesce(F.array_position(F.lit(list(FILLS)), cell["color"]), F.lit(0))
+    day_no = F.datediff(text.try_cast("date"), F.lit(_DAY_ZERO))
     string = F.concat(
         F.lit('<c t="inlineStr"><is><t xml:space="preserve">'),
         _escaped(text),
         F.lit("</t></is></c>"),
     )
-    cell = F.when(F.col("is_number"), number).otherwise(string)
-    starts_row = F.col("row.is_body") & (F.col("column_no") == 1)
-    return F.concat(F.when(starts_row, "</row><row>").otherwise(""), cell)
+    xml = (
+        F.when(kind == NUMBER, number(fill, text))
+        .when((kind == DATE) & (day_no >= _FIRST_DAY_NO), number(_DATE_STYLE, day_no))
+        .otherwise(string)
+    )
+    starts_row = cell["row"]["is_body"] & (cell["column_no"] == 1)
+    return F.concat(F.when(starts_row, "</row><row>").otherwise(""), xml)
 
 
 def _escaped(text: Column) -> Column:
@@ -81,23 +93,15 @@ def _escaped(text: Column) -> Column:
 
 
 def _zip_workbook(file: BinaryIO, pieces: Iterator[tuple[int, bytes]]) -> None:
+    """Sheets are streamed before their size is known, so they are always ZIP64 entries."""
     with ZipFile(file, "w", ZIP_DEFLATED, compresslevel=1) as book:
         for name, xml in _fixed_parts().items():
             book.writestr(name, _DECLARATION + xml)
         for sheet_no, rows in groupby(pieces, itemgetter(0)):
-            _zip_sheet(book, sheet_no, (xml for _, xml in rows))
-
-
-def _zip_sheet(book: ZipFile, sheet_no: int, fragments: Iterator[bytes]) -> None:
-    """Older spreadsheet programs cannot open ZIP64, so only a sheet that starts large gets it."""
-    start = bytearray(_SHEET_HEAD)
-    while len(start) <= _ZIP64_ABOVE_BYTES and (xml := next(fragments, None)):
-        start += xml
-    name = f"xl/worksheets/sheet{sheet_no}.xml"
-    with book.open(name, "w", force_zip64=len(start) > _ZIP64_ABOVE_BYTES) as part:
-        part.write(start)
-        part.writelines(fragments)
-        part.write(_SHEET_TAIL)
+            with book.open(SHEET_PART.format(sheet_no), "w", force_zip64=True) as part:
+                part.write(_SHEET_HEAD)
+                part.writelines(xml for _, xml in rows)
+                part.write(_SHEET_TAIL)
 
 
 def _fixed_parts() -> dict[str, str]:
@@ -143,8 +147,10 @@ def _styles() -> str:
         f'<xf numFmtId="0" fontId="0" fillId="{fill}" borderId="0" applyFill="1"/>'
         for fill in [0, *range(len(reserved), len(reserved) + len(solid))]
     ]
+    formats.append('<xf numFmtId="164" fontId="0" fillId="0" borderId="0" applyNumberFormat="1"/>')
     return (
-        f'<styleSheet {_MAIN}><fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+        f'<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/></numFmts>'
+        '<fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>'
         f"<fills>{''.join(reserved + solid)}</fills><borders><border/></borders>"
         f"<cellXfs>{''.join(formats)}</cellXfs></styleSheet>"
     )

@@ -16,6 +16,9 @@ WIDE_COLUMNS = tuple(f"col_{letter}" for letter in "abcdefghijklmno")
 LINE_ORDER = RowOrder(keys=("report_id",), position=("line_no",))
 PAGE_ORDER = RowOrder(keys=("report_id",), position=("page_no", "pos"), rows_per_step=64)
 
+# By default a stream silently skips files that are a week older than the newest it has seen.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -36,7 +39,7 @@ class Table:
         self, spark: SparkSession, landing: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The rows of the files that appear in ``landing``, as a stream."""
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(landing)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.sinks.bundles import BundleStore
-from haulbook.sinks.views import StoredView
+from haulbook.sinks.runs import Store
+from haulbook.sources.files import list_files
+from haulbook.workspace import materialize_measured
 
-Output = TypeVar("Output", BundleStore, StoredView)
+Output = TypeVar("Output", bound=Store)
 
 
 @dataclass(frozen=True)
@@ -23,10 +26,10 @@ class StreamSetup:
         landing: The folder in which new files appear.
         output: Where the results are stored.
         progress: Where Spark records which files it has read, so that a restart carries on.
-        files_per_batch: The most files in one micro-batch; all waiting files by default.
+        files_per_batch: About how many files make one run; all waiting files by default.
         interval: How often to look for files, such as ``"1 minute"``. By default the stream
             stops once it has processed the files that are there.
-        max_runs: The output is compacted when it has more live runs than this.
+        max_runs: The recent runs are folded into one when more than this many are live.
     """
 
     landing: str
@@ -53,8 +56,32 @@ def start_stream(
         if output.runs.last_name() != run_name:
             write_run(output, batch, run_name)
         if len(output.runs.live()) > setup.max_runs:
-            output.compact()
+            output.compact(only_recent=True)
 
     trigger = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", setup.progress)
     return writer.trigger(**trigger).start()
+
+
+def watch_folder(
+    spark: SparkSession,
+    setup: StreamSetup,
+    open_output: Callable[[SparkSession, str], Output],
+    unseen: Callable[[Output, DataFrame], DataFrame],
+    write_run: Callable[[Output, DataFrame], None],
+) -> StreamingQuery:
+    """On every trigger, list the landing folder and call ``write_run`` with the ``unseen`` files.
+
+    Spark's file source overlooks empty files, hidden names and a file saved over an earlier one.
+    So the stream only keeps time, and the output's own ledger says which files are done.
+    """
+
+    def catch_up(output: Output, tick: DataFrame, _: str) -> None:
+        files = unseen(output, list_files(tick.sparkSession, setup.landing, depth=None))
+        files, (n_files,) = materialize_measured(files, F.count("*").alias("n_files"))
+        n_runs = math.ceil(n_files / (setup.files_per_batch or n_files or 1))
+        for share in range(n_runs):
+            write_run(output, files.where(F.pmod(F.xxhash64("path"), F.lit(n_runs)) == share))
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(ticks, setup, open_output, catch_up)

@@ -1,4 +1,4 @@
-"""Give each file its own report bundle as it arrives."""
+"""Give each file its own report bundle, or its workbook, as it arrives."""
 
 from __future__ import annotations
 
@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.functions.file_names import CSV_EXTENSION
-from haulbook.jobs.folders import folder_store, read_report_files
 from haulbook.jobs.uploads import upload_store, write_upload_bundles
-from haulbook.operators.joins import lookup
+from haulbook.jobs.versions import FileVersions
+from haulbook.operators.joins import lookup, shuffle_join
+from haulbook.plans.reports.intake import Intake
 from haulbook.sinks.bundles import BundleStore
 from haulbook.sources.tables import UPLOADS
-from haulbook.storage import qualified
-from haulbook.streaming.batches import StreamSetup, start_stream
+from haulbook.streaming.batches import StreamSetup, start_stream, watch_folder
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILE_STATE = ("path", "size", "modified_at")
+
+
+def landed_file_store(spark: SparkSession, output: str) -> BundleStore:
+    """The bundles of `ingest_files`, by each file's ``path`` below the landing folder."""
+    return BundleStore(spark, output, "path string", "size long, modified_at timestamp_ntz")
 
 
 def ingest_uploads(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -36,22 +40,50 @@ def ingest_uploads(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
 
 
 def ingest_files(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
-    """Process CSV files that land as ``<carrier>/<name>.csv``; read them with `folder_store`.
+    """Process the files that land anywhere below a folder; read them with `landed_file_store`.
 
-    Spark notices each path once, and not if the file is empty or its name starts with ``_`` or
-    ``.``. A correction therefore needs a new name, or a run of `process_folder`.
+    Every file gets a ledger row, also an empty, hidden or misnamed one. A file that is saved
+    again, with another size or time, replaces its bundle.
     """
 
-    def write_run(store: BundleStore, batch: DataFrame, run_name: str) -> None:
-        bundle = read_report_files(batch, setup.landing).bundle()
-        store.add(bundle.cells, bundle.ledger, run_name)
-
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_EXTENSION}")
-    if setup.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", setup.files_per_batch)
-    root = qualified(spark, setup.landing).rstrip("/") + "/"
-    path = F.substr("path", F.lit(len(root) + 1))
-    files = reader.load(setup.landing).select(path.alias("path"), F.col("length").alias("size"))
-    in_carrier_folders = files.where(F.size(F.split("path", "/")) == 2)
-    return start_stream(in_carrier_folders, setup, folder_store, write_run)
+    def unseen(store: BundleStore, files: DataFrame) -> DataFrame:
+        return shuffle_join(files.select(*_FILE_STATE), store.ledger(), _FILE_STATE, "anti")
+
+    def write_run(store: BundleStore, files: DataFrame) -> None:
+        store.add(Intake.of_files(files, setup.landing, ["path"]).bundle())
+
+    return watch_folder(spark, setup, landed_file_store, unseen, write_run)
+
+
+def deliver_upload_workbooks(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
+    """Hand back a workbook for each landing row of the uploads table. See `FileVersions`."""
+
+    def write_run(versions: FileVersions, batch: DataFrame, run_name: str) -> None:
+        intake = Intake.of_uploads(versions.unseen(batch))
+        if not intake.roster.isEmpty():
+            versions.add(intake, run_name)
+
+    uploads = UPLOADS.stream(spark, setup.landing, setup.files_per_batch)
+    return start_stream(uploads, setup, FileVersions, write_run)
+
+
+def deliver_file_workbooks(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
+    """`deliver_upload_workbooks` for files that land as ``<carrier>/<name>``.
+
+    Each save of a file is an upload, received at its modification time. A file outside any
+    carrier's folder belongs to the carrier with the empty name.
+    """
+
+    def unseen(versions: FileVersions, files: DataFrame) -> DataFrame:
+        as_upload = {
+            "upload_id": F.shiftrightunsigned(F.xxhash64(*_FILE_STATE), 1),
+            "carrier": F.regexp_extract("path", r"\A([^/]*)/", 1),
+            "file_name": F.regexp_replace("path", r"\A[^/]*/", ""),
+            "received_at": F.col("modified_at"),
+        }
+        return versions.unseen(files.withColumns(as_upload))
+
+    def write_run(versions: FileVersions, files: DataFrame) -> None:
+        versions.add(Intake.of_files(files, setup.landing, ["upload_id"]))
+
+    return watch_folder(spark, setup, FileVersions, unseen, write_run)

@@ -37,6 +37,18 @@ def test_one_command_converts_a_file_that_has_no_title(run, tmp_path):
     assert [path.name for path in (tmp_path / "out/files/run=1").iterdir()] == ["april.xlsx"]
 
 
+def test_one_command_converts_a_15_column_file_under_its_own_name(run, tmp_path):
+    records = ["," * 14, *(f'"{line}",x' for line in one_trip("A", 1, "2024-09-02"))]
+    (tmp_path / "wrzesień.csv").write_text("\n".join(records))
+    run("convert-wide", tmp_path, tmp_path / "out", *TWO_DAYS)
+    assert [path.name for path in (tmp_path / "out/files/run=1").iterdir()] == ["wrzesień.xlsx"]
+
+
+def test_a_query_can_be_pointed_at_a_stored_history(run, test_data, tmp_path):
+    run("trip-history", test_data / "sf0.001", tmp_path)
+    assert "2024-" in run("query", "fleet_rollup", tmp_path / "no archive", "--history", tmp_path)
+
+
 @pytest.mark.parametrize(
     "command, table, options, written",
     [

@@ -11,6 +11,8 @@ NAMES = [
     "export_delivery_details",
     "export_sheet_csv",
     "write_upload_workbooks",
+    "process_wide_uploads",
+    "settle_carrier_months",
     "delivery_history",
     "fleet_rollup",
     "statement_families",

@@ -123,11 +123,12 @@ def test_file_names(check):
     check(file_names.statement_month, months | {"2024_09.csv": date(2024, 9, 1)})
 
 
-def test_folder_names_are_safe_and_reversible(check):
-    texts = ["", ".", "..", "../x", "_a", "a b+c%20*", "żółw", "%"]
-    encode, decode = file_names.to_folder_name, file_names.from_folder_name
-    check(lambda text: decode(encode(text)), {text: text for text in texts})
-    check(lambda text: encode(text).rlike(r"^[^._/][^/*]*$"), dict.fromkeys(texts, True))
+def test_folder_names_are_safe_and_distinct(spark):
+    texts = ["", ".", "..", "../x", "_a", "a b+c%20*", "żółw", "%", "~", "ż" * 300, "ż" * 301]
+    table = frame(spark, "text string", zip(texts))
+    names = {name for (name,) in table.select(file_names.to_folder_name(F.col("text"))).collect()}
+    assert len(names) == len(texts)
+    assert all(re.fullmatch(r"[^._/][^/*]{0,254}", name) and name.isascii() for name in names)
 
 
 def test_delivery_fields(check):

@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, also when they are run again or interrupted."""
 
 import csv
+import io
 from datetime import date, timedelta
 from pathlib import Path
 from xml.etree import ElementTree
@@ -10,15 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.jobs import backfill, bundles, corrections, exports, folders, histories, resaves
-from haulbook.jobs.conversions import convert_folder, convert_uploads
+from haulbook.jobs.conversions import convert_folder, convert_uploads, convert_wide_uploads
 from haulbook.jobs.uploads import upload_summaries, write_upload_bundles
-from haulbook.plans.fleet.history import load_trip_history
+from haulbook.plans.fleet.history import load_trip_history, read_trip_history
 from haulbook.plans.reports import grids
 from haulbook.plans.reports.bundle import SHEETS
 from haulbook.plans.statements.rules import WIDE
+from haulbook.sinks import workbooks
 from haulbook.sinks.bundles import BundleStore
 from haulbook.sinks.runs import RunLog
 from haulbook.sources.tables import PAGES, SAVES, UPLOADS
+from haulbook.sources.workbooks import with_workbook_figures
 from tests.support import (
     NOON,
     crash_after_writing,
@@ -62,6 +65,7 @@ def test_a_rerun_replaces_only_the_reports_it_reads(spark, output):
     store = bundles.write_bundles(statements(spark, second), output)
 
     def contents():
+        assert rows(store.trips(), "report_id", "reg_number", "mpal") == loads(store)
         return loads(store), rows(store.rejects(), "report_id", "reason")
 
     expected = [(1, "A", 1), (2, "X", 9), (4, "D", 4)], [(3, "bad_number")]
@@ -115,10 +119,12 @@ def test_the_folder_job_writes_sorted_summaries_and_lists_failures(spark, tmp_pa
         upload(2, one_trip("OLD", 1), minute=-1),
         upload(3, one_trip("A", 7), carrier="../x"),
         (4, "acme", "2025_05.csv", NOON, None),
+        upload(5, one_trip("LONG", 1), carrier="ż" * 300),
     ]
     uploads, folder = frame(spark, UPLOADS.schema, data), str(tmp_path / "in")
-    folders.place_monthly_uploads(uploads, folder)
+    names = dict(folders.place_monthly_uploads(uploads, folder).collect())
     store = folders.process_folder(spark, folder, output)
+    assert "LONG" in (latest_files(spark, output) / names["ż" * 300] / "2025_04.csv").read_text()
     summary = latest_files(spark, output) / "acme" / "2025_04.csv"
     assert summary.read_text() == "reg_number,mpal,stops\nA,2,1\nZ,1.5,1\n"
     assert rows(store.rejects(), "report_name", "reason") == [("2025_05", "no_header")]
@@ -141,7 +147,7 @@ def test_deliveries_are_exported_in_order_and_a_rerun_replaces_them(spark, outpu
     manifest = exports.export_deliveries(frame(spark, PAGES.schema, pages * 2), output, 11)
 
     files = sorted(latest_files(spark, output).iterdir())
-    assert [file.name for file in files] == ["1_00000.csv", "1_00001.csv"]
+    assert [file.name for file in files] == ["1_0000000000.csv", "1_0000000001.csv"]
     assert rows(manifest) == [(file.name, file.stat().st_size) for file in files]
     records = [row for f in files for row in csv.DictReader(f.read_text("utf-8").splitlines())]
     assert [record["nr"] for record in records] == [f"{nr:015d}" for nr in range(2, 26)]
@@ -202,8 +208,12 @@ def test_a_workbook_on_a_calendar_shows_exactly_its_days(spark, output):
     lines = statements(spark, {1: one_trip("B", 1, "2024-09-02") + one_trip("A", 2, "2024-10-01")})
     exports.export_workbooks(lines, output, WIDE, (date(2024, 9, 1), date(2024, 9, 2)))
     book = latest_files(spark, output) / "1.xlsx"
-    expected = [["date", "A", "B"], ["2024-09-01", "0", "0"], ["2024-09-02", "0", "1"]]
-    assert worksheet(book, "stops") == expected
+    assert worksheet(book, "stops") == [["date", "A", "B"], ["45536", "0", "0"], ["45537", "0", "1"]]
+    with ZipFile(book) as parts:
+        styles = ElementTree.fromstring(parts.read("xl/styles.xml"))
+        day = ElementTree.fromstring(parts.read("xl/worksheets/sheet4.xml"))[0][1][0]
+    format_id = styles.find("{*}cellXfs")[int(day.get("s"))].get("numFmtId")
+    assert styles.find(f".//{{*}}numFmt[@numFmtId='{format_id}']").get("formatCode") == "yyyy-mm-dd"
     assert worksheet(book, "mpal")[1:] == [["2024-09-02", "0", "1"], ["2024-10-01", "2", "0"]]
 
 
@@ -214,17 +224,52 @@ def test_each_upload_is_handed_back_under_its_own_safe_name(spark, tmp_path, out
         upload(2, one_trip("B", 2), "../kwiecień 100%.csv"),
         upload(3, one_trip("C", "?")),
         upload(4, TWO_VEHICLES),
+        upload(5, one_trip("A", 1), "ż" * 150 + ".csv"),
+        upload(6, one_trip("A", 1), "n" * 241 + ".csv"),
     ]
     ledger = convert_uploads(frame(spark, UPLOADS.schema, data * 2), output)
     name = "___kwiecien_100__processed.xlsx"
     assert rows(ledger, "upload_id", "status", "workbook") == [
-        (1, "ok", f"1/{name}"),
-        (2, "ok", f"2/{name}"),
+        (1, "ok", f"files/run=1/1/{name}"),
+        (2, "ok", f"files/run=1/2/{name}"),
         (3, "bad_number", None),
         (4, "too_large", None),
+        (5, "ok", f"files/run=1/5/{'z' * 150}_processed.xlsx"),
+        (6, "bad_name", None),
     ]
     assert worksheet(latest_files(spark, output) / "2" / name, "mpal_stop")[1:] == [["B", "2", "1"]]
-    assert len(list(tmp_path.rglob("*.xlsx"))) == 2
+    assert len(list(tmp_path.rglob("*.xlsx"))) == 3
+
+
+def test_a_run_over_wide_uploads_replaces_its_own_workbooks_and_keeps_the_others(spark, output):
+    def wide(upload_id, lines, tail=""):
+        records = ["," * 14, *(f'"{line}",Razem 9{tail}' for line in lines)]
+        return upload_id, None, "../a.csv", NOON, "\n".join(records)
+
+    def convert(*data):
+        calendar = date(2024, 9, 1), date(2024, 9, 30)
+        return convert_wide_uploads(frame(spark, UPLOADS.schema, data), output, calendar)
+
+    trips = one_trip("A", "1,5", "2024-09-02") + one_trip("B", 2, "2024-10-02")
+    convert(wide(1, trips), wide(2, trips), wide(3, trips, "," * 14), upload(4, trips))
+    ledger = with_workbook_figures(convert(wide(2, trips[3:])), output)
+    assert rows(ledger, "upload_id", "status", "workbook", "n_trips", "mpal", "calendar_stops") == [
+        (1, "ok", "files/run=1/1/___a.xlsx", 2, 3.5, 1),
+        (2, "ok", "files/run=2/2/___a.xlsx", 1, 2, 0),
+        (3, "unreadable", None, None, None, None),
+    ]
+    assert rows(spark.read.parquet(f"{output}/rejects"), "upload_id") == [(3,)]
+
+
+def test_workbooks_have_one_format_whatever_their_size():
+    def zip_version(n_megabytes):
+        file = io.BytesIO()
+        workbooks._zip_workbook(file, [(1, b"<c/>" * (1 << 18))] * n_megabytes)
+        with ZipFile(file) as book:
+            assert book.testzip() is None
+            return book.getinfo(workbooks.SHEET_PART.format(1)).extract_version
+
+    assert zip_version(1) == zip_version(63) == zip_version(65)
 
 
 def test_a_folder_of_statements_becomes_a_folder_of_workbooks(spark, tmp_path, output):
@@ -232,7 +277,7 @@ def test_a_folder_of_statements_becomes_a_folder_of_workbooks(spark, tmp_path, o
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
     ledger = convert_folder(spark, str(tmp_path), output)
-    expected = [("_a.b.csv", None, "_a.b.xlsx"), ("cut.csv", "bad_quoting", None)]
+    expected = [("_a.b.csv", None, "files/run=1/_a.b.xlsx"), ("cut.csv", "bad_quoting", None)]
     assert rows(ledger, "file_name", "reason", "workbook") == expected
     (book,) = latest_files(spark, output).iterdir()
     assert worksheet(book, "mpal_stop") == [["reg_number", "mpal", "stops"], ["A", "1.5", "1"]]
@@ -241,10 +286,10 @@ def test_a_folder_of_statements_becomes_a_folder_of_workbooks(spark, tmp_path, o
 def test_a_history_is_stored_by_month_and_replaced_whole(spark, awkward_archive, output):
     histories.write_history(load_trip_history(spark, awkward_archive), output)
     assert Path(output, "history/run=1/month=2024-09-01").is_dir()
-    stored = histories.read_trip_history(spark, output)
+    stored = read_trip_history(spark, output)
     september = stored.where(F.col("month") == date(2024, 9, 1))
     histories.write_history(september, output)
-    assert rows(histories.read_trip_history(spark, output)) == rows(september) != rows(stored)
+    assert rows(read_trip_history(spark, output)) == rows(september) != rows(stored)
 
 
 def test_the_latest_good_save_wins_whatever_the_order_of_loads(spark, output):

@@ -1,8 +1,18 @@
-"""Which runs of an output count."""
+"""Which runs of an output count, and how much of them a load reads and rewrites."""
 
 import pytest
 
 from haulbook.sinks.runs import RunLog
+from haulbook.sinks.views import StoredView, View
+from tests.support import frame, rows
+
+FACTS = "key long, amount long"
+POSITIVE_SUMS = View(
+    ("key",),
+    FACTS,
+    FACTS,
+    lambda facts: facts.distinct().groupBy("key").sum("amount").toDF(*facts.columns).where("amount > 0"),
+)
 
 
 def test_an_output_without_runs_is_empty(spark, tmp_path):
@@ -25,3 +35,44 @@ def test_live_runs_reach_back_to_the_last_full_one_and_skip_failures(spark, tmp_
         pass
     assert [run.number for run in runs.live()] == [12, 10, 9]
     assert runs.last_name() == "load 10/10."
+
+
+def test_folding_recent_runs_rewrites_each_load_only_a_few_times(spark, tmp_path):
+    runs, loads_in, rewritten = RunLog(spark, str(tmp_path)), {}, 0
+    for _ in range(100):
+        with runs.new_run() as run:
+            loads_in[run.number] = 1
+        if len(runs.live()) > 4:
+            with (recent := runs.recent()).new_fold() as fold:
+                loads_in[fold.number] = sum(loads_in[run.number] for run in recent.live())
+            rewritten += loads_in[fold.number]
+    assert sum(loads_in[run.number] for run in runs.live()) == 100
+    assert len(runs.live()) <= 4 and rewritten < 500
+
+
+def test_a_small_load_opens_only_its_own_bucket_and_a_reader_no_facts(spark, tmp_path):
+    view = StoredView(spark, str(tmp_path), POSITIVE_SUMS)
+    view.facts_per_bucket = 1000
+    view.apply(spark.range(30_000).selectExpr("id AS key", "1 AS amount"))
+    load = frame(spark, FACTS, [(77, 5)])
+    assert len(list(tmp_path.glob("facts/run=1/bucket=*"))) == 32
+    assert len(view.facts_of(load).inputFiles()) == 1
+    view.apply(load)
+    assert rows(view.rows().where("key IN (77, 78)")) == [(77, 6), (78, 1)]
+    assert not any("facts" in file for file in view.rows().inputFiles())
+
+
+def test_a_fold_of_recent_runs_still_overrides_older_rows(spark, tmp_path):
+    view = StoredView(spark, str(tmp_path), POSITIVE_SUMS)
+    for _ in range(5):
+        with pytest.raises(OSError), view.runs.new_run():
+            raise OSError
+    view.apply(frame(spark, FACTS, [(1, 1), (2, 1), (3, 1)]))
+    view.compact()
+    for load in ([(1, -1)], [(2, 4)]):
+        view.apply(frame(spark, FACTS, load))
+    view.compact(only_recent=True)
+    assert [(run.first, run.number) for run in view.runs.live()] == [(8, 10), (1, 7)]
+    assert rows(view.rows()) == [(2, 5), (3, 1)]
+    view.apply(frame(spark, FACTS, [(2, 10)]))
+    assert rows(view.rows()) == [(2, 15), (3, 1)]

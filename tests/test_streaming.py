@@ -1,13 +1,15 @@
 """Streams under late, repeated and replayed input, stopped between all batches."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from haulbook.jobs.folders import folder_store
 from haulbook.jobs.uploads import upload_store, upload_summaries
+from haulbook.jobs.versions import FileVersions
 from haulbook.sources.tables import UPLOADS
 from haulbook.streaming import ingest, live_tables
 from haulbook.streaming.batches import StreamSetup
@@ -42,7 +44,30 @@ def feed(spark, setup):
 
 
 def land(spark, setup, source, data):
+    """Every file but the first looks 60 days old, as after a copy that keeps the time."""
+    earlier = set(Path(setup.landing).glob("*.parquet"))
     frame(spark, source.schema, data).coalesce(1).write.mode("append").parquet(setup.landing)
+    if earlier:
+        (file,) = set(Path(setup.landing).glob("*.parquet")) - earlier
+        backdate(file, 60)
+
+
+def backdate(file, days):
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+def save(setup, files, days_ago=0):
+    for name, text in files.items():
+        path = Path(setup.landing, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        backdate(path, days_ago)
+
+
+def forget_last_batch(setup):
+    last = max(int(file.name) for file in Path(setup.progress, "commits").glob("[0-9]*"))
+    for record in Path(setup.progress, "commits").glob(f"*{last}*"):
+        record.unlink()
 
 
 def test_late_lines_move_replace_and_void_trips(feed):
@@ -73,8 +98,7 @@ def test_the_register_counts_a_page_once_and_survives_a_crash_and_a_replay(spark
     assert rows(stored.rows()) == after
 
     files = set(Path(setup.output).rglob("*"))
-    for record_of_last_batch in Path(setup.progress, "commits").glob("*1*"):
-        record_of_last_batch.unlink()
+    forget_last_batch(setup)
     table.start(spark, setup).awaitTermination()
     assert set(Path(setup.output).rglob("*")) == files
 
@@ -120,11 +144,69 @@ def test_an_upload_that_comes_again_is_not_written_again(spark, setup):
     assert rows(spark.read.parquet(f"{setup.output}/rejects"), "upload_id") == [(2,)]
 
 
-def test_landing_csv_files_become_bundles(spark, setup):
-    files = {"acme/a 1%.csv": csv_text(one_trip("A", 1)), "acme/b.csv": "1,5", "loose.csv": "x"}
-    Path(setup.landing, "acme").mkdir(parents=True)
-    for name, text in files.items():
-        Path(setup.landing, name).write_text(text)
+def test_every_landed_file_is_answered_and_a_new_save_replaces_its_bundle(spark, setup):
+    good = csv_text(one_trip("A", 1))
+    save(setup, {"acme/a 1%.csv": good, "acme/b.csv": "1,5", "acme/empty.csv": "", "a.txt": good})
+    ingest.ingest_files(spark, setup).awaitTermination()
+    save(setup, dict.fromkeys(["acme/b.csv", "loose.csv", "_old/.deep/_c.csv"], good), days_ago=60)
     ingest.ingest_files(spark, setup).awaitTermination()
-    ledger = rows(folder_store(spark, setup.output).ledger(), "carrier", "report_name", "status")
-    assert ledger == [("acme", "a 1%", "ok"), ("acme", "b", "unreadable")]
+    ingest.ingest_files(spark, setup).awaitTermination()
+
+    store = ingest.landed_file_store(spark, setup.output)
+    assert len(store.runs.live()) == 2
+    assert rows(store.ledger(), "path", "status") == [
+        ("_old/.deep/_c.csv", "ok"),
+        ("a.txt", "not_csv"),
+        ("acme/a 1%.csv", "ok"),
+        ("acme/b.csv", "ok"),
+        ("acme/empty.csv", "unreadable"),
+        ("loose.csv", "ok"),
+    ]
+
+
+def test_only_a_later_good_upload_replaces_a_workbook(spark, setup):
+    first = [upload(1, one_trip("A", 1)), upload(2, one_trip("B", 2), "b.csv")]
+    first.append(upload(3, one_trip("C", 3), carrier=None))
+    later = [
+        upload(4, one_trip("A", 4), minute=5),
+        upload(5, one_trip("A", "broken"), minute=9),
+        upload(6, one_trip("B", 6), "b.csv", minute=-5),
+        upload(7, [], None),
+    ]
+    for data in (first, later + first):
+        land(spark, setup, UPLOADS, data)
+        ingest.deliver_upload_workbooks(spark, setup).awaitTermination()
+    files = set(Path(setup.output).rglob("*"))
+    forget_last_batch(setup)
+    ingest.deliver_upload_workbooks(spark, setup).awaitTermination()
+    assert set(Path(setup.output).rglob("*")) == files
+
+    versions = FileVersions(spark, setup.output)
+    versions.compact()
+    assert rows(versions.rows(), "upload_id", "status", "current_upload_id", "workbook") == [
+        (1, "ok", 4, None),
+        (2, "ok", 2, "files/run=1/2/b_processed.xlsx"),
+        (3, "ok", 3, "files/run=1/3/2025_04_processed.xlsx"),
+        (4, "ok", 4, "files/run=2/4/2025_04_processed.xlsx"),
+        (5, "bad_number", 4, None),
+        (6, "ok", 2, None),
+        (7, "no_file", None, None),
+    ]
+    assert rows(versions.trips(), "upload_id", "mpal") == [(2, 2), (3, 3), (4, 4)]
+
+
+def test_a_file_saved_over_an_earlier_one_is_a_new_version(spark, setup):
+    save(setup, {"acme/may.csv": csv_text(one_trip("A", 1)), "acme/empty.csv": ""}, days_ago=1)
+    ingest.deliver_file_workbooks(spark, setup).awaitTermination()
+    save(setup, {"acme/may.csv": csv_text(one_trip("A", 2))})
+    with crash_after_writing("trips"):
+        ingest.deliver_file_workbooks(spark, setup).awaitTermination()
+    ingest.deliver_file_workbooks(spark, setup).awaitTermination()
+
+    versions = FileVersions(spark, setup.output)
+    ledger = [("empty.csv", "unreadable"), ("may.csv", "ok"), ("may.csv", "ok")]
+    assert rows(versions.rows(), "file_name", "status") == ledger
+    assert rows(versions.trips(), "mpal") == [(2,)]
+    (book,) = versions.workbooks().collect()
+    assert (book.carrier, book.workbook_name) == ("acme", "may_processed.xlsx")
+    assert Path(setup.output, book.workbook).is_file()
