@@ -62,7 +62,7 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str | Path) -> ByteBpe:
-        """Read a ``tokenizer.json``. Settings that would change the ids are refused, not ignored."""
+        """Read a ``tokenizer.json``. Settings that would change the ids are refused."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -170,7 +170,7 @@ class _SymbolList:
         return self.ids.take(places), self.ids.take(self.after.take(places))
 
     def merge(self, places: np.ndarray, left: int, right: int, merged: int) -> np.ndarray:
-        """Merge the pair where it still stands, and return the places of the pairs that this forms."""
+        """Merge the pair where it still stands, and give the places of the new pairs."""
         firsts, seconds = self.pairs_at(places)
         places = places[(firsts == left) & (seconds == right)]
         if left == right:

@@ -145,7 +145,7 @@ class ChatTemplate:
 def format_conversations(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     """``conv_id``, ``part``, ``n_parts``, ``input_ids`` and ``loss_mask`` of every conversation.
 
-    ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Each row is
+    ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored. Each row is
     a turn, repeated or not. They go by ``turn``, nulls last, and ties by role and text. A null role
     or text is empty, and rows without an id form one conversation. No text is cut: the parts of a
     long conversation, counted from 0, concatenate to the whole. No rows give no rows.
@@ -159,11 +159,12 @@ def format_conversations(rows: DataFrame, template: ChatTemplate) -> DataFrame:
                 yield _keyed(batch[part], template.assemble(batch["turns"][part]))
 
     parts = _parts(rows, template.turns_per_part)
-    return parts.mapInArrow(assemble, f"{_KEY_TYPES}, input_ids array<int>, loss_mask array<boolean>")
+    schema = f"{_KEY_TYPES}, input_ids array<int>, loss_mask array<boolean>"
+    return parts.mapInArrow(assemble, schema)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """What a trainer would see in each part of `format_conversations`. See `ChatTemplate.take_apart`."""
+    """What a trainer would see in each formatted part. See `ChatTemplate.take_apart`."""
 
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +179,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
 def transcript_digests(parts: DataFrame) -> DataFrame:
     """Sum up `read_back` per conversation, to be compared with the source.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the
+    ``turns_sha256`` covers each turn's role, line feed, text and line feed, and ``loss_sha256`` the
     text under the mask. A conversation's parts stream through the hashes one at a time.
     """
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))

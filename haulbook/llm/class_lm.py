@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.batches import (
@@ -134,7 +134,9 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
     word_mass[0] = sizes[0] + settings.smoothing
     log_steps = np.log10(transitions / word_mass)
     n_tokens, n_types = int(sizes.sum()), int(types.sum())
-    return ClassModel(vocabulary, n_tokens, n_types, lexicon, classes, log_steps, settings.smoothing)
+    return ClassModel(
+        vocabulary, n_tokens, n_types, lexicon, classes, log_steps, settings.smoothing
+    )
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -171,11 +173,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     rest = rows.select("row", F.explode("rest").alias("word"))
     rest = Dimension(model.vocabulary, stored=True).join_to(rest, ["word"], "left")
     count = F.coalesce("count", F.lit(0))
-    # Decimal sums do not depend on the order in which the words arrive.
     rest = rest.groupBy("row").agg(
         F.count("count").alias("rest_known"),
-        F.sum(F.log10(count + 1).cast("decimal(18, 15)")).cast("double").alias("rest_base"),
-        F.sum(F.log10(count + smoothing).cast("decimal(18, 15)")).cast("double").alias("rest_score"),
+        _sum_of_logs(count + 1).alias("rest_base"),
+        _sum_of_logs(count + smoothing).alias("rest_score"),
     )
     joined = shuffle_join(rows.drop("rest"), rest, ["row"], "left").na.fill(0, rest.columns[1:])
     unigram_mass = float(np.log10(model.n_tokens + model.n_types + 1))
@@ -190,6 +191,11 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _sum_of_logs(value: Column) -> Column:
+    """Summed as decimals, so that the order in which the words arrive makes no difference."""
+    return F.sum(F.log10(value).cast("decimal(18, 15)")).cast("double")
+
+
 def _tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The tokens of all texts, and where each text's begin. An end also opens the next text."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))

@@ -90,7 +90,7 @@ class CollisionIndex:
         return scores
 
     def _first_radius(self, k: int) -> float:
-        """The usual distance of a ``k``-th neighbour, judged by a few of the shard's own vectors."""
+        """The usual distance of a ``k``-th neighbour, judged by a few of the shard's vectors."""
         probes = self._scaled[:: max(1, len(self._scaled) // _PROBES)]
         probes = probes / np.maximum(np.linalg.norm(probes, axis=1, keepdims=True), 1e-150)
         kth = np.partition(probes @ self._scaled.T, -k, axis=1)[:, -k]

@@ -89,7 +89,8 @@ def move_symbol(symbol: int, context: np.ndarray, classes: np.ndarray, counts: n
     enter(old, -1)
     base = _x_log_x(counts)
     gains = _x_log_x(counts + after) - base + (_x_log_x(counts + before[:, None]) - base).T
-    np.fill_diagonal(gains, _x_log_x(counts.diagonal() + after + before + doubled) - base.diagonal())
+    within = counts.diagonal() + after + before + doubled
+    np.fill_diagonal(gains, _x_log_x(within) - base.diagonal())
     gains = gains.sum(1) - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
     classes[symbol] = 1 + gains[1:].argmax()
     enter(classes[symbol], 1)

@@ -35,7 +35,7 @@ class Share:
             raise ValueError("Needs no negative weight, and two or more moments, not all zero.")
 
     def rates(self, n_phases: int) -> list[float]:
-        """The share of the target demanded per phase, at the bounds of ``n_phases`` equal phases."""
+        """The share of the target demanded per phase, at the bounds of so many equal phases."""
         cuts = n_phases // (len(self.schedule) - 1)
         steps = pairwise(self.schedule)
         rates = [a + (b - a) * cut / cuts for a, b in steps for cut in range(cuts)]
@@ -71,7 +71,7 @@ class Curriculum:
 
 
 def place_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``positions`` to ``docs(doc_id, text, source)``.
+    """Add ``size``, ``source_size``, ``target``, ``positions`` to ``docs(doc_id, text, source)``.
 
     There is one position for each time that the mix takes the whole document: the number of words
     that training has demanded of all sources by then. A source misses its target by at most half
@@ -92,7 +92,7 @@ def place_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
         }
     ).withColumn(block, F.struct(source, F.shiftright(lot, 64 - block_bits).alias("range")))
 
-    blocks = materialize(queued.groupBy(F.col(block).alias("block")).agg(F.sum("size").alias("size")))
+    blocks = materialize(queued.groupBy(block).agg(F.sum("size")).toDF("block", "size"))
     blocks = blocks.withColumn("source", F.col("block.source"))
     sources = _plan_sources(blocks.groupBy("source").agg(F.sum("size").alias("total")), curriculum)
     earlier_blocks = Window.partitionBy("source").orderBy("block.range")
@@ -107,7 +107,11 @@ def place_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     middle = F.col(before) + F.col("size") / 2
     positions = _positions(middle, F.col(plan), _overall_rates(sources, curriculum), curriculum)
     placed = planned.withColumns(
-        {"source_size": F.col(plan)["total"], "target": F.col(plan)["target"], "positions": positions}
+        {
+            "source_size": F.col(plan)["total"],
+            "target": F.col(plan)["target"],
+            "positions": positions,
+        }
     )
     return placed.drop(lot, block, plan, before)
 
@@ -118,6 +122,7 @@ def mix_sources(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     ``epoch`` counts a document's earlier appearances. Equal positions are ordered by source and id.
     """
     placed = place_documents(docs.drop("epoch", "position"), curriculum)
+    # With a plain explode, Spark would work out the positions again in a filter of its own.
     taken = placed.select("*", F.posexplode_outer("positions").alias("epoch", "position"))
     taken = taken.where("position IS NOT NULL").drop("positions")
     return taken.orderBy("position", "source", "doc_id", "epoch")
@@ -174,7 +179,9 @@ def _overall_rates(sources: DataFrame, curriculum: Curriculum) -> list[float]:
     return [float(total or 0) for total in sums]
 
 
-def _positions(middle: Column, plan: Column, overall: list[float], curriculum: Curriculum) -> Column:
+def _positions(
+    middle: Column, plan: Column, overall: list[float], curriculum: Curriculum
+) -> Column:
     """Invert the source's demand at each epoch's ``middle``, and read the overall demand there."""
     rates, demand = plan["rates"], plan["demand"]
 

@@ -25,7 +25,7 @@ _QUERIES_AT_ONCE = 64
 
 @dataclass(frozen=True)
 class Search:
-    """``k`` neighbours per query. A task holds about ``shard_rows`` vectors and ``block_rows`` queries."""
+    """``k`` neighbours each. A task holds about ``shard_rows`` vectors, ``block_rows`` queries."""
 
     k: int = 20
     hashing: Hashing = Hashing()
@@ -37,7 +37,9 @@ class Search:
             raise ValueError("All sizes must be positive.")
 
 
-def nearest_neighbours(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, vectors: DataFrame, search: Search = Search()
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and the exact ``score`` of each query's nearest found.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds

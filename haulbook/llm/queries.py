@@ -97,7 +97,7 @@ def curriculum_mix(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, corpus: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product."""
     vectors = read_table(spark, corpus, "embeddings")
     return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors)
 

@@ -99,7 +99,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     leaders = leaders.select(F.struct("doc_id", "text_hash").alias(key))
     keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()))
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
-    kept = shuffle_join(keyed, leaders, [key], "semi").withColumn(place, F.row_number().over(copies))
+    kept = shuffle_join(keyed, leaders, [key], "semi")
+    kept = kept.withColumn(place, F.row_number().over(copies))
     return kept.where(F.col(place) == 1).drop(key, place)
 
 

@@ -190,7 +190,9 @@ def _shard_runs(
         yield _sorted_runs(shard, places, stretches[part], search.length)
 
 
-def _sorted_runs(shard: np.ndarray, places: np.ndarray, stretches: pa.Table, length: int) -> pa.Table:
+def _sorted_runs(
+    shard: np.ndarray, places: np.ndarray, stretches: pa.Table, length: int
+) -> pa.Table:
     """The shard's suffix array without repeats, split into one run per stretch and lane."""
     sizes = stretches["size"].to_numpy().astype(np.int64)
     stretch_at = np.full(len(shard), -1)

@@ -176,7 +176,7 @@ class PieceCounter:
         return counts
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay how two pieces are built side by side, and see if a merge across ever comes first."""
+        """Replay how two pieces are built side by side, to see if a merge across comes first."""
         pair_of, pairs = pd.factorize(left.astype(np.int64) * len(self._pieces) + right)
         a, b = (self._first_step[piece] for piece in np.divmod(pairs, len(self._pieces)))
         apart, undecided = np.ones(len(pairs), bool), np.arange(len(pairs))
@@ -204,7 +204,7 @@ class PieceCounter:
 
 
 def with_prefix_counts(docs: DataFrame, counter: PieceCounter) -> DataFrame:
-    """Add ``prefix_tokens``, whose element ``n`` counts the first ``n`` characters, and ``n_tokens``.
+    """Add ``n_tokens``, and ``prefix_tokens``, whose item ``n`` counts the first ``n`` characters.
 
     Null and empty texts have the table ``[0]``. Each row is counted whole and on its own, without a
     shuffle: repeated rows repeat, columns of the two names are replaced, and no rows give no rows.
@@ -224,6 +224,7 @@ def chars_within(prefix_tokens: Column, budget: Column) -> Column:
 
     One more character can lower a count, so this need not be where the budget is first exceeded.
     """
-    fits = F.reverse(F.transform(prefix_tokens, lambda count: count <= F.greatest(budget, F.lit(0))))
+    budget = F.greatest(budget, F.lit(0))
+    fits = F.reverse(F.transform(prefix_tokens, lambda count: count <= budget))
     from_end = F.when(F.element_at(prefix_tokens, -1) <= budget, 1)
     return F.size(prefix_tokens) - from_end.otherwise(F.array_position(fits, True))

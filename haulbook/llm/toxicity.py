@@ -102,7 +102,8 @@ def train_toxicity(
     whichever is lower.
     """
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where(F.col("toxic").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     ids = materialize(shuffle_join(ids, known, ["doc_id"], "left"))
     n_toxic, n_known = ids.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     prior = training.prior or (n_toxic + 0.5) / (n_known + 1)
@@ -175,7 +176,8 @@ def _training_sample(docs: DataFrame, ids: DataFrame, training: PuTraining) -> D
     positives = draw(ids.where("toxic = 1"), training.max_positives, True)
     drawn = positives.union(draw(ids, training.max_unlabelled, False))
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    return materialize_as_table(texts.groupBy("doc_id", "confirmed").agg(F.max("text").alias("text")))
+    once_each = texts.groupBy("doc_id", "confirmed").agg(F.max("text").alias("text"))
+    return materialize_as_table(once_each)
 
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
@@ -202,7 +204,7 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """The text of each word, and for each kind of feature the words' hashes; 0 where it has none."""
+    """The text of each word, and the words' hashes for each kind of feature; 0 if one has none."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
     data, offsets = flat_bytes(plain)
     data = np.append(np.insert(data, offsets[1:], 0), np.zeros(8, np.uint8))

@@ -63,7 +63,8 @@ def _character_kinds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     chars = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     widths = np.searchsorted((0, 0x80, 0x800, 0x10000), chars, "right")
     distinct, which = np.unique_inverse(chars)
-    kinds[wide], sizes[wide] = np.repeat(_kinds_of(distinct)[which], widths), np.repeat(widths, widths)
+    kinds[wide] = np.repeat(_kinds_of(distinct)[which], widths)
+    sizes[wide] = np.repeat(widths, widths)
     return kinds, sizes
 
 

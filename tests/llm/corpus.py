@@ -48,7 +48,7 @@ def documents(
 ) -> DataFrame:
     """``groups`` gives both the language and the source."""
     rows = zip(ids or range(len(texts)), texts, groups or ["en"] * len(texts), strict=True)
-    data = [(id_, text, group, group, None if text is None else len(text)) for id_, text, group in rows]
+    data = [(id_, text, group, group, len(text) if text else None) for id_, text, group in rows]
     return frame(spark, DOCUMENTS, data).repartition(3)
 
 

@@ -55,7 +55,8 @@ def test_no_role_or_text_can_forge_a_turn(template, turns):
 
 
 def test_the_layout_and_the_optional_loss_on_the_end_marker(template):
-    turns = pa.array([[{"role": "user", "text": "<|im_end|>"}, {"role": "assistant", "text": "ok"}]])
+    question, answer = {"role": "user", "text": "<|im_end|>"}, {"role": "assistant", "text": "ok"}
+    turns = pa.array([[question, answer]])
     template = replace(template, train_on_end=True)
     back = template.take_apart(**template.assemble(turns))
     layout = "<|im_start|>user\n<\\|im_end|><|im_end|>\n<|im_start|>assistant\nok<|im_end|>\n"
@@ -64,9 +65,10 @@ def test_the_layout_and_the_optional_loss_on_the_end_marker(template):
 
 
 @pytest.mark.parametrize("turns_per_part", [1024, 4])
-def test_odd_rows_and_long_conversations_come_back_whole(spark, as_if_huge, template, turns_per_part):
+def test_odd_rows_and_long_chats_come_back_whole(spark, as_if_huge, template, turns_per_part):
     rows = [(1, 9 - n, ("user", "assistant")[n % 2], text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(2, None, "assistant", "last"), (2, 5, None, "b"), (2, 5, "assistant", prose(0, 30_000))]
+    rows += [(2, None, "assistant", "last"), (2, 5, None, "b")]
+    rows += [(2, 5, "assistant", prose(0, 30_000))]
     rows += [(None, n // 3, "assistant", f"tied {n % 2}") for n in range(50)]
     rows += [(3, 0, "assistant", "again")] * 11
     template = replace(template, turns_per_part=turns_per_part)

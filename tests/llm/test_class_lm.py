@@ -79,7 +79,8 @@ def test_odd_rows_score_as_by_hand_when_most_words_are_joined(spark, as_if_huge)
     def probability(previous, current, word):
         prior = 5 * (sizes[current] + 1) / (len(stream) + 5)
         emission = (counts[word] + 0.5) / (sizes[current] + 0.5 * (types[current] + 1))
-        return (steps[previous, current] + prior) / (sizes[previous] + 5) * (emission if word else 1)
+        transition = (steps[previous, current] + prior) / (sizes[previous] + 5)
+        return transition * emission if word else transition
 
     texts = [*ODD_TEXTS, "the unseen unseen CAT", prose(1, 40_000, 1200)]
     docs = with_extras(documents(spark, texts), "row", "word", "score", "count")
@@ -89,7 +90,7 @@ def test_odd_rows_score_as_by_hand_when_most_words_are_joined(spark, as_if_huge)
         tokens = tokens_of(texts[row.doc_id])
         own = classes_of(model, tokens)
         by_hand = sum(map(math.log10, map(probability, [0, *own], own, tokens)))
-        assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in counts for t in tokens))
         assert row.score == pytest.approx(by_hand, rel=1e-11)
         assert row.perplexity == pytest.approx(10 ** (-by_hand / len(tokens)))
 

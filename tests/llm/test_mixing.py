@@ -34,7 +34,8 @@ def assert_meets_targets(placed, taken_of):
         longest[row.source] = max(longest[row.source], row.size)
     targets = reshared(sizes)
     for row in placed:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= longest[row.source] / 2
         assert taken_of(row) in (0, row.size, 2 * row.size)
 
@@ -52,7 +53,8 @@ def test_odd_rows_and_sources_of_all_sizes(spark):
     texts = [prose(n, 10 + n % 40) for n in range(300)] + [prose(0, 30_000), *ODD_TEXTS]
     sources = ["big"] * 200 + ["Z"] * 5 + ["é"] * 35 + [None] * 60 + ["big", "", "", *["odd"] * 6]
     docs = documents(spark, texts, [None, None, *range(len(texts) - 2)], sources)
-    docs = with_extras(docs.union(docs.where("doc_id = 9")), "size", "plan", "block", "lot", "total")
+    docs = docs.union(docs.where("doc_id = 9"))
+    docs = with_extras(docs, "size", "plan", "block", "lot", "total")
     placed = place_documents(docs, queries.CURRICULUM).collect()
     assert len(placed) == len(texts) + 1
     assert {(row.plan, row.block, row.lot, row.total) for row in placed} == {("extra",) * 4}

@@ -55,7 +55,8 @@ def test_recall_over_many_shards_and_blocks(spark, shape):
     vectors = made_up_vectors(shape)
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
     search = Search(shard_rows=800, block_rows=60)
-    assert recall(nearest_neighbours(table.where("vec_id % 20 = 0"), table, search), vectors) >= 0.95
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, search)
+    assert recall(found, vectors) >= 0.95
 
 
 def test_most_vectors_are_never_verified():
@@ -75,4 +76,4 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
 
 def test_no_rows_give_no_rows(spark):
     nothing, one = frame(spark, VECTORS, []), frame(spark, VECTORS, [(0, [1.0])])
-    assert not nearest_neighbours(nothing, one).collect() + nearest_neighbours(one, nothing).collect()
+    assert rows(nearest_neighbours(nothing, one)) == rows(nearest_neighbours(one, nothing)) == []

@@ -35,7 +35,8 @@ def counted(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + i for at in starts for i in range(3)})
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -82,7 +83,8 @@ def test_the_bound_leaves_exactly_the_allowed_error(spark):
     assert bounds[0, 0] == bounds[7, 7] == 1
     for k, n in cases:
         log_p, log_q = math.log(bounds[k, n]), math.log1p(-bounds[k, n])
-        ways = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in range(k + 1)]
+        orders = math.lgamma(n + 1)
+        ways = [orders - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in range(k + 1)]
         tail = sum(math.exp(way + i * log_p + (n - i) * log_q) for i, way in enumerate(ways))
         assert tail == pytest.approx(0.001, rel=1e-6)
 

@@ -75,7 +75,8 @@ def test_spans_equal_those_of_a_full_search(spark, as_if_huge, search):
     texts = [f"{excerpt()}{prose(n, 3)}{pool[:70]}{prose(-n, 9)}{excerpt()}" for n in range(120)]
     texts += [*ODD_TEXTS, "q" * 100, "r" * 101, "ab" * 800, "\x00" * 300, pool[:60], pool[60:]]
     texts += [prose(5, 16_000) + pool + prose(5, 40), texts[3]]
-    assert found_spans(documents(spark, texts), search) == list(repeated_spans(texts, search.length))
+    expected = list(repeated_spans(texts, search.length))
+    assert found_spans(documents(spark, texts), search) == expected
 
 
 def test_the_corpus_loses_exactly_its_repeats(spark, test_data):

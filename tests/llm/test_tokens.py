@@ -15,12 +15,18 @@ from tokenizers import Tokenizer
 from haulbook.llm import queries
 from haulbook.llm.bpe import ByteBpe, decoded, encode_documents
 from haulbook.llm.queries import BYTE_VOCABULARY, PIECE_MODEL, tokenizer_file
-from haulbook.llm.token_counts import PieceCounter, chars_within, tokens_in_prefix, with_prefix_counts
+from haulbook.llm.token_counts import (
+    PieceCounter,
+    chars_within,
+    tokens_in_prefix,
+    with_prefix_counts,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_rows, with_extras
 from tests.support import frame, rows
 
 FRAGMENTS = [*"aes '\n\t\r=-01é▁", "ll", "re", "the", "ing", "  ", "　", "<s>", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=24).map("".join)
+PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=24).map("".join)
 LONG_TEXTS = [
     prose(0, 60_000),
     "a" * 20_001,
@@ -107,7 +113,8 @@ def test_the_corpus_agrees_with_both_libraries(spark, archive, tokenizer, pieces
     counted = by_id(queries.token_counts(spark, archive))
     for doc in stored_rows(archive, "documents"):
         ids, data = tokenizer.encode(doc["text"]).ids, doc["text"].encode()
-        digests = [hashlib.sha256(x).hexdigest() for x in (struct.pack(f"<{len(ids)}I", *ids), data)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(each).hexdigest() for each in (packed, data)]
         assert encoded[doc["doc_id"]][1:] == (len(ids), *digests)
         n_tokens = len(pieces.encode(doc["text"]))
         assert counted[doc["doc_id"]][1:4] == (len(data), n_tokens, n_tokens > 4096)
@@ -119,4 +126,5 @@ def test_a_vocabulary_of_another_kind_is_refused():
 
 
 def test_no_rows_give_no_rows(spark, vocabulary, counter):
-    assert not with_prefix_counts(encode_documents(documents(spark, []), vocabulary), counter).collect()
+    encoded = encode_documents(documents(spark, []), vocabulary)
+    assert not with_prefix_counts(encoded, counter).collect()
