@@ -289,8 +289,9 @@ def _parser() -> ArgumentParser:
     for command in (*of_files, import_csv, add(_import_uploads, "uploads", "output")):
         command.add_argument("--keep-first-record", dest="header", action="store_false")
 
-    of_wide = [add(run, "lines", "output") for run in (_wide_bundles, _wide_sheets, _wide_workbooks)]
-    of_wide += [add(_convert_wide, "folder", "output"), add(_convert_wide_uploads, "uploads", "output")]
+    of_wide = [add(job, "lines", "output") for job in (_wide_bundles, _wide_sheets)]
+    of_wide += [add(_wide_workbooks, "lines", "output"), add(_convert_wide, "folder", "output")]
+    of_wide.append(add(_convert_wide_uploads, "uploads", "output"))
     for wide in of_wide:
         for option in ("--first-day", "--last-day"):
             wide.add_argument(option, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")

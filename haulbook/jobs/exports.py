@@ -127,5 +127,6 @@ def _csv_field(cell: Column) -> Column:
 
 def _fits_a_workbook() -> Column:
     return F.forall(
-        sheet_sizes(), lambda size: (size["n_rows"] <= MAX_ROWS) & (size["n_columns"] <= MAX_COLUMNS)
+        sheet_sizes(),
+        lambda size: (size["n_rows"] <= MAX_ROWS) & (size["n_columns"] <= MAX_COLUMNS),
     )

@@ -47,7 +47,8 @@ def settle_months(
     files = Dimension(files.select("report_id", "carrier", "month"))
     disputes = materialize(disputed_deliveries(deliveries))
     months = settled_months(files.rows, trips, deliveries, disputes)
-    disputes = files.join_to(disputes, ["report_id"]).withColumn("bucket", _bucket(F.col("carrier")))
+    bucket = _bucket(F.col("carrier"))
+    disputes = files.join_to(disputes, ["report_id"]).withColumn("bucket", bucket)
     disputes = disputes.hint("rebalance", "bucket").sortWithinPartitions("bucket", "carrier")
     runs = RunLog(spark, output)
     with runs.new_run(replaces_all=True) as run:

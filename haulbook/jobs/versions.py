@@ -38,7 +38,8 @@ class FileVersions(StoredView):
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        view = View(("file",), _VERSION, f"{_VERSION}, current_upload_id long", _with_current_version)
+        ledger_schema = f"{_VERSION}, current_upload_id long"
+        view = View(("file",), _VERSION, ledger_schema, _with_current_version)
         super().__init__(spark, output, view)
 
     def unseen(self, uploads: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ class FileVersions(StoredView):
         return lookup(uploads, known, ["upload_id"], "anti")
 
     def add(self, intake: Intake, name: str = "") -> None:
-        """Write the workbooks, trips and ledger rows of `unseen` uploads, all at once or not at all."""
+        """Write the workbooks, trips and ledger rows of `unseen` uploads: all of them or none."""
         with self.runs.new_run(name=name) as run:
             trips, ledger = write_named_workbooks(run, intake, upload_path())
             run.write("trips", trips.select(*StructType.fromDDL(_TRIPS).names))

@@ -86,7 +86,8 @@ def _sum_over_blocks(
     amounts = {**sums, **totals}
 
     def before(level: str, *group: str) -> list[Column]:
-        earlier = Window.partitionBy(*group).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+        siblings = Window.partitionBy(*group).orderBy(level)
+        earlier = siblings.rowsBetween(Window.unboundedPreceding, -1)
         return [F.sum(name).over(earlier).alias(f"{level}_{name}") for name in sums]
 
     def summed_by(*levels: str) -> DataFrame:

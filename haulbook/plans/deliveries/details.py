@@ -94,8 +94,10 @@ def read_delivery_history(spark: SparkSession, output: str) -> DataFrame:
     return stored.select(*StructType.fromDDL(DELIVERY_HISTORY_SCHEMA).names)
 
 
-def load_delivery_history(spark: SparkSession, archive: str, stored: str | None = None) -> DataFrame:
-    """`delivery_history` of an archive folder, or the one ``stored`` for it, which reads no text."""
+def load_delivery_history(
+    spark: SparkSession, archive: str, stored: str | None = None
+) -> DataFrame:
+    """`delivery_history` of an archive, or the one ``stored`` for it, which reads no text."""
     if stored:
         return read_delivery_history(spark, stored)
     return delivery_history(SAVES.load(spark, archive), PAGES.load(spark, archive))

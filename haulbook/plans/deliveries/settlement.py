@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,9 @@ def settled_months(
     """
     reason, disputed = F.col("reason"), F.col("disputed")
     sums = [
-        trips.groupBy("report_id").agg(F.count("*").alias("n_trips"), total("amount").alias("amount")),
+        trips.groupBy("report_id").agg(
+            F.count("*").alias("n_trips"), total("amount").alias("amount")
+        ),
         deliveries.groupBy("report_id").agg(
             F.count("*").alias("n_deliveries"), total("kwota").alias("kwota")
         ),
@@ -55,7 +57,7 @@ def settled_months(
             F.sum(F.when(reason == OFF_TARIFF, disputed)).alias("rate_excess"),
         ),
     ]
-    months = reduce(lambda left, right: shuffle_join(left, right, ["report_id"], "left"), sums, files)
+    months = reduce(partial(shuffle_join, on=["report_id"], how="left"), sums, files)
     has_both = (F.col("n_trips") > 0) & (F.col("n_deliveries") > 0)
     return months.na.fill(0).select(
         "carrier",

@@ -44,8 +44,8 @@ def sheet_grids(trips: DataFrame, outline: Outline) -> DataFrame:
     vehicles = outline.reports.join_to(vehicles, REPORT, skewed_like=outline.vehicles)
     matrices = F.concat(
         _summary_cells(),
-        _vehicle_column(LOAD_SHEET, "texts", "by_text", lambda day: plain_number(day["mpal"]), TEXT),
-        _vehicle_column(STOPS_SHEET, "dates", "by_date", lambda day: day["stops"], DATE),
+        _vehicle_column(LOAD_SHEET, "texts", "by_text", lambda day: plain_number(day.mpal), TEXT),
+        _vehicle_column(STOPS_SHEET, "dates", "by_date", lambda day: day.stops, DATE),
         _check_row(),
     )
     parts = [_emit(vehicles, matrices), *_load_list_grid(trips, outline.reports)]
@@ -123,11 +123,15 @@ def _vehicle_column(
     is_last = (number == F.col("n_vehicles")) | (column_no % CELLS_PER_FRAGMENT == 0)
     shown = F.filter(own_days, lambda day: F.array_contains(axis, day["day"]))
     (corner,) = _headings(sheet, "date")
+
+    def on_day(day: Column, *content: Column | int | str | None) -> Column:
+        return _cell(sheet, _row(day), *content)
+
     return F.concat(
         F.array(F.when(number == 1, corner), _cell(sheet, _row(), column_no, F.col("reg_number"))),
-        F.transform(_if(number == 1, axis), lambda day: _cell(sheet, _row(day), 1, day, label_kind)),
-        F.transform(shown, lambda day: _cell(sheet, _row(day["day"]), column_no, figure(day), NUMBER)),
-        F.transform(_if(is_last, axis), lambda day: _cell(sheet, _row(day), column_no, None)),
+        F.transform(_if(number == 1, axis), lambda day: on_day(day, 1, day, label_kind)),
+        F.transform(shown, lambda day: on_day(day["day"], column_no, figure(day), NUMBER)),
+        F.transform(_if(is_last, axis), lambda day: on_day(day, column_no, None)),
     )
 
 

@@ -47,7 +47,7 @@ class Intake:
     def of_files(
         cls, files: DataFrame, root: str, keys: Sequence[str], header: bool = True, width: int = 1
     ) -> Intake:
-        """The listed ``files`` below ``root``, identified by ``keys``; the roster keeps their columns.
+        """The listed ``files`` below ``root``, told apart by ``keys``, with all their columns.
 
         ``files`` must be cheap to read again. Those not named ``.csv`` are refused unread.
         """
@@ -55,7 +55,8 @@ class Intake:
         pieces = read_csv_files(files.where(refused.isNull()), root, width)
         pieces = materialize(pieces.withColumn("records", F.transform("records", _marker_field)))
         unreadable = F.col("reason").isNotNull()
-        faults = Dimension(pieces.where(unreadable).groupBy(*keys).agg(F.min("reason").alias("reason")))
+        reasons = pieces.where(unreadable).groupBy(*keys).agg(F.min("reason").alias("reason"))
+        faults = Dimension(reasons)
         roster = faults.join_to(files, keys, "left").withColumns(
             {
                 "status": F.coalesce(refused, F.when(unreadable, UNREADABLE)),

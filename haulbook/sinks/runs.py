@@ -31,7 +31,7 @@ _MARKER = re.compile(r"(?P<number>\d+)\.(?P<state>started|full|part|fold)\.?(?P<
 
 @dataclass(frozen=True)
 class Run:
-    """One attempt to write to an output. It stands for the runs from ``first`` to its ``number``."""
+    """One attempt to write to an output, standing for the runs from ``first`` to its ``number``."""
 
     number: int
     output: str
@@ -167,7 +167,7 @@ class Store(ABC):
         self.runs = RunLog(spark, output)
 
     def compact(self, *, only_recent: bool = False) -> None:
-        """Fold the live runs, or the `RunLog.recent` ones, into one. Their tables are then unused."""
+        """Fold the live runs, or the `RunLog.recent` ones, into one that is read instead."""
         folded = copy.copy(self)
         folded.runs = self.runs.recent() if only_recent else self.runs
         with folded.runs.new_fold() as run:

@@ -20,7 +20,9 @@ from haulbook.plans.reports.bundle import CHECK_SHEET, SHEETS, STOPS_SHEET, SUMM
 from haulbook.sinks.workbooks import SHEET_PART
 from haulbook.storage import open_in_task, qualified
 
-_CELLS = pa.schema({"upload_id": "int64", "sheet": "string", "column_no": "int32", "value": "string"})
+_CELLS = pa.schema(
+    {"upload_id": "int64", "sheet": "string", "column_no": "int32", "value": "string"}
+)
 _BATCH_CELLS = 50_000
 
 

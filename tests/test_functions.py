@@ -170,7 +170,7 @@ def test_damaged_deliveries_give_the_groups_of_the_plain_pattern(check):
 
     matches = {line: pattern.search(line) for line in (damaged() for _ in range(40_000))}
     assert 0.2 < sum(map(bool, matches.values())) / len(matches) < 0.8
-    cases = {line: list(match.groups("")) if match else [""] * 15 for line, match in matches.items()}
+    cases = {line: list(m.groups("")) if m else [""] * 15 for line, m in matches.items()}
     check(delivery_line.delivery_match, cases)
 
 
@@ -178,8 +178,9 @@ def test_no_run_of_spaces_stalls_the_delivery_pattern(check):
     gap, fields = " " * 5000, delivery(7).split()
     padded = [" ".join([*fields[:at], gap, *fields[at:]]) for at in range(len(fields))]
     padded.append(gap.join(fields))
-    notes = [f"12 palet 34{filler}rampa {nr} 1/2" for nr in ("", "7" * 15) for filler in (gap, " a" * 999)]
+    fillers = gap, " a" * 999
+    notes = [f"12 palet 34{filler}rampa {nr} 1/2" for nr in ("", "7" * 15) for filler in fillers]
     broken = [line.replace("950", "?") for line in padded]
     started = time.monotonic()
-    check(delivery_line.is_delivery, dict.fromkeys(padded, True) | dict.fromkeys(notes + broken, False))
+    check(delivery_line.is_delivery, {line: line in padded for line in padded + notes + broken})
     assert time.monotonic() - started < 10

@@ -208,7 +208,8 @@ def test_a_workbook_on_a_calendar_shows_exactly_its_days(spark, output):
     lines = statements(spark, {1: one_trip("B", 1, "2024-09-02") + one_trip("A", 2, "2024-10-01")})
     exports.export_workbooks(lines, output, WIDE, (date(2024, 9, 1), date(2024, 9, 2)))
     book = latest_files(spark, output) / "1.xlsx"
-    assert worksheet(book, "stops") == [["date", "A", "B"], ["45536", "0", "0"], ["45537", "0", "1"]]
+    expected = [["date", "A", "B"], ["45536", "0", "0"], ["45537", "0", "1"]]
+    assert worksheet(book, "stops") == expected
     with ZipFile(book) as parts:
         styles = ElementTree.fromstring(parts.read("xl/styles.xml"))
         day = ElementTree.fromstring(parts.read("xl/worksheets/sheet4.xml"))[0][1][0]

@@ -11,7 +11,7 @@ POSITIVE_SUMS = View(
     ("key",),
     FACTS,
     FACTS,
-    lambda facts: facts.distinct().groupBy("key").sum("amount").toDF(*facts.columns).where("amount > 0"),
+    lambda facts: facts.groupBy("key").sum("amount").toDF(*facts.columns).where("amount > 0"),
 )
 
 

@@ -35,7 +35,8 @@ def shuffles(result):
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
     plan = explain(result._jdf.queryExecution(), "formatted")
     ran = re.findall(r" Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
-    return [re.search(rf"\({n}\) Exchange\nInput (.*)\nArguments: (.*)", plan).groups() for n in ran]
+    details = r"\({}\) Exchange\nInput (.*)\nArguments: (.*)"
+    return [re.search(details.format(node), plan).groups() for node in ran]
 
 
 @pytest.mark.parametrize("rules", [STANDARD, CORRECTED], ids=["standard", "corrected"])
@@ -87,7 +88,8 @@ def test_one_huge_report_is_filled_by_many_tasks(spark):
 
 
 def test_the_summaries_of_a_report_with_wide_gaps_spread_over_many_tasks(spark):
-    lines = spark.range(200_000).selectExpr("id div 999999 AS report_id", "id * 1000000 AS line_no", "id")
+    columns = "id div 999999 AS report_id", "id * 1000000 AS line_no", "id"
+    lines = spark.range(200_000).selectExpr(*columns)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         summaries = fill._entering_values(LINE_ORDER.split(lines), LINE_ORDER, ["id"], [], None)
         per_task = rows(summaries.groupBy(F.spark_partition_id()).count(), "count")
