@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +130,24 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return docs.withColumn("token_ids", encode(F.make_valid_utf8(text_or_empty())))
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """`encode_documents`, adding also ``round_trips``: whether the ids decode to the text.
+
+    Both steps run in one Python worker, where adding `decoded` would keep two busy per task.
+    """
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        fields = {"token_ids": ids, "round_trips": pc.equal(vocabulary.decode(ids), texts)}
+        return pa.record_batch(fields).to_struct_array()
+
+    both = unused_name(docs, "both")
+    encode = text_udf(round_trip, "token_ids array<int>, round_trips boolean", _ENCODING_BYTES)
+    encoded = docs.withColumn(both, encode(F.make_valid_utf8(text_or_empty())))
+    results = {name: F.col(both)[name] for name in ("token_ids", "round_trips")}
+    return encoded.withColumns(results).drop(both)
+
+
 def decoded(token_ids: Column, vocabulary: ByteBpe) -> Column:
     """The text that a column of ids stands for. See `concatenate_strings`."""
 
