@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.bpe import ByteBpe, decoded, encode_documents
-from haulbook.llm.columns import text_or_empty
+from haulbook.llm.bpe import ByteBpe, encode_and_verify
 from haulbook.llm.mixing import mix_sources
 from haulbook.llm.quality import drop_low_quality
 from haulbook.llm.queries import BYTE_VOCABULARY, CURRICULUM, read_table, tokenizer_file
@@ -47,13 +46,9 @@ def mix_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text. A null text has no tokens."""
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))
-    return encode_documents(docs, vocabulary).select(
-        "doc_id",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decoded(F.col("token_ids"), vocabulary) == text_or_empty()).alias("round_trips"),
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    encoded = encode_and_verify(docs, vocabulary)
+    return encoded.select("doc_id", "source", "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [
