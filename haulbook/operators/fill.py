@@ -52,8 +52,7 @@ class RowOrder:
 
     def block(self, spark: SparkSession) -> Column:
         """The number of the current row's block, which never falls as the position rises."""
-        rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        steps = max(1, rows // self.rows_per_step)
+        steps = max(1, block_rows(spark) // self.rows_per_step)
         return F.expr(f"coalesce(`{self.position[0]}` div {steps}, 0)")
 
     def split(self, rows: DataFrame) -> DataFrame:
@@ -66,6 +65,11 @@ class RowOrder:
         return keyed.withColumn(BLOCK, self.block(rows.sparkSession)).repartition(*self.keys, BLOCK)
 
 
+def block_rows(spark: SparkSession) -> int:
+    """How many rows one window may hold."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def with_section(summaries: DataFrame) -> DataFrame:
     """Add the ``_section`` of each block: a run of about half a million block numbers."""
     return summaries.withColumn(SECTION, F.shiftright(BLOCK, _SECTION_BITS))

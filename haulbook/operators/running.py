@@ -6,14 +6,15 @@ more than one block of rows, one section of blocks, or one row per section.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from haulbook.functions.numbers import TOTAL_TYPE
-from haulbook.operators.fill import BLOCK, SECTION, RowOrder, with_section
+from haulbook.operators.fill import BLOCK, SECTION, RowOrder, block_rows, with_section
 from haulbook.operators.joins import shuffle_join
 from haulbook.workspace import materialize
 
@@ -23,15 +24,25 @@ def running_sums(
     order: RowOrder,
     sums: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``sums`` up to and including each row, and ``totals`` over its whole group.
 
-    The amounts are whole numbers or decimals. ``rows`` is read twice, so it should be cheap, or
-    come from `RowOrder.split`.
+    The amounts are whole numbers or decimals. ``rows`` is read several times, so it should be cheap
+    or come from `RowOrder.split`. If the ``largest_group`` is known to fit one block, it is read
+    once.
     """
+    keys, totals, spark = order.keys, totals or {}, rows.sparkSession
+    if largest_group is not None and largest_group <= block_rows(spark):
+        overall = {name: F.sum(of).over(Window.partitionBy(*keys)) for name, of in totals.items()}
+        return _sum_within(rows, keys, order.position, sums).withColumns(overall)
     if BLOCK not in rows.columns:
-        rows = rows.withColumn(BLOCK, order.block(rows.sparkSession))
-    return _sum_over_blocks(rows, order.keys, order.position, sums, totals or {})
+        rows = rows.withColumn(BLOCK, order.block(spark))
+    inner = _offsets(with_section(rows), [*keys, SECTION], BLOCK, sums, {})
+    outer = _offsets(with_section(rows), keys, SECTION, sums, totals)
+    offsets = shuffle_join(inner, outer, [*keys, SECTION])
+    summed = _sum_within(rows, [*keys, BLOCK], order.position, sums)
+    return _add_offsets(shuffle_join(summed, offsets, [*keys, BLOCK]), sums, [SECTION, BLOCK])
 
 
 def sorted_running_sums(
@@ -43,14 +54,16 @@ def sorted_running_sums(
 ) -> DataFrame:
     """Like `running_sums` for any sort order without ties; no ``keys`` means one group.
 
-    The blocks are the partitions of a range shuffle. Their bounds are sampled, so they are
-    materialized once for both readers.
+    The blocks are the partitions of a range shuffle, so they are few and need no sections. Their
+    bounds are sampled, so they are materialized once for both readers.
     """
     ranges = rows.repartitionByRange(*keys, *sort).withColumn(BLOCK, F.spark_partition_id())
     if not keys:
         ranges, keys = ranges.withColumn("_everything", F.lit(True)), ["_everything"]
-    summed = _sum_over_blocks(materialize(ranges), keys, sort, sums, totals or {})
-    return summed.drop("_everything")
+    ranges = materialize(ranges)
+    summed = _sum_within(ranges, [*keys, BLOCK], sort, sums)
+    summed = shuffle_join(summed, _offsets(ranges, keys, BLOCK, sums, totals or {}), [*keys, BLOCK])
+    return _add_offsets(summed, sums, [BLOCK]).drop("_everything")
 
 
 def ranked(
@@ -73,38 +86,43 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias(name))
 
 
-def _sum_over_blocks(
-    blocks: DataFrame,
-    keys: Sequence[str],
-    sort: Sequence[Column | str],
-    sums: Mapping[str, Column],
-    totals: Mapping[str, Column],
+def _sum_within(
+    rows: DataFrame, group: Sequence[str], sort: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    block_keys = [*keys, BLOCK]
-    within = Window.partitionBy(*block_keys).orderBy(*sort)
+    within = Window.partitionBy(*group).orderBy(*sort)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    amounts = {**sums, **totals}
-
-    def before(level: str, *group: str) -> list[Column]:
-        siblings = Window.partitionBy(*group).orderBy(level)
-        earlier = siblings.rowsBetween(Window.unboundedPreceding, -1)
-        return [F.sum(name).over(earlier).alias(f"{level}_{name}") for name in sums]
+    summed = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in sums.items()})
+    # Adding two decimals of full precision would round off their last digit.
+    decimals = [name for name in sums if isinstance(summed.schema[name].dataType, DecimalType)]
+    return summed.withColumns({name: F.col(name).cast(TOTAL_TYPE) for name in decimals})
 
-    def summed_by(*levels: str) -> DataFrame:
-        groups = with_section(blocks).groupBy(*keys, *levels)
-        return groups.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
 
-    overall = [F.sum(name).over(Window.partitionBy(*keys)).alias(name) for name in totals]
-    outer = summed_by(SECTION).select(*keys, SECTION, *before(SECTION, *keys), *overall)
-    inner = summed_by(SECTION, BLOCK).select(*block_keys, SECTION, *before(BLOCK, *keys, SECTION))
-    offsets = shuffle_join(inner, outer, [*keys, SECTION])
-
-    summed = blocks.withColumns({name: F.sum(amount).over(so_far) for name, amount in sums.items()})
-    summed = shuffle_join(summed, offsets, block_keys)
-    for name in sums:
-        # Adding two decimals of full precision would round off their last digit.
-        exact = TOTAL_TYPE if isinstance(summed.schema[name].dataType, DecimalType) else "long"
-        parts = [f"{level}_{name}" for level in (SECTION, BLOCK)]
-        offset = sum(F.coalesce(part, F.lit(0)).cast(exact) for part in parts)
-        summed = summed.withColumn(name, F.col(name).cast(exact) + offset.cast(exact)).drop(*parts)
-    return summed.drop(BLOCK, SECTION)
+def _offsets(
+    rows: DataFrame,
+    group: Sequence[str],
+    level: str,
+    sums: Mapping[str, Column],
+    totals: Mapping[str, Column],
+) -> DataFrame:
+    """For each value of ``level`` in a group, the ``sums`` before it and the group's ``totals``."""
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+    amounts = [F.sum(amount).alias(name) for name, amount in {**sums, **totals}.items()]
+    return (
+        rows.groupBy(*group, level)
+        .agg(*amounts)
+        .select(
+            *group,
+            level,
+            *[F.sum(name).over(earlier).alias(f"{level}_{name}") for name in sums],
+            *[F.sum(name).over(whole).alias(name) for name in totals],
+        )
+    )
+
+
+def _add_offsets(summed: DataFrame, names: Iterable[str], levels: Sequence[str]) -> DataFrame:
+    for name, level in product(names, levels):
+        exact, offset = summed.schema[name].dataType, f"{level}_{name}"
+        total = F.col(name) + F.coalesce(offset, F.lit(0)).cast(exact)
+        summed = summed.withColumn(name, total.cast(exact)).drop(offset)
+    return summed.drop(*levels)

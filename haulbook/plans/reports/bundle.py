@@ -114,7 +114,7 @@ def sheet_cells(
     )
     matrices = axes.select(*order.keys, F.explode(cells).alias("cell")).where("cell IS NOT NULL")
     load = _cell(LOAD_LIST_SHEET, F.col("mpal"), F.col("date_text"), load_heading(F.col("slot")))
-    loads = load_slots(trips, order).select(*order.keys, load.alias("cell"))
+    loads = load_slots(trips, order, outline.longest_list).select(*order.keys, load.alias("cell"))
     return matrices.unionByName(loads).select(*order.keys, "cell.*")
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from haulbook.functions.colors import count_color
 from haulbook.functions.numbers import plain_number
 from haulbook.operators.expansion import explode_range
-from haulbook.operators.joins import Dimension
 from haulbook.operators.running import ranked
 from haulbook.plans.reports.bundle import (
     CHECK_SHEET,
@@ -48,7 +47,7 @@ def sheet_grids(trips: DataFrame, outline: Outline) -> DataFrame:
         _vehicle_column(STOPS_SHEET, "dates", "by_date", lambda day: day.stops, DATE),
         _check_row(),
     )
-    parts = [_emit(vehicles, matrices), *_load_list_grid(trips, outline.reports)]
+    parts = [_emit(vehicles, matrices), *_load_list_grid(trips, outline)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -159,7 +158,7 @@ def _check_row() -> Column:
     )
 
 
-def _load_list_grid(trips: DataFrame, reports: Dimension) -> list[DataFrame]:
+def _load_list_grid(trips: DataFrame, outline: Outline) -> list[DataFrame]:
     vehicle, date_text, slot = F.col("reg_number"), F.col("date_text"), F.col("slot")
     row = _row(vehicle, date_text)
     labels = [_cell(LOAD_LIST_SHEET, row, 1, vehicle), _cell(LOAD_LIST_SHEET, row, 2, date_text)]
@@ -168,8 +167,9 @@ def _load_list_grid(trips: DataFrame, reports: Dimension) -> list[DataFrame]:
     blanks = F.when(slot == F.col("n_loads"), F.col("longest") - slot).otherwise(0)
     load = _cell(LOAD_LIST_SHEET, row, slot + 2, plain_number(F.col("mpal")), NUMBER)
     load = load.withField("blanks_after", blanks.cast("int"))
-    longest = reports.narrowed(reports.rows.select("report_id", "longest"))
-    loads = longest.join_to(load_slots(trips), REPORT, skewed_like=trips)
+    longest = outline.reports.narrowed(outline.reports.rows.select("report_id", "longest"))
+    loads = load_slots(trips, longest=outline.longest_list)
+    loads = longest.join_to(loads, REPORT, skewed_like=trips)
     slots = explode_range(longest.rows, F.lit(1), F.col("longest"), "slot")
     return [
         _emit(slots, F.array(heading, *[F.when(slot == 1, cell) for cell in corner])),

@@ -17,11 +17,16 @@ from haulbook.plans.statements.trips import VEHICLE_DAY
 from haulbook.sources.tables import LINE_ORDER
 
 
-def load_slots(trips: DataFrame, order: RowOrder = LINE_ORDER) -> DataFrame:
-    """Every load with its ``slot`` in its list, from 1, and the list's length ``n_loads``."""
+def load_slots(
+    trips: DataFrame, order: RowOrder = LINE_ORDER, longest: int | None = None
+) -> DataFrame:
+    """Every load with its ``slot`` in its list, from 1, and the list's length ``n_loads``.
+
+    Knowing the ``longest`` list may save shuffles, and changes no row.
+    """
     by_list = order.keyed_by(*order.keys, *VEHICLE_DAY)
     loads = trips.select(*by_list.keys, *order.position, "mpal")
-    slots = running_sums(loads, by_list, {"slot": F.lit(1)}, {"n_loads": F.lit(1)})
+    slots = running_sums(loads, by_list, {"slot": F.lit(1)}, {"n_loads": F.lit(1)}, longest)
     return slots.select(*by_list.keys, "slot", "mpal", "n_loads")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import Dimension
 from haulbook.plans.reports.matrices import calendar_days
 from haulbook.plans.reports.totals import REPORT, load_and_stops
-from haulbook.workspace import materialize
+from haulbook.workspace import materialize_measured
 
 Calendar = tuple[date, date]
 
@@ -30,10 +30,12 @@ class Outline:
             n_records)`` for its date texts, and ``by_date`` of ``(day, stops)`` for its dates.
         reports: Each one's sorted ``texts`` and ``dates``, ``n_vehicles``, the number of its load
             lists, ``n_lists``, and the length of the ``longest``.
+        longest_list: The greatest such length of any report.
     """
 
     vehicles: DataFrame
     reports: Dimension
+    longest_list: int
 
     @classmethod
     def of(
@@ -43,7 +45,7 @@ class Outline:
         vehicle, n_records = [*keys, "reg_number"], F.count("*").alias("n_records")
         of_text = F.struct(F.col("date_text").alias("day"), "mpal", "n_records")
         of_date = F.struct(F.col("trip_date").alias("day"), "stops")
-        vehicles = materialize(
+        vehicles = (
             trips.groupBy(*vehicle, "trip_date", "date_text")
             .agg(*load_and_stops(), n_records)
             .repartition(*vehicle)
@@ -56,6 +58,8 @@ class Outline:
                 *load_and_stops(),
             )
         )
+        longest = F.max(F.array_max("by_text.n_records")).alias("longest")
+        vehicles, (longest_list,) = materialize_measured(vehicles, longest)
         days = vehicles.select(*keys, F.posexplode(F.arrays_zip("by_text", "by_date")))
         driven = F.sort_array(F.collect_set("col.by_date.day"))
         reports = days.groupBy(*keys).agg(
@@ -65,4 +69,4 @@ class Outline:
             F.count("*").alias("n_lists"),
             F.max("col.by_text.n_records").alias("longest"),
         )
-        return cls(vehicles, Dimension(reports))
+        return cls(vehicles, Dimension(reports), longest_list or 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,12 +50,14 @@ class BundleStore(Store):
         as many buckets as its size calls for, and sorted by report within the files. A huge
         report spans many files of its bucket.
         """
-        ledger = run.write_and_read("ledger", bundle.ledger)
+        size = Observation()
+        ledger = bundle.ledger.observe(size, F.sum("n_trips").alias("n_trips"))
+        ledger = run.write_and_read("ledger", ledger)
         run.write("rejects", ledger.where(F.col("status") != OK))
         trips = bundle.trips.select(*StructType.fromDDL(self._trip_schema).names)
         run.write("trips", trips.sortWithinPartitions(*self.keys, "line_no"))
 
-        n_buckets = 1 + (ledger.agg(F.sum("n_trips")).first()[0] or 0) // self.trips_per_bucket
+        n_buckets = 1 + (size.get["n_trips"] or 0) // self.trips_per_bucket
         cells = bundle.cells.withColumn("buckets", F.lit(n_buckets))
         cells = cells.withColumn("bucket", _bucket(self.keys))
         if n_buckets > 1:
