@@ -54,7 +54,7 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     folder = tempfile.TemporaryDirectory(prefix="haulbook-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
