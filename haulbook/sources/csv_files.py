@@ -68,17 +68,20 @@ def _cut_between_records(
     flips = F.count_if(from_outside & ~from_inside).over(earlier)
     decided = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
     starts_inside = F.coalesce(F.last(decided, True).over(earlier), F.lit(0)) + F.col("flips")
+    ends_inside = F.when(F.col("starts_inside"), from_inside).otherwise(from_outside)
     pieces = (
         read_text(chunks)
         .withColumn("from_outside", ends_inside_quotes(text))
         .withColumn("from_inside", ends_inside_quotes(F.concat(F.lit('"'), text)))
         .withColumn("flips", flips)
         .withColumn("starts_inside", starts_inside % 2 == 1)
+        .withColumn("unclosed", F.max_by(ends_inside, start).over(Window.partitionBy("path")))
         .where(~F.col("starts_inside"))
-        .select(*files.columns, "start")
     )
+    # A quote that never closes would make one piece of the rest, whose start shows the fault.
+    last_stop = F.when(F.col("unclosed"), F.col("stop")).otherwise(F.col("size"))
     next_start = F.lead("start").over(Window.partitionBy("path").orderBy("start"))
-    pieces = pieces.withColumn("stop", F.coalesce(next_start, "size"))
+    pieces = pieces.select(*files.columns, "start", F.coalesce(next_start, last_stop).alias("stop"))
 
     counted = read_text(pieces).withColumn("n_records", F.size(csv_records(text)))
     records_before = F.coalesce(F.sum("n_records").over(earlier), F.lit(0))

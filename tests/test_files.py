@@ -13,6 +13,7 @@ from haulbook.jobs.imports import import_csv_files
 from haulbook.session import overridden
 from haulbook.sinks import large_files
 from haulbook.sinks.files import text_encoder, write_csv_files, write_text_files
+from haulbook.sources import csv_files
 from haulbook.sources.csv_files import PIECE_BYTES_SETTING, read_csv_files
 from haulbook.sources.csv_records import one_column_lines
 from haulbook.sources.files import list_files
@@ -67,6 +68,19 @@ def test_unreadable_files_are_listed_and_give_no_lines(spark, tmp_path, as_if_hu
     assert dict(rows(verdicts, "file_name", "reason")) == {n: why for n, (_, why) in files.items()}
 
 
+def test_an_unclosed_quote_does_not_put_the_rest_of_a_file_into_one_task(
+    spark, tmp_path, as_if_huge, monkeypatch
+):
+    (tmp_path / "cut.csv").write_text("title\n" * 50 + '"' + "Razem\n" * 1000)
+    read, asked = csv_files.read_line_ranges, []
+    monkeypatch.setattr(
+        csv_files, "read_line_ranges", lambda *args: asked.append(args[0]) or read(*args)
+    )
+    pieces = read_csv_files(list_files(spark, str(tmp_path)), str(tmp_path))
+    assert rows(pieces.where("reason IS NOT NULL"), "reason") == [("bad_quoting",)]
+    assert all(stop - start < 200 for start, stop in rows(asked[-1], "start", "stop"))
+
+
 def test_wide_files_are_padded_with_nulls(spark, tmp_path):
     (tmp_path / "a.csv").write_text("," * 14 + '\nx,,"1,5"\n' + "," * 14 + "z")
     lines, _ = import_csv_files(spark, str(tmp_path), str(tmp_path / "out"), wide=True)
