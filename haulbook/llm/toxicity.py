@@ -51,7 +51,7 @@ class PuTraining:
     max_positives: int = 8_000
     max_unlabelled: int = 24_000
     max_features: int = 512
-    penalty: float = 1e-4
+    penalty: float = 2e-5
     steps: int = 400
     learning_rate: float = 0.1
 
