@@ -43,10 +43,10 @@ DELIVERY_PATTERN = (
 
 # Names may hold spaces, so that pattern can share out a run of them in a great many ways. This one
 # gives the same groups, and tries only the ways that could come first: a name starts after the
-# white space, or else is made of its last spaces, and it gives back no more spaces than it must.
+# white space, or else is made of its last spaces, and it gives back no more than it must.
 _SAFE_PATTERN = (
-    r"(\d{2,5}+)(?:\s++|(?>\s+(?= \s)))([L]+)(?! \s)\s++(\d{2,5}+)(?=[^/]*?\d{15})"
-    r"(?:\s++|(?>\s+(?= \s))|(?>\s+(?= \s+? \s)))([L]+)(?!   \s)"
+    r"(\d{2,5}+)(?:\s++|(?>\s+(?= \s)))([L]+)(?! \s)\s++(\d{2,5}+)"
+    r"(?:\s++|(?>\s+(?= \s))|(?>\s+(?= \s+? \s)))([L]+)(?!   \s| ++[[L]&&[^ ]]++ ++[L])"
     r"(?:\s++|(?>\s+(?= \s)))([L0-9&.]+)(?! \s)"
     r"\s++(\d{15})\s++(\d++(?:,\d++)?)\s++(\d++)(?:\s++(\w++)(?:\s++(\d++))?|\s)"
     r"\s++([\d,]++)\s*+/\s++([\d,]++)\s++\d\s+([\d,]++)?\s+(\d++)?\s+(\d++)?"

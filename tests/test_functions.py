@@ -159,7 +159,7 @@ def test_the_shortest_possible_delivery_is_not_filtered_out(check):
 def test_damaged_deliveries_give_the_groups_of_the_plain_pattern(check):
     pattern = re.compile(delivery_line.DELIVERY_PATTERN.replace("L", rf"A-Za-z{POLISH_LETTERS}\- "))
     rng, fields = random.Random(0), delivery(7).split()
-    strays = ["", "", "", "", "a b", "c\td", "7", "x 12 y", "&.", "1,", "٣٣", "/", "9" * 15, "ö"]
+    strays = ["", "", "", "", "a b c", "c\td", "7", "x 12 y", "&.", "1,", "٣٣", "/", "9" * 15, "ö"]
 
     def damaged():
         rate = rng.choice([0.05, 0.3, 0.7])
@@ -174,11 +174,11 @@ def test_damaged_deliveries_give_the_groups_of_the_plain_pattern(check):
     check(delivery_line.delivery_match, cases)
 
 
-def test_no_run_of_spaces_stalls_the_delivery_pattern(check):
+def test_no_run_of_spaces_or_words_stalls_the_delivery_pattern(check):
     gap, fields = " " * 5000, delivery(7).split()
     padded = [" ".join([*fields[:at], gap, *fields[at:]]) for at in range(len(fields))]
     padded.append(gap.join(fields))
-    fillers = gap, " a" * 999
+    fillers = gap, " a" * 50_000
     notes = [f"12 palet 34{filler}rampa {nr} 1/2" for nr in ("", "7" * 15) for filler in fillers]
     broken = [line.replace("950", "?") for line in padded]
     started = time.monotonic()
