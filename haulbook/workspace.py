@@ -8,8 +8,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from haulbook.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -43,13 +47,16 @@ def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, for the state of a loop that joins it with itself.
+    """Like `materialize`, for bulky results and for the state of a loop that joins it with itself.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen
     steps that number has millions of digits and planning stalls. A table starts from its true size.
+
+    The shuffle files behind the table are freed at once, not at some later garbage collection.
     """
     folder = scratch_folder(frame.sparkSession, "step")
-    frame.write.parquet(folder)
+    with overridden(frame.sparkSession, {_FREE_SHUFFLES_SETTING: "true"}):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
