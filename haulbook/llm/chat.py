@@ -230,7 +230,7 @@ def _parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
         )
         parted = long.join_to(parted, ["key"], "anti").unionByName(cut)
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    grouped = parted.repartition("key", "part").groupBy("key", "part", "n_parts").agg(in_order)
+    grouped = parted.groupBy("key", "part", "n_parts").agg(in_order)
     return grouped.select("key.conv_id", "part", "n_parts", "turns")
 
 
