@@ -7,20 +7,22 @@ task. Each block of queries visits each shard, and the shards' best few are merg
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.batches import list_lengths, ranges, runs
 from haulbook.llm.collision_index import CollisionIndex, Hashing
+from haulbook.operators.joins import shuffle_join
 from haulbook.workspace import materialize_as_table
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 64
+_EVERY_VECTOR_COLLIDES = Hashing(projections=1, slack=4)
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ def nearest_neighbours(
         "shard": math.ceil(vectors.count() / search.shard_rows) or 1,
     }
 
-    def dealt(rows: DataFrame, one_of: str, all_of: str):
+    def dealt(rows: DataFrame, one_of: str, all_of: str) -> GroupedData:
         own = F.pmod(F.xxhash64("vec_id"), F.lit(sizes[one_of])).cast("int")
         each = F.explode(F.sequence(F.lit(0), F.lit(sizes[all_of] - 1)))
         cells = rows.select("*", own.alias(one_of), each.alias(all_of))
@@ -71,6 +73,19 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= search.k)
 
 
+def measure_recall(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> float:
+    """The share of the true neighbours that ``search`` finds; 1 if there are none.
+
+    It verifies every pair for comparison, so give it a sample of the queries.
+    """
+    exhaustive = replace(search, hashing=_EVERY_VECTOR_COLLIDES)
+    pair = ["query_id", "vec_id"]
+    true = nearest_neighbours(queries, vectors, exhaustive).select(*pair)
+    both = shuffle_join(true, nearest_neighbours(queries, vectors, search), pair, "left")
+    n_found, n_true = both.agg(F.count("rank"), F.count("*")).first()
+    return n_found / n_true if n_true else 1.0
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     non_zero = F.exists("embedding", lambda value: value != 0)

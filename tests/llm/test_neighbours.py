@@ -8,7 +8,7 @@ import pytest
 
 from haulbook.llm import queries
 from haulbook.llm.collision_index import CollisionIndex, Hashing
-from haulbook.llm.neighbours import Search, nearest_neighbours
+from haulbook.llm.neighbours import Search, measure_recall, nearest_neighbours
 from tests.llm.corpus import stored_rows, with_extras
 from tests.support import frame, rows
 
@@ -59,6 +59,14 @@ def test_recall_over_many_shards_and_blocks(spark, shape):
     assert recall(found, vectors) >= 0.95
 
 
+def test_the_recall_of_a_careless_search_is_measured(spark):
+    vectors = made_up_vectors("copies")
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    arguments = table.where("vec_id % 20 = 0"), table, Search(hashing=Hashing(32, slack=-1))
+    expected = recall(nearest_neighbours(*arguments), vectors)
+    assert measure_recall(*arguments) == pytest.approx(expected) and expected < 0.9
+
+
 def test_most_vectors_are_never_verified():
     vectors = made_up_vectors("clusters")
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
