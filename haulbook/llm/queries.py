@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import SLICE_BYTES, list_lengths, slices
+from haulbook.llm.batches import list_lengths
 from haulbook.llm.bpe import ByteBpe, encode_documents
 from haulbook.llm.chat import ChatTemplate, format_conversations, read_back, transcript_digests
 from haulbook.llm.class_lm import score_texts, train_class_model
@@ -165,15 +166,20 @@ def _held_out(remainder: int, of: int) -> Column:
 
 
 def _token_digests(token_ids: Column, vocabulary: ByteBpe) -> Column:
-    """``n_tokens``, and the SHA-256 of the ids as little-endian words and of their decoded text."""
-
-    def digest(ids: pa.Array) -> pa.Array:
-        lengths = list_lengths(ids)
-        packed = (one.values.to_numpy().astype("<u4") for one in ids)
-        parts = (vocabulary.decode(ids[part]) for part in slices(4 * lengths, SLICE_BYTES))
-        texts = (text.as_py().encode() for part in parts for text in part)
-        digests = [[hashlib.sha256(one).hexdigest() for one in each] for each in (packed, texts)]
-        columns = [pa.array(lengths), *[pa.array(each, pa.string()) for each in digests]]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+    """``n_tokens``, and the SHA-256 of the ids as little-endian words and of their decoded text.
+
+    It takes an iterator, like the encoder, so that Spark runs both in one Python worker.
+    """
+
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            packed = (one.values.to_numpy().astype("<u4") for one in ids)
+            texts = (text.as_py().encode() for text in vocabulary.decode(ids))
+            fields = {
+                "n_tokens": list_lengths(ids),
+                "ids_sha256": [hashlib.sha256(one).hexdigest() for one in packed],
+                "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in texts],
+            }
+            yield pa.record_batch(fields).to_struct_array()
 
     return F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(token_ids)
