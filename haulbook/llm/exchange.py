@@ -21,7 +21,7 @@ from haulbook.workspace import materialize
 PAIR_ROWS = "bucket long, other array<int>, count array<long>"
 
 _SHARDS = 12
-_BUFFER_BYTES = 32 << 20
+_BUFFER_BYTES = 12 << 20
 _LEAST_GAIN = 1e-3
 
 
