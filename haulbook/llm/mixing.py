@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.columns import let, shuffle_partitions, text_or_empty, unused_name, words
-from haulbook.operators.joins import shuffle_join
-from haulbook.operators.running import ranked
-from haulbook.workspace import materialize
+from haulbook.operators.joins import lookup, shuffle_join
+from haulbook.operators.running import ranked, sorted_running_sums
+from haulbook.workspace import materialize, materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,28 @@ def mix_sources(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     return taken.orderBy("position", "source", "doc_id", "epoch")
 
 
+def with_sequence_no(sequence: DataFrame) -> DataFrame:
+    """Add ``sequence_no``: each row's place, from 0, in the order in which it was saved as Parquet.
+
+    Spark reads the largest files first, so a saved `mix_sources` comes back out of order. The
+    names of the part files and the rows' places in them still tell that order. Rows that come from
+    no file are saved first. A column of the new name is replaced, and no rows give no rows.
+    """
+    sequence = sequence.drop("sequence_no")
+    try:
+        origin = sequence.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_sequence_no(materialize_as_table(sequence))
+    file, start = unused_name(sequence, "file"), unused_name(sequence, "start")
+    located = sequence.withColumns({file: origin["file_path"], "sequence_no": origin["row_index"]})
+    files = located.groupBy(file).agg((F.max("sequence_no") + 1).alias("n_rows"))
+    # Part numbers beyond 99999 make longer names.
+    files = sorted_running_sums(files, [], [F.length(file), file], {"through": F.col("n_rows")})
+    starts = files.select(file, (F.col("through") - F.col("n_rows")).alias(start))
+    numbered = lookup(located, starts, [file])
+    return numbered.withColumn("sequence_no", F.col(start) + F.col("sequence_no")).drop(file, start)
+
+
 def _integral(rates: Sequence[float]) -> list[float]:
     """The area under a piecewise linear rate up to each phase bound."""
     return list(accumulate(((a + b) / 2 for a, b in pairwise(rates)), initial=0.0))

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from haulbook.llm import queries
-from haulbook.llm.mixing import Curriculum, Share, mix_sources, place_documents
+from haulbook.llm.mixing import Curriculum, Share, mix_sources, place_documents, with_sequence_no
 from haulbook.session import overridden
+from haulbook.workspace import materialize_as_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_rows, with_extras, words_of
 from tests.support import AS_IF_HUGE, rows
 
@@ -83,5 +84,14 @@ def test_a_budget_beyond_all_sources_takes_every_epoch(spark):
     assert rows(mixed, "doc_id", "epoch") == [(id_, epoch) for id_ in (0, 1) for epoch in range(3)]
 
 
+@pytest.mark.parametrize("saved", [True, False])
+def test_rows_are_numbered_as_saved_although_later_files_are_read_first(spark, saved):
+    growing = spark.range(200, numPartitions=5).selectExpr("id", "sequence(0, id * 9) AS filler")
+    growing = with_extras(growing, "file", "start", "sequence_no", "_metadata")
+    numbered = with_sequence_no(materialize_as_table(growing) if saved else growing)
+    expected = [(n, n, "extra", "extra", "extra") for n in range(200)]
+    assert rows(numbered, "sequence_no", "id", "file", "start", "_metadata") == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix_sources(documents(spark, []), queries.CURRICULUM).isEmpty()
