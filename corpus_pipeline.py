@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.bpe import ByteBpe, encode_and_verify
-from haulbook.llm.mixing import mix_sources
+from haulbook.llm.mixing import mix_sources, with_sequence_no
 from haulbook.llm.quality import drop_low_quality
 from haulbook.llm.queries import BYTE_VOCABULARY, CURRICULUM, read_table, tokenizer_file
 from haulbook.llm.simhash import SimHash, drop_near_duplicates
@@ -44,11 +44,15 @@ def mix_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and whether they decode to its text. A null text has no tokens."""
+    """Each row's ``token_ids``, and whether they decode to its text. A null text has no tokens.
+
+    ``sequence_no`` is the row's place in training, which reading Parquet back would not keep.
+    """
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    encoded = encode_and_verify(docs, vocabulary)
-    return encoded.select("doc_id", "source", "token_ids", n_tokens, "round_trips")
+    sequence = with_sequence_no(docs.select("doc_id", "source", "text"))
+    encoded = encode_and_verify(sequence, vocabulary)
+    return encoded.select("doc_id", "source", "token_ids", n_tokens, "round_trips", "sequence_no")
 
 
 STAGES = [
