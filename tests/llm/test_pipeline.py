@@ -34,6 +34,14 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path):
     assert rows(encoded, "doc_id", "round_trips") == [(*id_, True) for id_ in rows(mixed, "doc_id")]
 
 
+def test_the_tokens_keep_the_order_of_the_curriculum(spark, as_if_huge, tmp_path):
+    docs = documents(spark, [prose(n, 5 + n % 40) for n in range(300)], groups="abc" * 100)
+    mixed = corpus_pipeline.mix_curriculum(spark, docs, str(tmp_path))
+    encoded = corpus_pipeline.tokenize(spark, materialize_as_table(mixed), str(tmp_path))
+    in_order = [row.doc_id for row in mixed.collect()]
+    assert rows(encoded, "sequence_no", "doc_id") == list(enumerate(in_order))
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     corpus = corpus_without_labels(spark, tmp_path)
     texts = [*ODD_TEXTS, prose(0, 30_000), prose(1, 70), prose(1, 70), prose(2, 70)]
