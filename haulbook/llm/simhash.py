@@ -78,12 +78,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     without an id links too but names no component, so a group of only such rows has a null name.
     Other columns are ignored, and no rows give no rows.
     """
-    fingerprints = fingerprint(text_or_empty(), settings.shingle_words).alias("fingerprint")
-    rows = materialize_as_table(docs.select("doc_id", fingerprints, _text_hash()))
-    points = materialize_as_table(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    links = link_fingerprints(points.select("fingerprint"), settings)
-    points = materialize_as_table(with_components(points, "fingerprint", links))
-    names = points.groupBy("component").agg(F.min("least").alias("component_id"))
+    rows = _fingerprinted(docs, settings)
+    points = _linked_points(rows, settings)
+    names = points.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = lookup(points, names, ["component"]).select("fingerprint", "component_id")
     return lookup(rows, named, ["fingerprint"]).select(*rows.columns, "component_id")
 
@@ -91,12 +88,12 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of ``docs`` for each of the `near_duplicate_groups`: the one that names it.
 
-    All columns are kept. Where a group's rows have no id, or share the smallest, each distinct
-    text among those stays once.
+    All columns are kept. Where a group's rows have no id, or share the smallest, the text with the
+    lowest hash stays. No rows give no rows.
     """
     key, place = unused_name(docs, "row_key"), unused_name(docs, "place")
-    leaders = near_duplicate_groups(docs, settings).where("doc_id <=> component_id")
-    leaders = leaders.select(F.struct("doc_id", "text_hash").alias(key))
+    groups = _linked_points(_fingerprinted(docs, settings), settings).groupBy("component")
+    leaders = groups.agg(F.min("first").dropFields("unnamed").alias(key)).select(key)
     keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()))
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
     kept = shuffle_join(keyed, leaders, [key], "semi")
@@ -124,6 +121,19 @@ def link_fingerprints(points: DataFrame, settings: SimHash = SimHash()) -> DataF
     return tiles.sortWithinPartitions("anchor", "tile").mapInArrow(compare, "a long, b long")
 
 
+def _fingerprinted(docs: DataFrame, settings: SimHash) -> DataFrame:
+    fingerprints = fingerprint(text_or_empty(), settings.shingle_words).alias("fingerprint")
+    return materialize_as_table(docs.select("doc_id", fingerprints, _text_hash()))
+
+
+def _linked_points(rows: DataFrame, settings: SimHash) -> DataFrame:
+    """Each distinct fingerprint's ``component``, and its ``first`` row by id, nulls last."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    points = materialize_as_table(rows.groupBy("fingerprint").agg(F.min(row).alias("first")))
+    links = link_fingerprints(points.select("fingerprint"), settings)
+    return materialize_as_table(with_components(points, "fingerprint", links))
+
+
 def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 

@@ -98,5 +98,11 @@ def test_one_row_of_each_group_stays(spark, as_if_huge):
     assert rows(kept, "doc_id", "text") == [(None, other), (2, None), (5, text)]
 
 
+def test_different_texts_under_one_id_or_none_still_leave_one_row_a_group(spark):
+    texts = [cased(prose(seed, 60)) for seed in range(4) for cased in (str.lower, str.upper)]
+    kept = drop_near_duplicates(documents(spark, texts, ids=[7] * 4 + [None] * 4))
+    assert sorted(row.text.lower() for row in kept.collect()) == sorted(texts[::2])
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
