@@ -75,7 +75,8 @@ class Dimension:
         if how == "semi":
             facts = self.thin_out(facts, on)
         heavy = _heavy_keys(facts if skewed_like is None else skewed_like, on)
-        fact_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
+        hashable = [name for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+        fact_salt = F.pmod(F.xxhash64(*hashable), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
         facts = _salted(facts, on, heavy, F.when(F.col("_salts") > 1, fact_salt).otherwise(0))
         dimension = _salted(self.rows, on, heavy, every_salt)

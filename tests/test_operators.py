@@ -145,3 +145,9 @@ def test_shortest_paths_prefer_fewer_hops_and_survive_cycles_of_no_length(spark)
     edges = frame(spark, "node string, next string, length long", data)
     expected = [("a", 1, 1), ("b", 2, 1), ("c", 2, 2), ("d", 3, 3), ("s", 0, 0)]
     assert rows(shortest_paths(edges, frame(spark, "node string", [("s",)]))) == expected
+
+
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(spark, as_if_huge):
+    facts = spark.range(600).selectExpr("0L AS key", "id", "map('id', id) AS tags")
+    joined = lookup(facts, frame(spark, "key long, name string", [(0, "hot")]), ["key"])
+    assert rows(joined, "id", "tags.id", "name") == [(n, n, "hot") for n in range(600)]
