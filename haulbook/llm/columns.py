@@ -43,6 +43,15 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def anonymised(frame: DataFrame, *kept: str) -> DataFrame:
+    """``frame`` with all but the ``kept`` columns named by their place; ``toDF`` names them back.
+
+    Such names clash with no working column, and hold no dot that Spark would read as a path.
+    """
+    places = enumerate(frame.columns)
+    return frame.toDF(*[name if name.lower() in kept else f"column_{at}" for at, name in places])
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many partitions a shuffle of ``frame`` has."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.llm.columns import let, shuffle_partitions, text_or_empty, unused_name, words
+from haulbook.llm.columns import (
+    anonymised,
+    let,
+    shuffle_partitions,
+    text_or_empty,
+    unused_name,
+    words,
+)
 from haulbook.operators.joins import lookup, shuffle_join
 from haulbook.operators.running import ranked, sorted_running_sums
 from haulbook.workspace import materialize, materialize_as_table
@@ -141,14 +148,14 @@ def with_sequence_no(sequence: DataFrame) -> DataFrame:
         origin = sequence.metadataColumn("_metadata")
     except AnalysisException:
         return with_sequence_no(materialize_as_table(sequence))
-    file, start = unused_name(sequence, "file"), unused_name(sequence, "start")
-    located = sequence.withColumns({file: origin["file_path"], "sequence_no": origin["row_index"]})
-    files = located.groupBy(file).agg((F.max("sequence_no") + 1).alias("n_rows"))
+    places = {"file": origin["file_path"], "row": origin["row_index"]}
+    located = anonymised(sequence).withColumns(places)
+    files = located.groupBy("file").agg((F.max("row") + 1).alias("n_rows"))
     # Part numbers beyond 99999 make longer names.
-    files = sorted_running_sums(files, [], [F.length(file), file], {"through": F.col("n_rows")})
-    starts = files.select(file, (F.col("through") - F.col("n_rows")).alias(start))
-    numbered = lookup(located, starts, [file])
-    return numbered.withColumn("sequence_no", F.col(start) + F.col("sequence_no")).drop(file, start)
+    files = sorted_running_sums(files, [], [F.length("file"), "file"], {"through": F.col("n_rows")})
+    starts = files.select("file", (F.col("through") - F.col("n_rows")).alias("start"))
+    numbered = lookup(located, starts, ["file"]).withColumn("row", F.col("start") + F.col("row"))
+    return numbered.drop("file", "start").toDF(*sequence.columns, "sequence_no")
 
 
 def _integral(rates: Sequence[float]) -> list[float]:

@@ -35,7 +35,7 @@ from haulbook.llm.batches import (
     runs,
     slices,
 )
-from haulbook.llm.columns import let, unused_name
+from haulbook.llm.columns import anonymised, let, unused_name
 from haulbook.llm.stretches import MAX_WINDOWS, contested_stretches, window_hashes
 from haulbook.llm.suffix_array import MAX_SHARD_BYTES, first_occurrences, merge_runs
 from haulbook.operators.joins import lookup, shuffle_join
@@ -77,18 +77,18 @@ def with_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch())
     Rows equal in id and text are one document and get the same spans. Different texts under one
     id are ordered by their hash. A long text is spread over shards. No rows give no rows.
     """
-    origin, contested, first = (unused_name(docs, n) for n in ("origin", "contested", "first"))
-    version = F.hash("text").alias("version")
-    keyed = docs.withColumn(origin, F.struct(F.col("doc_id").cast("long").alias("doc_id"), version))
-    texts = keyed.select(f"{origin}.*", "text").where("doc_id IS NOT NULL")
+    docs = docs.drop("repeated_spans")
+    origin = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
+    keyed = anonymised(docs, "doc_id", "text").withColumn("origin", origin)
+    texts = keyed.select("origin.*", "text").where("doc_id IS NOT NULL")
     stretches = _per_document(_with_lanes(texts, search), "start", "size", "anchor", "lanes")
-    marked = shuffle_join(keyed, stretches.toDF(origin, contested), [origin], "left")
+    marked = shuffle_join(keyed, stretches.toDF("origin", "contested"), ["origin"], "left")
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = (
             shard
             for batch in batches
-            for shard in _shard_runs(batch[origin], batch["text"], batch[contested], search)
+            for shard in _shard_runs(batch["origin"], batch["text"], batch["contested"], search)
         )
         for table in gathered(shards, _COMBINER_BYTES):
             table = table.sort_by([(name, "ascending") for name in _RUN_ORDER])
@@ -103,14 +103,14 @@ def with_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch())
     shard_runs = marked.sortWithinPartitions(origin).mapInArrow(sort_shards, _RUNS)
     met = shard_runs.repartition("key").sortWithinPartitions(*_RUN_ORDER)
     firsts = met.mapInArrow(merge_shards, "doc_id long, version int, start int, size int")
-    firsts = _per_document(firsts, "start", "size").toDF(origin, first)
+    firsts = _per_document(firsts, "start", "size").toDF("origin", "first")
 
     def spans(contested_windows: pa.Array, first_windows: pa.Array) -> pa.Array:
         return _covered_spans(contested_windows, first_windows, search.length)
 
-    judged = shuffle_join(marked, firsts, [origin], "left")
-    judged = judged.withColumn("repeated_spans", F.arrow_udf(spans, _SPANS)(contested, first))
-    return judged.drop(origin, contested, first)
+    judged = shuffle_join(marked, firsts, ["origin"], "left")
+    judged = judged.withColumn("repeated_spans", F.arrow_udf(spans, _SPANS)("contested", "first"))
+    return judged.drop("origin", "contested", "first").toDF(*docs.columns, "repeated_spans")
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
