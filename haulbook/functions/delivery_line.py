@@ -9,6 +9,7 @@ weight, the amount, the cost centre and the account.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -44,14 +45,25 @@ DELIVERY_PATTERN = (
 # Names may hold spaces, so that pattern can share out a run of them in a great many ways. This one
 # gives the same groups, and tries only the ways that could come first: a name starts after the
 # white space, or else is made of its last spaces, and it gives back no more than it must.
-_SAFE_PATTERN = (
+_HEAD = (
     r"(\d{2,5}+)(?:\s++|(?>\s+(?= \s)))([L]+)(?! \s)\s++(\d{2,5}+)"
     r"(?:\s++|(?>\s+(?= \s))|(?>\s+(?= \s+? \s)))([L]+)(?!   \s| ++[[L]&&[^ ]]++ ++[L])"
-    r"(?:\s++|(?>\s+(?= \s)))([L0-9&.]+)(?! \s)"
-    r"\s++(\d{15})\s++(\d++(?:,\d++)?)\s++(\d++)(?:\s++(\w++)(?:\s++(\d++))?|\s)"
+    r"(?:\s++|(?>\s+(?= \s)))([L0-9&.]+)(?! \s)\s++"
+)
+_TAIL = (
+    r"(\d{15})\s++(\d++(?:,\d++)?)\s++(\d++)(?:\s++(\w++)(?:\s++(\d++))?|\s)"
     r"\s++([\d,]++)\s*+/\s++([\d,]++)\s++\d\s+([\d,]++)?\s+(\d++)?\s+(\d++)?"
 )
 
+# A head lies within one run of the characters that it may hold, and every number in that run could
+# begin it. Far from the line's end, a run is therefore searched only if it leads to a tail.
+_IN_HEAD = r"[L0-9&.\d\s]"
+_UNCAPTURED_TAIL = re.sub(r"\((?!\?)", "(?:", _TAIL)
+_SAFE_PATTERN = (
+    rf"(?<!{_IN_HEAD})(?>(?!(?s:.{{256}}))|(?={_IN_HEAD}*?{_UNCAPTURED_TAIL}))"
+    rf"{_IN_HEAD}*?{_HEAD}{_TAIL}"
+)
+
 # Java looks single ASCII characters up in a table but tests other members of a class one by one.
 # Listing the former, and guarding the latter by a range, matches more than twice as fast.
 _NAME_CHARACTERS = rf"[{string.ascii_letters} \-][[\x80-\x{{17F}}]&&[{POLISH_LETTERS}]]"

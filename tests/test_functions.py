@@ -184,3 +184,16 @@ def test_no_run_of_spaces_or_words_stalls_the_delivery_pattern(check):
     started = time.monotonic()
     check(delivery_line.is_delivery, {line: line in padded for line in padded + notes + broken})
     assert time.monotonic() - started < 10
+
+
+def test_false_beginnings_do_not_stall_the_delivery_pattern(check):
+    lanes, number = "11 a 22 b " * 20_000, f"{7:015d}"
+    cases = {
+        f"{lanes}1/2": ["", ""],
+        f"{lanes}{number} 1/2": ["", ""],
+        f"{lanes}, {delivery(7)}": ["Kielce", number],
+        f"{lanes}{delivery(7)}": ["a", number],
+    }
+    started = time.monotonic()
+    check(lambda line: delivery_line.delivery_match(line, ["start_miasto", "nr"]), cases)
+    assert time.monotonic() - started < 10
