@@ -2,9 +2,10 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Exchange clustering assigns the classes: to frequent words one by one, and to all other words, seen
-or not, by their ending. Emissions use the exact count of every word in the training texts. That
-table grows with the corpus, so only its head travels to the tasks and the rest is joined.
+Exchange clustering assigns the classes: to every frequent word on its own contexts, and to rare and
+unseen words by their ending. Emissions use the exact count of every word in the training texts. The
+counts and classes of words grow with the corpus, so only their head travels to the tasks and the
+rest is joined.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text.
 """
@@ -12,7 +13,7 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and one
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,31 +26,39 @@ from haulbook.llm.batches import (
     flat_bytes,
     list_array,
     offsets_of,
+    ranges,
     text_slices,
     text_udf,
 )
 from haulbook.llm.columns import text_or_empty
-from haulbook.llm.exchange import PAIR_ROWS, cluster_symbols, pair_keys, pair_rows
+from haulbook.llm.exchange import BLOCK_ROWS, block_rows, cluster_symbols, count_pairs, shard_count
 from haulbook.operators.joins import Dimension, shuffle_join
+from haulbook.operators.running import ranked
 from haulbook.workspace import materialize_as_table
 
 # The end of a text is the empty word, which no text holds.
 _END = b""
 _ENDING_BYTES = 3
-_PARTIAL_SCORES = "n_tokens long, n_known long, base double, score double, rest array<binary>"
+_FILTER_BITS = 24
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Two symbols or classes. Where a word is given, its own takes their place if it has one.
+_OPEN_PAIR = "first long, first_word binary, second long, second_word binary"
+_PARTIAL_SCORES = (
+    "n_tokens long, n_known long, base double, score double, rest array<binary>, "
+    f"steps array<struct<{_OPEN_PAIR}>>"
+)
 
 
 @dataclass(frozen=True)
 class ClassSettings:
     """The shape of the model.
 
-    The ``own_words`` most frequent words that occur ``min_count`` times are clustered singly, the
-    others in ``endings`` groups. ``smoothing`` is added to each word's count, and to that of the
-    unknown word of each class. ``cached_words`` bounds what tasks hold and changes no score.
+    All words that occur ``min_count`` times are clustered singly, the others in ``endings`` groups.
+    ``smoothing`` is added to each word's count, and to that of the unknown word of each class.
+    ``cached_words`` bounds what tasks hold and changes no score.
     """
 
     classes: int = 64
-    own_words: int = 4096
     min_count: int = 20
     endings: int = 1021
     smoothing: float = 0.5
@@ -59,25 +68,31 @@ class ClassSettings:
     def __post_init__(self) -> None:
         if self.classes < 2 or self.endings < 1 or self.smoothing <= 0:
             raise ValueError("Needs two classes, one ending and positive smoothing.")
-        if self.cached_words < self.own_words:
-            raise ValueError("The words that are clustered singly must be cached.")
+        if self.cached_words < 0:
+            raise ValueError("The number of cached words cannot be negative.")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end and the most frequent words, with their counts. The first ``n_own`` are symbols."""
+    """The end and the most frequent words, with their counts. The first ``n_own`` are symbols.
+
+    Another ``n_joined`` words are symbols too, but did not fit. ``joined_bits`` marks their hashes,
+    which spares most rare words the join that looks for them.
+    """
 
     words: pa.Array
     counts: np.ndarray
     n_own: int
     n_endings: int
+    n_joined: int = 0
+    joined_bits: np.ndarray | None = None
 
     def find(self, words: pa.Array, among: int | None = None) -> np.ndarray:
         """The place of each word, or -1."""
         return pc.index_in(words, self.words[:among]).fill_null(-1).to_numpy()
 
     def symbols(self, words: pa.Array) -> np.ndarray:
-        """What each word is clustered as: itself, or its last bytes."""
+        """What each word is clustered as, unless it is joined: itself, or its last bytes."""
         data, offsets = flat_bytes(words)
         ending = np.zeros(len(words), np.int64)
         for back in range(1, _ENDING_BYTES + 1):
@@ -86,10 +101,27 @@ class Lexicon:
         places = self.find(words, self.n_own)
         return np.where(places >= 0, places, self.n_own + ending % self.n_endings)
 
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The `symbols` as numbered for clustering, where the joined words precede the endings."""
+        symbols = self.symbols(words)
+        return symbols + self.n_joined * (symbols >= self.n_own)
+
+    def may_be_joined(self, words: pa.Array) -> np.ndarray:
+        """True for all joined words, and for a few others."""
+        if not self.n_joined:
+            return np.zeros(len(words), bool)
+        slots = _slots(words)
+        marked = (self.joined_bits[slots >> 6] >> (slots & 63) & 1).astype(bool)
+        marked[marked] = self.find(words.filter(marked)) < 0
+        return marked
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. All but the stored ``vocabulary(word, count)`` has a bounded size.
+    """A trained model. All but its two stored tables has a bounded size.
+
+    ``vocabulary(word, count)`` holds every word. ``classes`` are those of the lexicon's symbols,
+    and ``joined_classes(word, class)`` those of the frequent words beyond the lexicon.
 
     ``log_steps[c, d]`` is log10 of P(class d | class c) over the smoothed word count of d, so that
     adding log10 of a word's own smoothed count gives its probability.
@@ -100,6 +132,7 @@ class ClassModel:
     n_types: int
     lexicon: Lexicon
     classes: np.ndarray
+    joined_classes: Dimension
     log_steps: np.ndarray
     smoothing: float
 
@@ -112,21 +145,18 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
     texts = docs.select(text_or_empty().alias("text"))
     counted = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word")
     vocabulary = materialize_as_table(counted.agg(F.sum("count").alias("count")))
-    lexicon = _lexicon(vocabulary, settings)
-
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                tokens, _ = _tokenize(batch["text"][part])
-                symbols = lexicon.symbols(tokens.dictionary)[tokens.indices.to_numpy()]
-                pairs, counts = np.unique_counts(pair_keys(np.roll(symbols, 1), symbols))
-                yield pa.table({"pair": pairs, "count": counts})
-
-    bigrams = texts.mapInArrow(lambda batches: pair_rows(count_bigrams(batches)), PAIR_ROWS)
-    n_symbols = lexicon.n_own + lexicon.n_endings
-    classes, counts = cluster_symbols(bigrams, n_symbols, settings.classes, settings.max_passes)
-
-    sizes, types = counts.sum(1), _types_per_class(vocabulary, lexicon, classes, settings.classes)
+    lexicon, joined = _with_joined_words(_lexicon(vocabulary, settings), vocabulary, settings)
+
+    n_symbols = lexicon.n_own + lexicon.n_joined + lexicon.n_endings
+    bigrams = _count_bigrams(texts, lexicon, joined, shard_count(n_symbols))
+    assigned, counts = cluster_symbols(bigrams, n_symbols, settings.classes, settings.max_passes)
+    is_joined = F.col("symbol").between(lexicon.n_own, lexicon.n_own + lexicon.n_joined - 1)
+    classes = assigned.where(~is_joined).toArrow().sort_by("symbol")["class"].to_numpy()
+    joined_classes = shuffle_join(joined, assigned.where(is_joined), ["symbol"]).drop("symbol")
+    joined_classes = Dimension(materialize_as_table(joined_classes), stored=True)
+
+    sizes = counts.sum(1)
+    types = _types_per_class(vocabulary, lexicon, classes, joined_classes, settings.classes)
     prior = settings.classes * (sizes + 1) / (sizes + 1).sum()
     transitions = (counts + prior) / (sizes[:, None] + settings.classes)
     word_mass = sizes + settings.smoothing * (types + 1)
@@ -134,7 +164,7 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
     log_steps = np.log10(transitions / word_mass)
     n_tokens, n_types = int(sizes.sum()), int(types.sum())
     return ClassModel(
-        vocabulary, n_tokens, n_types, lexicon, classes, log_steps, settings.smoothing
+        vocabulary, n_tokens, n_types, lexicon, classes, joined_classes, log_steps, settings.smoothing
     )
 
 
@@ -156,12 +186,15 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         path = classes[lexicon.symbols(tokens.dictionary)][word]
         emissions = (cached * np.log10(counts + smoothing))[word]
         is_rest = ~cached[word]
+        is_open, open_steps = _open_pairs(tokens, path, lexicon)
+        steps = np.where(is_open, 0, log_steps[np.roll(path, 1), path])
         fields = {
             "n_tokens": np.diff(bounds),
             "n_known": np.add.reduceat((cached & (counts > 0))[word], bounds[:-1]),
             "base": np.add.reduceat((cached * np.log10(counts + 1))[word], bounds[:-1]),
-            "score": np.add.reduceat(log_steps[np.roll(path, 1), path] + emissions, bounds[:-1]),
+            "score": np.add.reduceat(steps + emissions, bounds[:-1]),
             "rest": list_array(tokens.dictionary.take(word[is_rest]), offsets_of(is_rest)[bounds]),
+            "steps": list_array(open_steps.to_struct_array(), offsets_of(is_open)[bounds]),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -172,12 +205,16 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     rest = rows.select("row", F.explode("rest").alias("word"))
     rest = Dimension(model.vocabulary, stored=True).join_to(rest, ["word"], "left")
     count = F.coalesce("count", F.lit(0))
+    rest = rest.withColumns({"base": F.log10(count + 1), "score": F.log10(count + smoothing)})
+    if lexicon.n_joined:
+        rest = rest.unionByName(_score_open_steps(rows, model), allowMissingColumns=True)
     rest = rest.groupBy("row").agg(
         F.count("count").alias("rest_known"),
-        _sum_of_logs(count + 1).alias("rest_base"),
-        _sum_of_logs(count + smoothing).alias("rest_score"),
+        _sum_of_logs("base").alias("rest_base"),
+        _sum_of_logs("score").alias("rest_score"),
     )
-    joined = shuffle_join(rows.drop("rest"), rest, ["row"], "left").na.fill(0, rest.columns[1:])
+    joined = shuffle_join(rows.drop("rest", "steps"), rest, ["row"], "left")
+    joined = joined.na.fill(0, rest.columns[1:])
     unigram_mass = float(np.log10(model.n_tokens + model.n_types + 1))
     score = F.col("score") + F.col("rest_score")
     return joined.select(
@@ -190,9 +227,18 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _sum_of_logs(value: Column) -> Column:
+def _score_open_steps(rows: DataFrame, model: ClassModel) -> DataFrame:
+    """The ``row`` and ``score`` of each step whose classes the tasks could not be sure of."""
+    steps = _close_pairs(rows.select("row", F.inline("steps")), model.joined_classes, "class")
+    first, second = np.indices(model.log_steps.shape).reshape(2, -1)
+    scores = pa.table({"first": first, "second": second, "score": model.log_steps.ravel()})
+    scores = F.broadcast(rows.sparkSession.createDataFrame(scores))
+    return steps.join(scores, ["first", "second"]).select("row", "score")
+
+
+def _sum_of_logs(name: str) -> Column:
     """Summed as decimals, so that the order in which the words arrive makes no difference."""
-    return F.sum(F.log10(value).cast("decimal(18, 15)")).cast("double")
+    return F.sum(F.col(name).cast("decimal(18, 15)")).cast("double")
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -221,15 +267,98 @@ def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
     if not len(head):
         head = pa.table({"word": [_END], "count": [0]})
     counts = head["count"].to_numpy()
-    n_own = 1 + int((counts[1 : settings.own_words + 1] >= settings.min_count).sum())
+    n_own = 1 + int((counts[1:] >= settings.min_count).sum())
     return Lexicon(head["word"].combine_chunks().cast(pa.binary()), counts, n_own, settings.endings)
 
 
+def _slots(words: pa.Array) -> np.ndarray:
+    """A hash of each whole word, of `_FILTER_BITS` bits."""
+    data, offsets = flat_bytes(words)
+    places = ranges(np.zeros(len(words), np.int64), np.diff(offsets))
+    mixed = (places << 8 | data).astype(np.uint64) * _HASH_FACTOR
+    sums = np.append(np.uint64(0), np.cumsum((mixed ^ mixed >> 29) * _HASH_FACTOR))
+    return (np.diff(sums[offsets]) >> (64 - _FILTER_BITS)).astype(np.int64)
+
+
+def _with_joined_words(
+    lexicon: Lexicon, vocabulary: DataFrame, settings: ClassSettings
+) -> tuple[Lexicon, DataFrame]:
+    """Mark the frequent words that the lexicon lacks, and list each ``word`` and ``symbol``."""
+    frequent = vocabulary.where((F.col("count") >= settings.min_count) & (F.col("word") != _END))
+    n_joined = frequent.count() + 1 - lexicon.n_own
+    if not n_joined:
+        return lexicon, frequent.select("word", F.lit(0).cast("long").alias("symbol")).limit(0)
+    numbered = ranked(frequent, [], [F.desc("count"), "word"], "symbol").select("word", "symbol")
+    joined = materialize_as_table(numbered.where(F.col("symbol") >= lexicon.n_own))
+
+    slot_of = text_udf(lambda words: pa.array(_slots(words)), "long")
+    slots = joined.select(slot_of(F.col("word")).alias("slot")).groupBy(F.expr("slot div 64"))
+    places, marks = slots.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow().columns
+    bits = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
+    bits[places.to_numpy()] = marks.to_numpy()
+    return replace(lexicon, n_joined=n_joined, joined_bits=bits), joined
+
+
+def _open_pairs(
+    tokens: pa.DictionaryArray, values: np.ndarray, lexicon: Lexicon
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Which tokens end a bigram that may hold a joined word, and each of those as `_OPEN_PAIR`."""
+    word = tokens.indices.to_numpy()
+    unsure = lexicon.may_be_joined(tokens.dictionary)[word]
+    is_open = unsure | np.roll(unsure, 1)
+    ends, fields = np.flatnonzero(is_open), {}
+    for side, at in (("first", ends - 1), ("second", ends)):
+        fields[side] = values[at]
+        fields[f"{side}_word"] = tokens.dictionary.take(pa.array(word[at], mask=~unsure[at]))
+    return is_open, pa.record_batch(fields)
+
+
+def _close_pairs(pairs: DataFrame, words: Dimension, value: str) -> DataFrame:
+    """Give both sides of each `_OPEN_PAIR` the ``value`` of their word, if ``words`` has it."""
+    closed = pairs
+    for side in ("first", "second"):
+        key = f"{side}_word"
+        closed = words.renamed(word=key).join_to(closed, [key], "left", skewed_like=pairs)
+        closed = closed.withColumn(side, F.coalesce(value, side)).drop(value)
+    return closed.drop("first_word", "second_word")
+
+
+def _count_bigrams(
+    texts: DataFrame, lexicon: Lexicon, joined: DataFrame, n_shards: int
+) -> DataFrame:
+    """All bigrams as `BLOCK_ROWS`. Those that may hold a joined word take a second reading."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                tokens, _ = _tokenize(batch["text"][part])
+                symbols = lexicon.numbers(tokens.dictionary)[tokens.indices.to_numpy()]
+                yield symbols, *_open_pairs(tokens, symbols, lexicon)
+
+    def count_cached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for symbols, is_open, _ in numbered(batches):
+            yield count_pairs(np.roll(symbols, 1)[~is_open], symbols[~is_open], n_shards)
+
+    def count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            yield count_pairs(batch["first"].to_numpy(), batch["second"].to_numpy(), n_shards)
+
+    cached = texts.mapInArrow(lambda rows: block_rows(count_cached(rows), n_shards), BLOCK_ROWS)
+    if not lexicon.n_joined:
+        return cached
+    pairs = texts.mapInArrow(lambda rows: (found for *_, found in numbered(rows)), _OPEN_PAIR)
+    pairs = _close_pairs(materialize_as_table(pairs), Dimension(joined, stored=True), "symbol")
+    rest = pairs.mapInArrow(lambda rows: block_rows(count_joined(rows), n_shards), BLOCK_ROWS)
+    return cached.union(rest)
+
+
 def _types_per_class(
-    vocabulary: DataFrame, lexicon: Lexicon, classes: np.ndarray, n_classes: int
+    vocabulary: DataFrame, lexicon: Lexicon, classes: np.ndarray, joined: Dimension, n_classes: int
 ) -> np.ndarray:
     class_of = text_udf(lambda words: pa.array(classes[lexicon.symbols(words)]), "long")
+    words = joined.join_to(vocabulary, ["word"], "left")
+    words = words.withColumn("class", F.coalesce("class", class_of(F.col("word"))))
     types = np.zeros(n_classes)
-    for word_class, count in vocabulary.groupBy(class_of(F.col("word"))).count().collect():
+    for word_class, count in words.groupBy("class").count().collect():
         types[word_class] = count
     return types

@@ -3,65 +3,88 @@
 Each symbol in turn moves to the class under which the class bigram model explains the corpus best
 (Martin, Liermann and Ney, 1998). Every task does so for its own symbols on its own copy of the
 class counts, and the counts are taken afresh between passes (Uszkoreit and Brants, 2008).
+
+Symbols are dealt in turn into shards of a bounded size. The classes are a table with one row per
+shard, and the bigrams one with a sparse block per pair of shards.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import gathered, packed, runs
-from haulbook.workspace import materialize
+from haulbook.llm.batches import binary_array, gathered, offsets_of, runs
+from haulbook.operators.joins import Dimension
+from haulbook.workspace import materialize_as_table, materialize_in_place
 
-PAIR_ROWS = "bucket long, other array<int>, count array<long>"
+BLOCK_ROWS = "first int, second int, cells binary, counts binary"
 
-_SHARDS = 12
+_CLASS_ROWS = "shard int, classes binary"
+_PLACE_BITS = 14
+_SHARD_SYMBOLS = 1 << _PLACE_BITS
+_LEAST_SHARDS = 12
 _BUFFER_BYTES = 12 << 20
+_BROADCAST_SYMBOLS = 8 << 20
 _LEAST_GAIN = 1e-3
+_MARGIN_WEIGHTS = np.array([1.0, -1, -1, 1, -2, 2])
 
 
-def pair_rows(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Add up tables of ``pair`` and ``count`` into `PAIR_ROWS`, one for each first symbol."""
-    for table in gathered(tables, _BUFFER_BYTES):
-        pairs = table["pair"].to_numpy()
-        order = np.argsort(pairs, kind="stable")
-        starts, _ = runs(pairs[order])
-        counts = np.add.reduceat(table["count"].to_numpy()[order], starts)
-        pairs = pairs[order[starts]]
-        yield packed(pa.table({"other": pairs.astype(np.int32), "count": counts}), pairs >> 32)
+def shard_count(n_symbols: int) -> int:
+    """Into how many shards so many symbols are dealt."""
+    return max(_LEAST_SHARDS, math.ceil(n_symbols / _SHARD_SYMBOLS))
+
+
+def count_pairs(first: np.ndarray, second: np.ndarray, n_shards: int) -> pa.Table:
+    """The ``count`` of each ``pair`` of symbols: its block, then its places in the two shards."""
+    row, first_shard = np.divmod(first, n_shards)
+    column, second_shard = np.divmod(second, n_shards)
+    block = first_shard * n_shards + second_shard
+    pairs, counts = np.unique_counts((block << _PLACE_BITS | row) << _PLACE_BITS | column)
+    return pa.table({"pair": pairs, "count": counts})
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Two symbols as one ``pair``."""
-    return first.astype(np.int64) << 32 | second
+def block_rows(tables: Iterable[pa.Table], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Add up tables from `count_pairs` into `BLOCK_ROWS`."""
+    for table in gathered(tables, _BUFFER_BYTES):
+        yield _as_blocks(_summed(table), n_shards)
 
 
 def cluster_symbols(
     bigrams: DataFrame, n_symbols: int, n_classes: int, max_passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each symbol, and the count of each class after each other.
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each ``symbol`` with its ``class``, and the count of each class after each other.
 
-    ``bigrams`` holds `PAIR_ROWS` in any number of parts. Symbols are numbered by falling frequency,
-    and symbol 0, the boundary between texts, keeps class 0 to itself. Passes end when one gains
-    less than a thousandth of a nat per token; one that loses is undone.
+    ``bigrams`` holds `BLOCK_ROWS` in any number of parts. Symbols are numbered by falling
+    frequency, and symbol 0, the boundary between texts, keeps class 0 to itself. Passes end when
+    one gains less than a thousandth of a nat per token; one that loses is undone.
     """
-    contexts = _contexts(bigrams, n_symbols)
-    classes = np.minimum(np.arange(n_symbols), n_classes - 1)
-    counts = _class_bigrams(contexts, classes, n_classes)
+    n_shards = shard_count(n_symbols)
+    blocks = _whole_blocks(bigrams, n_shards)
+    classes = _first_classes(bigrams.sparkSession, n_symbols, n_classes)
+    contexts = _contexts(blocks, n_shards)
+    counts = _class_bigrams(blocks, classes, n_classes)
     for _ in range(max_passes):
         proposed = _exchange_pass(contexts, classes, counts)
-        recounted = _class_bigrams(contexts, proposed, n_classes)
+        recounted = _class_bigrams(blocks, proposed, n_classes)
         gain = log_likelihood(recounted) - log_likelihood(counts)
         if gain > 0:
             classes, counts = proposed, recounted
         if gain <= _LEAST_GAIN * counts.sum():
             break
-    return classes, counts
+
+    def by_symbol(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            symbols = np.arange(row["shard"], n_symbols, n_shards)
+            yield pa.record_batch({"symbol": symbols, "class": _classes(row["classes"], n_classes)})
+
+    return classes.rows.mapInArrow(by_symbol, "symbol long, class long"), counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -69,93 +92,195 @@ def log_likelihood(counts: np.ndarray) -> float:
     return float(_x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(1)).sum())
 
 
-def move_symbol(symbol: int, context: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> None:
-    """Put a symbol in its best class, updating ``classes`` and ``counts``.
+def move_symbol(old: int, context: np.ndarray, doubled: float, counts: np.ndarray) -> int:
+    """Move a symbol from the class ``old`` to its best one, which is returned; updates ``counts``.
 
-    ``context`` counts every symbol after it, and then every symbol before it.
+    ``context`` counts the other symbols after it by class, and then those before it. ``doubled``
+    is how often it follows itself.
     """
-    old, n_classes = classes[symbol], len(counts)
-    after, before = (np.bincount(classes, side, n_classes) for side in context.reshape(2, -1))
-    doubled, total, sizes = context[symbol], after.sum(), counts.sum(1)
-    after[old] -= doubled
-    before[old] -= doubled
+    n_classes = len(counts)
+    after, before = context[:n_classes], context[n_classes:]
+    total, sizes = after.sum() + doubled, counts.sum(1)
     sizes[old] -= total
-
-    def enter(chosen: int, sign: int) -> None:
-        counts[chosen] += sign * after
-        counts[:, chosen] += sign * before
-        counts[chosen, chosen] += sign * doubled
-
-    enter(old, -1)
-    base = _x_log_x(counts)
-    gains = _x_log_x(counts + after) - base + (_x_log_x(counts + before[:, None]) - base).T
-    within = counts.diagonal() + after + before + doubled
-    np.fill_diagonal(gains, _x_log_x(within) - base.diagonal())
-    gains = gains.sum(1) - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
-    classes[symbol] = 1 + gains[1:].argmax()
-    enter(classes[symbol], 1)
+    counts[old] -= after
+    counts[:, old] -= before
+    counts[old, old] -= doubled
+
+    (met,) = context.nonzero()
+    cells = np.concatenate((counts.T, counts))[met]
+    gains = (_x_log_x(cells + context[met, None]) - _x_log_x(cells)).sum(0)
+    # Within a class both sides fall into one cell, which the sum above takes for two.
+    within = counts.diagonal()
+    with_after = within + after
+    margins = with_after + before + doubled, with_after, within + before, within
+    gains += _MARGIN_WEIGHTS @ _x_log_x(np.array((*margins, sizes + total, sizes)))
+
+    new = 1 + gains[1:].argmax()
+    counts[new] += after
+    counts[:, new] += before
+    counts[new, new] += doubled
+    return new
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def _dense_rows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Sum the consecutive `PAIR_ROWS` of each symbol into one vector."""
-    names = ("bucket", "other", "count")
-    rows = (row for batch in batches for row in zip(*[batch[name] for name in names]))
-    for symbol, parts in groupby(rows, lambda row: row[0].as_py()):
-        dense = np.zeros(width, np.int64)
-        for _, others, counts in parts:
-            dense[others.values.to_numpy()] += counts.values.to_numpy()
-        yield symbol, dense
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for place in range(len(batch)):
+            yield from batch.slice(place, 1).to_pylist()
 
 
-def _contexts(bigrams: DataFrame, n_symbols: int) -> DataFrame:
-    """One stored row per symbol with both its sides, of a size that the corpus does not affect."""
+def _summed(table: pa.Table) -> pa.Table:
+    pairs = table["pair"].to_numpy()
+    order = np.argsort(pairs, kind="stable")
+    starts, _ = runs(pairs[order])
+    counts = np.add.reduceat(table["count"].to_numpy()[order], starts)
+    return pa.table({"pair": pairs[order[starts]], "count": counts})
 
-    def both_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for symbol, dense in _dense_rows(batches, n_symbols):
-            others, own = np.flatnonzero(dense), np.array([symbol])
-            pairs = np.append(pair_keys(own, others), pair_keys(others, own + n_symbols))
-            yield pa.table({"pair": pairs, "count": np.tile(dense[others], 2)})
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for symbol, dense in _dense_rows(batches, 2 * n_symbols):
-            others = np.flatnonzero(dense)
-            yield pa.table({"pair": pair_keys(np.array([symbol]), others), "count": dense[others]})
+def _as_blocks(table: pa.Table, n_shards: int) -> pa.RecordBatch:
+    """Sorted pairs as `BLOCK_ROWS`, with counts as wide as the largest of them needs."""
+    pairs, counts = table["pair"].to_numpy(), table["count"].to_numpy()
+    blocks, cells = pairs >> 2 * _PLACE_BITS, pairs & (_SHARD_SYMBOLS**2 - 1)
+    starts, lengths = runs(blocks)
+    first, second = np.divmod(blocks[starts], n_shards)
+    offsets = offsets_of(lengths)
+    columns = {
+        "first": first.astype(np.int32),
+        "second": second.astype(np.int32),
+        "cells": binary_array(cells.astype(np.int32), offsets),
+        "counts": binary_array(counts.astype(np.min_scalar_type(counts.max())), offsets),
+    }
+    return pa.record_batch(columns)
 
-    # The parts of a frequent symbol come from every task, so they are first summed in groups.
-    salted = bigrams.withColumn("salt", F.shiftright(F.spark_partition_id(), 10))
-    salted = salted.repartition("bucket", "salt").sortWithinPartitions("bucket")
-    sides = salted.mapInArrow(lambda batches: pair_rows(both_sides(batches)), PAIR_ROWS)
-    sides = sides.repartition("bucket").sortWithinPartitions("bucket")
-    contexts = sides.mapInArrow(lambda batches: pair_rows(summed(batches)), PAIR_ROWS)
-    return materialize(contexts.repartition(_SHARDS, "bucket").sortWithinPartitions("bucket"))
 
+def _cells(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    cells = np.frombuffer(block["cells"], np.int32).astype(np.int64)
+    return cells, np.frombuffer(block["counts"], f"u{len(block['counts']) // len(cells)}")
 
-def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_classes, n_classes))
-        for symbol, context in _dense_rows(batches, 2 * len(classes)):
-            counts[classes[symbol]] += np.bincount(classes, context[: len(classes)], n_classes)
-        yield pa.record_batch({"counts": [counts.tobytes()]})
 
-    shards = contexts.mapInArrow(count, "counts binary").collect()
-    total = sum((np.frombuffer(shard.counts) for shard in shards), np.zeros(n_classes**2))
+def _bigrams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a block's first and second symbols in their shards, and the counts."""
+    cells, counts = _cells(block)
+    return cells >> _PLACE_BITS, cells & (_SHARD_SYMBOLS - 1), counts.astype(np.float64)
+
+
+def _class_row(shard: int, classes: np.ndarray, n_classes: int) -> pa.RecordBatch:
+    stored = classes.astype(np.min_scalar_type(n_classes)).tobytes()
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "classes": [stored]})
+
+
+def _classes(stored: bytes, n_classes: int) -> np.ndarray:
+    return np.frombuffer(stored, np.min_scalar_type(n_classes)).astype(np.int64)
+
+
+def _whole_blocks(bigrams: DataFrame, n_shards: int) -> DataFrame:
+    """One stored row for each pair of shards that has bigrams."""
+
+    def pairs_of(part: dict) -> pa.Table:
+        (cells, counts), block = _cells(part), part["first"] * n_shards + part["second"]
+        pairs = block << 2 * _PLACE_BITS | cells
+        return pa.table({"pair": pairs, "count": counts.astype(np.int64)})
+
+    def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_rows(batches), itemgetter("first", "second")):
+            so_far = []
+            for table in gathered(map(pairs_of, parts), _BUFFER_BYTES):
+                so_far = [_summed(pa.concat_tables([*so_far, table]))]
+            yield _as_blocks(*so_far, n_shards)
+
+    parts = bigrams.repartition("first", "second").sortWithinPartitions("first", "second")
+    return materialize_as_table(parts.mapInArrow(add_parts, BLOCK_ROWS))
+
+
+def _contexts(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """A stored partition per shard: its blocks from either ``side``, and a row without a side."""
+    both_sides = "stack(2, first, second, 0, second, first, 1) AS (shard, other, side)"
+    own = blocks.sparkSession.range(n_shards).selectExpr("int(id) AS shard", "int(id) AS other")
+    sides = blocks.selectExpr(both_sides, "cells", "counts")
+    rows = sides.unionByName(own, allowMissingColumns=True)
+    return materialize_in_place(rows.repartitionById(n_shards, "shard"))
+
+
+def _first_classes(spark: SparkSession, n_symbols: int, n_classes: int) -> Dimension:
+    """The most frequent symbols have a class each, and all others share the last."""
+    n_shards = shard_count(n_symbols)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            symbols = np.arange(row["id"], n_symbols, n_shards)
+            yield _class_row(row["id"], np.minimum(symbols, n_classes - 1), n_classes)
+
+    classes = Dimension(spark.range(n_shards).mapInArrow(assign, _CLASS_ROWS))
+    # A symbol's class takes a byte or two, and shuffling its bigrams instead takes thousands.
+    classes.fits_broadcast |= n_symbols <= _BROADCAST_SYMBOLS
+    return classes
+
+
+def _class_bigrams(blocks: DataFrame, classes: Dimension, n_classes: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_classes**2)
+        for block in _rows(batches):
+            first, second, counts = _bigrams(block)
+            cells = (_classes(block["first_classes"], n_classes) * n_classes)[first]
+            cells += _classes(block["second_classes"], n_classes)[second]
+            total += np.bincount(cells, counts, len(total))
+        yield pa.record_batch({"cell": np.flatnonzero(total), "count": total[total > 0]})
+
+    joined = blocks
+    for side in ("first", "second"):
+        of_side = classes.renamed(shard=side, classes=f"{side}_classes")
+        joined = of_side.join_to(joined, [side], skewed_like=blocks)
+    summed = joined.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count")
+    total = np.zeros(n_classes**2)
+    for cell, amount in summed.collect():
+        total[cell] = amount
     return total.reshape(n_classes, n_classes)
 
 
-def _exchange_pass(contexts: DataFrame, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _exchange_pass(contexts: DataFrame, classes: Dimension, counts: np.ndarray) -> Dimension:
+    """A shard's task gets its classes, and its blocks with the classes of their other shard."""
+
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_classes, own_counts = classes.copy(), counts.copy()
-        for symbol, context in _dense_rows(batches, 2 * len(classes)):
-            if symbol:
-                move_symbol(symbol, context, own_classes, own_counts)
-        moved = np.flatnonzero(own_classes != classes)
-        yield pa.record_batch({"symbol": moved, "to": own_classes[moved]})
-
-    proposed = classes.copy()
-    for symbol, to in contexts.mapInArrow(exchange, "symbol long, to long").collect():
-        proposed[symbol] = to
-    return proposed
+        yield _exchange_shard(_rows(batches), counts.copy())
+
+    rows = classes.renamed(shard="other").join_to(contexts, ["other"])
+    if not classes.fits_broadcast:
+        rows = rows.repartitionById(classes.n_rows, "shard")
+    return classes.narrowed(materialize_as_table(rows.mapInArrow(exchange, _CLASS_ROWS)))
+
+
+def _exchange_shard(rows: Iterable[dict], counts: np.ndarray) -> pa.RecordBatch:
+    """Neighbours in other shards stay put and are summed by class. The others are followed."""
+    n_classes, width = len(counts), 2 * len(counts)
+    outside, doubled = np.zeros((_SHARD_SYMBOLS, width)), np.zeros(_SHARD_SYMBOLS)
+    inside = [np.zeros((4, 0), np.int64)]
+    for row in rows:
+        if row["side"] is None:
+            shard, classes = row["shard"], _classes(row["classes"], n_classes)
+            continue
+        first, second, amounts = _bigrams(row)
+        own, others = (second, first) if row["side"] else (first, second)
+        offset = row["side"] * n_classes
+        if row["other"] == row["shard"]:
+            same = own == others
+            doubled[own[same]] = amounts[same]
+            links = own, others, np.full(len(own), offset), amounts.astype(np.int64)
+            inside.append(np.array(links)[:, ~same])
+        else:
+            columns = (offset + _classes(row["classes"], n_classes))[others]
+            np.add.at(outside.reshape(-1), own * width + columns, amounts)
+
+    links = np.hstack(inside)
+    own, others, offsets, amounts = links.take(np.argsort(links[0], kind="stable"), axis=1)
+    n_links = np.bincount(own, minlength=_SHARD_SYMBOLS)
+    bounds = offsets_of(n_links).tolist()
+    for place in np.flatnonzero(outside.sum(1) + doubled + n_links).tolist():
+        if shard or place:
+            near = slice(bounds[place], bounds[place + 1])
+            context = np.bincount(offsets[near] + classes[others[near]], amounts[near], width)
+            context = context + outside[place]
+            classes[place] = move_symbol(classes[place], context, doubled[place], counts)
+    return _class_row(shard, classes, n_classes)

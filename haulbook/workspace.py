@@ -60,6 +60,13 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_in_place(frame: DataFrame) -> DataFrame:
+    """`materialize` a bulky result that must keep its partitions, and free its shuffle files."""
+    with overridden(frame.sparkSession, {_FREE_SHUFFLES_SETTING: "true"}):
+        # A frame reads the setting when it is made.
+        return materialize(frame.select("*"))
+
+
 def _temporary_folder(master: str) -> str:
     if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")

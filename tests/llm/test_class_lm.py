@@ -11,7 +11,7 @@ import pytest
 
 from haulbook.llm import queries
 from haulbook.llm.class_lm import ClassSettings, score_texts, train_class_model
-from haulbook.llm.exchange import log_likelihood, move_symbol
+from haulbook.llm.exchange import log_likelihood, move_symbol, shard_count
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -37,7 +37,9 @@ def sentences(n_texts):
 
 def classes_of(model, words):
     encoded = pa.array([word.encode() for word in words], pa.binary())
-    return model.classes[model.lexicon.symbols(encoded)].tolist()
+    cached = model.classes[model.lexicon.symbols(encoded)].tolist()
+    joined = {row.word.decode(): row["class"] for row in model.joined_classes.rows.collect()}
+    return list(map(joined.get, words, cached))
 
 
 def test_a_move_takes_the_class_with_the_highest_likelihood():
@@ -53,7 +55,9 @@ def test_a_move_takes_the_class_with_the_highest_likelihood():
     for symbol in range(1, 12):
         options = [np.where(np.arange(12) == symbol, option, classes) for option in (1, 2, 3)]
         best = max(log_likelihood(class_counts(option)) for option in options)
-        move_symbol(symbol, np.append(pairs[symbol], pairs[:, symbol]), classes, counts)
+        others = np.eye(4)[classes] * (np.arange(12) != symbol)[:, None]
+        context = np.append(pairs[symbol] @ others, pairs[:, symbol] @ others)
+        classes[symbol] = move_symbol(classes[symbol], context, pairs[symbol, symbol], counts)
         assert (counts == class_counts(classes)).all()
         assert log_likelihood(counts) == pytest.approx(best)
 
@@ -67,9 +71,38 @@ def test_parts_of_speech_end_up_in_different_classes(spark):
     assert scores[0].score > scores[0].base_score > scores[1].score
 
 
-def test_odd_rows_score_as_by_hand_when_most_words_are_joined(spark, as_if_huge):
+def test_thousands_of_words_with_one_ending_are_each_clustered_on_their_own_contexts(spark):
+    nouns, verbs = ([f"{kind}{number:04d}ing" for number in range(4500)] for kind in "nv")
+    texts = [f"the {noun} falls" for noun in nouns] + [f"we {verb} gladly" for verb in verbs]
+    model = train_class_model(documents(spark, [f"{text} " * 20 for text in texts]))
+    probes = [f"the {nouns[-1]} falls", f"the {verbs[-1]} falls"]
+    scores = by_id(score_texts(documents(spark, probes), model))
+    assert scores[0].score > scores[1].score + 2
+    assert not set(classes_of(model, nouns)) & set(classes_of(model, verbs))
+
+
+def test_frequent_words_score_the_same_whether_cached_or_joined(spark):
+    training = documents(spark, [*sentences(30), "cat cat cat", prose(0, 40_000, 900)])
+    docs = documents(spark, [*ODD_TEXTS, *sentences(2), prose(1, 4000, 1200)])
+    cached, joined = (
+        train_class_model(training, ClassSettings(classes=8, max_passes=2, cached_words=size))
+        for size in (10_000, 3)
+    )
+    assert joined.lexicon.n_joined > cached.lexicon.n_joined == 0
+    assert (joined.log_steps == cached.log_steps).all()
+    expected = by_id(score_texts(docs, cached))
+    for id_, row in by_id(score_texts(docs, joined)).items():
+        assert tuple(row) == pytest.approx(tuple(expected[id_]), rel=1e-11)
+
+
+def test_shards_multiply_with_the_vocabulary():
+    assert shard_count(1 << 26) == 64 * shard_count(1 << 20)
+
+
+def test_odd_rows_score_as_by_hand_when_most_words_are_joined(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("haulbook.llm.exchange._BROADCAST_SYMBOLS", 0)
     training = [*ODD_TEXTS, *sentences(30), prose(0, 40_000, 900)]
-    settings = ClassSettings(classes=5, own_words=6, endings=7, cached_words=9, max_passes=1)
+    settings = ClassSettings(classes=5, endings=7, cached_words=9, max_passes=1)
     model = train_class_model(documents(spark, training), settings)
     stream = [token for text in training for token in tokens_of(text)]
     counts, path = Counter(stream), classes_of(model, stream)
