write_report_workbooks: shuffle figures, not rendered sheets

Symptom: Writing workbooks for 62 MB of lines wrote 186 MB of shuffle and read 274 MB.
Evidence: Rendered cells were shuffled to form rows (45 MB, read again for range sampling), and the rows once more to sort them (29 MB). Loads took 8.5 MB to fetch a padding width that worksheets never use.
Fix: Vehicles and loads are dealt into ranges of a sheet first, then rendered and spooled in place. A huge report or load list still spreads over many tasks, and the files' contents are unchanged. Sheet CSVs share this path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 799 s, shuffle 2.00 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2673 -> 2177 s, shuffle 11.84 -> 6.23 GB, spill 3.14 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 834 -> 741 s, shuffle 2.00 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -15,6 +15,7 @@ from haulbook.functions.csv_text import csv_fields, quote
 from haulbook.functions.delivery_line import DELIVERY_FIELDS
 from haulbook.operators.dedupe import drop_copies
 from haulbook.operators.expansion import fan_out
+from haulbook.operators.joins import lookup
 from haulbook.plans.deliveries.details import DELIVERY_KEY, parse_deliveries
 from haulbook.plans.reports.grids import row_fragments, sheet_grids, sheet_sizes
 from haulbook.plans.reports.outline import Calendar, Outline
@@ -27,6 +28,7 @@ from haulbook.sinks.workbooks import MAX_COLUMNS, MAX_ROWS, write_workbooks
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.csv_records import numbered_records
 from haulbook.sources.pages import PAGE_KEY, page_lines
+from haulbook.workspace import materialize
 
 PAGES_PER_FILE = 1000
 
@@ -65,7 +67,7 @@ def export_sheets(
 
     With a ``calendar``, the stops sheet shows exactly its days.
     """
-    trips = read_trips(lines, rules)
+    trips = _materialized_trips(lines, rules)
     grids = sheet_grids(trips, Outline.of(trips, calendar=calendar))
     path = F.concat_ws(".", "report_id", "sheet", F.lit("csv"))
     pieces = row_fragments(grids, _csv_field).withColumn("path", path)
@@ -93,7 +95,7 @@ def export_workbooks(
     A report with a sheet beyond Excel's limits gets no workbook and has ``written`` false;
     `export_sheets` has no such limit.
     """
-    trips = read_trips(lines, rules)
+    trips = _materialized_trips(lines, rules)
     outline = Outline.of(trips, calendar=calendar)
     with RunLog(lines.sparkSession, output).new_run(replaces_all=True) as run:
         write_fitting_workbooks(run, trips, outline)
@@ -104,7 +106,10 @@ def export_workbooks(
 def write_fitting_workbooks(run: Run, trips: DataFrame, outline: Outline) -> DataFrame:
     """Write ``<report_id>.xlsx`` for the reports that Excel can open, and give the manifest."""
     fitting = outline.reports.narrowed(outline.reports.rows.where(_fits_a_workbook()))
-    grids = sheet_grids(trips, replace(outline, reports=fitting))
+    too_large = outline.reports.rows.where(~_fits_a_workbook()).select("report_id")
+    trips = lookup(trips, too_large, ["report_id"], "anti")
+    # A worksheet leaves out empty cells, so its load lists need no padding.
+    grids = sheet_grids(trips, replace(outline, reports=fitting), padded=False)
     return run.write_and_read("manifest", write_workbooks(grids, run.folder("files")))
 
 
@@ -120,6 +125,12 @@ def exported_records(spark: SparkSession, output: str, header: bool = True) -> D
     )
 
 
+def _materialized_trips(lines: DataFrame, rules: ParseRules) -> DataFrame:
+    """Sheets read the trips several times. Rejecting reports has materialized them already."""
+    trips = read_trips(lines, rules)
+    return trips if rules.reject_reports else materialize(trips)
+
+
 def _csv_field(cell: Column) -> Column:
     separator = F.when(cell["column_no"] > 1, ",").when(cell["row"]["is_body"], "\n").otherwise("")
     return F.concat(separator, quote(cell["text"]), F.repeat(F.lit(","), cell["blanks_after"]))

@@ -6,6 +6,10 @@ A ``cell`` has ``sheet``, a sortable ``row``, ``column_no`` from 1, ``text``, it
 The zeros of a matrix are not rows. A cell without text marks how far they reach, and they appear
 only in the rendered `row_fragments`. The empty cells that pad a short load list are a count too,
 ``blanks_after``.
+
+Cells and their text are far larger than the figures behind them. So the figures are shuffled, into
+ranges of a sheet, and each range is rendered where it lies. ``range_label`` and ``range_no`` put a
+sheet's ranges in order.
 """
 
 from __future__ import annotations
@@ -18,7 +22,9 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.colors import count_color
 from haulbook.functions.numbers import plain_number
-from haulbook.operators.expansion import explode_range
+from haulbook.operators.expansion import explode_range, fan_out
+from haulbook.operators.fill import block_rows
+from haulbook.operators.joins import Dimension, shuffle_join
 from haulbook.operators.running import ranked
 from haulbook.plans.reports.bundle import (
     CHECK_SHEET,
@@ -32,23 +38,31 @@ from haulbook.plans.reports.bundle import (
 from haulbook.plans.reports.load_lists import load_slots
 from haulbook.plans.reports.outline import Outline
 from haulbook.plans.reports.totals import REPORT
+from haulbook.plans.statements.trips import VEHICLE_DAY
+from haulbook.sources.tables import LINE_ORDER
 
 CELLS_PER_FRAGMENT = 1024
 TEXT, NUMBER, DATE = "text", "number", "date"
 
 
-def sheet_grids(trips: DataFrame, outline: Outline) -> DataFrame:
-    """The ``report_id``, of any type, and every ``cell`` of the reports that ``outline`` lists."""
-    vehicles = ranked(outline.vehicles, REPORT, ["reg_number"], "vehicle_no")
-    vehicles = outline.reports.join_to(vehicles, REPORT, skewed_like=outline.vehicles)
+def sheet_grids(trips: DataFrame, outline: Outline, *, padded: bool = True) -> list[DataFrame]:
+    """The ``report_id``, of any type, and every ``cell`` of the reports that ``outline`` lists.
+
+    ``trips`` are those reports' trips, materialized. The cells come as several tables, because a
+    union would lose their partitioning. Unless ``padded``, no cell has ``blanks_after``.
+    """
     matrices = F.concat(
         _summary_cells(),
         _vehicle_column(LOAD_SHEET, "texts", "by_text", lambda day: plain_number(day.mpal), TEXT),
         _vehicle_column(STOPS_SHEET, "dates", "by_date", lambda day: day.stops, DATE),
         _check_row(),
     )
-    parts = [_emit(vehicles, matrices), *_load_list_grid(trips, outline)]
-    return reduce(DataFrame.unionByName, parts)
+    cells = _emit(_vehicles_in_bands(outline), matrices, "n_vehicles")
+    # Where vehicles are columns, bands lie side by side, so each row of a band is a range.
+    has_bands = F.col("n_vehicles") >= CELLS_PER_FRAGMENT
+    side_by_side = has_bands & F.col("cell.sheet").isin(LOAD_SHEET, STOPS_SHEET)
+    cells = cells.withColumn("range_label", F.when(side_by_side, F.col("cell.row.label")))
+    return [cells.drop("n_vehicles"), *_load_list_grid(trips, outline, padded)]
 
 
 def sheet_sizes() -> Column:
@@ -74,21 +88,28 @@ def sheet_sizes() -> Column:
     return F.array(*sizes)
 
 
-def row_fragments(grids: DataFrame, render: Callable[[Column], Column]) -> DataFrame:
+def row_fragments(grids: list[DataFrame], render: Callable[[Column], Column]) -> DataFrame:
     """Join what ``render`` makes of neighbouring cells into fragments of bounded width.
 
     Sorting a sheet's fragments by ``row`` and ``part`` and concatenating them gives the sheet.
     """
     cell, cells = F.col("cell"), F.col("cells")
     is_mark = cell["text"].isNull()
-    part = F.floor((cell["column_no"] - 1) / CELLS_PER_FRAGMENT).alias("part")
+    part = _part(cell["column_no"]).alias("part")
     piece = F.struct(
         (cell["column_no"] + is_mark.cast("int")).alias("at"),
         F.when(is_mark, "").otherwise(render(cell)).alias("text"),
     )
-    fragments = grids.groupBy("report_id", "cell.sheet", "cell.row", part)
-    fragments = fragments.agg(F.sort_array(F.collect_list(piece)).alias("cells"))
 
+    def gathered(grid: DataFrame) -> DataFrame:
+        # A grid keeps the columns that partition it, and grouping by them too spares a shuffle.
+        return (
+            grid.groupBy(*grid.drop("cell").columns, "cell.sheet", "cell.row", part)
+            .agg(F.sort_array(F.collect_list(piece)).alias("cells"))
+            .select("report_id", "sheet", "range_label", "range_no", "row", "part", "cells")
+        )
+
+    fragments = reduce(DataFrame.unionByName, map(gathered, grids))
     plain, colored = (
         render(_cell("", _row(), 2, "0", NUMBER, color)) for color in (None, count_color(F.lit(0)))
     )
@@ -102,6 +123,16 @@ def row_fragments(grids: DataFrame, render: Callable[[Column], Column]) -> DataF
     return fragments.withColumn("text", text).drop("cells")
 
 
+def _vehicles_in_bands(outline: Outline) -> DataFrame:
+    """Numbered vehicles with their report's axes. A band is as many as share a fragment."""
+    band, number = [*REPORT, "range_no"], F.col("vehicle_no")
+    vehicles = ranked(outline.vehicles, REPORT, ["reg_number"], "vehicle_no")
+    vehicles = vehicles.withColumn("range_no", _part(number + 1))
+    bands = vehicles.where((number == 1) | (number % CELLS_PER_FRAGMENT == 0)).select(*band)
+    axes = outline.reports.join_to(bands, REPORT, skewed_like=outline.vehicles)
+    return shuffle_join(fan_out(vehicles, *band), axes, band)
+
+
 def _summary_cells() -> Column:
     vehicle = F.col("reg_number")
     headings = _headings(SUMMARY_SHEET, "reg_number", "mpal", "stops")
@@ -158,27 +189,61 @@ def _check_row() -> Column:
     )
 
 
-def _load_list_grid(trips: DataFrame, outline: Outline) -> list[DataFrame]:
+def _load_list_grid(trips: DataFrame, outline: Outline, padded: bool) -> list[DataFrame]:
     vehicle, date_text, slot = F.col("reg_number"), F.col("date_text"), F.col("slot")
     row = _row(vehicle, date_text)
     labels = [_cell(LOAD_LIST_SHEET, row, 1, vehicle), _cell(LOAD_LIST_SHEET, row, 2, date_text)]
     corner = _headings(LOAD_LIST_SHEET, "reg_number", "date")
     heading = _cell(LOAD_LIST_SHEET, _row(), slot + 2, load_heading(slot))
-    blanks = F.when(slot == F.col("n_loads"), F.col("longest") - slot).otherwise(0)
     load = _cell(LOAD_LIST_SHEET, row, slot + 2, plain_number(F.col("mpal")), NUMBER)
-    load = load.withField("blanks_after", blanks.cast("int"))
+    if padded:
+        blanks = F.when(slot == F.col("n_loads"), F.col("longest") - slot).otherwise(0)
+        load = load.withField("blanks_after", blanks.cast("int"))
     longest = outline.reports.narrowed(outline.reports.rows.select("report_id", "longest"))
-    loads = load_slots(trips, longest=outline.longest_list)
-    loads = longest.join_to(loads, REPORT, skewed_like=trips)
+    loads, bounded_by = _loads_in_ranges(trips, outline.longest_list, longest if padded else None)
     slots = explode_range(longest.rows, F.lit(1), F.col("longest"), "slot")
+    slots = slots.withColumn("range_no", _part(slot + 2))
+    header = _emit(slots, F.array(heading, *[F.when(slot == 1, cell) for cell in corner]))
+    body = _emit(loads, F.array(load, *[F.when(slot == 1, cell) for cell in labels]), *bounded_by)
     return [
-        _emit(slots, F.array(heading, *[F.when(slot == 1, cell) for cell in corner])),
-        _emit(loads, F.array(load, *[F.when(slot == 1, cell) for cell in labels])),
+        header.withColumn("range_label", F.lit(None).cast("string")),
+        body.withColumn("range_label", F.lit("body")),
     ]
 
 
-def _emit(rows: DataFrame, cells: Column) -> DataFrame:
-    return rows.select("report_id", F.explode(cells).alias("cell")).where("cell IS NOT NULL")
+def _loads_in_ranges(
+    trips: DataFrame, longest_list: int, widths: Dimension | None
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """`load_slots` in ranges of even size, and the columns that bound a range within its report.
+
+    Each load also has its report's row of ``widths``, if there are any.
+    """
+
+    def in_ranges(loads: DataFrame, bounded_by: tuple[str, ...]) -> DataFrame:
+        if widths:
+            loads = widths.join_to(loads, REPORT, skewed_like=trips)
+        # As in `fan_out`, the count is explicit because these rows are about to grow.
+        n_ranges = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = loads.repartitionByRange(n_ranges, *REPORT, *bounded_by)
+        return ranges.withColumn("range_no", F.spark_partition_id())
+
+    if longest_list > block_rows(trips.sparkSession):
+        # So long a list is numbered by many tasks first, and may then span ranges.
+        by_fragment = (*VEHICLE_DAY, "fragment")
+        loads = load_slots(trips).withColumn("fragment", _part(F.col("slot") + 2))
+        return in_ranges(loads, by_fragment), by_fragment
+    order = LINE_ORDER.keyed_by(*(widths.rows.columns if widths else REPORT), "range_no")
+    return load_slots(in_ranges(trips, VEHICLE_DAY), order, longest_list), VEHICLE_DAY
+
+
+def _emit(rows: DataFrame, cells: Column, *kept: str) -> DataFrame:
+    cell = F.explode(cells).alias("cell")
+    return rows.select("report_id", "range_no", *kept, cell).where("cell IS NOT NULL")
+
+
+def _part(column_no: Column) -> Column:
+    """Which of its row's fragments a column falls in, from 0."""
+    return F.floor((column_no - 1) / CELLS_PER_FRAGMENT)
 
 
 def _if(condition: Column, array: str) -> Column:

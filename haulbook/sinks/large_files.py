@@ -3,6 +3,8 @@
 `write_files` shuffles a file's pieces to one task and sorts them there. Here they are sorted by
 range over the whole cluster, whatever file they belong to, and each task spools its range to the
 shared folder. The task that makes a file gets one row per range and only copies bytes.
+
+Pieces that were made in ranges are spooled where they are, so their text is never shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulbook.sinks.files import BUFFER_BYTES, Encoder, task_rows, write_files
 from haulbook.storage import create_folder, open_in_task, qualified
@@ -23,8 +26,18 @@ from haulbook.workspace import scratch_folder
 
 COPY_BYTES = 4 << 20
 
-_EXTENT_COLUMNS = "path string, section long, range_no long, spool string, start long, stop long"
-_EXTENT_NAMES = [column.split()[0] for column in _EXTENT_COLUMNS.split(", ")]
+_RANGE = ("section", "range_label", "range_no")
+_EXTENTS = pa.schema(
+    {
+        "path": "string",
+        "section": "int64",
+        "range_label": "string",
+        "range_no": "int64",
+        "spool": "string",
+        "start": "int64",
+        "stop": "int64",
+    }
+)
 
 
 def write_large_files(
@@ -34,6 +47,9 @@ def write_large_files(
 
     A file's pieces are sorted by the number ``section``, if they have one, then by ``order``.
     ``encode`` gets each open file and their ``text`` as ``(section, bytes)``, cut anywhere.
+
+    Pieces with a ``range_label`` and a ``range_no`` already lie in ranges. These two, nulls first,
+    must order a section's ranges, and the pieces of a range must share a partition.
     """
     if "section" not in pieces.columns:
         pieces = pieces.withColumn("section", F.lit(0))
@@ -43,11 +59,22 @@ def write_large_files(
     spools = _Spools(qualified(spark, spool_folder), encode)
 
     key = ("path", "section", *order)
-    ranges = pieces.repartitionByRange(*key).sortWithinPartitions(*key)
-    texts = ranges.select("path", "section", F.spark_partition_id(), F.col("text").cast("binary"))
-    extents = texts.mapInArrow(spools.write_range, _EXTENT_COLUMNS)
-    columns = ["section", "spool", "start", "stop"]
-    return write_files(extents, folder, ["section", "range_no"], columns, spools.copy_into)
+    if "range_no" not in pieces.columns:
+        pieces = pieces.repartitionByRange(*key).withColumns(
+            {"range_label": F.lit(None).cast("string"), "range_no": F.spark_partition_id()}
+        )
+    texts = pieces.sortWithinPartitions(*key).select("path", *_RANGE, F.col("text").cast("binary"))
+    extents = texts.mapInArrow(spools.write_range, from_arrow_schema(_EXTENTS))
+    return write_files(extents, folder, _RANGE, _EXTENTS.names[1:], spools.copy_into)
+
+
+def _whole_ranges(extents: Iterator[tuple]) -> Iterator[tuple]:
+    """Each sorted extent's section, spool, start and stop. Two of one range have no order."""
+    for (section, *_), of_range in groupby(extents, itemgetter(0, 1, 2)):
+        extent, *others = of_range
+        if others:
+            raise ValueError("The pieces of a range must lie together in one partition.")
+        yield section, *extent[len(_RANGE) :]
 
 
 class _Spools:
@@ -59,20 +86,20 @@ class _Spools:
         self._opened: tuple[fs.FileSystem, str] | None = None
 
     def write_range(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spool one task's sorted pieces, and say where each file's sections lie in the spool."""
+        """Spool one task's sorted pieces, and say where each file's ranges lie in the spool."""
         spool, extents = uuid.uuid4().hex, []
         file_system, path = self._locate(spool)
         with file_system.open_output_stream(path, buffer_size=BUFFER_BYTES) as file:
-            for owner, pieces in groupby(task_rows(batches), itemgetter(0, 1, 2)):
+            for owner, pieces in groupby(task_rows(batches), itemgetter(0, 1, 2, 3)):
                 start = file.tell()
-                file.writelines(map(itemgetter(3), pieces))
+                file.writelines(map(itemgetter(4), pieces))
                 extents.append((*owner, spool, start, file.tell()))
         if extents:
-            yield pa.record_batch(list(map(pa.array, zip(*extents))), _EXTENT_NAMES)
+            yield pa.record_batch(list(map(list, zip(*extents))), schema=_EXTENTS)
 
     def copy_into(self, file: pa.NativeFile, extents: Iterator[tuple]) -> None:
         """Make one file from its extents."""
-        self._encode(file, self._read(extents))
+        self._encode(file, self._read(_whole_ranges(extents)))
 
     def _read(self, extents: Iterator[tuple]) -> Iterator[tuple[int, bytes]]:
         for spool, in_spool in groupby(extents, itemgetter(1)):

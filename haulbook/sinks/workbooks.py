@@ -45,7 +45,7 @@ _SHEET_TAIL = b"</row></sheetData></worksheet>"
 _NOT_IN_XML = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 
 
-def write_workbooks(grids: DataFrame, folder: str) -> DataFrame:
+def write_workbooks(grids: list[DataFrame], folder: str) -> DataFrame:
     """A manifest that, when computed, writes ``<report_id>.xlsx`` for every report in ``grids``."""
     pieces = row_fragments(grids, _cell_xml).withColumns(
         {

@@ -126,6 +126,15 @@ def test_files_are_made_by_many_tasks_although_their_extents_are_tiny(spark, tmp
     assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_a_range_that_is_split_between_tasks_is_refused(spark, tmp_path):
+    pieces = spark.range(4, numPartitions=2).selectExpr(
+        "'a' AS path", "'' AS range_label", "0 AS range_no", "id", "string(id) AS text"
+    )
+    with pytest.raises(PythonException, match="one partition"):
+        large_files.write_large_files(pieces, str(tmp_path), ["id"], text_encoder()).collect()
+    assert not (tmp_path / "a").exists()
+
+
 def test_any_text_survives_a_csv_file(spark, tmp_path):
     texts = ["a\rb", "a\nb", '"', 'a"b', "1,5", " a ", "\t", "#", "\\", '\\"', "007", "ż"]
     data = [("a.csv", at, text, text) for at, text in enumerate(texts)]

@@ -3,11 +3,13 @@
 import re
 import time
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulbook.catalog import QUERIES
+from haulbook.jobs import exports
 from haulbook.operators import fill
 from haulbook.operators.fill import DEFAULT_BLOCK_ROWS
 from haulbook.operators.graphs import connected_components
@@ -16,10 +18,11 @@ from haulbook.plans.matching.overlaps import overlapping_reports
 from haulbook.plans.statements import trips
 from haulbook.plans.statements.rules import CORRECTED, STANDARD, WIDE
 from haulbook.session import overridden
+from haulbook.sinks.runs import Run
 from haulbook.sources.tables import LINE_ORDER, LINES, UPLOADS, WIDE_LINES, first_column_lines
 from haulbook.sources.uploads import open_uploads
 from haulbook.workspace import shared_folder
-from tests.support import rows
+from tests.support import one_trip, rows, statements
 
 
 def final_plan(result):
@@ -39,6 +42,14 @@ def shuffles(result):
     return [re.search(details.format(node), plan).groups() for node in ran]
 
 
+def shuffled_for_files(export, lines, output):
+    """The names of the columns in each shuffle of the step that writes an export's files."""
+    with patch.object(Run, "write", autospec=True, side_effect=Run.write) as write:
+        export(lines, str(output))
+    manifest = write.call_args.args[2]
+    return [set(re.findall(r"(\w+)#", columns)) for columns, _ in shuffles(manifest)]
+
+
 @pytest.mark.parametrize("rules", [STANDARD, CORRECTED], ids=["standard", "corrected"])
 def test_lines_are_scanned_once_and_parsed_in_the_jvm(spark, archive, rules):
     totals = trips.totals_lines(LINES.load(spark, archive), rules)
@@ -72,6 +83,14 @@ def test_whole_uploads_are_never_shuffled(spark, archive):
     assert "content" not in str(shuffles(open_uploads(UPLOADS.load(spark, archive))))
 
 
+def test_workbooks_shuffle_their_loads_once_and_their_text_never(spark, tmp_path):
+    lines = statements(spark, {1: one_trip("A", 1) + one_trip("B", 2), 2: one_trip("C", 3)})
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_for_files(exports.export_workbooks, lines, tmp_path)
+    assert not any("text" in columns for columns in shuffled)
+    assert sum("date_text" in columns for columns in shuffled) == 1
+
+
 def test_nothing_is_broadcast_on_an_estimate(spark, awkward_archive):
     assert "Broadcast" not in final_plan(trips.totals_lines(LINES.load(spark, awkward_archive)))
 
