@@ -91,6 +91,15 @@ def test_workbooks_shuffle_their_loads_once_and_their_text_never(spark, tmp_path
     assert sum("date_text" in columns for columns in shuffled) == 1
 
 
+def test_sheets_number_their_vehicles_without_moving_their_days(spark, tmp_path):
+    lines = statements(spark, {1: one_trip("A", 1) + one_trip("B", 2), 2: one_trip("C", 3)})
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_for_files(exports.export_sheets, lines, tmp_path)
+    numbering = [columns for columns in shuffled if fill.BLOCK in columns]
+    assert numbering and not any("by_text" in columns for columns in numbering)
+    assert not any("text" in columns for columns in shuffled)
+
+
 def test_nothing_is_broadcast_on_an_estimate(spark, awkward_archive):
     assert "Broadcast" not in final_plan(trips.totals_lines(LINES.load(spark, awkward_archive)))
 
