@@ -26,12 +26,15 @@ class View:
     Attributes:
         group: Columns of both facts and rows. A group's rows depend on its own facts only.
         derive: From all facts of some groups to their rows. It must ignore repeated facts.
+        large_groups: Whether a group has many facts and rows. Noting all of a load's groups then
+            costs less than reading the earlier facts again to tell which of them are new.
     """
 
     group: tuple[str, ...]
     fact_schema: str
     row_schema: str
     derive: Callable[[DataFrame], DataFrame]
+    large_groups: bool = False
 
 
 class StoredView(Store):
@@ -42,7 +45,8 @@ class StoredView(Store):
 
     Each run hashes its facts by group into as many buckets as their number calls for, and a load
     opens only the buckets of its own groups. Beside its rows it notes the groups that had rows
-    before, so that a reader needs no facts to tell which rows are current.
+    before, so that a reader needs no facts to tell which rows are current. A note on a new group
+    hides nothing.
     """
 
     facts_per_bucket = 2_000_000
@@ -59,8 +63,13 @@ class StoredView(Store):
     def write(self, run: Run, facts: DataFrame) -> None:
         """`apply` within an open run."""
         facts = self._write_facts(run, _conform(facts, self.view.fact_schema))
-        earlier = self.facts_of(facts)
-        self._write_rows(run, self.view.derive(facts.unionByName(earlier)), replaced=earlier)
+        if self.view.large_groups and self.runs.live():
+            touched = Dimension(self._groups_in(facts))
+            earlier, replaced = self.facts_of(touched), touched.rows
+        else:
+            earlier = self.facts_of(facts)
+            replaced = self._groups_in(earlier)
+        self._write_rows(run, self.view.derive(facts.unionByName(earlier)), replaced)
 
     def rows(self) -> DataFrame:
         """The current result."""
@@ -71,8 +80,8 @@ class StoredView(Store):
             rows = lookup(rows, newest, group, "left").where("run >= coalesce(newest, run)")
         return _conform(rows, self.view.row_schema)
 
-    def facts_of(self, groups: DataFrame) -> DataFrame:
-        """The stored facts of the groups that occur in ``groups``."""
+    def facts_of(self, groups: DataFrame | Dimension) -> DataFrame:
+        """The stored facts of the groups that occur in ``groups``; a dimension lists each once."""
         spark, group = self.runs.spark, self.view.group
         buckets = {
             f"{run.folder('facts')}/{name}": int(name.removeprefix("bucket="))
@@ -82,7 +91,7 @@ class StoredView(Store):
         }
         if not buckets:
             return spark.createDataFrame([], self.view.fact_schema).limit(0)
-        touched = Dimension(groups.select(*group).distinct())
+        touched = groups if isinstance(groups, Dimension) else Dimension(self._groups_in(groups))
         if bits := max(buckets.values()).bit_length() - 1:
             finest = touched.rows.select(self._bucket(bits)).distinct().collect()
             wanted = {bucket >> coarser for (bucket,) in finest for coarser in range(bits + 1)}
@@ -97,7 +106,10 @@ class StoredView(Store):
         facts = self.runs.read("facts", self.view.fact_schema).drop("bucket")
         self._write_facts(run, facts.distinct())
         notes = self._rows_and_notes().where(F.col("is_note") & F.lit(not run.replaces_all))
-        self._write_rows(run, self.rows(), replaced=notes)
+        self._write_rows(run, self.rows(), replaced=self._groups_in(notes))
+
+    def _groups_in(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.view.group).distinct()
 
     def _bucket(self, bits: int) -> Column:
         """A one followed by the hash's first bits, so that halving gives the coarser bucket."""
@@ -115,7 +127,7 @@ class StoredView(Store):
 
     def _write_rows(self, run: Run, rows: DataFrame, replaced: DataFrame) -> None:
         rows = _conform(rows, self.view.row_schema).withColumn("is_note", F.lit(False))
-        notes = replaced.select(*self.view.group).distinct().withColumn("is_note", F.lit(True))
+        notes = replaced.withColumn("is_note", F.lit(True))
         run.write("rows", rows.unionByName(notes, allowMissingColumns=True))
 
     def _rows_and_notes(self) -> DataFrame:

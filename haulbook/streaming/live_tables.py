@@ -121,6 +121,7 @@ DAILY_TOTALS = LiveTable(
             "n_records long"
         ),
         derive=_daily_totals,
+        large_groups=True,
     ),
 )
 

@@ -5,11 +5,13 @@ import time
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from haulbook.jobs.uploads import upload_store, upload_summaries
 from haulbook.jobs.versions import FileVersions
+from haulbook.sinks.runs import Run
 from haulbook.sources.tables import UPLOADS
 from haulbook.streaming import ingest, live_tables
 from haulbook.streaming.batches import StreamSetup
@@ -21,6 +23,7 @@ from tests.support import (
     frame,
     one_trip,
     rows,
+    statements,
     totals,
     upload,
 )
@@ -82,6 +85,30 @@ def test_late_lines_move_replace_and_void_trips(feed):
     assert feed(table, [(1, 9, totals("broken"))]) == [untouched]
 
 
+def test_earlier_lines_are_not_scanned_again_to_write_daily_totals(spark, setup):
+    stored = live_tables.DAILY_TOTALS.stored(spark, setup.output)
+    stored.apply(statements(spark, {1: one_trip("A", 1)}))
+    with patch.object(Run, "write", autospec=True, side_effect=Run.write) as write:
+        stored.apply(statements(spark, {1: [None, None, None, totals(2)]}))
+    _, table, written = write.call_args.args
+    assert (table, written.inputFiles()) == ("rows", [])
+    assert rows(stored.rows()) == [(1, "A", "13-04-25", 3, 2, 2)]
+
+
+def test_daily_totals_keep_new_reports_through_odd_batches_and_a_fold(spark, setup, feed):
+    table = live_tables.DAILY_TOTALS
+    first, new, no_id = (
+        [(report, no, line) for no, line in enumerate(one_trip("A", 4))] for report in (1, 2, None)
+    )
+    both = [(report, "A", "13-04-25", 4, 1, 1) for report in (1, 2)]
+    assert feed(table, first + no_id) == both[:1]
+    assert feed(table, [*new, *new, *no_id, (2, None, None), (1, 7, "")]) == both
+    assert feed(table, [(3, 0, None)]) == both
+    stored = table.stored(spark, setup.output)
+    stored.compact()
+    assert rows(stored.rows()) == both
+
+
 def test_the_register_counts_a_page_once_and_survives_a_crash_and_a_replay(spark, setup, feed):
     table = live_tables.SHIPMENT_REGISTER
     page = (1, 1, f"{delivery(7)}\n{delivery(7)}\n{delivery(8)}", NOON)
