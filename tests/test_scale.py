@@ -59,6 +59,13 @@ def test_lines_are_scanned_once_and_parsed_in_the_jvm(spark, archive, rules):
     assert not any(step in plan for step in ("Python", "SinglePartition", "NestedLoop"))
 
 
+def test_shuffled_lines_are_read_again_only_once_for_their_summaries(spark):
+    filled = trips.totals_lines(statements(spark, {1: one_trip("A", 1), 2: one_trip("B", 2)}))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(filled)
+    assert len(re.findall(r"ReusedExchange \[[^\]]*\bline#", plan)) == 1
+
+
 def test_only_the_first_of_the_15_columns_is_read(spark, archive):
     lines = first_column_lines(WIDE_LINES.load(spark, archive))
     assert "col_b" not in final_plan(trips.totals_lines(lines, WIDE))
